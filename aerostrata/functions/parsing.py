@@ -46,7 +46,20 @@ def iso_date(value: Column) -> Column:
 
 
 def iso_timestamp(value: Column) -> Column:
-    """An ISO 8601 time with optional fraction and offset; a bare date means midnight."""
+    """An ISO 8601 time with optional fraction and offset; a bare date means midnight. Needs a session in UTC."""
+    written = text(value)
+    # Most times look like 2024-03-01T17:24:10Z. They need no pattern, and are cast much faster without their zone.
+    is_plain = (F.octet_length(written) == 20) & written.endswith("Z") & (F.substring(written, 11, 1) == "T")
+    return F.when(is_plain, F.substring(written, 1, 19).try_cast("timestamp")).otherwise(_any_iso_timestamp(value))
+
+
+def path_part(uri: Column, from_end: int = 1) -> Column:
+    """A decoded segment of a file URI: 1 is the file name, 2 its folder."""
+    segment = F.try_element_at(F.split(uri, "/"), F.lit(-from_end))
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+
+
+def _any_iso_timestamp(value: Column) -> Column:
     written = trimmed(value)
     # The cast reads an offset only after seconds, so a time that ends at the minute gets a second try.
     with_seconds = F.regexp_replace(written, r"^(.{16})(?=[Z+-])", "$1:00")
@@ -54,9 +67,3 @@ def iso_timestamp(value: Column) -> Column:
         written.rlike(rf"^{_DATE}(?:{_TIME}{_OFFSET}?)?\z"),
         F.coalesce(written.try_cast("timestamp"), with_seconds.try_cast("timestamp")),
     )
-
-
-def path_part(uri: Column, from_end: int = 1) -> Column:
-    """A decoded segment of a file URI: 1 is the file name, 2 its folder."""
-    segment = F.try_element_at(F.split(uri, "/"), F.lit(-from_end))
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))

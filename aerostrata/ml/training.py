@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.base import Predictor
 from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.frames import literal_rows
 from aerostrata.operators.materialize import pin, pin_and_measure
 from aerostrata.plans.marts import CALENDAR_FEATURES, ROUTE, ROUTE_FEATURES, WEATHER_FEATURES
+from aerostrata.session import scratch_folder
 
 SCHEDULE_AND_WEATHER = ("airline_code", *ROUTE, *CALENDAR_FEATURES, *ROUTE_FEATURES, *WEATHER_FEATURES)
 
@@ -79,7 +80,15 @@ def fit(
         "tokens array<string>, label double, weight double",
     )
     examples = pin(hasher.transform(weighted.union(anchor_rows)).drop("tokens"))
-    return PipelineModel([tokenizer, hasher, estimator.fit(examples, {estimator.weightCol: "weight"})])
+    fitted = estimator.fit(examples, {estimator.weightCol: "weight"})
+    return PipelineModel([tokenizer, hasher, _without_summary(fitted, rows.sparkSession)])
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Save and load ``model``. That sheds its training summary, which holds the session and cannot be sent to tasks."""
+    folder = scratch_folder(spark, "model")
+    model.save(folder)
+    return type(model).load(folder)
 
 
 def _token(feature: str) -> str:

@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.operators.materialize import as_lookup, pin, pin_and_measure
 from aerostrata.operators.frames import union_all
+from aerostrata.operators.joins import enrich
+from aerostrata.operators.materialize import as_lookup, pin, pin_and_measure
 
-_RANK_STEPS_PER_CHECKPOINT = 8
+_RANK_STEPS_PER_CHECKPOINT = 12
+_LINKS_PER_PARTITION = 100_000
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -23,7 +25,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
     Links carry a positive ``cost``.
     """
-    direct = pin(links.where("source != target").groupBy("source", "target").agg(F.min("cost").cast("bigint").alias("cost")))
+    cheapest = F.min("cost").cast("bigint").alias("cost")
+    direct = pin(links.where("source != target").groupBy("source", "target").agg(cheapest))
     onward = as_lookup(direct.toDF("target", "beyond", "step"))
 
     def extend(paths: DataFrame) -> DataFrame:
@@ -97,27 +100,26 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     without outgoing links passes its score evenly to all; as that only scales the solution, it is left to the
     final normalization.
     """
-    links = pin(links)
+    links, link_count = pin_and_measure(links, F.count("*"))
     ends = union_all([links.selectExpr("source AS node", "weight"), links.selectExpr("target AS node", "0 AS weight")])
     nodes = pin(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    weighted = enrich(links.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
+    # A link from each node to itself that passes nothing keeps the nodes that no other link reaches.
     shares = as_lookup(
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+        weighted.selectExpr("node", "target", "weight / out_weight AS share").union(
+            nodes.selectExpr("node", "node AS target", "0D AS share")
+        )
     )
-    teleport = nodes.select("node", F.lit(1 - damping).alias("score"))
-
-    def step(scores: DataFrame) -> DataFrame:
-        passed = scores.join(shares, "node").selectExpr("target AS node", "score * share AS score")
-        return passed.union(teleport).groupBy("node").agg(F.sum("score").alias("score"))
+    target, score = F.col("target").alias("node"), (1 - damping + damping * F.expr("sum(score * share)")).alias("score")
 
     # Each block of steps shrinks the error by this factor, which turns the change it made into an error bound.
     contraction = damping**_RANK_STEPS_PER_CHECKPOINT
     ranked = nodes.withColumn("score", F.lit(1.0))
     while True:
-        scores = ranked
+        # The steps of a graph that fills no more than one partition need no shuffles.
+        scores = ranked.coalesce(1) if link_count <= _LINKS_PER_PARTITION else ranked
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
+            scores = scores.join(shares, "node").groupBy(target).agg(score)
         ranked, (change, mass) = pin_and_measure(
             union_all([scores, ranked.selectExpr("node", "out_weight", "score AS before")])
             .groupBy("node")

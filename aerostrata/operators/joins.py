@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ def enrich(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 
 
 class KeySet:
-    """The distinct ``keys`` of some rows, for filtering other DataFrames. Null is a key like any other."""
+    """The distinct ``keys`` of some rows, for filtering other DataFrames. Null is a key like any other.
+
+    The set is computed once, when it is first used.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
         self._keys = keys
-        self._members = as_lookup(rows.select(*(F.col(key).alias(f"_member_{key}") for key in keys)).distinct())
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the set."""
@@ -33,6 +37,10 @@ class KeySet:
         """The ``rows`` whose key is not in the set."""
         return self._filter(rows, "left_anti")
 
+    @cached_property
+    def _members(self) -> DataFrame:
+        return as_lookup(self._rows.select(*(F.col(key).alias(f"_member_{key}") for key in self._keys)).distinct())
+
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._members, [F.col(key).eqNullSafe(F.col(f"_member_{key}")) for key in self._keys], how)
 
@@ -77,5 +85,6 @@ def band_join(
     """
     own_bucket = time_bucket(signal_time, within)
     spread = signals.withColumn("_bucket", F.explode(F.array(own_bucket - within, own_bucket, own_bucket + within)))
-    candidates = enrich(facts.withColumn("_bucket", time_bucket(fact_time, within)), spread, [*keys, "_bucket"], "inner")
+    bucketed = facts.withColumn("_bucket", time_bucket(fact_time, within))
+    candidates = enrich(bucketed, spread, [*keys, "_bucket"], "inner")
     return candidates.where(F.abs(micros_between(fact_time, signal_time)) <= micros(within)).drop("_bucket")

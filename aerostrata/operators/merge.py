@@ -8,21 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.operators.dedup import greatest_per_key
+from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet
 from aerostrata.operators.materialize import pin
-from aerostrata.operators.frames import union_all
 from aerostrata.sources.tables import Table
 
 
-def replace_keys(table: Table, keys: KeySet, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+def replace_keys(table: Table, keys: KeySet, rows: DataFrame, partitions: Collection[str]) -> None:
     """Swap all stored rows of ``keys`` for ``rows``; a key without new rows is deleted.
 
-    Unless the caller knows the ``partitions`` that hold the old and new rows, a scan of the key columns finds them.
+    ``partitions`` must include every partition that holds one of the old or the new rows.
     """
     table.open_for(rows)
-    if partitions is None:
-        partitions = table.partitions_of(keys.keep(table.read()), rows)
-    table.replace_partitions(keys.exclude(table.read(partitions)).unionByName(rows), partitions)
+    table.rewrite_partitions(_merged(table, partitions, keys, rows), partitions)
 
 
 def insert_missing(table: Table, rows: DataFrame) -> set[str]:
@@ -31,10 +29,10 @@ def insert_missing(table: Table, rows: DataFrame) -> set[str]:
     An equal row can only lie in the same partition, so no other is read.
     """
     table.open_for(rows)
-    missing = pin(rows.distinct())
-    partitions = table.partitions_of(missing)
+    missing, partitions = table.pin_with_partitions(rows.distinct())
     if partitions & table.partitions():
-        missing = missing.subtract(table.read(partitions).select(*rows.columns))
+        stored = table.read(partitions)
+        missing = missing.join(stored, [missing[name].eqNullSafe(stored[name]) for name in rows.columns], "left_anti")
     table.append(missing)
     return partitions
 
@@ -61,43 +59,48 @@ class Upsert:
         added: The incoming rows that win.
         removed: The stored rows that they displace. At a tie the stored row stays.
         actions: The keys of ``added``, each with its ``merge_action``, INSERTED or UPDATED.
-        changed_keys: The same keys, as a filter.
         partitions: The partitions that gain or lose a row.
     """
 
     def __init__(self, table: Table, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
         self._table = table
         table.open_for(incoming)
-        offers = pin(greatest_per_key(incoming, keys, list(dict.fromkeys([*order_by, *incoming.columns]))))
-        changes = _contest(offers, table, keys, order_by)
+        offers = greatest_per_key(incoming, keys, list(dict.fromkeys([*order_by, *incoming.columns])))
+        changes, self.partitions = table.pin_with_partitions(_contest(offers, table, keys, order_by))
 
         winners = changes.where("NOT _stored")
         self.added = winners.select(*incoming.columns)
         self.removed = changes.where("_stored").select(*incoming.columns)
         self.actions = winners.select(*keys, F.expr("IF(_contested, 'UPDATED', 'INSERTED') AS merge_action"))
-        self.changed_keys = KeySet(winners, keys)
-        self.partitions = table.partitions_of(changes)
+        self._displaced = KeySet(self.removed, keys)
 
     def merged_partitions(self) -> DataFrame:
         """All rows that :attr:`partitions` will hold once the upsert is committed."""
-        return self.changed_keys.exclude(self._table.read(self.partitions)).unionByName(self.added)
+        return _merged(self._table, self.partitions, self._displaced, self.added)
 
     def commit(self) -> None:
         """Write the changes to the table."""
-        self._table.replace_partitions(self.merged_partitions(), self.partitions)
+        self._table.rewrite_partitions(self.merged_partitions(), self.partitions)
+
+
+def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving: DataFrame) -> DataFrame:
+    if table.partitions().isdisjoint(partitions):
+        return arriving
+    return leaving.exclude(table.read(partitions)).unionByName(arriving)
 
 
 def _contest(offers: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The offers that win and the stored rows that lose, told apart by ``_stored``."""
-    offered = offers.withColumn("_stored", F.lit(False))
     if not table.partitions():
-        return offered.withColumn("_contested", F.lit(False))
+        return offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)})
+    offers = pin(offers)
     offered_keys = KeySet(offers, keys)
     # A narrow scan finds the partitions first, so whole rows are read from those alone.
     holders = offered_keys.keep(table.read(table.partitions_of(offered_keys.keep(table.read()))))
+    rivals = union_all([offers.withColumn("_stored", F.lit(False)), holders.withColumn("_stored", F.lit(True))])
     # Both sides are unique by key, so no window holds more than two rows.
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*order_by, "_stored"]))
-    ranked = union_all([offered, holders.withColumn("_stored", F.lit(True))]).withColumns(
+    ranked = rivals.withColumns(
         {"_wins": F.row_number().over(best_first) == 1, "_contested": F.lead("_stored", 1, False).over(best_first)}
     )
-    return pin(ranked.where("_wins != _stored"))
+    return ranked.where("_wins != _stored")

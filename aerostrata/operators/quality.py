@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,7 @@ class Refiner:
 
     def standardize(self, raw: DataFrame, *also: str) -> DataFrame:
         """Type and normalize every row; ``also`` names further columns to pass through."""
-        standardized = [parse(F.col(name)).alias(name) for name, parse in self.columns.items()]
-        return raw.select(*standardized, *self._carried_by(raw), *also)
+        return raw.select(*self._standardized_columns, *self._carried_by(raw), *also)
 
     def violation(self) -> Column:
         """The label of the first rule that a standardized row breaks; null for a valid row."""
@@ -75,5 +75,9 @@ class Refiner:
         """Validate, then deduplicate, so that an invalid correction never displaces a valid record."""
         return self.deduplicate(self.valid(raw))
 
+    @cached_property
+    def _standardized_columns(self) -> list[Column]:
+        return [parse(F.col(name)).alias(name) for name, parse in self.columns.items()]
+
     def _carried_by(self, rows: DataFrame) -> list[str]:
         return [name for name in self.carried if name in rows.columns]

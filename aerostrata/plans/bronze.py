@@ -16,7 +16,8 @@ from aerostrata.plans.feeds import ALL_FEEDS, LOOKUP_FEEDS
 from aerostrata.session import concurrently
 from aerostrata.sources.json_lines import LINE, field_census, parse_lines, was_record
 from aerostrata.sources.landing import INGESTED_AT, SOURCE_FILE, Feed, load_feed, load_lines
-from aerostrata.sources.tables import BY_LOAD, Lakehouse, TableSpec
+from aerostrata.sources.partitioning import BY_LOAD
+from aerostrata.sources.tables import Lakehouse, TableSpec
 
 LANDED_LINES = TableSpec("bronze", "landed_lines", "Every non-blank line of every landed file, unparsed", BY_LOAD)
 

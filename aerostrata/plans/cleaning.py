@@ -8,7 +8,7 @@ from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.history import build_versions
 from aerostrata.operators.quality import Refiner, Rule
 from aerostrata.sources.landing import LINEAGE
-from aerostrata.sources.tables import LOAD_ID
+from aerostrata.sources.partitioning import LOAD_ID
 
 # The statuses that the flight and baggage systems may report.
 FLIGHT_STATUSES = ("SCHEDULED", "BOARDING", "DELAYED", "DEPARTED", "ARRIVED", "CANCELLED")

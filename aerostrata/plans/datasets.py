@@ -7,11 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.operators.quality import Refiner
 from aerostrata.plans import cleaning, feeds, layout, marts
 from aerostrata.session import use_utc
 from aerostrata.sources import files
 from aerostrata.sources.landing import LINEAGE, Feed
-from aerostrata.sources.tables import LOAD_ID, Lakehouse, TableSpec
+from aerostrata.sources.partitioning import LOAD_ID
+from aerostrata.sources.tables import Lakehouse, TableSpec
 
 
 class Datasets:
@@ -55,7 +57,7 @@ class Datasets:
 
     def flight_events(self) -> DataFrame:
         """Clean flight reports."""
-        return self._stored_or(layout.FLIGHT_EVENTS_CLEAN, lambda: cleaning.FLIGHTS.clean(self.bronze(feeds.FLIGHT_EVENTS)))
+        return self._clean(layout.FLIGHT_EVENTS_CLEAN, cleaning.FLIGHTS, feeds.FLIGHT_EVENTS)
 
     def quarantine(self) -> DataFrame:
         """Invalid flight reports, with their reason."""
@@ -73,11 +75,11 @@ class Datasets:
 
     def weather(self) -> DataFrame:
         """Clean weather observations."""
-        return self._stored_or(layout.WEATHER_EVENTS_CLEAN, lambda: cleaning.WEATHER.clean(self.bronze(feeds.WEATHER_EVENTS)))
+        return self._clean(layout.WEATHER_EVENTS_CLEAN, cleaning.WEATHER, feeds.WEATHER_EVENTS)
 
     def bag_scans(self) -> DataFrame:
         """Clean bag scans."""
-        return self._stored_or(layout.BAGGAGE_EVENTS_CLEAN, lambda: cleaning.BAGGAGE.clean(self.bronze(feeds.BAGGAGE_EVENTS)))
+        return self._clean(layout.BAGGAGE_EVENTS_CLEAN, cleaning.BAGGAGE, feeds.BAGGAGE_EVENTS)
 
     def aircraft_changes(self) -> DataFrame:
         """Clean aircraft changes, deletes included."""
@@ -98,6 +100,13 @@ class Datasets:
             lambda: marts.delay_features(self.flight_events(), self.bronze(feeds.ROUTES), self.weather()),
         )
 
+    def feature_delays(self) -> DataFrame:
+        """The airports and the delay of each gold feature row. Weather adds no rows, so it is not looked up."""
+        rows = self._stored_or(
+            layout.FLIGHT_DELAY_FEATURES, lambda: marts.with_route(self.flight_events(), self.bronze(feeds.ROUTES))
+        )
+        return rows.select(*marts.ROUTE, "delay_minutes")
+
     def departure_features(self) -> DataFrame:
         """The features of each operated flight, with the weather known at departure."""
         return marts.departure_features(self.operated_flights(), self.bronze(feeds.ROUTES), self.weather())
@@ -105,6 +114,9 @@ class Datasets:
     def _extract_path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def _clean(self, spec: TableSpec, refiner: Refiner, feed: Feed) -> DataFrame:
+        return self._stored_or(spec, lambda: refiner.clean(self.bronze(feed)))
+
     def _stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
         is_stored = self.is_lakehouse and self.lake.table(spec).exists()
         return _without_lineage(self.lake.table(spec).read() if is_stored else derive())

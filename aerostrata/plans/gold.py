@@ -12,7 +12,10 @@ from aerostrata.sources.tables import Lakehouse
 
 
 def rebuild(lake: Lakehouse) -> None:
-    """Replace the summary and the delay features with what the stored flights, weather and routes give now."""
+    """Replace the summary and the delay features with what the stored flights, weather and routes give now.
+
+    Features are split by day like the flights that they come from, so the flights reach them without a shuffle.
+    """
     flight_events = lake.table(layout.FLIGHT_EVENTS_CLEAN).read()
     weather = lake.table(layout.WEATHER_EVENTS_CLEAN).read()
     routes = lake.table(feeds.ROUTES.table).read()
@@ -21,7 +24,7 @@ def rebuild(lake: Lakehouse) -> None:
         lake.spark,
         [
             lambda: summary.replace(marts.operations_summary(flight_events)),
-            lambda: features.replace(marts.delay_features(flight_events, routes, weather)),
+            lambda: features.replace(marts.delay_features(flight_events, routes, weather), regroup=False),
         ],
     )
 

@@ -1,4 +1,4 @@
-"""Merge one delivery into stored tables instead of rebuilding them.
+"""Merge deliveries into stored tables instead of rebuilding them.
 
 Each merge leaves exactly the rows that a full rebuild over all deliveries would, in whatever order they come, and
 merging a delivery twice changes nothing.
@@ -6,14 +6,18 @@ merging a delivery twice changes nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from aerostrata.operators.frames import literal_rows
 from aerostrata.operators.joins import KeySet
 from aerostrata.operators.merge import Upsert, replace_keys
 from aerostrata.operators.quality import Refiner
-from aerostrata.plans import cleaning, layout, marts
+from aerostrata.plans import cleaning, feeds, layout, marts
 from aerostrata.session import concurrently
-from aerostrata.sources.tables import Lakehouse, Table
+from aerostrata.sources.landing import Feed
+from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 
 
 def offer(table: Table, refiner: Refiner, delivery: DataFrame) -> Upsert:
@@ -23,7 +27,7 @@ def offer(table: Table, refiner: Refiner, delivery: DataFrame) -> Upsert:
 
 def resummarize(summary: Table, flight_upsert: Upsert) -> None:
     """Rewrite the summary of just the days on which ``flight_upsert`` adds, changes or removes a report."""
-    summary.replace_partitions(marts.operations_summary(flight_upsert.merged_partitions()), flight_upsert.partitions)
+    summary.overwrite_partitions(marts.operations_summary(flight_upsert.merged_partitions()), flight_upsert.partitions)
 
 
 def merge_flights(lake: Lakehouse, delivery: DataFrame, load_id: int, update_summary: bool = False) -> Upsert:
@@ -65,3 +69,37 @@ def merge_aircraft_changes(lake: Lakehouse, delivery: DataFrame) -> None:
     versions = cleaning.aircraft_versions(affected.keep(upsert.merged_partitions()))
     replace_keys(lake.table(layout.AIRCRAFT_HISTORY), affected, versions, upsert.partitions)
     upsert.commit()
+
+
+def merge_new_loads(lake: Lakehouse) -> None:
+    """Bring the whole silver layer up to date from the bronze loads that no earlier call has merged.
+
+    Progress is recorded last, so an interrupted call is completed by the next.
+    """
+    progress = lake.table(layout.MERGED_LOADS)
+    merged = dict(progress.read().groupBy("feed").max("load_id").collect()) if progress.exists() else {}
+    loads = {
+        feed.name: [load for load in lake.table(feed.table).partitions() if int(load) > merged.get(feed.name, -1)]
+        for feed in feeds.EVENT_FEEDS
+    }
+
+    def new_rows(feed: Feed) -> DataFrame:
+        return lake.table(feed.table).read(loads[feed.name])
+
+    def merge_events(feed: Feed, refiner: Refiner, clean: TableSpec) -> None:
+        offer(lake.table(clean), refiner, new_rows(feed)).commit()
+
+    def quarantine_invalid() -> None:
+        rejected = cleaning.rejected_flights(new_rows(feeds.FLIGHT_EVENTS))
+        lake.table(layout.FLIGHT_EVENTS_QUARANTINE).overwrite_partitions(rejected, loads[feeds.FLIGHT_EVENTS.name])
+
+    merges = [
+        partial(merge_events, feeds.FLIGHT_EVENTS, cleaning.FLIGHTS, layout.FLIGHT_EVENTS_CLEAN),
+        partial(merge_events, feeds.WEATHER_EVENTS, cleaning.WEATHER, layout.WEATHER_EVENTS_CLEAN),
+        partial(merge_events, feeds.BAGGAGE_EVENTS, cleaning.BAGGAGE, layout.BAGGAGE_EVENTS_CLEAN),
+        partial(merge_aircraft_changes, lake, new_rows(feeds.AIRCRAFT_CDC_EVENTS)),
+        quarantine_invalid,
+    ]
+    concurrently(lake.spark, merges)
+    reached = [(feed, max(map(int, new))) for feed, new in loads.items() if new]
+    progress.append(literal_rows(lake.spark, reached, "feed string, load_id bigint"))

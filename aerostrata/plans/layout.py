@@ -1,23 +1,27 @@
 """The tables of the silver, monitoring and gold layers.
 
-Flight tables are split by day of departure. Deliveries concern the last few days, so a merge rewrites a few
-partitions, and the gold rows of a day depend on the silver rows of that day alone.
+Event tables are split by day. Deliveries concern the last few days, so a merge rewrites a few partitions, and the
+summary of a day depends on the flight reports of that day alone.
 """
 
-from aerostrata.sources.tables import BY_LOAD, Partitioning, TableSpec, by_day, by_hash
+from aerostrata.sources.partitioning import BY_LOAD, Partitioning, by_day, by_hash
+from aerostrata.sources.tables import TableSpec
 
 BY_DEPARTURE_DAY = by_day("scheduled_departure_utc")
+BY_OBSERVATION_DAY = by_day("observation_time_utc")
+BY_EVENT_DAY = by_day("event_time_utc")
 BY_AIRCRAFT = by_hash("aircraft_id", buckets=16)
 
 FLIGHT_EVENTS_CLEAN = TableSpec("silver", "flight_events_clean", "One valid row per flight report", BY_DEPARTURE_DAY)
-WEATHER_EVENTS_CLEAN = TableSpec("silver", "weather_events_clean", "One valid row per weather observation")
-BAGGAGE_EVENTS_CLEAN = TableSpec("silver", "baggage_events_clean", "One valid row per bag scan")
+WEATHER_EVENTS_CLEAN = TableSpec("silver", "weather_events_clean", "One valid row per observation", BY_OBSERVATION_DAY)
+BAGGAGE_EVENTS_CLEAN = TableSpec("silver", "baggage_events_clean", "One valid row per bag scan", BY_EVENT_DAY)
 AIRCRAFT_HISTORY = TableSpec("silver", "aircraft_history", "One row per version of an aircraft", BY_AIRCRAFT)
 AIRCRAFT_CHANGES = TableSpec("silver", "aircraft_changes_clean", "The changes merged into the history", BY_AIRCRAFT)
 AIRCRAFT_MASTER = TableSpec("silver", "aircraft_master", "The fleet snapshot with all changes applied", BY_AIRCRAFT)
 
 FLIGHT_EVENTS_QUARANTINE = TableSpec("monitoring", "flight_events_quarantine", "Invalid flight reports", BY_LOAD)
 WORKFLOW_RUNS = TableSpec("monitoring", "workflow_runs", "The outcome of each stage of each refresh")
+MERGED_LOADS = TableSpec("monitoring", "merged_loads", "The bronze load up to which each feed was merged into silver")
 
 FLIGHT_OPERATIONS_SUMMARY = TableSpec(
     "gold", "flight_operations_summary", "Delays per day, airline, route and status", Partitioning("flight_date")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.parsing import code, text
@@ -25,7 +25,7 @@ def release_repaired(lake: Lakehouse) -> DataFrame:
     """
     quarantine = lake.table(layout.FLIGHT_EVENTS_QUARANTINE)
     clean = lake.table(layout.FLIGHT_EVENTS_CLEAN)
-    quarantine.recover()
+    quarantine.finish_rewrite()
 
     held = quarantine.read()
     listed = enrich(held, _unambiguous_airports(lake.table(feeds.ROUTES.table).read()), ["route_id"])
@@ -34,10 +34,9 @@ def release_repaired(lake: Lakehouse) -> DataFrame:
     )
     passes = FLIGHTS.violation().isNull()
 
-    released = pin(repaired.where(passes).select(*held.columns))
+    released, loads = quarantine.pin_with_partitions(repaired.where(passes).select(*held.columns))
     inserted = insert_new_keys(clean, FLIGHTS.deduplicate(released.select(*clean.read().columns)), [FLIGHTS.key])
-    loads = quarantine.partitions_of(released)
-    quarantine.replace_partitions(repaired.where(quarantine.belongs_to(loads) & ~passes).select("_as_held.*"), loads)
+    quarantine.rewrite_partitions(repaired.where(quarantine.belongs_to(loads) & ~passes).select("_as_held.*"), loads)
     return inserted
 
 
@@ -47,12 +46,12 @@ def apply_aircraft_changes(lake: Lakehouse, changes: DataFrame) -> DataFrame:
     Returns ``aircraft_id`` and ``merge_action``, INSERTED or UPDATED, of every row that was written.
     """
     master = lake.table(layout.AIRCRAFT_MASTER)
-    last = pin(cleaning.last_changes(changes))
+    last, buckets = master.pin_with_partitions(cleaning.last_changes(changes))
     written = last.where(~cleaning.removes_aircraft()).select(*AIRCRAFT_SNAPSHOT.columns)
     master.open_for(written)
     known = master.read().select("aircraft_id", F.lit("UPDATED").alias("merge_action"))
     actions = pin(written.select("aircraft_id").join(known, "aircraft_id", "left").fillna("INSERTED", "merge_action"))
-    replace_keys(master, KeySet(last, ["aircraft_id"]), written, master.partitions_of(last))
+    replace_keys(master, KeySet(last, ["aircraft_id"]), written, buckets)
     return actions
 
 
@@ -77,7 +76,7 @@ def aircraft_snapshot_merge(spark: SparkSession, location: str) -> DataFrame:
 def _unambiguous_airports(routes: DataFrame) -> DataFrame:
     """Per route id, each of its two airports if all its listings that name one agree."""
 
-    def agreed(airport: str):
+    def agreed(airport: str) -> Column:
         listed = code(F.col(airport))
         return F.when(F.min(listed) == F.max(listed), F.min(listed)).alias(f"listed_{airport}")
 

@@ -1,4 +1,4 @@
-"""The whole refresh, from landed files to gold, as one job that is always safe to run again."""
+"""The whole way from landed files to gold, as one job that is always safe to run again."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aerostrata.operators.frames import literal_rows, union_all
-from aerostrata.plans import bronze, gold, layout, silver
+from aerostrata.plans import bronze, gold, incremental, layout, silver
 from aerostrata.plans.feeds import ALL_FEEDS, FLIGHT_EVENTS
 from aerostrata.plans.reconciliation import reconcile_stored
 from aerostrata.sources.tables import Lakehouse
@@ -36,11 +36,16 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def refresh(lake: Lakehouse, landing_root: str) -> Row:
-    """Load new files into bronze, then rebuild silver and gold. Returns the reconciliation of flight counts.
+def refresh(lake: Lakehouse, landing_root: str, merge: bool = False) -> Row:
+    """Load new files into bronze, then bring silver and gold up to date. Returns the reconciliation of flight counts.
 
-    Bronze remembers its files and the other layers are replaced whole, so recovering from a failure takes no
-    more than calling this again.
+    Recovering from a failure takes no more than calling this again.
+
+    Args:
+        lake: The lakehouse to refresh.
+        landing_root: The folder under which the feeds deliver their files.
+        merge: Merge the new loads into silver instead of rebuilding it from all of bronze. The rows are the same,
+            and far less is read and written; only a change to the cleaning rules needs a rebuild.
 
     Raises:
         StageFailed: After the outcome of every stage has been recorded in the monitoring layer.
@@ -49,7 +54,7 @@ def refresh(lake: Lakehouse, landing_root: str) -> Row:
         lake,
         {
             "bronze": lambda: bronze.ingest(lake, landing_root),
-            "silver": lambda: silver.rebuild(lake),
+            "silver": lambda: incremental.merge_new_loads(lake) if merge else silver.rebuild(lake),
             "gold": lambda: gold.rebuild(lake),
         },
     )

@@ -15,7 +15,7 @@ PERCENTILE_ACCURACY = 1000
 
 def overall_delay_rate(spark: SparkSession, location: str) -> DataFrame:
     """One row: all feature rows, the delayed and the on-time ones, and the percentage delayed."""
-    features = Datasets(spark, location).delay_features()
+    features = Datasets(spark, location).feature_delays()
     return features.agg(
         F.count("*").alias("total_flights"),
         F.count_if(is_delayed()).alias("delayed_flights"),
@@ -26,7 +26,7 @@ def overall_delay_rate(spark: SparkSession, location: str) -> DataFrame:
 
 def delay_statistics(spark: SparkSession, location: str) -> DataFrame:
     """One row: the least, greatest and average delay in the feature table."""
-    features = Datasets(spark, location).delay_features()
+    features = Datasets(spark, location).feature_delays()
     return features.agg(
         F.min("delay_minutes").alias("minimum_delay_minutes"),
         F.max("delay_minutes").alias("maximum_delay_minutes"),
@@ -36,7 +36,7 @@ def delay_statistics(spark: SparkSession, location: str) -> DataFrame:
 
 def route_delay_analysis(spark: SparkSession, location: str) -> DataFrame:
     """Delay figures per directed route, from feature rows, as the summary's rounded averages don't add up."""
-    features = Datasets(spark, location).delay_features()
+    features = Datasets(spark, location).feature_delays()
     return features.groupBy(*ROUTE).agg(
         F.count("*").alias("flight_count"),
         F.count_if(is_delayed()).alias("delayed_flight_count"),

@@ -45,10 +45,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     options = {**_DOUBLE_QUOTES_ONLY, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
     with_fallback = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
     fits = F.col("_fields")[CORRUPT_RECORD].isNull()
-    # Nothing can trail an object whose only closing brace ends the line, so most lines are parsed just once.
-    plainly_whole = fits & (F.instr(line, "}") == F.length(line))
     parsed = lines.withColumn("_fields", F.from_json(line, with_fallback, options))
-    parsed = parsed.withColumn("_whole", plainly_whole | is_record(line))
+    parsed = parsed.withColumn("_whole", (fits & _ends_at_first_brace(line)) | is_record(line))
     return parsed.select(
         *(F.when(F.col("_whole"), F.col("_fields")[name]).alias(name) for name in schema.names),
         *(name for name in lines.columns if name != LINE),
@@ -72,9 +70,10 @@ def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     # A line that repeats a field name has no variant form, and stands for itself.
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json(line)), line)
     shapes = (
-        lines.where(is_record(line))
+        lines.where(_ends_at_first_brace(line) | is_record(line))
         .groupBy(*keys, shape.alias("shape"))
         .agg(F.count("*").alias("line_count"), F.any_value(line).alias(LINE))
+        .where(is_record(line))
         .withColumn("entries", F.map_entries(F.from_json(line, "map<string,variant>", _STANDARD_JSON)))
     )
     newest_first = F.reverse("entries")
@@ -96,3 +95,8 @@ def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             F.sum(F.when(F.col("kind").isNotNull(), F.col("line_count")).otherwise(0)).alias("value_count"),
         )
     )
+
+
+def _ends_at_first_brace(line: Column) -> Column:
+    """Nothing can trail an object whose only closing brace ends the line, which spares most lines a second parse."""
+    return F.instr(line, "}") == F.length(line)

@@ -21,7 +21,8 @@ from pyspark.sql.types import (
 from aerostrata.operators.frames import literal_rows
 from aerostrata.sources import files
 from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines
-from aerostrata.sources.tables import BY_LOAD, LOAD_ID, Lakehouse, Table, TableSpec
+from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID
+from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import drain, each_batch
 
 SOURCE_FILE = "_source_file"
@@ -108,7 +109,8 @@ def load_feed(lake: Lakehouse, landing_root: str, feed: Feed) -> None:
     and old files are never read again.
     """
     table = lake.table(feed.table)
-    load_lines(table, f"{landing_root}/{feed.folder}", lambda lines: parse_lines(lines, _schema_for(lines, feed, table)))
+    folder = f"{landing_root}/{feed.folder}"
+    load_lines(table, folder, lambda lines: parse_lines(lines, _schema_for(lines, feed, table)))
 
 
 def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> StructType:

@@ -8,53 +8,19 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerostrata.operators.frames import union_all
+from aerostrata.operators.materialize import pin_and_measure
 from aerostrata.session import scratch_folder, use_utc
 from aerostrata.sources import files
-
-LOAD_ID = "_load_id"
-
-# What Spark calls the folder of the partition whose value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Split a table by a date or integer ``column``; with an ``expression``, the column is derived on writing."""
-
-    column: str
-    expression: str | None = None
-
-    def value(self) -> Column:
-        """The partition value of a row."""
-        return F.expr(self.expression or self.column)
-
-
-BY_LOAD = Partitioning(LOAD_ID)
-
-
-def by_day(time_column: str) -> Partitioning:
-    """One partition per UTC day of ``time_column``."""
-    return Partitioning("_day", f"to_date({time_column})")
-
-
-def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> set[str]:
-    """The day partitions ``days``, together with their neighbours ``before`` and ``after``."""
-    return {str(np.datetime64(day) + offset) for day in days for offset in range(-before, after + 1)}
-
-
-def by_hash(key_column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, each holding all rows of its keys."""
-    return Partitioning("_bucket", f"pmod(hash({key_column}), {buckets})")
+from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID, NULL_PARTITION, Partitioning
 
 
 @dataclass(frozen=True)
@@ -107,7 +73,7 @@ class Lakehouse:
 
 
 class Table:
-    """One table of a lakehouse. Partitions are named by their value as text.
+    """One table of a lakehouse.
 
     Attributes:
         name: Its name in the catalog.
@@ -122,81 +88,92 @@ class Table:
         self.name = f"{lake.schema(spec.layer)}.{spec.name}"
         self.path = f"{lake.root}/{spec.layer}/{spec.name}"
         self.checkpoint = f"{lake.root}/checkpoints/{spec.layer}/{spec.name}"
+        self._split = spec.partitioning
         self._schema_file = f"{self.path}/_schema.json"
         self._staged_rows = f"{self.path}/_staging/rows"
-        self._pending_file = f"{self.path}/_staging/pending.json"
+        self._staged_partitions = f"{self.path}/_staging/partitions.json"
+        self._is_registered = False
 
     def exists(self) -> bool:
         """Whether the table was ever written. A catalog that has forgotten it learns it again from storage."""
-        if self.lake.has_schema(self.spec.layer) and self.spark.catalog.tableExists(self.name):
-            return True
-        stored_schema = files.read_text(self.spark, self._schema_file)
-        if stored_schema:
+        if not self._is_registered and self.lake.has_schema(self.spec.layer):
+            self._is_registered = self.spark.catalog.tableExists(self.name)
+        if not self._is_registered and (stored_schema := files.read_text(self.spark, self._schema_file)):
             self._register(StructType.fromJson(json.loads(stored_schema)))
-            self._discover_partitions()
-        return bool(stored_schema)
+            if self._split:
+                self.spark.catalog.recoverPartitions(self.name)
+        return self._is_registered
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of some ``partitions``."""
-        if not self.exists():
-            raise LookupError(f"table {self.name} has not been built in {self.lake.root}")
+        self._require()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self._stored_partition().isin(sorted(partitions)))
+            rows = rows.where(self._split.stored_name().isin(sorted(partitions)))
         return self._as_presented(rows)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
-        if not self.exists():
-            raise LookupError(f"table {self.name} has not been built in {self.lake.root}")
+        self._require()
         return self._as_presented(self.spark.readStream.options(**files.STREAM_OPTIONS).table(self.name))
 
     def properties(self) -> dict[str, str]:
         """The properties that the catalog holds for the table."""
+        self._require()
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def partitions(self) -> set[str]:
         """The stored partitions."""
+        self._require()
         return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def partitions_of(self, *frames: DataFrame) -> set[str]:
         """The partitions to which the rows of ``frames`` belong."""
-        names = union_all(rows.select(_partition_name(self.spec.partitioning.value())) for rows in frames)
-        return {row[0] for row in names.distinct().collect()}
+        names = union_all(rows.select(self._split.name().alias("name")) for rows in frames)
+        return {row.name for row in names.distinct().collect()}
+
+    def pin_with_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Pin ``rows`` and learn in the same pass to which partitions they belong."""
+        pinned, names = pin_and_measure(rows, F.collect_set(self._split.name()))
+        return pinned, set(names)
 
     def belongs_to(self, partitions: Collection[str]) -> Column:
         """Whether a row with the table's columns belongs to one of ``partitions``."""
-        return _partition_name(self.spec.partitioning.value()).isin(sorted(partitions))
+        return self._split.name().isin(sorted(partitions))
+
+    def mount(self, parquet_path: str) -> None:
+        """Let Parquet data from elsewhere answer to the table's name, as a read-only view."""
+        self.lake.ensure_schema(self.spec.layer)
+        escaped = parquet_path.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.`{escaped}`")
 
     def open_for(self, rows: DataFrame) -> None:
-        """Get ready to change the table in place: create it empty if missing, or finish an interrupted change."""
+        """Get ready to change the table in place: create it empty if missing, or finish an interrupted rewrite."""
         if self.exists():
-            self.recover()
+            self.finish_rewrite()
             return
-        if self.spec.partitioning == BY_LOAD:
+        if self._split == BY_LOAD:
             rows = rows.withColumn(LOAD_ID, F.lit(0).cast("bigint"))
         self._register(self._as_stored(rows).schema)
         self._record_schema()
 
-    def mount(self, parquet_path: str) -> None:
-        """Let Parquet data from elsewhere answer to the table's name, as a read-only view."""
-        self.lake.ensure_schema(self.spec.layer)
-        escaped = parquet_path.replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.`{escaped}`")
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the table's rows and columns.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns."""
+        Rows are shuffled so that each partition gets few files. Pass ``regroup=False`` to spare that shuffle if
+        they come straight from a table that is split the same way.
+        """
         self.lake.ensure_schema(self.spec.layer)
-        writer = self._writer(self._arranged(rows)).options(path=self.path, partitionOverwriteMode="static")
-        writer.mode("overwrite").saveAsTable(self.name)
+        writer = self._writer(self._regrouped(rows) if regroup else self._as_stored(rows))
+        writer.options(path=self.path, partitionOverwriteMode="static").mode("overwrite").saveAsTable(self.name)
         self._describe()
         self._record_schema()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.open_for(rows)
-        self._arranged(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        self._regrouped(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def append_load(self, rows: DataFrame, load_id: int) -> None:
         """Add rows to a table split by load, once however often the load is retried. New columns widen the table."""
@@ -205,81 +182,78 @@ class Table:
         folder = f"{self.path}/{LOAD_ID}={load_id}"
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
             rows.write.mode("overwrite").parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {load_id})")
+        self._add_partitions({str(load_id)})
+
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Make ``rows``, computed from other tables, the whole content of ``partitions``; all others stay untouched."""
+        self.open_for(rows)
+        if partitions:
+            self._overwrite(self._regrouped(rows), partitions)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the whole content of ``partitions``, leaving the files of all others untouched.
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Like :meth:`overwrite_partitions`, for ``rows`` that are computed from the table itself.
 
-        ``rows`` may be computed from the table itself. Swapping Parquet folders is not atomic, so the new content
-        is staged first; should the swap be interrupted, the next writer repeats it.
+        Swapping Parquet folders is not atomic, and such rows could not be computed again from a half-swapped table.
+        So they are staged first; should the swap be interrupted, the next writer repeats it.
         """
         self.open_for(rows)
-        if not partitions:
+        if self.partitions().isdisjoint(partitions):
+            self.overwrite_partitions(rows, partitions)
             return
-        overwritten = self.partitions() & set(partitions)
-        if not overwritten:
-            self._overwrite_partitions(self._arranged(rows))
-            return
-        written = Observation()
-        staged = self._arranged(rows).observe(written, F.collect_set(self._stored_partition()).alias("partitions"))
-        staged.write.mode("overwrite").parquet(self._staged_rows)
-        emptied = sorted(overwritten - set(written.get["partitions"]))
-        files.write_text(self.spark, self._pending_file, json.dumps({"emptied": emptied}))
-        self.recover()
-
-    def recover(self) -> None:
-        """Publish the staged partitions, if a change has staged some and not finished swapping them in."""
-        pending = files.read_text(self.spark, self._pending_file)
-        if not (pending and self.exists()):
-            return
-        column = self.spec.partitioning.column
-        staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(self._staged_rows)
-        self._overwrite_partitions(staged)
-        for partition in json.loads(pending)["emptied"]:
-            value = "NULL" if partition == _NULL_PARTITION else _quote(partition)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({column} = {value}) SELECT * FROM {{rows}} WHERE false",
-                rows=staged.drop(column),
-            )
-        files.write_text(self.spark, self._pending_file, "")
-
-    def _overwrite_partitions(self, arranged: DataFrame) -> None:
-        self._writer(arranged).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        self._discover_partitions()
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+        self._regrouped(rows).write.mode("overwrite").parquet(self._staged_rows)
+        files.write_text(self.spark, self._staged_partitions, json.dumps(sorted(partitions)))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the staged partitions, if a rewrite has staged some and not finished."""
+        pending = files.read_text(self.spark, self._staged_partitions)
+        if pending and self.exists():
+            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(self._staged_rows)
+            self._overwrite(staged, json.loads(pending))
+            files.write_text(self.spark, self._staged_partitions, "")
+
+    def _overwrite(self, stored: DataFrame, partitions: Collection[str]) -> None:
+        """A dynamic overwrite replaces just the partitions that get rows, so the others are emptied one by one."""
+        observation = Observation()
+        watched = stored.observe(observation, F.collect_set(self._split.stored_name()).alias("written"))
+        self._writer(watched).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        written = set(observation.get["written"])
+        self._add_partitions(written)
+        no_rows = self.spark.table(self.name).drop(self._split.column).limit(0)
+        for partition in (self.partitions() & set(partitions)) - written:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} TABLE {{rows}}", rows=no_rows)
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Group rows for writing: few files per partition, while an oversized partition is spread over tasks."""
-        if self.spec.partitioning is None:
-            return rows
-        return self._as_stored(rows).hint("rebalance", self.spec.partitioning.column)
-
-    def _writer(self, arranged: DataFrame):
-        writer = arranged.write.format("parquet")
-        return writer.partitionBy(self.spec.partitioning.column) if self.spec.partitioning else writer
+        return self._as_stored(rows).hint("rebalance", self._split.column) if self._split else rows
 
-    def _stored_partition(self) -> Column:
-        return _partition_name(F.col(self.spec.partitioning.column))
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        writer = stored.write.format("parquet")
+        return writer.partitionBy(self._split.column) if self._split else writer
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        split = self.spec.partitioning
-        return rows.withColumn(split.column, split.value()) if split else rows
+        return rows.withColumn(self._split.column, self._split.value()) if self._split else rows
 
     def _as_presented(self, stored: DataFrame) -> DataFrame:
         """Hide a derived partition column. One of the table's own, which Spark stores last, leads again."""
-        split = self.spec.partitioning
-        if split in (None, BY_LOAD):
+        if self._split in (None, BY_LOAD):
             return stored
-        others = stored.drop(split.column)
-        return others if split.expression else stored.select(split.column, *others.columns)
+        others = stored.drop(self._split.column)
+        return others if self._split.expression else stored.select(self._split.column, *others.columns)
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise LookupError(f"table {self.name} has not been built in {self.lake.root}")
 
     def _register(self, schema: StructType) -> None:
         self.lake.ensure_schema(self.spec.layer)
-        layout = f"PARTITIONED BY ({self.spec.partitioning.column})" if self.spec.partitioning else ""
+        layout = f"PARTITIONED BY ({self._split.column})" if self._split else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
             f"USING parquet {layout} LOCATION {_quote(self.path)}"
         )
         self._describe()
+        self._is_registered = True
 
     def _describe(self) -> None:
         properties = {"quality": self.spec.layer, **self.spec.properties}
@@ -294,16 +268,15 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
             self._record_schema()
 
-    def _record_schema(self) -> None:
-        files.write_text(self.spark, self._schema_file, self.spark.table(self.name).schema.json())
-
-    def _discover_partitions(self) -> None:
-        if self.spec.partitioning:
-            self.spark.catalog.recoverPartitions(self.name)
+    def _add_partitions(self, partitions: set[str]) -> None:
+        if new := partitions - self.partitions():
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._clause, sorted(new)))}")
 
+    def _clause(self, partition: str) -> str:
+        return f"PARTITION ({self._split.column} = {'NULL' if partition == NULL_PARTITION else _quote(partition)})"
 
-def _partition_name(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)).alias("partition")
+    def _record_schema(self) -> None:
+        files.write_text(self.spark, self._schema_file, self.spark.table(self.name).schema.json())
 
 
 def _quote(value: str) -> str:

@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet, as_of_join, band_join
-from aerostrata.operators.materialize import pin
 from aerostrata.operators.merge import insert_missing, replace_keys
-from aerostrata.operators.frames import union_all
 from aerostrata.operators.sessions import sessionize
 from aerostrata.plans.cleaning import BAGGAGE, FLIGHTS
+from aerostrata.plans.layout import BY_EVENT_DAY
 from aerostrata.plans.marts import is_cancelled
-from aerostrata.sources.tables import Lakehouse, TableSpec, by_day, days_around
+from aerostrata.sources.partitioning import by_day, days_around
+from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 SESSIONS = TableSpec("live", "bag_sessions", "Handling sessions per bag and airport", by_day("last_scan_at"))
 OVERDUE_BAGS = TableSpec("live", "overdue_bags", "Loaded bags that were not scanned again in time", by_day("loaded_at"))
 STRANDED_BAGS = TableSpec("live", "cancelled_flight_bags", "Bags of cancelled flights", by_day("checked_in_at"))
 
-_BY_EVENT_DAY = by_day("event_time_utc")
-SESSION_SCANS = TableSpec("state", "session_scans", "The distinct scans behind the sessions", _BY_EVENT_DAY)
-WATCHED_SCANS = TableSpec("state", "watched_scans", "The scans that set and meet deadlines", _BY_EVENT_DAY)
-CHECK_INS_AND_CANCELLATIONS = TableSpec("state", "check_ins_and_cancellations", "Rows to match", _BY_EVENT_DAY)
+SESSION_SCANS = TableSpec("state", "session_scans", "The distinct scans behind the sessions", BY_EVENT_DAY)
+WATCHED_SCANS = TableSpec("state", "watched_scans", "The scans that set and meet deadlines", BY_EVENT_DAY)
+CHECK_INS_AND_CANCELLATIONS = TableSpec("state", "check_ins_and_cancellations", "Rows to match", BY_EVENT_DAY)
 
 SESSION_GAP = timedelta(minutes=60)
 SCAN_DEADLINE = timedelta(hours=12)
@@ -47,11 +47,11 @@ def sessions(scans: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         # Only sessions that end on these days can reach a new scan; they are rebuilt from wherever they begin.
         open_days = _since(seen.partitions(), min(days_around(days, before=1)))
         visits = KeySet(batch, visit)
-        reopened = visits.keep(stored.read(open_days))
+        reopened, old_days = stored.pin_with_partitions(visits.keep(stored.read(open_days)))
         first_day = min(days | seen.partitions_of(reopened.selectExpr("first_scan_at AS event_time_utc")))
         rebuilt = sessions_of(visits.keep(seen.read(_since(seen.partitions(), first_day))))
-        rebuilt = pin(rebuilt.where(stored.belongs_to(open_days)))
-        replace_keys(stored, visits, rebuilt, stored.partitions_of(reopened, rebuilt))
+        rebuilt, new_days = stored.pin_with_partitions(rebuilt.where(stored.belongs_to(open_days)))
+        replace_keys(stored, visits, rebuilt, old_days | new_days)
 
     return each_batch(_dated(scans).select("baggage_event_id", *visit, "event_time_utc"), seen.checkpoint, apply)
 
@@ -74,7 +74,7 @@ def overdue_bags(scans: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         days = days_around([*new_days, *former_clock_day], before=1)
         clock = seen.read(all_days[-1:]).agg(F.max("event_time_utc")).scalar()
         missed = _missed_deadlines(seen.read(days), seen.read(days_around(days, after=1)))
-        alerts.replace_partitions(missed.where(F.col("due_at") <= clock), days)
+        alerts.overwrite_partitions(missed.where(F.col("due_at") <= clock), days)
 
     return each_batch(watched, seen.checkpoint, apply)
 
@@ -110,9 +110,11 @@ def _since(days: set[str], first: str) -> set[str]:
 
 def _missed_deadlines(candidates: DataFrame, scans: DataFrame) -> DataFrame:
     """The loadings among ``candidates`` that are still their bag's latest scan when they fall due."""
-    loaded_at = F.col("event_time_utc")
-    loadings = candidates.where("is_loading").select(
-        "bag_tag_id", "flight_id", "airport_code", loaded_at.alias("loaded_at"), (loaded_at + SCAN_DEADLINE).alias("due_at")
+    loadings = (
+        candidates.where("is_loading")
+        .selectExpr("bag_tag_id", "flight_id", "airport_code", "event_time_utc AS loaded_at")
+        .withColumn("due_at", F.col("loaded_at") + SCAN_DEADLINE)
     )
-    latest = as_of_join(loadings, scans.select("bag_tag_id", "event_time_utc"), ["bag_tag_id"], "due_at", "event_time_utc")
+    scan_times = scans.select("bag_tag_id", "event_time_utc")
+    latest = as_of_join(loadings, scan_times, ["bag_tag_id"], "due_at", "event_time_utc")
     return latest.where("event_time_utc = loaded_at").select(*loadings.columns)

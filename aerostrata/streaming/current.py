@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.operators.dedup import reduce_to_greatest
 from aerostrata.operators.joins import KeySet
-from aerostrata.operators.materialize import pin
 from aerostrata.operators.merge import replace_keys
 from aerostrata.plans.cleaning import AIRCRAFT_CHANGES, AIRCRAFT_SNAPSHOT, CHANGE_ORDER, WEATHER, removes_aircraft
 from aerostrata.plans.layout import BY_AIRCRAFT
 from aerostrata.plans.marts import OBSERVATION_ORDER
-from aerostrata.sources.tables import Lakehouse, Table, TableSpec, by_hash
+from aerostrata.sources.partitioning import by_hash
+from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 LATEST_WEATHER = TableSpec("live", "latest_weather", "Each airport's newest observation", by_hash("airport_code", 4))
@@ -49,8 +49,8 @@ def _keep_greatest(
 ) -> DataStreamWriter:
     """Hold one row per key in the state store, and write the keys that a micro-batch touches to ``table``."""
 
-    def apply(winners: DataFrame, _: int) -> None:
-        winners = pin(winners)
-        replace_keys(table, KeySet(winners, [key]), winners.where(~is_delete).select(*columns), table.partitions_of(winners))
+    def apply(batch: DataFrame, _: int) -> None:
+        winners, buckets = table.pin_with_partitions(batch)
+        replace_keys(table, KeySet(winners, [key]), winners.where(~is_delete).select(*columns), buckets)
 
     return each_batch(reduce_to_greatest(rows, [key], order_by), table.checkpoint, apply, output_mode="update")

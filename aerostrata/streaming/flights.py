@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.timing import time_bucket
+from aerostrata.operators.joins import KeySet
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys, replace_keys
 from aerostrata.plans import feeds, incremental, layout, marts
 from aerostrata.plans.cleaning import FLIGHTS, QUARANTINE_REASON
-from aerostrata.plans.layout import BY_DEPARTURE_DAY
-from aerostrata.sources.tables import BY_LOAD, Lakehouse, TableSpec, by_day, days_around
+from aerostrata.plans.layout import BY_DEPARTURE_DAY, BY_EVENT_DAY
+from aerostrata.sources.partitioning import BY_LOAD, by_day, days_around
+from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 CLEAN_EVENTS = TableSpec("live", "flight_events_clean", "The first valid copy of each report", BY_DEPARTURE_DAY)
@@ -21,7 +23,7 @@ DELAY_WINDOWS = TableSpec("live", "airport_delay_windows", "Departures per slidi
 
 SUMMARIZED_EVENTS = TableSpec("state", "summarized_events", "The reports behind the summary", BY_DEPARTURE_DAY)
 FEATURED_EVENTS = TableSpec("state", "featured_events", "The reports behind the features", BY_DEPARTURE_DAY)
-DEPARTURE_REPORTS = TableSpec("state", "departure_reports", "Distinct departure reports", by_day("event_time_utc"))
+DEPARTURE_REPORTS = TableSpec("state", "departure_reports", "Distinct departure reports", BY_EVENT_DAY)
 
 # The board's columns, in the order in which they decide between two reports of a flight.
 BOARD_COLUMNS = (
@@ -78,7 +80,7 @@ def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         upsert = incremental.offer(events, FLIGHTS, batch)
         enriched = marts.delay_features(upsert.added, routes.read(), weather.read())
-        replace_keys(features, upsert.changed_keys, enriched, upsert.partitions)
+        replace_keys(features, KeySet(upsert.added, [FLIGHTS.key]), enriched, upsert.partitions)
         upsert.commit()
 
     return each_batch(reports, events.checkpoint, apply)
@@ -106,7 +108,7 @@ def airport_delay_windows(reports: DataFrame, lake: Lakehouse) -> DataStreamWrit
     def apply(batch: DataFrame, _: int) -> None:
         days = days_around(insert_missing(seen, batch), before=1)
         figures = _sliding_figures(seen.read(days_around(days, after=1)))
-        windows.replace_partitions(figures.where(windows.belongs_to(days)), days)
+        windows.overwrite_partitions(figures.where(windows.belongs_to(days)), days)
 
     return each_batch(departures, seen.checkpoint, apply)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.ml import classifier, registry
-from aerostrata.sources.tables import BY_LOAD, Lakehouse, TableSpec
+from aerostrata.sources.partitioning import BY_LOAD
+from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 DELAY_SCORES = TableSpec("live", "delay_scores", "The delay probability of each feature row", BY_LOAD)
