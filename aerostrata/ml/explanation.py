@@ -2,10 +2,10 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostrata.ml import classifier, registry
+from aerostrata.ml import classifier, registry, training
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import enrich
 from aerostrata.operators.materialize import pin
@@ -29,12 +29,12 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
         .select(
             "token",
             "count",
-            F.substring_index("token", "=", 1).alias("feature"),
+            training.feature_of("token").alias("feature"),
             F.log(probability[1] / probability[0]).alias("term"),
         )
     )
 
-    def weighted_mean(value):
+    def weighted_mean(value: Column) -> Column:
         return F.sum(value * F.col("count")) / F.sum("count")
 
     averages = terms.groupBy("feature").agg(weighted_mean(F.col("term")).alias("average"))

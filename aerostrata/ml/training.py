@@ -57,20 +57,29 @@ def hold_out_last_week(rows: DataFrame, date: Column) -> DataFrame:
     return numbered.withColumn("held_out", F.col("weeks_back") == 0).drop("weeks_back")
 
 
+def tokenizer(features: Sequence[str]) -> SQLTransformer:
+    """The stage that adds ``tokens``. A feature is a column name, or several joined by ``*`` for their combination."""
+    return SQLTransformer(statement=f"SELECT *, array({', '.join(map(_token, features))}) AS tokens FROM __THIS__")
+
+
+def feature_of(token: str) -> Column:
+    """The feature that the column ``token`` holds a value of."""
+    return F.substring_index(token, "=", 1)
+
+
 def fit(
     rows: DataFrame, features: Sequence[str], target: str, estimator: Predictor, anchors: Sequence[float]
 ) -> PipelineModel:
     """Fit ``estimator`` to predict ``target``, and return it behind its feature preparation.
 
-    A feature is a column name, or several joined by ``*`` for their combination. Rows with the same tokens and
-    target are merged into one weighted row, so the optimizer's passes cost far less than a pass over ``rows``.
-    Each of ``anchors`` is added as the target of a featureless row of negligible weight, which keeps the model
-    defined when there are no rows or only one label.
+    Rows with the same tokens and target are merged into one weighted row, so the optimizer's passes cost far less
+    than a pass over ``rows``. Each of ``anchors`` is added as the target of a featureless row of negligible weight,
+    which keeps the model defined when there are no rows or only one label.
     """
-    tokenizer = SQLTransformer(statement=f"SELECT *, array({', '.join(map(_token, features))}) AS tokens FROM __THIS__")
+    preparation = tokenizer(features)
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_VECTOR_SIZE)
     weighted = (
-        tokenizer.transform(rows)
+        preparation.transform(rows)
         .groupBy("tokens", F.col(target).cast("double").alias("label"))
         .agg(F.count("*").cast("double").alias("weight"))
     )
@@ -81,7 +90,7 @@ def fit(
     )
     examples = pin(hasher.transform(weighted.union(anchor_rows)).drop("tokens"))
     fitted = estimator.fit(examples, {estimator.weightCol: "weight"})
-    return PipelineModel([tokenizer, hasher, _without_summary(fitted, rows.sparkSession)])
+    return PipelineModel([preparation, hasher, _without_summary(fitted, rows.sparkSession)])
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:

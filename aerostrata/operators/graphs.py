@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     direct = pin(links.where("source != target").groupBy("source", "target").agg(cheapest))
     onward = as_lookup(direct.toDF("target", "beyond", "step"))
 
-    def extend(paths: DataFrame) -> DataFrame:
+    def extend(paths: DataFrame, _: DataFrame) -> DataFrame:
         longer = paths.join(onward, "target").where("source != beyond")
         return longer.selectExpr("source", "beyond AS target", "cost + step AS cost", "hops + 1 AS hops")
 
@@ -39,15 +40,18 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
     """Label each ``node`` with the least node it is connected to, as ``component``, ignoring direction.
 
-    Each value of ``graph_keys`` is a graph of its own; all are solved together.
+    Each value of ``graph_keys`` is a graph of its own; all are solved together. Besides its neighbours, a node
+    also passes its label to the nodes labelled with its name, so a long chain takes far fewer passes than links.
     """
     backward = links.select(*graph_keys, F.col("target").alias("source"), F.col("source").alias("target"))
     edges = pin(links.select(*backward.columns).union(backward).distinct().withColumnRenamed("source", "node"))
     neighbours = as_lookup(edges)
 
-    def spread(labels: DataFrame) -> DataFrame:
-        offered = labels.join(neighbours, [*graph_keys, "node"])
-        return offered.select(*graph_keys, F.col("target").alias("node"), "component")
+    def spread(improved: DataFrame, labels: DataFrame) -> DataFrame:
+        to_neighbours = improved.join(neighbours, [*graph_keys, "node"])
+        followers = labels.select(*graph_keys, F.col("component").alias("node"), F.col("node").alias("target"))
+        to_followers = followers.join(labels, [*graph_keys, "node"])
+        return to_neighbours.unionByName(to_followers).select(*graph_keys, F.col("target").alias("node"), "component")
 
     start = edges.select(*graph_keys, "node", F.least("node", "target").alias("component"))
     return _relax(start, [*graph_keys, "node"], ["component"], spread)
@@ -73,7 +77,7 @@ def earliest_arrivals(first_legs: DataFrame, timetable: DataFrame, transfer: tim
         .rangeBetween(Window.unboundedPreceding, -1)
     )
 
-    def extend(reached: DataFrame) -> DataFrame:
+    def extend(reached: DataFrame, _: DataFrame) -> DataFrame:
         ready = F.col("arrival") + transfer
         waiting = reached.select(
             "journey",
@@ -115,7 +119,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # Each block of steps shrinks the error by this factor, which turns the change it made into an error bound.
     contraction = damping**_RANK_STEPS_PER_CHECKPOINT
     ranked = nodes.withColumn("score", F.lit(1.0))
-    while True:
+    for block in count():
         # The steps of a graph that fills no more than one partition need no shuffles.
         scores = ranked.coalesce(1) if link_count <= _LINKS_PER_PARTITION else ranked
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
@@ -128,12 +132,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         )
         if mass is None or 2 * change * contraction / (1 - contraction) <= tolerance * mass:
             return ranked.select("node", "out_weight", (F.col("score") / F.lit(mass).cast("double")).alias("score"))
+        if block % 2:
+            # Power extrapolation (Haveliwala et al., 2003) cancels the slowest error, that of isolated cycles.
+            ranked = ranked.withColumn("score", (F.col("score") - contraction * F.col("before")) / (1 - contraction))
 
 
 def _relax(
-    start: DataFrame, keys: Sequence[str], measures: Sequence[str], extend: Callable[[DataFrame], DataFrame]
+    start: DataFrame, keys: Sequence[str], measures: Sequence[str], extend: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Keep the least ``measures`` per key, offering ``extend`` of the rows that improved until none does."""
+    """Keep the least ``measures`` per key until none improves.
+
+    ``extend`` makes the next offers from the rows that have just improved, and from all best rows.
+    """
     columns = [*keys, *measures]
     offers = start.select(*columns, F.lit(True).alias("_improved"))
     while True:
@@ -142,5 +152,5 @@ def _relax(
         best, improvements = pin_and_measure(least.select(*keys, "_least.*"), F.count_if("_improved"))
         if not improvements:
             return best.drop("_improved")
-        extensions = extend(best.where("_improved").drop("_improved")).select(*columns, F.lit(True))
-        offers = best.withColumn("_improved", F.lit(False)).union(extensions)
+        extensions = extend(best.where("_improved").select(*columns), best.select(*columns))
+        offers = best.withColumn("_improved", F.lit(False)).union(extensions.select(*columns, F.lit(True)))

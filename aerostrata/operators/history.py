@@ -38,6 +38,29 @@ def build_versions(
     return change_intervals(changes, keys, order_by, time, is_delete).where(~is_delete)
 
 
+def attribute_changes(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Repeat each row for every ``attribute`` that differs from its key's row before; a first row gives nothing.
+
+    ``old_value`` and ``new_value`` are the two values as text. Null equals null and differs from any value.
+    """
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("attribute"),
+            F.col("_before")[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in attributes
+    ]
+    return (
+        ordered.scan(rows, keys, order_by, _before=ordered.previous(*attributes))
+        .where(F.col("_before").isNotNull())
+        .select(*rows.columns, F.inline(F.array(*comparisons)))
+        .where("old_value IS DISTINCT FROM new_value")
+    )
+
+
 def has_duration() -> Column:
     """Whether a version is in force at any instant: it is neither empty nor reversed."""
     return _start() < _end()

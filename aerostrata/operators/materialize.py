@@ -32,8 +32,9 @@ def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if its measured size allows, shuffled otherwise.
 
-    Spark cannot size a computed side before it has shuffled the large one too, and it splits hot join keys only
-    when both sides come straight from a shuffle. Pinning the side first solves both problems.
+    Spark cannot size a computed side, or a partitioned table without statistics, before it has shuffled the large
+    side too. And it splits hot join keys only when both sides come straight from a shuffle. Pinning the side first
+    solves both problems.
     """
     pinned, size = pin_and_measure(rows, F.sum(_row_bytes(rows.schema)))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -87,9 +87,8 @@ def with_route(flight_events: DataFrame, routes: DataFrame) -> DataFrame:
     """Add distance and duration from the raw route list.
 
     Ids must match exactly, and a route listed twice doubles its reports; reconciliation shows when that happens.
-    The list comes straight from storage, so Spark knows its size and broadcasts it only if it is small.
     """
-    return flight_events.join(_route_features(routes), "route_id", "left")
+    return enrich(flight_events, _route_features(routes), ["route_id"])
 
 
 def with_origin_weather(flight_events: DataFrame, weather: DataFrame) -> DataFrame:
@@ -107,7 +106,8 @@ def delay_features(flight_events: DataFrame, routes: DataFrame, weather: DataFra
 
 def departure_features(flights: DataFrame, routes: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per dated flight, with only the weather known at its departure, so training sees no future."""
-    one_per_route = _route_features(routes).groupBy("route_id").agg(*(F.max(name).alias(name) for name in ROUTE_FEATURES))
+    greatest = (F.max(name).alias(name) for name in ROUTE_FEATURES)
+    one_per_route = _route_features(routes).groupBy("route_id").agg(*greatest)
     *measures, severity = WEATHER_FEATURES
     observed = ("observation_time_utc", *measures, "weather_condition", severity)
     identity = ("flight_id", "airline_code", *ROUTE)

@@ -59,11 +59,16 @@ def refresh(lake: Lakehouse, landing_root: str, merge: bool = False) -> Row:
         },
     )
     balance = reconcile_stored(lake).first()
-    if not (balance.silver_balanced and balance.summary_balanced and balance.features_balanced):
+    if not is_balanced(balance):
         logger.warning("Flight counts differ between the layers of %s: %s", lake.root, balance.asDict())
     return balance
 
 
+def is_balanced(balance: Row) -> bool:
+    """Whether a reconciliation found every flight report exactly once in every layer."""
+    return balance.silver_balanced and balance.summary_balanced and balance.features_balanced
+
+
 def run_history(lake: Lakehouse) -> DataFrame:
     """The outcome of each stage of each run, with the flight rows that a successful stage left in its layer."""
     return lake.table(layout.WORKFLOW_RUNS).read()

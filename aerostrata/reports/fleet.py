@@ -4,30 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.timing import next_midnight_date
-from aerostrata.operators import ordered
-from aerostrata.operators.history import flag_overlaps, point_in_time_join, ruling_periods
+from aerostrata.operators.history import attribute_changes, flag_overlaps, point_in_time_join, ruling_periods
 from aerostrata.operators.materialize import pin
 from aerostrata.plans.cleaning import AIRCRAFT_ATTRIBUTES, VERSION_ORDER
 from aerostrata.plans.datasets import Datasets
+from aerostrata.plans.marts import is_delayed
 
 
 def aircraft_attribute_changes(spark: SparkSession, location: str) -> DataFrame:
     """One row per attribute in which a version of an aircraft differs from the one before, with both values."""
     history = Datasets(spark, location).aircraft_history().select("aircraft_id", *VERSION_ORDER, *AIRCRAFT_ATTRIBUTES)
-    versions = ordered.scan(history, ["aircraft_id"], VERSION_ORDER, before=ordered.previous(*AIRCRAFT_ATTRIBUTES))
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("attribute"),
-            F.col("before")[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
-        )
-        for name in AIRCRAFT_ATTRIBUTES
-    ]
-    changed_at = F.col("effective_from").alias("changed_at")
-    return (
-        versions.where(F.col("before").isNotNull())
-        .select("aircraft_id", "cdc_event_id", changed_at, F.inline(F.array(*comparisons)))
-        .where("old_value IS DISTINCT FROM new_value")
+    return attribute_changes(history, ["aircraft_id"], VERSION_ORDER, list(AIRCRAFT_ATTRIBUTES)).selectExpr(
+        "aircraft_id", "cdc_event_id", "effective_from AS changed_at", "attribute", "old_value", "new_value"
     )
 
 
@@ -51,15 +39,24 @@ def aircraft_history_audit(spark: SparkSession, location: str) -> DataFrame:
 def flight_aircraft_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Each flight report with the version of its aircraft that was in force at the scheduled departure."""
     data = Datasets(spark, location)
+    reports = data.flight_events().select("event_id", "flight_id", "aircraft_id", "scheduled_departure_utc")
     attributes = ("tail_number", "manufacturer", "model", "seat_capacity", "operational_status")
-    joined = point_in_time_join(
-        data.flight_events().select("event_id", "flight_id", "aircraft_id", "scheduled_departure_utc"),
-        data.aircraft_history().select("aircraft_id", *attributes, *VERSION_ORDER, "effective_to"),
-        keys=["aircraft_id"],
-        order_by=VERSION_ORDER,
-        fact_time="scheduled_departure_utc",
+    return _with_aircraft(reports, data.aircraft_history(), *attributes).drop("cdc_event_id", "effective_to")
+
+
+def departures_by_aircraft_status(spark: SparkSession, location: str) -> DataFrame:
+    """Each airline's operated flights by the status that the fleet records gave their aircraft at departure.
+
+    Flights on an aircraft that was stored, in maintenance or not ``in_fleet`` show where the two systems disagree.
+    """
+    data = Datasets(spark, location)
+    known = ["aircraft_id", "scheduled_departure_utc"]
+    flights = data.operated_flights().dropna(subset=known).select(*known, "airline_code", "delay_minutes")
+    return (
+        _with_aircraft(flights, data.aircraft_history(), "operational_status")
+        .groupBy("airline_code", F.col("effective_from").isNotNull().alias("in_fleet"), "operational_status")
+        .agg(F.count("*").alias("flight_count"), F.count_if(is_delayed()).alias("delayed_count"))
     )
-    return joined.drop("cdc_event_id", "effective_to")
 
 
 def fleet_capacity_by_day(spark: SparkSession, location: str) -> DataFrame:
@@ -96,6 +93,12 @@ def fleet_capacity_by_day(spark: SparkSession, location: str) -> DataFrame:
     return _on_dates(levels, dates).select("snapshot_date", "airline_code", *figures)
 
 
+def _with_aircraft(departures: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
+    """Add the ``attributes`` and the validity of the aircraft version in force at the scheduled departure."""
+    versions = history.select("aircraft_id", *attributes, *VERSION_ORDER, "effective_to")
+    return point_in_time_join(departures, versions, ["aircraft_id"], VERSION_ORDER, "scheduled_departure_utc")
+
+
 def _on_dates(levels: DataFrame, dates: DataFrame) -> DataFrame:
     """Repeat each level for every ``snapshot_date`` from its ``since`` to before its ``until``, joining by month."""
     last_date = dates.agg(F.max("snapshot_date")).scalar()

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from aerostrata.functions.timing import minutes_between, time_bucket
 from aerostrata.operators import ordered
 from aerostrata.operators.dedup import reduce_to_greatest
+from aerostrata.operators.history import attribute_changes
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import REPORT_ORDER, expected
 
 # The statuses in the order in which a flight passes them.
 LIFE_CYCLE = ("SCHEDULED", "DELAYED", "BOARDING", "DEPARTED", "ARRIVED", "CANCELLED")
 
+# The parts of a flight's plan whose change affects passengers and ground staff.
+PLAN = ("gate", "aircraft_id", "scheduled_departure_utc")
+
 
 def flight_latest_status(spark: SparkSession, location: str) -> DataFrame:
     """One row per flight: its latest report and the number of its reports."""
@@ -55,6 +59,21 @@ def flight_status_transitions(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def flight_plan_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Every gate change, aircraft swap and retiming, with how many minutes before departure it was reported."""
+    reports = Datasets(spark, location).flight_events().dropna(subset="event_time_utc")
+    changes = attribute_changes(reports.select("flight_id", *REPORT_ORDER, *PLAN), ["flight_id"], REPORT_ORDER, PLAN)
+    return changes.select(
+        "flight_id",
+        "event_id",
+        F.col("event_time_utc").alias("changed_at"),
+        "attribute",
+        "old_value",
+        "new_value",
+        minutes_between("event_time_utc", "scheduled_departure_utc").alias("notice_minutes"),
+    )
+
+
 def airport_hourly_movements(spark: SparkSession, location: str) -> DataFrame:
     """Departures and arrivals per airport and clock hour, as scheduled and as shifted by delays."""
     movements = {

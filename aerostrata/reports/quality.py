@@ -1,10 +1,10 @@
 """Audits of the feeds and of the feature table: what was rejected, repeated, late or left without a match."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.measures import varies
-from aerostrata.functions.parsing import code, trimmed
+from aerostrata.functions.parsing import code, int64, trimmed
 from aerostrata.functions.timing import seconds_between
 from aerostrata.operators import ordered
 from aerostrata.operators.frames import stack_named, union_all
@@ -16,6 +16,9 @@ from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import delay_label
 from aerostrata.sources.landing import BOOKKEEPING
 
+# The feeds deliver every six hours, with consecutive batch ids.
+BATCHES_PER_DAY = 4
+
 
 def quarantine_reason_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many flight reports were quarantined for each reason, and their share of the quarantine."""
@@ -152,6 +155,31 @@ def late_arrival_audit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def delivery_volume_audit(spark: SparkSession, location: str, factor: float = 2.0) -> DataFrame:
+    """Per event feed and batch: its raw rows beside the usual number, and the batch ids skipped before it.
+
+    Usual is the median of the deliveries at the same time of day in the week before. A batch is unusual if it is
+    more than ``factor`` times larger or smaller, which catches cut-off and doubled deliveries of valid rows.
+    """
+    data = Datasets(spark, location)
+    batch_id, row_count, usual = F.col("batch_id"), F.col("row_count"), F.col("usual_rows")
+    delivered = {feed.name: data.bronze(feed).select(int64(batch_id).alias("batch_id")) for feed in feeds.EVENT_FEEDS}
+    batches = stack_named(delivered, "table_name").dropna().groupBy("table_name", "batch_id").count()
+    same_time_of_day = Window.partitionBy("table_name", F.pmod(batch_id, BATCHES_PER_DAY)).orderBy(batch_id)
+    week_before = same_time_of_day.rangeBetween(-7 * BATCHES_PER_DAY, -1)
+    return (
+        ordered.scan(batches, ["table_name"], ["batch_id"], before=ordered.previous("batch_id"))
+        .select(
+            "table_name",
+            batch_id,
+            F.col("count").alias("row_count"),
+            (batch_id - F.col("before.batch_id") - 1).alias("skipped_batches"),
+            F.percentile("count", 0.5).over(week_before).alias("usual_rows"),
+        )
+        .withColumn("is_unusual", ~row_count.between(usual / factor, usual * factor))
+    )
+
+
 def bronze_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """The nulls, blanks, padding, distinct values and greatest length of every text column of the event feeds."""
     data = Datasets(spark, location)

@@ -1,12 +1,14 @@
 """How aircraft pass from leg to leg, and how delay travels with them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.timing import minutes_between
+from aerostrata.functions.timing import minutes_between, time_bucket
 from aerostrata.operators import ordered
 from aerostrata.plans.datasets import Datasets
-from aerostrata.plans.marts import ROUTE, is_delayed
+from aerostrata.plans.marts import ROUTE, expected, is_delayed
 
 LEG_ORDER = ("scheduled_departure_utc", "flight_id")
 
@@ -79,6 +81,25 @@ def delay_propagation_chains(spark: SparkSession, location: str) -> DataFrame:
     return chains.select("flight_id", "aircraft_id", "delay_minutes", "root_flight_id", position, "chain_delay_minutes")
 
 
+def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
+    """Per aircraft and UTC day: its departures and its minutes under way, delays included.
+
+    A leg that crosses midnight gives each day its part. More than 1,440 minutes reveal overlapping legs.
+    """
+    day, midnight = timedelta(days=1), F.col("midnight")
+    flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
+    legs = flights.where("scheduled_arrival_utc > scheduled_departure_utc").select(
+        "aircraft_id", expected("scheduled_departure_utc").alias("start"), expected("scheduled_arrival_utc").alias("end")
+    )
+    minutes = minutes_between(F.greatest("start", midnight), F.least("end", midnight + day))
+    return (
+        legs.withColumn("midnight", F.explode(F.sequence(time_bucket("start", day), "end", F.lit(day))))
+        .where(midnight < F.col("end"))
+        .groupBy("aircraft_id", F.to_date(midnight).alias("flight_date"))
+        .agg(F.count_if(F.col("start") >= midnight).alias("departure_count"), F.sum(minutes).alias("block_minutes"))
+    )
+
+
 def _aircraft_legs(spark: SparkSession, location: str) -> DataFrame:
     flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
     return link_legs(timed_legs(flights, "aircraft_id"), "aircraft_id")

@@ -59,6 +59,11 @@ def was_record() -> Column:
     return F.col(CORRUPT_RECORD).isNull() | is_record(F.col(CORRUPT_RECORD))
 
 
+def with_other_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that have a top-level field not among ``names``. This costs far less than inferring types."""
+    return lines.where(F.size(F.array_except(F.json_object_keys(LINE), F.lit(list(names)))) > 0)
+
+
 def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``, every top-level ``field_name`` of any record, its ``inferred_type`` and ``value_count``.
 
@@ -99,4 +104,4 @@ def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _ends_at_first_brace(line: Column) -> Column:
     """Nothing can trail an object whose only closing brace ends the line, which spares most lines a second parse."""
-    return F.instr(line, "}") == F.length(line)
+    return F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)

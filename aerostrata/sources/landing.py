@@ -7,20 +7,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType, VariantType
 
 from aerostrata.operators.frames import literal_rows
 from aerostrata.sources import files
-from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines
+from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines, with_other_fields
 from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID
 from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import drain, each_batch
@@ -115,20 +106,17 @@ def load_feed(lake: Lakehouse, landing_root: str, feed: Feed) -> None:
 
 def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> StructType:
     """The table's fields, which keep their types, followed by those that ``lines`` bring for the first time."""
+    schema = table.read().drop(*BOOKKEEPING).schema if table.exists() else StructType()
     kinds = dict(feed.expected)
     if feed.infer:
-        for name, kind, _ in sorted(field_census(lines).collect()):
+        news = with_other_fields(lines, schema.names) if schema.names else lines
+        for name, kind, _ in sorted(field_census(news).collect()):
             kinds[name] = feed.hints.get(name) or kind or kinds.get(name, "string")
 
-    schema = table.read().drop(*BOOKKEEPING).schema if table.exists() else StructType()
     # Column names ignore case, so the first spelling of a name takes the column.
     taken = {name.lower() for name in (*schema.names, *BOOKKEEPING, "")}
-    for column in _to_schema(kinds):
-        if column.name.lower() not in taken:
-            taken.add(column.name.lower())
-            schema.add(column)
+    for name, kind in kinds.items():
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            schema.add(name, _COLUMN_TYPES[kind])
     return schema
-
-
-def _to_schema(kinds: Mapping[str, str]) -> StructType:
-    return StructType([StructField(name, _COLUMN_TYPES[kind]) for name, kind in kinds.items()])

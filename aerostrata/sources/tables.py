@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.frames import union_all
+from aerostrata.operators.frames import literal_rows, union_all
 from aerostrata.operators.materialize import pin_and_measure
 from aerostrata.session import scratch_folder, use_utc
 from aerostrata.sources import files
@@ -35,13 +35,13 @@ class TableSpec:
 
 
 class Lakehouse:
-    """The tables under ``root``. Their schemas begin with ``name``, by default the name of the root folder."""
+    """The tables under ``root``. The names of their schemas begin with the name of that folder."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
         self.spark = spark
         self.root = files.qualify(spark, root)
-        self.name = re.sub(r"[^a-z0-9]+", "_", (name or self.root.rsplit("/", 1)[-1]).lower())
+        self.name = re.sub(r"[^a-z0-9]+", "_", self.root.rsplit("/", 1)[-1].lower())
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -62,7 +62,7 @@ class Lakehouse:
             return False
         location = self.spark.catalog.getDatabase(self.schema(layer)).locationUri
         if unquote(files.qualify(self.spark, location)) != unquote(f"{self.root}/{layer}"):
-            raise ValueError(f"schema {self.schema(layer)} belongs to {location}; give this lakehouse another name")
+            raise ValueError(f"schema {self.schema(layer)} belongs to {location}; use a root folder of another name")
         return True
 
     def ensure_schema(self, layer: str) -> None:
@@ -219,8 +219,8 @@ class Table:
         self._writer(watched).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
         written = set(observation.get["written"])
         self._add_partitions(written)
-        no_rows = self.spark.table(self.name).drop(self._split.column).limit(0)
         for partition in (self.partitions() & set(partitions)) - written:
+            no_rows = literal_rows(self.spark, [], stored.drop(self._split.column).schema.toNullable().toDDL())
             self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} TABLE {{rows}}", rows=no_rows)
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:

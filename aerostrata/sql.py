@@ -13,6 +13,11 @@ from pathlib import Path
 _PACKAGE_FOLDER = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    """The results that have a definition."""
+    return {path.stem for path in _PACKAGE_FOLDER.rglob("*.sql")}
+
+
 def definition(name: str, more_folders: Iterable[Path] = ()) -> str:
     """A statement over the raw tables that gives the result ``name``, led by the definitions that it builds on."""
     paths = {path.stem: path for folder in (_PACKAGE_FOLDER, *more_folders) for path in folder.rglob("*.sql")}

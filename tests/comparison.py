@@ -10,6 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aerostrata.sources.landing import BOOKKEEPING
+from aerostrata.sql import definition
+
 
 def data_folder(scale: str) -> str:
     """A folder of raw extracts, such as ``sf0.001``."""
@@ -22,7 +25,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
@@ -35,6 +38,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_as_defined(actual: DataFrame, name: str, folder: str) -> None:
+    """Assert that ``actual``, lineage aside, is what the SQL definition ``name`` gives for the extracts in ``folder``."""
+    assert_same_rows(actual.drop(*BOOKKEEPING), run_sql(folder, definition(name)))
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC whatever the machine's time zone."""
     return _plain(rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
