@@ -43,7 +43,7 @@ def _on_bronze(job: Callable[..., DataStreamWriter], *sources: Feed) -> Callable
 def _score_refined_reports(lake: Lakehouse) -> DataStreamWriter:
     """Score each report that the refinement stream appends, with the weather stored when this job starts."""
     reports = lake.table(flight_streams.CLEAN_EVENTS).read_stream()
-    routes, observations = lake.table(feeds.ROUTES.table).read(), lake.table(layout.WEATHER_EVENTS_CLEAN).read()
+    routes, observations = lake.table(feeds.ROUTES.table).read(), lake.table(layout.LATEST_WEATHER).read()
     return scoring.delay_scores(marts.delay_features(reports, routes, observations), lake)
 
 

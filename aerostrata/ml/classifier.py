@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.base import Predictor
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +39,26 @@ class Settings:
     regularization: float = 1e-3
     interactions: tuple[str, ...] = ()
 
-    def fit(self, rows: DataFrame) -> PipelineModel:
-        """Train on feature ``rows``."""
-        estimators = {
-            "logistic_regression": lambda: LogisticRegression(
-                regParam=self.regularization, standardization=False, tol=1e-4
-            ),
-            "naive_bayes": lambda: NaiveBayes(smoothing=self.regularization),
-        }
-        features = (*FEATURES, *self.interactions)
-        return training.fit(rows, features, "is_delayed", estimators[self.family](), anchors=(0.0, 1.0))
+    def estimator(self) -> Predictor:
+        """The untrained model. Logistic regression is solved by reweighted least squares, in about ten passes."""
+        if self.family == "logistic_regression":
+            return GeneralizedLinearRegression(family="binomial", regParam=self.regularization, tol=1e-3)
+        if self.family == "naive_bayes":
+            return NaiveBayes(smoothing=self.regularization)
+        raise ValueError(f"unknown model family {self.family}")
+
+
+def examples(rows: DataFrame, interactions: tuple[str, ...] = ()) -> training.Examples:
+    """Feature ``rows``, ready to be trained on."""
+    return training.Examples(rows, (*FEATURES, *interactions), "is_delayed", anchors=(0.0, 1.0))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``delay_probability`` to feature rows, of a batch or a stream."""
-    probability = vector_to_array(F.col("probability"))[1].alias("delay_probability")
-    return model.transform(features).select(*features.columns, probability)
+    scored = model.transform(features)
+    # Naive Bayes gives a probability for each label, while the regression predicts that of a delay itself.
+    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*features.columns, probability.alias("delay_probability"))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
@@ -66,7 +72,7 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 def train_and_save(lake: Lakehouse, features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train on all but the last week of ``features``, save the model and return the scores of all dated rows."""
     rows = training.hold_out_last_week(features, flight_date())
-    model = settings.fit(rows.where("NOT held_out"))
+    model = examples(rows.where("NOT held_out"), settings.interactions).fit(settings.estimator())
     scored = pin(score(model, rows).select("event_id", "held_out", "is_delayed", "delay_probability"))
     registry.save(lake, MODEL_NAME, model, quality(scored))
     return scored

@@ -1,7 +1,6 @@
 """Explain the delay classifier's predictions feature by feature."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +21,11 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     tokenizer, *scoring = model.stages
     tokens = tokenizer.transform(features).select("flight_id", F.explode("tokens").alias("token"))
 
-    probability = vector_to_array(F.col("probability"))
+    single_tokens = tokens.groupBy("token").count().withColumn("tokens", F.array("token"))
+    log_odds = F.log(F.col("delay_probability") / (1 - F.col("delay_probability")))
     terms = pin(
-        PipelineModel(scoring)
-        .transform(tokens.groupBy("token").count().withColumn("tokens", F.array("token")))
-        .select(
-            "token",
-            "count",
-            training.feature_of("token").alias("feature"),
-            F.log(probability[1] / probability[0]).alias("term"),
+        classifier.score(PipelineModel(scoring), single_tokens).select(
+            "token", "count", training.feature_of("token").alias("feature"), log_odds.alias("term")
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerostrata.ml import registry, training
 from aerostrata.ml.evaluation import squared_errors
 from aerostrata.operators.frames import literal_rows
+from aerostrata.operators.materialize import pin
 from aerostrata.operators.statistics import least_squares
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import flight_date
@@ -31,9 +32,9 @@ def delay_minutes_regressor(spark: SparkSession, location: str) -> DataFrame:
     """Train and save a ridge regression on all but the last week, and predict the delay of every operated flight."""
     data = Datasets(spark, location)
     flights = training.hold_out_last_week(data.departure_features(), flight_date())
-    estimator = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, solver="l-bfgs", tol=1e-4)
-    model = training.fit(flights.where("NOT held_out"), FEATURES, "delay_minutes", estimator, anchors=(0.0,))
-    predicted = predict(model, flights).select("flight_id", "held_out", "delay_minutes", "predicted_minutes")
+    estimator = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, solver="normal")
+    model = training.Examples(flights.where("NOT held_out"), FEATURES, "delay_minutes", anchors=(0.0,)).fit(estimator)
+    predicted = pin(predict(model, flights).select("flight_id", "held_out", "delay_minutes", "predicted_minutes"))
     registry.save(data.lake, MODEL_NAME, model, squared_errors(predicted, "delay_minutes", "predicted_minutes"))
     return predicted
 

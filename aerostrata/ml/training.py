@@ -1,8 +1,8 @@
 """Feature preparation and the split by time that all delay models share.
 
 Every feature becomes one token such as ``origin_airport=XYZ`` or ``wind_speed_mph=2``, with measures cut into
-bands, and tokens are hashed into a vector of fixed size. So preparation learns nothing that could leak, needs no
-vocabulary, and treats nulls, outliers and unseen categories as just another token.
+bands, and a model learns one weight per token. So nulls and outliers are just further tokens, and a category that
+training never saw has no effect.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.base import Predictor
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,10 @@ BAND_WIDTHS = {
 
 HELD_OUT_DAYS = 7
 
-_VECTOR_SIZE = 2**15
+# The most frequent tokens get a weight. With this few, each pass over the examples can solve for all at once.
+MODEL_WEIGHTS = 1024
+
+_ANCHOR_TOKEN = "anchor"
 _ANCHOR_WEIGHT = 1e-6
 
 
@@ -67,30 +70,42 @@ def feature_of(token: str) -> Column:
     return F.substring_index(token, "=", 1)
 
 
-def fit(
-    rows: DataFrame, features: Sequence[str], target: str, estimator: Predictor, anchors: Sequence[float]
-) -> PipelineModel:
-    """Fit ``estimator`` to predict ``target``, and return it behind its feature preparation.
+class Examples:
+    """Training rows as weighted vectors, on which any number of estimators can be fitted.
+
+    Rows with the same features and target are merged, so an optimizer's passes cost far less than one over ``rows``.
 
-    Rows with the same tokens and target are merged into one weighted row, so the optimizer's passes cost far less
-    than a pass over ``rows``. Each of ``anchors`` is added as the target of a featureless row of negligible weight,
-    which keeps the model defined when there are no rows or only one label.
+    Args:
+        rows: The training rows.
+        features: See :func:`tokenizer`.
+        target: The column to predict.
+        anchors: Each is added as the target of a featureless row of negligible weight, which keeps a model defined
+            when there are no rows or only one label.
     """
-    preparation = tokenizer(features)
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_VECTOR_SIZE)
-    weighted = (
-        preparation.transform(rows)
-        .groupBy("tokens", F.col(target).cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
-    anchor_rows = literal_rows(
-        rows.sparkSession,
-        [([], label, _ANCHOR_WEIGHT) for label in anchors],
-        "tokens array<string>, label double, weight double",
-    )
-    examples = pin(hasher.transform(weighted.union(anchor_rows)).drop("tokens"))
-    fitted = estimator.fit(examples, {estimator.weightCol: "weight"})
-    return PipelineModel([preparation, hasher, _without_summary(fitted, rows.sparkSession)])
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], target: str, anchors: Sequence[float]):
+        columns = dict.fromkeys(name for feature in features for name in feature.split("*"))
+        merged = pin(rows.groupBy(*columns, F.col(target).alias("label")).agg(F.count("*").alias("weight")))
+        anchor_rows = literal_rows(
+            rows.sparkSession,
+            [([_ANCHOR_TOKEN], label, _ANCHOR_WEIGHT) for label in anchors],
+            "tokens array<string>, label double, weight double",
+        )
+        self._tokenizer = tokenizer(features)
+        tokenized = self._tokenizer.transform(merged).select(*anchor_rows.columns).union(anchor_rows)
+        self._encoder = CountVectorizerModel.from_vocabulary(_vocabulary(tokenized), "tokens", "features")
+        self._vectors = pin(self._encoder.transform(tokenized).drop("tokens"))
+
+    def fit(self, estimator: Predictor) -> PipelineModel:
+        """Fit ``estimator``, and return the model behind its feature preparation."""
+        fitted = estimator.fit(self._vectors, {estimator.weightCol: "weight"})
+        return PipelineModel([self._tokenizer, self._encoder, _without_summary(fitted, self._vectors.sparkSession)])
+
+
+def _vocabulary(examples: DataFrame) -> list[str]:
+    """The tokens that get a weight, most frequent first."""
+    counts = examples.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
+    return [row.token for row in counts.orderBy(F.desc("sum(weight)"), "token").take(MODEL_WEIGHTS)]
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.ml import classifier, registry, training
 from aerostrata.ml.classifier import Settings
-from aerostrata.operators.frames import literal_rows
+from aerostrata.operators.frames import literal_rows, union_all
+from aerostrata.operators.materialize import pin
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import flight_date
 from aerostrata.session import concurrently
@@ -25,6 +27,41 @@ CANDIDATES = (
 
 _REPORTED = ("training_rows", "held_out_rows", "held_out_auc", "held_out_mse", "held_out_baseline_mse")
 
+_REPORT_COLUMNS = (
+    "family string, regularization double, interactions string, weeks_back int, training_rows bigint, "
+    "held_out_rows bigint, held_out_auc double, held_out_mse double, baseline_mse double, is_best boolean"
+)
+
+
+@dataclass(frozen=True)
+class Trial:
+    """The ``model`` that ``settings`` give on the days before one week, and its ``quality`` in that week."""
+
+    settings: Settings
+    weeks_back: int
+    model: PipelineModel
+    quality: dict[str, float | None]
+
+    @property
+    def squared_error(self) -> float:
+        """The sum of the squared errors in the week."""
+        return self.quality["held_out_rows"] * (self.quality["held_out_mse"] or 0)
+
+
+def try_on_week(rows: DataFrame, candidates: Sequence[Settings], weeks_back: int) -> list[Trial]:
+    """Train each candidate on the ``rows`` before one week. Those with the same features share their examples."""
+    known = rows.withColumn("held_out", F.col("weeks_back") == weeks_back)
+    earlier, week = known.where(F.col("weeks_back") > weeks_back), known.where("held_out")
+    examples = {each: classifier.examples(earlier, each) for each in {settings.interactions for settings in candidates}}
+
+    def attempt(settings: Settings) -> Trial:
+        model = examples[settings.interactions].fit(settings.estimator())
+        scored = pin(classifier.score(model, week).select("held_out", "is_delayed", "delay_probability"))
+        # The earlier rows only set the baseline, so they need no scores.
+        return Trial(settings, weeks_back, model, classifier.quality(union_all([scored, earlier])))
+
+    return concurrently(rows.sparkSession, (partial(attempt, settings) for settings in candidates))
+
 
 def delay_model_tuning(
     spark: SparkSession, location: str, candidates: Sequence[Settings] = CANDIDATES, weeks: int = 3
@@ -36,35 +73,13 @@ def delay_model_tuning(
     """
     data = Datasets(spark, location)
     rows = training.number_weeks(data.delay_features(), flight_date(), weeks)
+    weekly = concurrently(spark, (partial(try_on_week, rows, candidates, week) for week in range(weeks)))
+    best, *_ = min(zip(*weekly), key=lambda trials: sum(trial.squared_error for trial in trials))
+    registry.save(data.lake, classifier.MODEL_NAME, best.model, best.quality)
+
+    def describe(trial: Trial) -> tuple:
+        settings, figures = trial.settings, (trial.quality[name] for name in _REPORTED)
+        candidate = (settings.family, settings.regularization, ",".join(settings.interactions))
+        return (*candidate, trial.weeks_back, *figures, settings == best.settings)
 
-    def attempt(settings: Settings, week: int):
-        known = rows.where(F.col("weeks_back") >= week).withColumn("held_out", F.col("weeks_back") == week)
-        model = settings.fit(known.where("NOT held_out"))
-        return model, classifier.quality(classifier.score(model, known))
-
-    trials = list(product(candidates, range(weeks)))
-    results = concurrently(spark, (partial(attempt, *trial) for trial in trials))
-    models, figures = (dict(zip(trials, column)) for column in zip(*results))
-
-    def total_error(settings: Settings) -> float:
-        weekly = (figures[settings, week] for week in range(weeks))
-        return sum(each["held_out_rows"] * (each["held_out_mse"] or 0) for each in weekly)
-
-    best = min(candidates, key=total_error)
-    registry.save(data.lake, classifier.MODEL_NAME, models[best, 0], figures[best, 0])
-    return literal_rows(
-        spark,
-        [
-            (
-                settings.family,
-                settings.regularization,
-                ",".join(settings.interactions),
-                week,
-                *(figures[settings, week][name] for name in _REPORTED),
-                settings == best,
-            )
-            for settings, week in trials
-        ],
-        "family string, regularization double, interactions string, weeks_back int, training_rows bigint, "
-        "held_out_rows bigint, held_out_auc double, held_out_mse double, baseline_mse double, is_best boolean",
-    )
+    return literal_rows(spark, [describe(trial) for trials in weekly for trial in trials], _REPORT_COLUMNS)

@@ -49,6 +49,11 @@ def insert_new_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataF
     return fresh
 
 
+def with_merge_actions(table: Table, actions: DataFrame) -> DataFrame:
+    """The stored rows with the ``merge_action`` that ``actions`` gives their key; KEPT if it gives none."""
+    return table.read().join(actions, actions.drop("merge_action").columns, "left").fillna("KEPT", "merge_action")
+
+
 class Upsert:
     """The effect of offering ``incoming`` rows to a table that keeps each key's greatest row by ``order_by``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,28 @@ from aerostrata.sources.tables import Lakehouse, TableSpec
 LANDED_LINES = TableSpec("bronze", "landed_lines", "Every non-blank line of every landed file, unparsed", BY_LOAD)
 
 
+class Receipt(NamedTuple):
+    """What one run of ingestion added to a bronze table, and what the table holds after it."""
+
+    rows_added: int
+    rows_total: int
+    distinct_keys: int
+
+
 def ingest(lake: Lakehouse, landing_root: str, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
     """Stream the files that are new under ``landing_root`` into the bronze tables, all feeds side by side."""
     concurrently(lake.spark, (partial(load_feed, lake, landing_root, feed) for feed in feeds))
 
 
+def ingest_with_receipt(lake: Lakehouse, landing_root: str, feed: Feed) -> Receipt:
+    """Ingest one feed and measure its whole stored table, to confirm after a restart that nothing landed twice."""
+    table = lake.table(feed.table)
+    rows_before = table.read().count() if table.exists() else 0
+    load_feed(lake, landing_root, feed)
+    rows, keys = table.read().agg(F.count("*"), F.count_distinct(feed.key)).first()
+    return Receipt(rows - rows_before, rows, keys)
+
+
 def archive_lines(lake: Lakehouse, landing_root: str) -> None:
     """Keep the lines of all new files unparsed, so that deliveries can be audited after the files are gone."""
     load_lines(lake.table(LANDED_LINES), landing_root, lambda lines: lines)
@@ -49,7 +67,7 @@ def key_deliveries(lake: Lakehouse, feeds: Sequence[Feed] = LOOKUP_FEEDS) -> Dat
     """How often each raw key of the lookup feeds has landed. A key that landed twice multiplies joins on it."""
 
     def count_keys(feed: Feed) -> DataFrame:
-        key = text(F.col(next(iter(feed.expected)))).alias("record_key")
+        key = text(F.col(feed.key)).alias("record_key")
         return lake.table(feed.table).read().groupBy(key).agg(*_traced_counts(feed))
 
     return stack_named({feed.name: count_keys(feed) for feed in feeds}, "table_name")

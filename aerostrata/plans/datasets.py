@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.operators.quality import Refiner
 from aerostrata.plans import cleaning, feeds, layout, marts
-from aerostrata.session import use_utc
+from aerostrata.session import configure
 from aerostrata.sources import files
 from aerostrata.sources.landing import LINEAGE, Feed
 from aerostrata.sources.partitioning import LOAD_ID
@@ -24,10 +24,11 @@ class Datasets:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.location = files.qualify(spark, location)
         self.is_lakehouse = any(files.exists(spark, f"{location}/{layer}") for layer in ("bronze", "silver"))
+        self._extracts: dict[str, DataFrame] = {}
 
     @cached_property
     def lake(self) -> Lakehouse:
@@ -48,8 +49,10 @@ class Datasets:
         return _without_lineage(table.read())
 
     def extract(self, name: str) -> DataFrame:
-        """A Parquet extract of the location."""
-        return self.spark.read.parquet(self._extract_path(name))
+        """A Parquet extract of the location. Its files are listed once, however often it is used."""
+        if name not in self._extracts:
+            self._extracts[name] = self.spark.read.parquet(self._extract_path(name))
+        return self._extracts[name]
 
     def bronze(self, feed: Feed) -> DataFrame:
         """A feed's raw rows, with whatever lineage they have."""

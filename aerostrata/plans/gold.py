@@ -17,16 +17,21 @@ def rebuild(lake: Lakehouse) -> None:
     Features are split by day like the flights that they come from, so the flights reach them without a shuffle.
     """
     flight_events = lake.table(layout.FLIGHT_EVENTS_CLEAN).read()
-    weather = lake.table(layout.WEATHER_EVENTS_CLEAN).read()
     routes = lake.table(feeds.ROUTES.table).read()
     summary, features = map(lake.table, layout.GOLD_TABLES)
-    concurrently(
-        lake.spark,
-        [
-            lambda: summary.replace(marts.operations_summary(flight_events)),
-            lambda: features.replace(marts.delay_features(flight_events, routes, weather), regroup=False),
-        ],
-    )
+
+    def build_features() -> None:
+        weather = store_latest_weather(lake, lake.table(layout.WEATHER_EVENTS_CLEAN).read())
+        features.replace(marts.delay_features(flight_events, routes, weather), regroup=False)
+
+    concurrently(lake.spark, [build_features, lambda: summary.replace(marts.operations_summary(flight_events))])
+
+
+def store_latest_weather(lake: Lakehouse, observations: DataFrame) -> DataFrame:
+    """Store and return each airport's newest clean observation, so that no stream has to search all weather for it."""
+    latest = lake.table(layout.LATEST_WEATHER)
+    latest.replace(marts.latest_observations(observations))
+    return latest.read()
 
 
 def summary_figures(summary: DataFrame) -> DataFrame:

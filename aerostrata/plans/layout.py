@@ -29,6 +29,7 @@ FLIGHT_OPERATIONS_SUMMARY = TableSpec(
 FLIGHT_DELAY_FEATURES = TableSpec(
     "gold", "flight_delay_features", "Flight reports with route, newest weather and delay label", BY_DEPARTURE_DAY
 )
+LATEST_WEATHER = TableSpec("gold", "latest_weather", "Each airport's newest observation, as the features use it")
 FLIGHT_FEATURES_AS_OF = TableSpec(
     "gold", "flight_features_as_of", "Flights with route, the weather known at departure and delay label"
 )

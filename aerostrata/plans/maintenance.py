@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.parsing import code, text
 from aerostrata.operators.joins import KeySet, enrich
 from aerostrata.operators.materialize import pin
-from aerostrata.operators.merge import insert_new_keys, replace_keys
+from aerostrata.operators.merge import insert_new_keys, replace_keys, with_merge_actions
 from aerostrata.plans import cleaning, feeds, layout, silver
 from aerostrata.plans.cleaning import AIRCRAFT_SNAPSHOT, FLIGHTS
 from aerostrata.plans.datasets import Datasets
@@ -69,8 +69,7 @@ def aircraft_snapshot_merge(spark: SparkSession, location: str) -> DataFrame:
     data = Datasets(spark, location)
     master = data.lake.table(layout.AIRCRAFT_MASTER)
     master.replace(AIRCRAFT_SNAPSHOT.clean(data.bronze(feeds.AIRCRAFT)))
-    actions = apply_aircraft_changes(data.lake, data.aircraft_changes())
-    return master.read().join(actions, "aircraft_id", "left").fillna("KEPT", "merge_action")
+    return with_merge_actions(master, apply_aircraft_changes(data.lake, data.aircraft_changes()))
 
 
 def _unambiguous_airports(routes: DataFrame) -> DataFrame:

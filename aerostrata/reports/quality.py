@@ -90,38 +90,42 @@ def duplicate_conflict_audit(spark: SparkSession, location: str) -> DataFrame:
 def referential_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """The routes, airports, airlines, aircraft and flights that clean events name but no list holds.
 
-    Events are counted per named value before the comparison, so no join sees a hot key.
+    Mentions and listings meet in one aggregate, so each table is read once and there is no join to skew.
     """
     data = Datasets(spark, location)
-    events = data.flight_events()
-    named = union_all(
+    airport = code(F.col("airport_code"))
+    listings = [
+        _per_check(data.bronze(feeds.ROUTES), flight_route=trimmed(F.col("route_id"))),
+        _per_check(
+            data.bronze(feeds.AIRPORTS), flight_origin=airport, flight_destination=airport, weather_airport=airport
+        ),
+        _per_check(data.bronze(feeds.AIRLINES), flight_airline=code(F.col("airline_code"))),
+        _per_check(data.bronze(feeds.AIRCRAFT), flight_aircraft=trimmed(F.col("aircraft_id"))),
+    ]
+    in_reports = _per_check(
+        data.flight_events(),
+        flight_route=F.col("route_id"),
+        flight_origin=F.col("origin_airport"),
+        flight_destination=F.col("destination_airport"),
+        flight_airline=F.col("airline_code"),
+        flight_aircraft=F.col("aircraft_id"),
+        baggage_flight=F.col("flight_id"),
+    )
+    keys = union_all(
         [
-            _per_check(
-                events,
-                flight_route=F.col("route_id"),
-                flight_origin=F.col("origin_airport"),
-                flight_destination=F.col("destination_airport"),
-                flight_airline=F.col("airline_code"),
-                flight_aircraft=F.col("aircraft_id"),
-            ),
+            union_all(listings).withColumn("listed", F.lit(True)),
+            # The flight reports are themselves the list of flights.
+            in_reports.withColumn("listed", F.col("check_name") == "baggage_flight"),
             _per_check(data.weather(), weather_airport=F.col("airport_code")),
             _per_check(data.bag_scans(), baggage_flight=F.col("flight_id")),
         ]
     )
-    airport = code(F.col("airport_code"))
-    listed = union_all(
-        [
-            _per_check(data.bronze(feeds.ROUTES), flight_route=trimmed(F.col("route_id"))),
-            _per_check(
-                data.bronze(feeds.AIRPORTS), flight_origin=airport, flight_destination=airport, weather_airport=airport
-            ),
-            _per_check(data.bronze(feeds.AIRLINES), flight_airline=code(F.col("airline_code"))),
-            _per_check(data.bronze(feeds.AIRCRAFT), flight_aircraft=trimmed(F.col("aircraft_id"))),
-            _per_check(events, baggage_flight=F.col("flight_id")),
-        ]
+    return (
+        keys.groupBy("check_name", F.col("key").alias("missing_key"))
+        .agg(F.count("*").alias("orphan_rows"), F.count_if("listed").alias("listings"))
+        .where("listings = 0")
+        .drop("listings")
     )
-    counted = named.groupBy("check_name", "key").agg(F.count("*").alias("orphan_rows"))
-    return counted.join(listed.distinct(), ["check_name", "key"], "left_anti").withColumnRenamed("key", "missing_key")
 
 
 def late_arrival_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -13,13 +13,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
+# Every table and report cuts days in UTC, and joins too large to broadcast count on Spark to split their hot keys.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,9 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session read times and cut days in UTC, as every table and report assumes."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def configure(spark: SparkSession) -> None:
+    """Give the required settings to a session that was started elsewhere."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

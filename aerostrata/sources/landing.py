@@ -56,6 +56,11 @@ class Feed:
     hints: Mapping[str, str] = field(default_factory=dict)
     infer: bool = True
 
+    @property
+    def key(self) -> str:
+        """The field that identifies a record: the first expected one."""
+        return next(iter(self.expected))
+
     @property
     def table(self) -> TableSpec:
         """The bronze table, with one partition per load."""

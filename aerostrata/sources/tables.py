@@ -12,13 +12,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerostrata.operators.frames import literal_rows, union_all
 from aerostrata.operators.materialize import pin_and_measure
-from aerostrata.session import scratch_folder, use_utc
+from aerostrata.session import configure, scratch_folder
 from aerostrata.sources import files
 from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID, NULL_PARTITION, Partitioning
 
@@ -38,7 +38,7 @@ class Lakehouse:
     """The tables under ``root``. The names of their schemas begin with the name of that folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.name = re.sub(r"[^a-z0-9]+", "_", self.root.rsplit("/", 1)[-1].lower())
@@ -161,13 +161,23 @@ class Table:
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the table's rows and columns.
 
+        If a partitioned table keeps its columns, the old rows stay readable until all new ones are written, and
+        a failed job leaves them as they were.
+
         Rows are shuffled so that each partition gets few files. Pass ``regroup=False`` to spare that shuffle if
         they come straight from a table that is split the same way.
         """
+        stored = self._regrouped(rows) if regroup else self._as_stored(rows)
+        if self._split and self.exists() and self._is_laid_out_for(stored):
+            self.finish_rewrite()
+            self._overwrite(stored, self.partitions())
+            return
         self.lake.ensure_schema(self.spec.layer)
-        writer = self._writer(self._regrouped(rows) if regroup else self._as_stored(rows))
-        writer.options(path=self.path, partitionOverwriteMode="static").mode("overwrite").saveAsTable(self.name)
-        self._describe()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._is_registered = False
+        written = self._write(stored, "static")
+        self._register(stored.schema)
+        self._add_partitions(written)
         self._record_schema()
 
     def append(self, rows: DataFrame) -> None:
@@ -214,22 +224,30 @@ class Table:
 
     def _overwrite(self, stored: DataFrame, partitions: Collection[str]) -> None:
         """A dynamic overwrite replaces just the partitions that get rows, so the others are emptied one by one."""
-        observation = Observation()
-        watched = stored.observe(observation, F.collect_set(self._split.stored_name()).alias("written"))
-        self._writer(watched).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        written = set(observation.get["written"])
+        written = self._write(stored, "dynamic")
         self._add_partitions(written)
         for partition in (self.partitions() & set(partitions)) - written:
             no_rows = literal_rows(self.spark, [], stored.drop(self._split.column).schema.toNullable().toDDL())
             self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} TABLE {{rows}}", rows=no_rows)
 
+    def _is_laid_out_for(self, stored: DataFrame) -> bool:
+        split_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        return split_by == [self._split.column] and self.read().dtypes == self._as_presented(stored).dtypes
+
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Group rows for writing: few files per partition, while an oversized partition is spread over tasks."""
         return self._as_stored(rows).hint("rebalance", self._split.column) if self._split else rows
 
-    def _writer(self, stored: DataFrame) -> DataFrameWriter:
-        writer = stored.write.format("parquet")
-        return writer.partitionBy(self._split.column) if self._split else writer
+    def _write(self, stored: DataFrame, overwrite_mode: str) -> set[str]:
+        """Write the table's files. Returns the partitions that got rows, so that no folder needs to be listed."""
+        options = {"path": self.path, "mode": "overwrite", "partitionOverwriteMode": overwrite_mode}
+        if not self._split:
+            stored.write.format("parquet").save(**options)
+            return set()
+        observation = Observation()
+        watched = stored.observe(observation, F.collect_set(self._split.stored_name()).alias("written"))
+        watched.write.format("parquet").partitionBy(self._split.column).save(**options)
+        return set(observation.get["written"])
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._split.column, self._split.value()) if self._split else rows
@@ -248,19 +266,14 @@ class Table:
     def _register(self, schema: StructType) -> None:
         self.lake.ensure_schema(self.spec.layer)
         layout = f"PARTITIONED BY ({self._split.column})" if self._split else ""
+        properties = {"quality": self.spec.layer, **self.spec.properties}
+        assignments = ", ".join(f"{_quote(key)} = {_quote(value)}" for key, value in properties.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {layout} LOCATION {_quote(self.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
+            f"LOCATION {_quote(self.path)} COMMENT {_quote(self.spec.comment)} TBLPROPERTIES ({assignments})"
         )
-        self._describe()
         self._is_registered = True
 
-    def _describe(self) -> None:
-        properties = {"quality": self.spec.layer, **self.spec.properties}
-        assignments = ", ".join(f"{_quote(key)} = {_quote(value)}" for key, value in properties.items())
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
-        self.spark.sql(f"COMMENT ON TABLE {self.name} IS {_quote(self.spec.comment)}")
-
     def _add_columns(self, schema: StructType) -> None:
         present = self.spark.table(self.name).columns
         added = StructType([column for column in schema if column.name not in present])
@@ -269,8 +282,9 @@ class Table:
             self._record_schema()
 
     def _add_partitions(self, partitions: set[str]) -> None:
-        if new := partitions - self.partitions():
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._clause, sorted(new)))}")
+        if partitions:
+            clauses = " ".join(map(self._clause, sorted(partitions)))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def _clause(self, partition: str) -> str:
         return f"PARTITION ({self._split.column} = {'NULL' if partition == NULL_PARTITION else _quote(partition)})"

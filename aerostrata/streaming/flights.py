@@ -73,9 +73,9 @@ def operations_summary(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
 
 
 def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Keep the gold features current, enriching new and corrected reports from the stored routes and weather."""
+    """Keep the gold features current, giving new and corrected reports the stored routes and latest weather."""
     events, features = lake.table(FEATURED_EVENTS), lake.table(layout.FLIGHT_DELAY_FEATURES)
-    routes, weather = lake.table(feeds.ROUTES.table), lake.table(layout.WEATHER_EVENTS_CLEAN)
+    routes, weather = lake.table(feeds.ROUTES.table), lake.table(layout.LATEST_WEATHER)
 
     def apply(batch: DataFrame, _: int) -> None:
         upsert = incremental.offer(events, FLIGHTS, batch)

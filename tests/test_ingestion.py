@@ -94,6 +94,12 @@ def test_each_file_is_loaded_once_and_earlier_rows_stay_as_they_are(lake, landin
     assert new[1].endswith("/flights/new.json")
 
 
+def test_a_receipt_tells_new_rows_from_repeated_keys(lake, landing):
+    deliver(landing, FLIGHTS, [flight(), flight(), flight(event_id=None)])
+    assert bronze.ingest_with_receipt(lake, str(landing), FLIGHTS) == (3, 3, 1)
+    assert bronze.ingest_with_receipt(lake, str(landing), FLIGHTS) == (0, 3, 1)
+
+
 def test_later_files_widen_the_table(lake, landing):
     deliver(landing, BAGS, [bag_scan(baggage_event_id="1")])
     assert "weight_kg" not in ingest(lake, landing, BAGS).columns

@@ -8,7 +8,7 @@ import pytest
 
 from aerostrata.jobs import STREAM_JOBS
 from aerostrata.ml import classifier, registry
-from aerostrata.plans import bronze, feeds, layout, marts
+from aerostrata.plans import bronze, feeds, gold, layout, marts
 from aerostrata.plans.datasets import Datasets
 from aerostrata.session import concurrently
 from aerostrata.sources.landing import BOOKKEEPING
@@ -51,7 +51,7 @@ def streamed(spark, awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
     lake, data, tables = Lakehouse(spark, str(folder / "streamed")), Datasets(spark, awkward), awkward_tables()
     lake.table(feeds.ROUTES.table).mount(f"{awkward}/routes.parquet")
-    lake.table(layout.WEATHER_EVENTS_CLEAN).replace(data.weather())
+    gold.store_latest_weather(lake, data.weather())
     classifier.train_and_save(lake, data.delay_features())
 
     for half in (0, 1):
@@ -80,7 +80,7 @@ def test_refinement_keeps_one_whole_valid_row_per_event(streamed, awkward):
 
 
 def test_streamed_scores_equal_those_of_the_saved_model(streamed):
-    sources = (flights.CLEAN_EVENTS, feeds.ROUTES.table, layout.WEATHER_EVENTS_CLEAN)
+    sources = (flights.CLEAN_EVENTS, feeds.ROUTES.table, layout.LATEST_WEATHER)
     features = marts.delay_features(*(streamed.table(spec).read() for spec in sources))
     expected = classifier.score(registry.load(streamed, classifier.MODEL_NAME), features)
     scores = streamed.table(scoring.DELAY_SCORES).read()

@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys
 from aerostrata.sources.partitioning import BY_LOAD, NULL_PARTITION, by_day
@@ -41,6 +42,17 @@ def test_replacing_discards_rows_and_columns(spark, lake, rows):
     assert table.properties()["quality"] == "silver"
 
 
+def test_a_failed_replacement_leaves_the_old_rows(lake, rows):
+    table = lake.table(DAILY)
+    table.replace(rows(("old", DAY_1, 1), ("undated", None, 1)))
+    failing = rows(("new", DAY_2, 1)).withColumn("version", F.raise_error("made-up failure").cast("int"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing, regroup=False)
+    assert tuples(table.read(), "key") == [("old",), ("undated",)]
+    table.replace(rows(("new", DAY_2, 1)))
+    assert tuples(table.read(), "key") == [("new",)]
+
+
 def test_a_new_catalog_finds_the_stored_table(spark, lake, rows):
     lake.table(DAILY).replace(rows(("a", DAY_1, 1), ("b", None, 1)))
     spark.sql(f"DROP TABLE {lake.table(DAILY).name}")
