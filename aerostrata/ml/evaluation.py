@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def squared_errors(scored: DataFrame, target: str, prediction: str) -> dict[str, float | None]:
     """For the ``training`` and the ``held_out`` rows: their count, mean target, and both mean squared errors."""
-    actual = F.col(target).cast("double")
-    training_mean = F.avg(F.when(~F.col("held_out"), actual))
+    actual, held_out = F.col(target).cast("double"), F.col("held_out")
+    training_mean = F.avg(F.when(~held_out, actual))
 
     def figures(part: str, belongs: Column) -> list[Column]:
         mean = F.avg(F.when(belongs, actual))
@@ -20,4 +20,4 @@ def squared_errors(scored: DataFrame, target: str, prediction: str) -> dict[str,
             (F.var_pop(F.when(belongs, actual)) + (mean - training_mean) ** 2).alias(f"{part}_baseline_mse"),
         ]
 
-    return scored.agg(*figures("training", ~F.col("held_out")), *figures("held_out", F.col("held_out"))).first().asDict()
+    return scored.agg(*figures("training", ~held_out), *figures("held_out", held_out)).first().asDict()

@@ -16,7 +16,9 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 def label_shares(rows: DataFrame, label: Column, labels: Sequence[str]) -> DataFrame:
     """Each of ``labels`` that occurs as ``label``, with its ``row_count`` and its ``share`` of all rows."""
-    counts = (F.struct(F.lit(each).alias("label"), F.count_if(F.col("label") == each).alias("row_count")) for each in labels)
+    counts = (
+        F.struct(F.lit(each).alias("label"), F.count_if(F.col("label") == each).alias("row_count")) for each in labels
+    )
     return (
         rows.select(label.alias("label"))
         .agg(F.array(*counts).alias("counts"), F.count("*").alias("all_rows"))

@@ -91,6 +91,12 @@ def with_route(flight_events: DataFrame, routes: DataFrame) -> DataFrame:
     return enrich(flight_events, _route_features(routes), ["route_id"])
 
 
+def with_single_route(flights: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add distance and duration without multiplying rows: the greatest of each, if a route is listed twice."""
+    greatest = (F.max(name).alias(name) for name in ROUTE_FEATURES)
+    return enrich(flights, _route_features(routes).groupBy("route_id").agg(*greatest), ["route_id"])
+
+
 def with_origin_weather(flight_events: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the origin airport's latest observation, even if it was made after the departure."""
     at_origin = latest_observations(weather).select(F.col("airport_code").alias("origin_airport"), *WEATHER_FEATURES)
@@ -106,8 +112,6 @@ def delay_features(flight_events: DataFrame, routes: DataFrame, weather: DataFra
 
 def departure_features(flights: DataFrame, routes: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per dated flight, with only the weather known at its departure, so training sees no future."""
-    greatest = (F.max(name).alias(name) for name in ROUTE_FEATURES)
-    one_per_route = _route_features(routes).groupBy("route_id").agg(*greatest)
     *measures, severity = WEATHER_FEATURES
     observed = ("observation_time_utc", *measures, "weather_condition", severity)
     identity = ("flight_id", "airline_code", *ROUTE)
@@ -121,7 +125,7 @@ def departure_features(flights: DataFrame, routes: DataFrame, weather: DataFrame
         state_time="observation_time_utc",
         tie_break=["weather_event_id"],
     )
-    enriched = enrich(with_weather, one_per_route, ["route_id"])
+    enriched = with_single_route(with_weather, routes)
     return enriched.select(*identity, *_departure(), *ROUTE_FEATURES, *observed, "delay_minutes", delay_label())
 
 

@@ -39,8 +39,8 @@ def reconcile(
 
 def reconcile_stored(lake: Lakehouse) -> DataFrame:
     """Reconcile the stored tables of ``lake``."""
-    specs = (feeds.FLIGHT_EVENTS.table, layout.FLIGHT_EVENTS_CLEAN, layout.FLIGHT_EVENTS_QUARANTINE, *layout.GOLD_TABLES)
-    return reconcile(*(lake.table(spec).read() for spec in specs))
+    upstream = (feeds.FLIGHT_EVENTS.table, layout.FLIGHT_EVENTS_CLEAN, layout.FLIGHT_EVENTS_QUARANTINE)
+    return reconcile(*(lake.table(spec).read() for spec in (*upstream, *layout.GOLD_TABLES)))
 
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:

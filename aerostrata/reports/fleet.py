@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostrata.functions.measures import total
 from aerostrata.functions.timing import next_midnight_date
 from aerostrata.operators.history import attribute_changes, flag_overlaps, point_in_time_join, ruling_periods
 from aerostrata.operators.materialize import pin
+from aerostrata.plans import feeds
 from aerostrata.plans.cleaning import AIRCRAFT_ATTRIBUTES, VERSION_ORDER
 from aerostrata.plans.datasets import Datasets
-from aerostrata.plans.marts import is_delayed
+from aerostrata.plans.marts import flight_date, is_delayed, with_single_route
 
 
 def aircraft_attribute_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -59,6 +61,27 @@ def departures_by_aircraft_status(spark: SparkSession, location: str) -> DataFra
     )
 
 
+def airline_seat_miles(spark: SparkSession, location: str) -> DataFrame:
+    """The seats and seat miles that each airline offered per day, with each aircraft as it was fitted at departure.
+
+    ``unknown_count`` counts the flights that add no seat miles because their seats or their distance are unknown.
+    """
+    data = Datasets(spark, location)
+    dated = data.operated_flights().dropna(subset="scheduled_departure_utc")
+    flights = dated.select("aircraft_id", "scheduled_departure_utc", "airline_code", "route_id")
+    seat_miles = F.col("seat_capacity").cast("bigint") * F.col("distance_miles")
+    return (
+        with_single_route(_with_aircraft(flights, data.aircraft_history(), "seat_capacity"), data.bronze(feeds.ROUTES))
+        .groupBy(flight_date(), "airline_code")
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.count_if(seat_miles.isNull()).alias("unknown_count"),
+            total("seat_capacity").alias("seats"),
+            total(seat_miles).alias("seat_miles"),
+        )
+    )
+
+
 def fleet_capacity_by_day(spark: SparkSession, location: str) -> DataFrame:
     """Each airline's aircraft, active aircraft and active seats at the start of every day on which a version began.
 

@@ -18,6 +18,9 @@ LIFE_CYCLE = ("SCHEDULED", "DELAYED", "BOARDING", "DEPARTED", "ARRIVED", "CANCEL
 # The parts of a flight's plan whose change affects passengers and ground staff.
 PLAN = ("gate", "aircraft_id", "scheduled_departure_utc")
 
+# How long a flight needs its gate before it leaves.
+GATE_MINUTES = 30
+
 
 def flight_latest_status(spark: SparkSession, location: str) -> DataFrame:
     """One row per flight: its latest report and the number of its reports."""
@@ -74,6 +77,23 @@ def flight_plan_changes(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def gate_conflicts(spark: SparkSession, location: str, gate_minutes: int = GATE_MINUTES) -> DataFrame:
+    """The departures that follow another from the same gate too closely, and whether delays brought that about."""
+    flights = Datasets(spark, location).operated_flights().where("gate != '' AND scheduled_departure_utc IS NOT NULL")
+    gate, scheduled, leaves = ["origin_airport", "gate"], "scheduled_departure_utc", "expected_departure_utc"
+    departures = flights.select(*gate, "flight_id", scheduled, expected(scheduled).alias(leaves))
+    ahead = ordered.previous("flight_id", scheduled, leaves)
+    queued = ordered.scan(departures, gate, [leaves, "flight_id"], ahead=ahead)
+    return queued.select(
+        *gate,
+        "flight_id",
+        leaves,
+        F.col("ahead.flight_id").alias("previous_flight_id"),
+        minutes_between(f"ahead.{leaves}", leaves).alias("minutes_apart"),
+        (F.abs(minutes_between(f"ahead.{scheduled}", scheduled)) >= gate_minutes).alias("caused_by_delay"),
+    ).where(F.col("minutes_apart") < gate_minutes)
+
+
 def airport_hourly_movements(spark: SparkSession, location: str) -> DataFrame:
     """Departures and arrivals per airport and clock hour, as scheduled and as shifted by delays."""
     movements = {

@@ -5,12 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.parsing import code, int32
+from aerostrata.functions.geo import great_circle_miles
+from aerostrata.functions.measures import total
+from aerostrata.functions.parsing import code, int32, text
 from aerostrata.operators import graphs
+from aerostrata.operators.frames import union_all
 from aerostrata.operators.materialize import pin
 from aerostrata.plans import feeds
 from aerostrata.plans.datasets import Datasets
-from aerostrata.plans.marts import expected
+from aerostrata.plans.marts import ROUTE, expected
 
 MINIMUM_TRANSFER = timedelta(minutes=30)
 
@@ -27,6 +30,30 @@ def route_shortest_paths(spark: SparkSession, location: str) -> DataFrame:
     return paths.toDF("origin_airport", "destination_airport", "total_minutes", "leg_count")
 
 
+def route_list_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Check each listed route id against the flights that name it and against the positions of its airports.
+
+    More than one listing multiplies feature rows, ``off_route_count`` counts the flights between other airports than
+    those listed, and a distance below the great circle is impossible. Of several distances the greatest is shown.
+    """
+    data = Datasets(spark, location)
+    flown = data.operated_flights().groupBy("route_id", *ROUTE).agg(F.count("*").alias("flights"))
+    distances = [F.max(name).alias(name) for name in ("distance_miles", "great_circle_miles")]
+    return (
+        union_all([_measured_listings(data.bronze(feeds.ROUTES), data.bronze(feeds.AIRPORTS)), flown])
+        .groupBy("route_id", *ROUTE)
+        .agg(F.count_if(F.isnull("flights")).alias("listings"), total("flights").alias("flights"), *distances)
+        .groupBy("route_id")
+        .agg(
+            F.sum("listings").alias("listing_count"),
+            F.sum("flights").alias("flight_count"),
+            total(F.when(F.col("listings") == 0, F.col("flights"))).alias("off_route_count"),
+            *distances,
+        )
+        .where("route_id IS NOT NULL AND listing_count > 0")
+    )
+
+
 def airport_pagerank(spark: SparkSession, location: str) -> DataFrame:
     """How central each airport is in the flown network: its PageRank, with links weighted by their flights."""
     links = _flown_links(spark, location).groupBy("source", "target").agg(F.count("*").alias("weight"))
@@ -35,7 +62,8 @@ def airport_pagerank(spark: SparkSession, location: str) -> DataFrame:
 
 def airline_network_components(spark: SparkSession, location: str) -> DataFrame:
     """The groups of airports that each airline's own flights connect, each named after its least airport code."""
-    labelled = graphs.connected_components(_flown_links(spark, location).dropna(subset="airline_code"), ["airline_code"])
+    links = _flown_links(spark, location).dropna(subset="airline_code")
+    labelled = graphs.connected_components(links, ["airline_code"])
     sizes = labelled.groupBy("airline_code", "component").agg(F.count("*").alias("component_size"))
     return labelled.join(sizes, ["airline_code", "component"]).selectExpr(
         "airline_code", "node AS airport_code", "component AS component_id", "component_size"
@@ -63,3 +91,22 @@ def earliest_arrival_from_hub(spark: SparkSession, location: str, transfer: time
 def _flown_links(spark: SparkSession, location: str) -> DataFrame:
     flights = Datasets(spark, location).operated_flights()
     return flights.withColumnsRenamed({"origin_airport": "source", "destination_airport": "target"})
+
+
+def _measured_listings(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """The standardized route list, with the ``great_circle_miles`` between the airports of each row."""
+    positions = (
+        airports.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .groupBy(code(F.col("airport_code")))
+        .agg(F.max(F.struct("latitude", "longitude")))
+    )
+    listings = routes.select(
+        text(F.col("route_id")).alias("route_id"),
+        *(code(F.col(airport)).alias(airport) for airport in ROUTE),
+        int32(F.col("distance_miles")).alias("distance_miles"),
+    )
+    return (
+        listings.join(positions.toDF("origin_airport", "start"), "origin_airport", "left")
+        .join(positions.toDF("destination_airport", "end"), "destination_airport", "left")
+        .select(*listings.columns, great_circle_miles(F.col("start"), F.col("end")).alias("great_circle_miles"))
+    )

@@ -89,7 +89,9 @@ def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
     day, midnight = timedelta(days=1), F.col("midnight")
     flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
     legs = flights.where("scheduled_arrival_utc > scheduled_departure_utc").select(
-        "aircraft_id", expected("scheduled_departure_utc").alias("start"), expected("scheduled_arrival_utc").alias("end")
+        "aircraft_id",
+        expected("scheduled_departure_utc").alias("start"),
+        expected("scheduled_arrival_utc").alias("end"),
     )
     minutes = minutes_between(F.greatest("start", midnight), F.least("end", midnight + day))
     return (

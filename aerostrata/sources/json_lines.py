@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,9 @@ _KINDS = {
     "ARRAY": "array",
 }
 
+# Patterns for the usual spellings of each kind of simple JSON value.
+_SPELLINGS = {str: r'"[^"\\]*+"', int: r"-?\d{1,18}+", float: r"-?[\d.]++", bool: "true|false"}
+
 
 def is_record(line: Column) -> Column:
     """Whether ``line`` is exactly one JSON object.
@@ -64,6 +69,23 @@ def with_other_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return lines.where(F.size(F.array_except(F.json_object_keys(LINE), F.lit(list(names)))) > 0)
 
 
+def without_lookalikes(lines: DataFrame) -> DataFrame:
+    """Leave out the lines whose fields all occur in the first record, in the same order and with the same kinds.
+
+    Such lines cannot add a field or change a type. Most lines of a feed are such, and a pattern recognizes them at
+    a fraction of the cost of parsing.
+    """
+    line = F.col(LINE)
+    model = lines.where(is_record(line)).select(line).first()
+    if model is None:
+        return lines
+    fields = "".join(
+        rf"(?: ?{re.escape(json.dumps(name))}: ?(?:{_SPELLINGS.get(type(value), 'null')}|null),?)?+"
+        for name, value in json.loads(model[LINE]).items()
+    )
+    return lines.where(~line.rlike(rf"^\{{{fields}\}}\z") | (line == model[LINE]))
+
+
 def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``, every top-level ``field_name`` of any record, its ``inferred_type`` and ``value_count``.
 

@@ -11,7 +11,14 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, Strin
 
 from aerostrata.operators.frames import literal_rows
 from aerostrata.sources import files
-from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines, with_other_fields
+from aerostrata.sources.json_lines import (
+    CORRUPT_RECORD,
+    LINE,
+    field_census,
+    parse_lines,
+    with_other_fields,
+    without_lookalikes,
+)
 from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID
 from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import drain, each_batch
@@ -114,7 +121,7 @@ def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> StructType:
     schema = table.read().drop(*BOOKKEEPING).schema if table.exists() else StructType()
     kinds = dict(feed.expected)
     if feed.infer:
-        news = with_other_fields(lines, schema.names) if schema.names else lines
+        news = with_other_fields(lines, schema.names) if schema.names else without_lookalikes(lines)
         for name, kind, _ in sorted(field_census(news).collect()):
             kinds[name] = feed.hints.get(name) or kind or kinds.get(name, "string")
 

@@ -39,7 +39,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
 
 
 def assert_as_defined(actual: DataFrame, name: str, folder: str) -> None:
-    """Assert that ``actual``, lineage aside, is what the SQL definition ``name`` gives for the extracts in ``folder``."""
+    """Assert that ``actual``, lineage aside, is what the definition ``name`` gives for the extracts in ``folder``."""
     assert_same_rows(actual.drop(*BOOKKEEPING), run_sql(folder, definition(name)))
 
 

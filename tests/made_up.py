@@ -175,7 +175,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "aircraft_cdc_events": [dice.aircraft_change(number) for number in range(200)],
         "aircraft": [dice.aircraft() for _ in range(14)],
         "routes": [dice.route() for _ in range(24)],
-        "airports": [{"airport_code": dice.airport(), "latitude": 1.5} for _ in range(6)],
+        "airports": [{"airport_code": dice.airport(), "latitude": 19.5 * n, "longitude": 7.0 - n} for n in range(6)],
         "airlines": [{"airline_code": dice.airline(), "airline_name": dice.maybe(name)} for name in "ABCD"],
     }
     lines = [json.dumps(row) for row in flights[:20]] + ['{"delay_minutes": 1.5, "crew": {"size": 2}}', '{"cut', " "]

@@ -114,7 +114,7 @@ def test_features_keep_unmatched_reports_and_repeat_for_a_route_listed_twice(spa
     )
     routes = raw(spark, feeds.ROUTES, [route(distance_miles=1), route(distance_miles=2), route(route_id=" r2")])
     features = marts.delay_features(reports, routes, clean_weather(spark, observation()))
-    assert tuples(features, "event_id", "departure_hour", "departure_day_of_week", "distance_miles", "temperature_f") == [
+    assert tuples(features, "event_id", *marts.CALENDAR_FEATURES, "distance_miles", "temperature_f") == [
         ("alone", None, None, None, None),
         ("doubled", 4, 1, 1, 50),
         ("doubled", 4, 1, 2, 50),

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql.types import StructType
 
 from aerostrata.plans import bronze, feeds
-from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines
+from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines, without_lookalikes
 from aerostrata.sources.landing import BOOKKEEPING, LINEAGE
 from tests.comparison import assert_same_rows, tuples
 from tests.made_up import bag_scan, deliver, flight, frame, raw
@@ -75,6 +75,23 @@ def test_types_follow_from_all_values_of_a_field(spark):
     ]
 
 
+def test_only_lines_that_cannot_change_the_schema_are_left_out_of_inference(spark):
+    model = '{"i.d": "a", "whole": 1, "number": 0.5, "unset": null, "nested": {"a": 1}}'
+    lookalikes = ['{"i.d":"b","whole":-7,"number":2}', '{"whole": null, "unset": null}', "{}"]
+    others = [
+        '{"whole": 1.5}',
+        '{"whole": 1e3}',
+        '{"whole": 99999999999999999999}',
+        '{"number": "0.5"}',
+        '{"unset": 1}',
+        '{"nested": "text"}',
+        '{"ixd": "a"}',
+        '{"i.d": "a", "new": true}',
+    ]
+    kept = without_lookalikes(lines(spark, ["cut off", model, *lookalikes, *others]))
+    assert tuples(kept) == [(line,) for line in sorted(["cut off", model, *others])]
+
+
 def test_rows_land_unchanged_with_lineage_comment_and_properties(spark, lake, landing):
     rows = [flight(), flight(), flight(gate=" é\n\t", status="", airline_code=None, delay_minutes=2**40)]
     deliver(landing, FLIGHTS, [*rows, "", "  "])
@@ -103,8 +120,8 @@ def test_a_receipt_tells_new_rows_from_repeated_keys(lake, landing):
 def test_later_files_widen_the_table(lake, landing):
     deliver(landing, BAGS, [bag_scan(baggage_event_id="1")])
     assert "weight_kg" not in ingest(lake, landing, BAGS).columns
-    later = [bag_scan(baggage_event_id="2", weight_kg=20, seal={"id": 5}), bag_scan(baggage_event_id="3", weight_kg="x")]
-    deliver(landing, BAGS, later)
+    weighed = bag_scan(baggage_event_id="2", weight_kg=20, seal={"id": 5})
+    deliver(landing, BAGS, [weighed, bag_scan(baggage_event_id="3", weight_kg="x")])
     stored = ingest(lake, landing, BAGS).selectExpr(
         "baggage_event_id", "weight_kg", "to_json(seal)", f"{CORRUPT_RECORD} IS NOT NULL"
     )
@@ -122,5 +139,8 @@ def test_the_file_audit_counts_records_and_malformed_lines(lake, landing):
     deliver(landing, FLIGHTS, [flight(batch_id=4), flight(batch_id="9"), flight(batch_id=6), "{", " "], name="a b.json")
     deliver(landing, BAGS, ["broken"], name="a b.json")
     bronze.archive_lines(lake, str(landing))
-    assert tuples(bronze.file_audit(lake)) == [("baggage", "a b.json", 0, 1, None, None), ("flights", "a b.json", 3, 1, 4, 6)]
+    assert tuples(bronze.file_audit(lake)) == [
+        ("baggage", "a b.json", 0, 1, None, None),
+        ("flights", "a b.json", 3, 1, 4, 6),
+    ]
     assert ("flights", "batch_id", "string", 3) in tuples(bronze.json_schema_inference(lake.spark, lake.root))

@@ -46,7 +46,7 @@ def test_the_classifier_beats_the_base_rate_on_the_last_week(trained, extracts):
     area = (held_out.delay_probability.rank()[delayed].mean() - (delayed.sum() + 1) / 2) / (~delayed).sum()
     base_rate = scores.is_delayed[~scores.held_out].mean()
     assert area >= 0.7
-    assert squared_error(held_out.is_delayed, held_out.delay_probability) < squared_error(held_out.is_delayed, base_rate)
+    assert squared_error(delayed, held_out.delay_probability) < squared_error(delayed, base_rate)
     recorded = dict(tuples(lake.table(registry.MODEL_QUALITY).read(), "metric", "value"))
     assert recorded["held_out_auc"] == pytest.approx(area, abs=0.01)
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -103,7 +103,8 @@ def test_as_of_join_finds_the_latest_earlier_state(spark, dice, either_size):
     )
 
     def latest(key, time):
-        earlier = [(since, state) for own, since, state in states if key and own == key and time and since and since <= time]
+        dated = [(since, state) for own, since, state in states if key and own == key and since]
+        earlier = [(since, state) for since, state in dated if time and since <= time]
         return max(earlier)[1] if earlier else None
 
     assert tuples(joined, "fact", "state") == [(fact, latest(key, time)) for fact, key, time in facts]
@@ -141,14 +142,14 @@ def versions(dice):
     """Intervals that are often empty, reversed, open or overlapping."""
     starts = [dice.randrange(30) for _ in range(70)]
     ends = [dice.choice([None, *(at(start + hours) for hours in (-2, 0, 1, 1, 1, 2, 3, 9))]) for start in starts]
-    return [(dice.choice("hhhabcdefg"), number, at(start), end) for number, (start, end) in enumerate(zip(starts, ends))]
+    return [(dice.choice("hhhabcdefg"), number, at(start), ends[number]) for number, start in enumerate(starts)]
 
 
 VERSIONS = "key string, version int, effective_from timestamp, effective_to timestamp"
 
 
 def in_force(versions, key, time):
-    return [version for own, version, start, end in versions if own == key and start <= time and (not end or time < end)]
+    return [version for own, version, start, end in versions if own == key and start <= time < (end or datetime.max)]
 
 
 def test_overlaps_are_flagged(spark, versions, either_size):
@@ -160,8 +161,9 @@ def test_overlaps_are_flagged(spark, versions, either_size):
 
 def test_the_last_version_in_force_rules(spark, versions, either_size):
     facts = [(key, at(hour / 2)) for key in "abcdefgh" for hour in range(-2, 84)]
+    history = frame(spark, VERSIONS, versions)
     joined = point_in_time_join(
-        frame(spark, "key string, time timestamp", facts), frame(spark, VERSIONS, versions), ["key"], ["version"], "time"
+        frame(spark, "key string, time timestamp", facts), history, ["key"], ["version"], "time"
     )
     expected = [(key, time, max(in_force(versions, key, time), default=None)) for key, time in facts]
     assert tuples(joined, "key", "time", "version") == expected
@@ -176,7 +178,8 @@ def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
         ("a", at(9), at(9), 1),
         ("b", at(3), at(3), 1),
     ]
-    assert tuples(silences(rows, ["key"], "time", timedelta(hours=1))) == [("a", at(2.5), at(3.75)), ("a", at(3.75), at(9))]
+    gaps = silences(rows, ["key"], "time", timedelta(hours=1))
+    assert tuples(gaps) == [("a", at(2.5), at(3.75)), ("a", at(3.75), at(9))]
 
 
 def test_percentiles_are_exact(spark, dice, either_size):

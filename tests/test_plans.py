@@ -50,7 +50,8 @@ def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark, as_if_large, pla
 
 
 def test_reports_read_only_the_columns_they_need(spark, sample_lake, plan):
-    assert "ReadSchema: struct<delay_minutes:int>" in plan(delays.delay_statistics(spark, sample_lake.root), "formatted")
+    statistics = delays.delay_statistics(spark, sample_lake.root)
+    assert "ReadSchema: struct<delay_minutes:int>" in plan(statistics, "formatted")
     reasons = quality.quarantine_reason_counts(spark, sample_lake.root)
     assert "ReadSchema: struct<quarantine_reason:string>" in plan(reasons, "formatted")
 
