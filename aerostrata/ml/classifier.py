@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.base import Predictor
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +23,9 @@ MODEL_NAME = "delay_classifier"
 
 FEATURES = ("status", *training.SCHEDULE_AND_WEATHER)
 
+# A token with about this many training rows gets half the weight that they suggest.
+PRIOR_ROWS = 200
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -31,20 +33,22 @@ class Settings:
 
     Attributes:
         family: ``logistic_regression`` or ``naive_bayes``.
-        regularization: The ridge penalty of the former, or the additive smoothing of the latter.
+        regularization: The ridge penalty of the former, or the additive smoothing of the latter. By default it
+            follows from the number of training rows.
         interactions: Combinations of features, such as ``status*departure_hour``, that get weights of their own.
     """
 
     family: str = "logistic_regression"
-    regularization: float = 1e-3
+    regularization: float | None = None
     interactions: tuple[str, ...] = ()
 
-    def estimator(self) -> Predictor:
-        """The untrained model. Logistic regression is solved by reweighted least squares, in about ten passes."""
+    def fit(self, prepared: training.Examples) -> PipelineModel:
+        """Train a model. Logistic regression is solved by reweighted least squares, in about ten passes."""
+        strength = prepared.penalty(PRIOR_ROWS) if self.regularization is None else self.regularization
         if self.family == "logistic_regression":
-            return GeneralizedLinearRegression(family="binomial", regParam=self.regularization, tol=1e-3)
+            return prepared.fit(GeneralizedLinearRegression(family="binomial", regParam=strength, tol=1e-3))
         if self.family == "naive_bayes":
-            return NaiveBayes(smoothing=self.regularization)
+            return prepared.fit(NaiveBayes(smoothing=strength))
         raise ValueError(f"unknown model family {self.family}")
 
 
@@ -72,7 +76,7 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 def train_and_save(lake: Lakehouse, features: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train on all but the last week of ``features``, save the model and return the scores of all dated rows."""
     rows = training.hold_out_last_week(features, flight_date())
-    model = examples(rows.where("NOT held_out"), settings.interactions).fit(settings.estimator())
+    model = settings.fit(examples(rows.where("NOT held_out"), settings.interactions))
     scored = pin(score(model, rows).select("event_id", "held_out", "is_delayed", "delay_probability"))
     registry.save(lake, MODEL_NAME, model, quality(scored))
     return scored

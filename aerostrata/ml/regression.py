@@ -18,7 +18,8 @@ MODEL_NAME = "delay_minutes_regressor"
 FEATURES = (*training.SCHEDULE_AND_WEATHER, "weather_condition")
 WEATHER_TERMS = ("temperature_f", "wind_speed_mph", "visibility_miles", "weather_severity")
 
-RIDGE_PENALTY = 0.2
+# Worth about a hundred flights, as Spark divides the penalty by the spread of the delays, some 25 minutes.
+PRIOR_STRENGTH = 2500
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def delay_minutes_regressor(spark: SparkSession, location: str) -> DataFrame:
     """Train and save a ridge regression on all but the last week, and predict the delay of every operated flight."""
     data = Datasets(spark, location)
     flights = training.hold_out_last_week(data.departure_features(), flight_date())
-    estimator = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, solver="normal")
-    model = training.Examples(flights.where("NOT held_out"), FEATURES, "delay_minutes", anchors=(0.0,)).fit(estimator)
+    examples = training.Examples(flights.where("NOT held_out"), FEATURES, "delay_minutes", anchors=(0.0,))
+    penalty = examples.penalty(PRIOR_STRENGTH)
+    model = examples.fit(LinearRegression(regParam=penalty, standardization=False, solver="normal"))
     predicted = pin(predict(model, flights).select("flight_id", "held_out", "delay_minutes", "predicted_minutes"))
     registry.save(data.lake, MODEL_NAME, model, squared_errors(predicted, "delay_minutes", "predicted_minutes"))
     return predicted

@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.measures import total
 from aerostrata.operators.frames import literal_rows
 from aerostrata.operators.materialize import pin, pin_and_measure
 from aerostrata.plans.marts import CALENDAR_FEATURES, ROUTE, ROUTE_FEATURES, WEATHER_FEATURES
@@ -37,6 +38,9 @@ HELD_OUT_DAYS = 7
 # The most frequent tokens get a weight. With this few, each pass over the examples can solve for all at once.
 MODEL_WEIGHTS = 1024
 
+# The tokens of each feature add up to the intercept, so without any penalty the weights would be undetermined.
+_LEAST_PENALTY = 1e-5
+
 _ANCHOR_TOKEN = "anchor"
 _ANCHOR_WEIGHT = 1e-6
 
@@ -85,7 +89,8 @@ class Examples:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], target: str, anchors: Sequence[float]):
         columns = dict.fromkeys(name for feature in features for name in feature.split("*"))
-        merged = pin(rows.groupBy(*columns, F.col(target).alias("label")).agg(F.count("*").alias("weight")))
+        weighted = rows.groupBy(*columns, F.col(target).alias("label")).agg(F.count("*").alias("weight"))
+        merged, self._row_count = pin_and_measure(weighted, total("weight"))
         anchor_rows = literal_rows(
             rows.sparkSession,
             [([_ANCHOR_TOKEN], label, _ANCHOR_WEIGHT) for label in anchors],
@@ -96,6 +101,10 @@ class Examples:
         self._encoder = CountVectorizerModel.from_vocabulary(_vocabulary(tokenized), "tokens", "features")
         self._vectors = pin(self._encoder.transform(tokenized).drop("tokens"))
 
+    def penalty(self, prior_strength: float) -> float:
+        """The ridge penalty that stands for a fixed prior: few rows are fitted with caution, and many rows closely."""
+        return max(prior_strength / (self._row_count + 1), _LEAST_PENALTY)
+
     def fit(self, estimator: Predictor) -> PipelineModel:
         """Fit ``estimator``, and return the model behind its feature preparation."""
         fitted = estimator.fit(self._vectors, {estimator.weightCol: "weight"})

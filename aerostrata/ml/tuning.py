@@ -55,7 +55,7 @@ def try_on_week(rows: DataFrame, candidates: Sequence[Settings], weeks_back: int
     examples = {each: classifier.examples(earlier, each) for each in {settings.interactions for settings in candidates}}
 
     def attempt(settings: Settings) -> Trial:
-        model = examples[settings.interactions].fit(settings.estimator())
+        model = settings.fit(examples[settings.interactions])
         scored = pin(classifier.score(model, week).select("held_out", "is_delayed", "delay_probability"))
         # The earlier rows only set the baseline, so they need no scores.
         return Trial(settings, weeks_back, model, classifier.quality(union_all([scored, earlier])))

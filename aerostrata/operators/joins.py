@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.timing import micros, micros_between, time_bucket
 from aerostrata.operators import ordered
-from aerostrata.operators.materialize import as_lookup
+from aerostrata.operators.materialize import as_lookup, fits_broadcast
 
 
 def enrich(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,12 +22,14 @@ def enrich(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 class KeySet:
     """The distinct ``keys`` of some rows, for filtering other DataFrames. Null is a key like any other.
 
-    The set is computed once, when it is first used.
+    The set is computed and measured once, when it is first used. That step is spared for pinned rows whose keys are
+    known to take at most ``max_bytes``, if that is small.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_bytes: int | None = None):
         self._rows = rows
         self._keys = keys
+        self._is_small = max_bytes is not None and fits_broadcast(rows.sparkSession, max_bytes)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the set."""
@@ -39,7 +41,8 @@ class KeySet:
 
     @cached_property
     def _members(self) -> DataFrame:
-        return as_lookup(self._rows.select(*(F.col(key).alias(f"_member_{key}") for key in self._keys)).distinct())
+        members = self._rows.select(*(F.col(key).alias(f"_member_{key}") for key in self._keys))
+        return F.broadcast(members) if self._is_small else as_lookup(members.distinct())
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._members, [F.col(key).eqNullSafe(F.col(f"_member_{key}")) for key in self._keys], how)

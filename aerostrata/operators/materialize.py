@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from aerostrata.functions.measures import total
 from aerostrata.session import shared_folder
 
 BROADCAST_BYTES_SETTING = "spark.aerostrata.broadcastBytes"
@@ -36,16 +37,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     side too. And it splits hot join keys only when both sides come straight from a shuffle. Pinning the side first
     solves both problems.
     """
-    pinned, size = pin_and_measure(rows, F.sum(_row_bytes(rows.schema)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(pinned) if (size or 0) <= limit else pinned.hint("merge")
+    pinned, size = pin_and_measure(rows, size_in_bytes(rows))
+    return F.broadcast(pinned) if fits_broadcast(rows.sparkSession, size) else pinned.hint("merge")
 
 
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("bigint")
-    for field in schema:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a join side of ``size`` bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def size_in_bytes(rows: DataFrame) -> Column:
+    """The aggregate that measures the memory taken by the columns of ``rows``."""
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (StructType, ArrayType, MapType)):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+    return total(size)

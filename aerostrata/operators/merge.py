@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet
-from aerostrata.operators.materialize import pin
+from aerostrata.operators.materialize import pin_and_measure, size_in_bytes
 from aerostrata.sources.tables import Table
 
 
@@ -40,10 +40,10 @@ def insert_missing(table: Table, rows: DataFrame) -> set[str]:
 def insert_new_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append and return the ``rows``, unique by ``keys``, whose key the table lacks. Stored rows never change."""
     table.open_for(rows)
-    fresh = pin(rows)
+    fresh, key_bytes = pin_and_measure(rows, size_in_bytes(rows.select(*keys)))
     if table.partitions():
         # Filtering the table by the incoming keys, not the reverse, spares it a shuffle.
-        already_stored = KeySet(KeySet(fresh, keys).keep(table.read()), keys)
+        already_stored = KeySet(KeySet(fresh, keys, key_bytes).keep(table.read()), keys)
         fresh = already_stored.exclude(fresh)
     table.append(fresh)
     return fresh
@@ -62,6 +62,7 @@ class Upsert:
 
     Attributes:
         added: The incoming rows that win.
+        added_keys: Their keys, for updating derived tables.
         removed: The stored rows that they displace. At a tie the stored row stays.
         actions: The keys of ``added``, each with its ``merge_action``, INSERTED or UPDATED.
         partitions: The partitions that gain or lose a row.
@@ -71,13 +72,19 @@ class Upsert:
         self._table = table
         table.open_for(incoming)
         offers = greatest_per_key(incoming, keys, list(dict.fromkeys([*order_by, *incoming.columns])))
-        changes, self.partitions = table.pin_with_partitions(_contest(offers, table, keys, order_by))
+        if table.partitions():
+            offers, key_bytes = pin_and_measure(offers, size_in_bytes(offers.select(*keys)))
+            changes = _contest(offers, _holders(table, KeySet(offers, keys, key_bytes)), keys, order_by)
+        else:
+            changes, key_bytes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)}), None
+        changes, self.partitions = table.pin_with_partitions(changes)
 
         winners = changes.where("NOT _stored")
         self.added = winners.select(*incoming.columns)
         self.removed = changes.where("_stored").select(*incoming.columns)
         self.actions = winners.select(*keys, F.expr("IF(_contested, 'UPDATED', 'INSERTED') AS merge_action"))
-        self._displaced = KeySet(self.removed, keys)
+        self.added_keys = KeySet(self.added, keys, key_bytes)
+        self._displaced = KeySet(self.removed, keys, key_bytes)
 
     def merged_partitions(self) -> DataFrame:
         """All rows that :attr:`partitions` will hold once the upsert is committed."""
@@ -94,14 +101,13 @@ def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving
     return leaving.exclude(table.read(partitions)).unionByName(arriving)
 
 
-def _contest(offers: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _holders(table: Table, keys: KeySet) -> DataFrame:
+    """The stored rows of ``keys``. A narrow scan finds their partitions first, so whole rows are read from no other."""
+    return keys.keep(table.read(table.partitions_of(keys.keep(table.read()))))
+
+
+def _contest(offers: DataFrame, holders: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The offers that win and the stored rows that lose, told apart by ``_stored``."""
-    if not table.partitions():
-        return offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)})
-    offers = pin(offers)
-    offered_keys = KeySet(offers, keys)
-    # A narrow scan finds the partitions first, so whole rows are read from those alone.
-    holders = offered_keys.keep(table.read(table.partitions_of(offered_keys.keep(table.read()))))
     rivals = union_all([offers.withColumn("_stored", F.lit(False)), holders.withColumn("_stored", F.lit(True))])
     # Both sides are unique by key, so no window holds more than two rows.
     best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*order_by, "_stored"]))

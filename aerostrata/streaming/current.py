@@ -1,9 +1,6 @@
 """Jobs that keep the present state of each airport's weather and of each aircraft."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.operators.dedup import reduce_to_greatest
@@ -13,7 +10,7 @@ from aerostrata.plans.cleaning import AIRCRAFT_CHANGES, AIRCRAFT_SNAPSHOT, CHANG
 from aerostrata.plans.layout import BY_AIRCRAFT
 from aerostrata.plans.marts import OBSERVATION_ORDER
 from aerostrata.sources.partitioning import by_hash
-from aerostrata.sources.tables import Lakehouse, Table, TableSpec
+from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 LATEST_WEATHER = TableSpec("live", "latest_weather", "Each airport's newest observation", by_hash("airport_code", 4))
@@ -21,36 +18,22 @@ CURRENT_AIRCRAFT = TableSpec("live", "current_aircraft", "The present state of e
 
 
 def weather(observations: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Keep each airport's newest valid observation."""
-    return _keep_greatest(
-        WEATHER.valid(observations).select(*WEATHER.columns),
-        lake.table(LATEST_WEATHER),
-        key="airport_code",
-        order_by=WEATHER.precedence(*OBSERVATION_ORDER, "batch_id"),
-        columns=list(WEATHER.columns),
-        is_delete=F.lit(False),
-    )
+    """Keep each airport's newest valid observation. Airports are few, so every micro-batch writes them all."""
+    table = lake.table(LATEST_WEATHER)
+    valid = WEATHER.valid(observations).select(*WEATHER.columns)
+    newest = reduce_to_greatest(valid, ["airport_code"], WEATHER.precedence(*OBSERVATION_ORDER, "batch_id"))
+    return each_batch(newest, table.checkpoint, lambda batch, _: table.replace(batch), output_mode="complete")
 
 
 def aircraft(changes: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Apply inserts, updates and deletes in any order. The state remembers deletes, so no older change undoes one."""
-    return _keep_greatest(
-        AIRCRAFT_CHANGES.valid(changes),
-        lake.table(CURRENT_AIRCRAFT),
-        key="aircraft_id",
-        order_by=AIRCRAFT_CHANGES.precedence(*CHANGE_ORDER, "batch_id"),
-        columns=[*AIRCRAFT_SNAPSHOT.columns, *CHANGE_ORDER],
-        is_delete=removes_aircraft(),
-    )
-
-
-def _keep_greatest(
-    rows: DataFrame, table: Table, key: str, order_by: Sequence[str], columns: Sequence[str], is_delete: Column
-) -> DataStreamWriter:
-    """Hold one row per key in the state store, and write the keys that a micro-batch touches to ``table``."""
+    table = lake.table(CURRENT_AIRCRAFT)
+    precedence = AIRCRAFT_CHANGES.precedence(*CHANGE_ORDER, "batch_id")
+    deciding = reduce_to_greatest(AIRCRAFT_CHANGES.valid(changes), ["aircraft_id"], precedence)
 
     def apply(batch: DataFrame, _: int) -> None:
-        winners, buckets = table.pin_with_partitions(batch)
-        replace_keys(table, KeySet(winners, [key]), winners.where(~is_delete).select(*columns), buckets)
+        touched, buckets = table.pin_with_partitions(batch)
+        remaining = touched.where(~removes_aircraft()).select(*AIRCRAFT_SNAPSHOT.columns, *CHANGE_ORDER)
+        replace_keys(table, KeySet(touched, ["aircraft_id"]), remaining, buckets)
 
-    return each_batch(reduce_to_greatest(rows, [key], order_by), table.checkpoint, apply, output_mode="update")
+    return each_batch(deciding, table.checkpoint, apply, output_mode="update")

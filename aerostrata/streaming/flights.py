@@ -1,17 +1,18 @@
 """Jobs on the stream of raw flight reports."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.timing import time_bucket
-from aerostrata.operators.joins import KeySet
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys, replace_keys
 from aerostrata.plans import feeds, incremental, layout, marts
 from aerostrata.plans.cleaning import FLIGHTS, QUARANTINE_REASON
 from aerostrata.plans.layout import BY_DEPARTURE_DAY, BY_EVENT_DAY
+from aerostrata.session import concurrently
 from aerostrata.sources.partitioning import BY_LOAD, by_day, days_around
 from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
@@ -50,8 +51,9 @@ def refine(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     clean, quarantine = lake.table(CLEAN_EVENTS), lake.table(QUARANTINE)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        insert_new_keys(clean, FLIGHTS.clean(batch), [FLIGHTS.key])
-        quarantine.append_load(FLIGHTS.rejected(batch, QUARANTINE_REASON), batch_number)
+        store_valid = partial(insert_new_keys, clean, FLIGHTS.clean(batch), [FLIGHTS.key])
+        store_invalid = partial(quarantine.append_load, FLIGHTS.rejected(batch, QUARANTINE_REASON), batch_number)
+        concurrently(lake.spark, [store_valid, store_invalid])
 
     return each_batch(reports, clean.checkpoint, apply)
 
@@ -80,7 +82,7 @@ def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         upsert = incremental.offer(events, FLIGHTS, batch)
         enriched = marts.delay_features(upsert.added, routes.read(), weather.read())
-        replace_keys(features, KeySet(upsert.added, [FLIGHTS.key]), enriched, upsert.partitions)
+        replace_keys(features, upsert.added_keys, enriched, upsert.partitions)
         upsert.commit()
 
     return each_batch(reports, events.checkpoint, apply)
