@@ -77,7 +77,10 @@ class Upsert:
             changes = _contest(offers, _holders(table, KeySet(offers, keys, key_bytes)), keys, order_by)
         else:
             changes, key_bytes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)}), None
-        changes, self.partitions = table.pin_with_partitions(changes)
+        partition = table.spec.partitioning.name()
+        changes, touched = pin_and_measure(changes, F.collect_set(F.struct(partition, "_stored")))
+        self.partitions = {name for name, _ in touched}
+        self._losing_partitions = {name for name, loses_a_row in touched if loses_a_row}
 
         winners = changes.where("NOT _stored")
         self.added = winners.select(*incoming.columns)
@@ -91,8 +94,12 @@ class Upsert:
         return _merged(self._table, self.partitions, self._displaced, self.added)
 
     def commit(self) -> None:
-        """Write the changes to the table."""
-        self._table.rewrite_partitions(self.merged_partitions(), self.partitions)
+        """Write the changes to the table. Partitions that lose a row are rewritten; the others are appended to."""
+        table, losing = self._table, self._losing_partitions
+        if losing:
+            replace_keys(table, self._displaced, self.added.where(table.belongs_to(losing)), losing)
+        if self.partitions - losing:
+            table.append(self.added.where(~table.belongs_to(losing)))
 
 
 def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving: DataFrame) -> DataFrame:

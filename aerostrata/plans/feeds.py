@@ -57,6 +57,7 @@ WEATHER_EVENTS = Feed(
         **_DELIVERY_FIELDS,
     },
     hints={"visibility_miles": "double", "precipitation_inches": "double"},
+    allow_nan=True,
 )
 
 AIRCRAFT_CDC_EVENTS = Feed(
@@ -107,6 +108,7 @@ AIRPORTS = Feed(
         "longitude": "double",
     },
     hints={"latitude": "double", "longitude": "double"},
+    allow_nan=True,
 )
 
 AIRLINES = Feed(

@@ -4,7 +4,7 @@ Event tables are split by day. Deliveries concern the last few days, so a merge
 summary of a day depends on the flight reports of that day alone.
 """
 
-from aerostrata.sources.partitioning import BY_LOAD, Partitioning, by_day, by_hash
+from aerostrata.sources.partitioning import BY_LOAD, IN_ONE_PIECE, Partitioning, by_day, by_hash
 from aerostrata.sources.tables import TableSpec
 
 BY_DEPARTURE_DAY = by_day("scheduled_departure_utc")
@@ -29,7 +29,7 @@ FLIGHT_OPERATIONS_SUMMARY = TableSpec(
 FLIGHT_DELAY_FEATURES = TableSpec(
     "gold", "flight_delay_features", "Flight reports with route, newest weather and delay label", BY_DEPARTURE_DAY
 )
-LATEST_WEATHER = TableSpec("gold", "latest_weather", "Each airport's newest observation, as the features use it")
+LATEST_WEATHER = TableSpec("gold", "latest_weather", "Each airport's newest clean observation", IN_ONE_PIECE)
 FLIGHT_FEATURES_AS_OF = TableSpec(
     "gold", "flight_features_as_of", "Flights with route, the weather known at departure and delay label"
 )

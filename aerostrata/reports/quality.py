@@ -169,15 +169,16 @@ def delivery_volume_audit(spark: SparkSession, location: str, factor: float = 2.
     batch_id, row_count, usual = F.col("batch_id"), F.col("row_count"), F.col("usual_rows")
     delivered = {feed.name: data.bronze(feed).select(int64(batch_id).alias("batch_id")) for feed in feeds.EVENT_FEEDS}
     batches = stack_named(delivered, "table_name").dropna().groupBy("table_name", "batch_id").count()
-    same_time_of_day = Window.partitionBy("table_name", F.pmod(batch_id, BATCHES_PER_DAY)).orderBy(batch_id)
-    week_before = same_time_of_day.rangeBetween(-7 * BATCHES_PER_DAY, -1)
+    time_of_day = F.pmod(batch_id, BATCHES_PER_DAY)
+    day = F.floor(batch_id.cast("decimal(19,0)") / BATCHES_PER_DAY).cast("bigint")
+    week_before = Window.partitionBy("table_name", time_of_day).orderBy(day).rangeBetween(-7, -1)
     return (
         ordered.scan(batches, ["table_name"], ["batch_id"], before=ordered.previous("batch_id"))
         .select(
             "table_name",
             batch_id,
             F.col("count").alias("row_count"),
-            (batch_id - F.col("before.batch_id") - 1).alias("skipped_batches"),
+            (F.try_subtract(batch_id, "before.batch_id") - 1).alias("skipped_batches"),
             F.percentile("count", 0.5).over(week_before).alias("usual_rows"),
         )
         .withColumn("is_unusual", ~row_count.between(usual / factor, usual * factor))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.timing import minutes_between, time_bucket
@@ -84,21 +84,23 @@ def delay_propagation_chains(spark: SparkSession, location: str) -> DataFrame:
 def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
     """Per aircraft and UTC day: its departures and its minutes under way, delays included.
 
-    A leg that crosses midnight gives each day its part. More than 1,440 minutes reveal overlapping legs.
+    A leg's minutes after the first midnight count on the day it lands. More than 1,440 minutes reveal overlapping
+    legs or a wrong clock.
     """
-    day, midnight = timedelta(days=1), F.col("midnight")
     flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
-    legs = flights.where("scheduled_arrival_utc > scheduled_departure_utc").select(
-        "aircraft_id",
-        expected("scheduled_departure_utc").alias("start"),
-        expected("scheduled_arrival_utc").alias("end"),
-    )
-    minutes = minutes_between(F.greatest("start", midnight), F.least("end", midnight + day))
+    start, end = expected("scheduled_departure_utc"), expected("scheduled_arrival_utc")
+    midnight = F.least(time_bucket(start, timedelta(days=1)) + timedelta(days=1), end)
+
+    def part(day: Column, departs: bool, minutes: Column) -> Column:
+        return F.struct(F.to_date(day).alias("flight_date"), F.lit(departs).alias("departs"), minutes.alias("minutes"))
+
+    parts = [part(start, True, minutes_between(start, midnight)), part(end, False, minutes_between(midnight, end))]
     return (
-        legs.withColumn("midnight", F.explode(F.sequence(time_bucket("start", day), "end", F.lit(day))))
-        .where(midnight < F.col("end"))
-        .groupBy("aircraft_id", F.to_date(midnight).alias("flight_date"))
-        .agg(F.count_if(F.col("start") >= midnight).alias("departure_count"), F.sum(minutes).alias("block_minutes"))
+        flights.where("scheduled_arrival_utc > scheduled_departure_utc")
+        .select("aircraft_id", F.inline(F.array(*parts)))
+        .where("minutes > 0")
+        .groupBy("aircraft_id", "flight_date")
+        .agg(F.count_if("departs").alias("departure_count"), F.sum("minutes").alias("block_minutes"))
     )
 
 

@@ -1,11 +1,15 @@
-WITH days AS (
-    SELECT *, unnest(range(date_trunc('day', expected_departure), expected_arrival, INTERVAL 1 DAY)) AS midnight
+WITH legs AS (
+    SELECT *, least(date_trunc('day', expected_departure) + INTERVAL 1 DAY, expected_arrival) AS midnight
     FROM operated_flights
-    WHERE aircraft_id IS NOT NULL AND scheduled_arrival_utc > scheduled_departure_utc
+    WHERE aircraft_id IS NOT NULL AND expected_arrival > expected_departure
+),
+parts (aircraft_id, flight_date, departs, since, until) AS (
+    SELECT aircraft_id, CAST(expected_departure AS DATE), true, expected_departure, midnight FROM legs
+    UNION ALL
+    SELECT aircraft_id, CAST(expected_arrival AS DATE), false, midnight, expected_arrival FROM legs
 )
-SELECT aircraft_id, CAST(midnight AS DATE) AS flight_date,
-       count(*) FILTER (expected_departure >= midnight) AS departure_count,
-       sum(epoch_us(least(expected_arrival, midnight + INTERVAL 1 DAY))
-           - epoch_us(greatest(expected_departure, midnight))) / 60e6 AS block_minutes
-FROM days
+SELECT aircraft_id, flight_date, count(*) FILTER (departs) AS departure_count,
+       sum((epoch_us(until) - epoch_us(since)) / 60e6) AS block_minutes
+FROM parts
+WHERE since < until
 GROUP BY ALL

@@ -11,9 +11,11 @@ WITH batches AS (
 ),
 compared AS (
     SELECT *,
-           batch_id - lag(batch_id) OVER (PARTITION BY table_name ORDER BY batch_id) - 1 AS skipped_batches,
+           TRY_CAST(batch_id::HUGEINT - lag(batch_id) OVER (PARTITION BY table_name ORDER BY batch_id) AS BIGINT) - 1
+               AS skipped_batches,
            (SELECT median(e.row_count) FROM batches e
-            WHERE e.table_name = b.table_name AND b.batch_id - e.batch_id IN (4, 8, 12, 16, 20, 24, 28)) AS usual_rows
+            WHERE e.table_name = b.table_name AND b.batch_id::HUGEINT - e.batch_id IN (4, 8, 12, 16, 20, 24, 28))
+               AS usual_rows
     FROM batches b
 )
 SELECT *, row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2 AS is_unusual

@@ -7,10 +7,11 @@ marked AS (
     SELECT *, max(moment) OVER earlier_batches AS high_water_utc
     FROM timed
     WHERE batch_id IS NOT NULL AND moment IS NOT NULL
-    WINDOW earlier_batches AS (PARTITION BY table_name ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier_batches AS (PARTITION BY table_name ORDER BY batch_id RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
 )
 SELECT table_name, batch_id, count(*) AS row_count, high_water_utc,
        count(*) FILTER (moment < high_water_utc) AS late_rows,
-       max(epoch_us(high_water_utc) - epoch_us(moment)) FILTER (moment < high_water_utc) / 1e6 AS maximum_lateness_seconds
+       max(epoch_us(high_water_utc) - epoch_us(moment)) FILTER (moment < high_water_utc) / 1e6
+           AS maximum_lateness_seconds
 FROM marked
 GROUP BY ALL

@@ -13,8 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 LINE = "_line"
 CORRUPT_RECORD = "_corrupt_record"
 
-_DOUBLE_QUOTES_ONLY = {"allowSingleQuotes": "false"}
-_STANDARD_JSON = {**_DOUBLE_QUOTES_ONLY, "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The kind of JSON value behind each of Spark's variant type names. Null has no kind.
 _KINDS = {
@@ -40,14 +39,19 @@ def is_record(line: Column) -> Column:
     return F.array_size(elements).eqNullSafe(2) & F.rtrim(line, F.lit(" \t")).endswith("}")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, allow_nan: bool = False) -> DataFrame:
     """Replace the line column with the fields of ``schema``, keeping every row.
 
     A value of the wrong kind becomes null, and a line that is no record gives nothing but nulls. In both cases
-    the corrupt-record column keeps the whole line.
+    the corrupt-record column keeps the whole line. With ``allow_nan``, the words NaN and Infinity count as numbers.
     """
     line = F.col(LINE)
-    options = {**_DOUBLE_QUOTES_ONLY, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    options = {
+        **_STANDARD_JSON,
+        "allowNonNumericNumbers": str(allow_nan),
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT_RECORD,
+    }
     with_fallback = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
     fits = F.col("_fields")[CORRUPT_RECORD].isNull()
     parsed = lines.withColumn("_fields", F.from_json(line, with_fallback, options))

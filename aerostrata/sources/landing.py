@@ -53,6 +53,7 @@ class Feed:
         expected: Fields that get a column even if no file has a value for them, with the type to use then.
         hints: Types that overrule inference, for fields whose first values are likely to mislead it.
         infer: Whether to look for fields and types in the files. If not, ``expected`` is the whole schema.
+        allow_nan: Whether the sender writes NaN and Infinity, which JSON lacks, as words in place of numbers.
     """
 
     name: str
@@ -62,6 +63,7 @@ class Feed:
     expected: Mapping[str, str]
     hints: Mapping[str, str] = field(default_factory=dict)
     infer: bool = True
+    allow_nan: bool = False
 
     @property
     def key(self) -> str:
@@ -113,7 +115,7 @@ def load_feed(lake: Lakehouse, landing_root: str, feed: Feed) -> None:
     """
     table = lake.table(feed.table)
     folder = f"{landing_root}/{feed.folder}"
-    load_lines(table, folder, lambda lines: parse_lines(lines, _schema_for(lines, feed, table)))
+    load_lines(table, folder, lambda lines: parse_lines(lines, _schema_for(lines, feed, table), feed.allow_nan))
 
 
 def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> StructType:

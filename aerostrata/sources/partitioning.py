@@ -37,6 +37,9 @@ class Partitioning:
 
 BY_LOAD = Partitioning(LOAD_ID)
 
+# For a small table that is read while it is replaced: a partition is swapped in only once it is complete.
+IN_ONE_PIECE = Partitioning("_piece", "0")
+
 
 def by_day(time_column: str) -> Partitioning:
     """One partition per UTC day of ``time_column``."""

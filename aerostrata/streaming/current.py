@@ -9,11 +9,11 @@ from aerostrata.operators.merge import replace_keys
 from aerostrata.plans.cleaning import AIRCRAFT_CHANGES, AIRCRAFT_SNAPSHOT, CHANGE_ORDER, WEATHER, removes_aircraft
 from aerostrata.plans.layout import BY_AIRCRAFT
 from aerostrata.plans.marts import OBSERVATION_ORDER
-from aerostrata.sources.partitioning import by_hash
+from aerostrata.sources.partitioning import IN_ONE_PIECE
 from aerostrata.sources.tables import Lakehouse, TableSpec
 from aerostrata.streaming.runner import each_batch
 
-LATEST_WEATHER = TableSpec("live", "latest_weather", "Each airport's newest observation", by_hash("airport_code", 4))
+LATEST_WEATHER = TableSpec("live", "latest_weather", "Each airport's newest observation", IN_ONE_PIECE)
 CURRENT_AIRCRAFT = TableSpec("live", "current_aircraft", "The present state of each aircraft", BY_AIRCRAFT)
 
 

@@ -56,6 +56,12 @@ def test_a_mistyped_value_spares_the_other_fields(spark):
     ]
 
 
+def test_infinity_is_a_number_only_where_that_is_allowed(spark):
+    text, schema = '{"x": "Infinity"}', StructType.fromDDL("x double")
+    assert tuples(parse_lines(lines(spark, [text]), schema)) == [(None, text)]
+    assert tuples(parse_lines(lines(spark, [text]), schema, allow_nan=True)) == [(float("inf"), None)]
+
+
 def test_types_follow_from_all_values_of_a_field(spark):
     texts = [
         '{"whole": 1, "number": 1, "mixed": 1, "flag": true, "never": null, "huge": 1, "nested": {"a": 1}}',

@@ -102,6 +102,27 @@ def test_an_upsert_moves_corrected_rows_and_leaves_other_days_alone(lake, rows,
     ]
 
 
+def test_a_day_that_only_gains_rows_keeps_its_files(lake, rows):
+    table = lake.table(DAILY)
+    upsert(table, rows(("a", DAY_1, 1)))
+    before = files_of(table, "2024-03-02")
+    upsert(table, rows(("b", DAY_1, 1)))
+    assert set(before) < set(files_of(table, "2024-03-02"))
+
+
+def test_a_rerun_restores_a_row_that_was_interrupted_while_moving(lake, rows, monkeypatch):
+    upsert(lake.table(DAILY), rows(("moves", DAY_1, 1)))
+
+    def stop(*_):
+        raise OSError("made-up outage after the old row was removed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append", stop)
+        upsert(lake.table(DAILY), rows(("moves", DAY_2, 2)))
+    upsert(lake.table(DAILY), rows(("moves", DAY_2, 2)))
+    assert tuples(lake.table(DAILY).read()) == [("moves", DAY_2, 2)]
+
+
 def test_the_next_writer_finishes_an_interrupted_rewrite(lake, rows, monkeypatch):
     upsert(lake.table(DAILY), rows(("kept", DAY_1, 1), ("changed", DAY_1, 1)))
 
