@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aerostrata.jobs import BATCH_JOBS, STATUS_REPORTS, STREAM_JOBS
+from aerostrata.jobs import BATCH_JOBS, COMPACTED_TABLES, STATUS_REPORTS, STREAM_JOBS
 from aerostrata.plans import bronze, workflow
 from aerostrata.session import build_session
+from aerostrata.sources.compaction import compact
 from aerostrata.sources.tables import Lakehouse
 from aerostrata.streaming.runner import drain, follow
 
@@ -58,6 +59,12 @@ def _stream(options: argparse.Namespace) -> None:
         drain(writer)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    for table in map(_open(options).table, COMPACTED_TABLES):
+        if table.exists():
+            print(f"{table.name}: rewrote {len(compact(table))} partitions")
+
+
 def _status(options: argparse.Namespace) -> None:
     _emit(STATUS_REPORTS[options.report](_open(options)), options)
 
@@ -110,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("lakehouse", help=_LAKEHOUSE_HELP)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute", instead of catching up')
 
+    compaction = add("compact", _compact, "merge small files, while no other job writes")
+    compaction.add_argument("lakehouse", help=_LAKEHOUSE_HELP)
+
     status = add("status", _status, "describe what a lakehouse holds", output)
     status.add_argument("report", choices=STATUS_REPORTS)
     status.add_argument("lakehouse", help=_LAKEHOUSE_HELP)

@@ -67,6 +67,22 @@ STREAM_JOBS: dict[str, Callable[[Lakehouse], DataStreamWriter]] = {
     "delay_scoring": _score_refined_reports,
 }
 
+# The tables that merges and streams append to, and that no stream reads.
+COMPACTED_TABLES = (
+    layout.FLIGHT_EVENTS_CLEAN,
+    layout.WEATHER_EVENTS_CLEAN,
+    layout.BAGGAGE_EVENTS_CLEAN,
+    layout.AIRCRAFT_CHANGES,
+    flight_streams.STATUS_BOARD,
+    flight_streams.SUMMARIZED_EVENTS,
+    flight_streams.FEATURED_EVENTS,
+    flight_streams.DEPARTURE_REPORTS,
+    baggage_streams.SESSION_SCANS,
+    baggage_streams.WATCHED_SCANS,
+    baggage_streams.CHECK_INS_AND_CANCELLATIONS,
+    baggage_streams.STRANDED_BAGS,
+)
+
 STATUS_REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "tables": workflow.stored_tables,
     "runs": workflow.run_history,

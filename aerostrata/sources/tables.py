@@ -155,8 +155,7 @@ class Table:
             return
         if self._split == BY_LOAD:
             rows = rows.withColumn(LOAD_ID, F.lit(0).cast("bigint"))
-        self._register(self._as_stored(rows).schema)
-        self._record_schema()
+        self._create(self._as_stored(rows).schema)
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the table's rows and columns.
@@ -176,9 +175,8 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._is_registered = False
         written = self._write(stored, "static")
-        self._register(stored.schema)
+        self._create(stored.schema)
         self._add_partitions(written)
-        self._record_schema()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -263,6 +261,10 @@ class Table:
         if not self.exists():
             raise LookupError(f"table {self.name} has not been built in {self.lake.root}")
 
+    def _create(self, schema: StructType) -> None:
+        files.write_text(self.spark, self._schema_file, schema.json())
+        self._register(schema)
+
     def _register(self, schema: StructType) -> None:
         self.lake.ensure_schema(self.spec.layer)
         layout = f"PARTITIONED BY ({self._split.column})" if self._split else ""
@@ -279,7 +281,7 @@ class Table:
         added = StructType([column for column in schema if column.name not in present])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-            self._record_schema()
+            files.write_text(self.spark, self._schema_file, self.spark.table(self.name).schema.json())
 
     def _add_partitions(self, partitions: set[str]) -> None:
         if partitions:
@@ -289,9 +291,6 @@ class Table:
     def _clause(self, partition: str) -> str:
         return f"PARTITION ({self._split.column} = {'NULL' if partition == NULL_PARTITION else _quote(partition)})"
 
-    def _record_schema(self) -> None:
-        files.write_text(self.spark, self._schema_file, self.spark.table(self.name).schema.json())
-
 
 def _quote(value: str) -> str:
     """``value`` as a SQL string literal."""

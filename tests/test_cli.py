@@ -1,3 +1,5 @@
+"""The commands, from landed files to printed results."""
+
 import json
 
 import pytest
@@ -37,3 +39,6 @@ def test_refresh_then_report_and_stream(spark, lake, landing, tmp_path, capsys):
 
     main(["status", "runs", lake.root])
     assert capsys.readouterr().out.count("SUCCEEDED") == 3
+
+    main(["compact", lake.root])
+    assert "live.flight_status_board: rewrote 0 partitions" in capsys.readouterr().out

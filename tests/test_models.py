@@ -64,6 +64,10 @@ def test_without_training_days_the_probability_is_a_half(spark, awkward):
     assert set(probabilities) == {0.5}
 
 
+def test_without_training_days_the_predicted_delay_is_zero(spark, awkward):
+    assert set(table(regression.delay_minutes_regressor(spark, awkward)).predicted_minutes) == {0.0}
+
+
 def test_contributions_add_up_to_each_flights_log_odds(spark, trained):
     lake, _ = trained
     features = Datasets(spark, lake.root).delay_features()

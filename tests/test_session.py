@@ -1,3 +1,5 @@
+"""The shared folder and concurrent jobs."""
+
 from types import SimpleNamespace
 
 import pytest

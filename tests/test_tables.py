@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys
+from aerostrata.sources.compaction import compact
 from aerostrata.sources.partitioning import BY_LOAD, NULL_PARTITION, by_day
 from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from tests.comparison import tuples
@@ -147,6 +148,17 @@ def test_a_set_takes_each_row_once(lake, rows):
     assert tuples(table.read(), "key") == [(None,), ("b",)]
 
 
+def test_compaction_keeps_the_rows_and_rewrites_only_crowded_days(lake, rows):
+    table = lake.table(DAILY)
+    for time in (DAY_1, DAY_1, DAY_1, DAY_2, DAY_2):
+        table.append(rows(("a", time, 1)))
+    before, untouched = tuples(table.read()), files_of(table, "2024-03-03")
+    assert compact(table, tolerated=2) == {"2024-03-02"}
+    assert tuples(table.read()) == before
+    assert len(table.read().inputFiles()) == 3
+    assert files_of(table, "2024-03-03") == untouched
+
+
 def test_inserting_new_keys_never_revises_a_row(lake, rows):
     table = lake.table(DAILY)
     insert_new_keys(table, rows(("a", DAY_1, 1)), ["key"])
