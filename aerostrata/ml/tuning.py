@@ -69,7 +69,8 @@ def delay_model_tuning(
     """Try each candidate on each of the last ``weeks``, trained only on the days before, and save the best.
 
     The best has the least squared error over all held-out rows. Its most recent model becomes the latest version
-    of the delay classifier. Returns one row per candidate and week; ``weeks_back`` is 0 for the latest.
+    of the delay classifier. Returns one row per candidate and week; ``weeks_back`` is 0 for the latest, and
+    ``regularization`` is null where it follows from the number of training rows.
     """
     data = Datasets(spark, location)
     rows = training.number_weeks(data.delay_features(), flight_date(), weeks)

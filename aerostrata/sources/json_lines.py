@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from aerostrata.operators.frames import literal_rows
+
 LINE = "_line"
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -56,11 +58,11 @@ def parse_lines(lines: DataFrame, schema: StructType, allow_nan: bool = False) -
     fits = F.col("_fields")[CORRUPT_RECORD].isNull()
     parsed = lines.withColumn("_fields", F.from_json(line, with_fallback, options))
     parsed = parsed.withColumn("_whole", (fits & _ends_at_first_brace(line)) | is_record(line))
-    return parsed.select(
-        *(F.when(F.col("_whole"), F.col("_fields")[name]).alias(name) for name in schema.names),
-        *(name for name in lines.columns if name != LINE),
-        F.when(~(F.col("_whole") & fits), line).alias(CORRUPT_RECORD),
+    fields = parsed.withColumns(
+        {"_fields": F.when(F.col("_whole"), F.col("_fields")), LINE: F.when(~(F.col("_whole") & fits), line)}
     )
+    flat = fields.select("_fields.*", *lines.drop(LINE).columns, LINE)
+    return flat.drop(CORRUPT_RECORD).withColumnRenamed(LINE, CORRUPT_RECORD)
 
 
 def was_record() -> Column:
@@ -74,20 +76,21 @@ def with_other_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def without_lookalikes(lines: DataFrame) -> DataFrame:
-    """Leave out the lines whose fields all occur in the first record, in the same order and with the same kinds.
+    """Let the first record stand for all lines whose fields occur in it, in the same order and with the same kinds.
 
     Such lines cannot add a field or change a type. Most lines of a feed are such, and a pattern recognizes them at
     a fraction of the cost of parsing.
     """
-    line = F.col(LINE)
-    model = lines.where(is_record(line)).select(line).first()
+    lines, line = lines.select(LINE), F.col(LINE)
+    model = lines.where(is_record(line)).first()
     if model is None:
         return lines
     fields = "".join(
         rf"(?: ?{re.escape(json.dumps(name))}: ?(?:{_SPELLINGS.get(type(value), 'null')}|null),?)?+"
         for name, value in json.loads(model[LINE]).items()
     )
-    return lines.where(~line.rlike(rf"^\{{{fields}\}}\z") | (line == model[LINE]))
+    unlike = lines.where(~line.rlike(rf"^\{{{fields}\}}\z"))
+    return unlike.union(literal_rows(lines.sparkSession, [model], f"{LINE} string"))
 
 
 def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

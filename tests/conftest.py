@@ -51,14 +51,25 @@ def landing(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    for name, value in LARGE_DATA_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in LARGE_DATA_SETTINGS:
+def override(spark):
+    """A function that changes session settings until the end of the test."""
+    changed = set()
+
+    def apply(settings):
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield apply
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_large(override):
+    override(LARGE_DATA_SETTINGS)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     """Run a test once on the paths for small data and once on those for large data."""

@@ -95,7 +95,8 @@ def test_only_lines_that_cannot_change_the_schema_are_left_out_of_inference(spar
         '{"i.d": "a", "new": true}',
     ]
     kept = without_lookalikes(lines(spark, ["cut off", model, *lookalikes, *others]))
-    assert tuples(kept) == [(line,) for line in sorted(["cut off", model, *others])]
+    assert {line for line, in tuples(kept)} == {"cut off", model, *others}
+    assert tuples(without_lookalikes(lines(spark, lookalikes[:1] * 3))) == [(lookalikes[0],)]
 
 
 def test_rows_land_unchanged_with_lineage_comment_and_properties(spark, lake, landing):

@@ -77,15 +77,12 @@ def test_scans_equal_a_walk_through_each_group(spark, dice, either_size):
     assert records(scanned.orderBy("position")) == sorted(expected, key=lambda row: row["position"])
 
 
-def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large):
+def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large, override):
+    override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        scanned = ordered.scan(rows, ["key"], ["id"], number=ordered.row_number())
-        per_task = scanned.where("number = id + 1").groupBy(F.spark_partition_id()).count()
-        sizes = [count for count, in tuples(per_task, "count")]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    scanned = ordered.scan(rows, ["key"], ["id"], number=ordered.row_number())
+    per_task = scanned.where("number = id + 1").groupBy(F.spark_partition_id()).count()
+    sizes = [count for count, in tuples(per_task, "count")]
     assert sum(sizes) == 20_000
     assert max(sizes) < 20_000 / 3
 

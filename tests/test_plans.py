@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aerostrata.operators.joins import enrich
+from aerostrata.operators.joins import KeySet, enrich
 from aerostrata.plans import feeds, layout, marts
 from aerostrata.plans.datasets import Datasets
 from aerostrata.reports import delays, quality
@@ -49,6 +49,24 @@ def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark, as_if_large, pla
     assert "Broadcast" not in text
 
 
+@pytest.mark.parametrize(
+    "join",
+    [lambda facts, keys: enrich(facts, keys, ["key"], "inner"), lambda facts, keys: KeySet(keys, ["key"]).keep(facts)],
+    ids=["lookup", "key_set"],
+)
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, as_if_large, override, plan, join):
+    override(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    facts = spark.range(50_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", "IF(id % 2 = 0, 0, id) AS key")
+    counts = join(facts, facts.select("key").distinct()).groupBy("key").max("payload")
+    assert len(counts.collect()) == 25_001
+    assert "SortMergeJoin(skew=true)" in plan(counts)
+
+
 def test_reports_read_only_the_columns_they_need(spark, sample_lake, plan):
     statistics = delays.delay_statistics(spark, sample_lake.root)
     assert "ReadSchema: struct<delay_minutes:int>" in plan(statistics, "formatted")
