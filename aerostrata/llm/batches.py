@@ -10,15 +10,12 @@ import pyarrow as pa
 
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts, or the items of lists, end to end; and the offsets at which each begins and the last ends."""
+    offsets = _offsets(values)
     if pa.types.is_nested(values.type):
-        offsets = values.offsets.to_numpy().astype(np.int64)
-        items = values.values.to_numpy()
+        items = values.flatten().to_numpy()
     else:
-        values = values.cast(pa.large_binary())
-        _, bounds, data = values.buffers()
-        offsets = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
-        items = np.frombuffer(data or b"", np.uint8)
-    return items[offsets[0] : offsets[-1]], offsets - offsets[0]
+        items = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return items, offsets - offsets[0]
 
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -29,7 +26,7 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def slice_bounds(values: pa.Array, max_items: int) -> Iterator[slice]:
     """Runs of whole texts or lists with at most ``max_items`` bytes or items; a longer value is a run of its own."""
-    offsets, start = flatten(values)[1], 0
+    offsets, start = _offsets(values), 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_items, "right")) - 1)
         yield slice(start, stop)
@@ -39,3 +36,10 @@ def slice_bounds(values: pa.Array, max_items: int) -> Iterator[slice]:
 def slices(batches: Iterable[pa.Array], max_items: int) -> Iterator[pa.Array]:
     """The values of ``batches`` in order, cut by :func:`slice_bounds`."""
     return (values[bounds] for values in batches for bounds in slice_bounds(values, max_items))
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    if pa.types.is_nested(values.type):
+        return values.offsets.to_numpy().astype(np.int64)
+    width = 8 if values.type in (pa.large_binary(), pa.large_string()) else 4
+    return np.frombuffer(values.buffers()[1], f"i{width}", len(values) + 1, width * values.offset).astype(np.int64)

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from aerostrata.operators.materialize import as_lookup, fits_broadcast, pin_and_measure, size_in_bytes
 from aerostrata.session import configure
 
+# Spark's default batches of 64 MiB cost each Python worker several times that, outside the JVM's heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "1900k"
 _DIGEST_BYTES = 16
 _SIEVE_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the corpus folder ``location``."""
+    """The Parquet table ``name`` of the corpus folder ``location``, in a session set up for long texts."""
     configure(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 

@@ -68,29 +68,30 @@ class _Mixture:
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each lane's symbol, out of 2 ** ``total_bits``."""
         below, at = self._stakes * (self._guesses < symbols), self._stakes * (self._guesses == symbols)
-        start = self._base * self._starts[symbols] + below[0] + below[1]
-        size = self._base * self._frequencies[symbols] + at[0] + at[1]
+        start = self._base * self._starts.take(symbols) + below[0] + below[1]
+        size = self._base * self._frequencies.take(symbols) + at[0] + at[1]
         return start.view(np.uint64), size.view(np.uint64)
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``targets``. Without the two stakes, what is left is order 0 alone."""
         second_is_lower = self._guesses[1] < self._guesses[0]
-        begins = self._base * self._starts[self._guesses]
+        begins = self._base * self._starts.take(self._guesses)
         begins[0] += self._stakes[1] * second_is_lower
         begins[1] += self._stakes[0] * ~second_is_lower
         passed = np.minimum(np.maximum(targets - begins, 0), self._stakes)
-        return self._symbol_at[(targets - passed[0] - passed[1]) // self._base].astype(np.int64)
+        return self._symbol_at.take((targets - passed[0] - passed[1]) // self._base).astype(np.int64)
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols just coded, and predict the next."""
         hits = self._guesses == symbols
         records = (self._records << 1 | hits) & (1 << _RECORD_BITS) - 1
-        updated = self._clock | records << ID_BITS | np.where(records > 0, self._guesses, symbols)
+        guesses = symbols + (self._guesses - symbols) * (records > 0)
+        updated = self._clock | records << ID_BITS | guesses
         # Where lanes share a context, the clock lets the last of them win on every machine.
         np.maximum.at(self._entries, self._contexts.ravel(), updated.ravel())
         self._clock += len(symbols) << ID_BITS + _RECORD_BITS
 
-        pair = (symbols * _PAIR_MULTIPLIERS[0] + self._contexts[0] * _PAIR_MULTIPLIERS[1]) & 0xFFFFFFFF
+        pair = (self._contexts[0] * _PAIR_MULTIPLIERS[0] ^ symbols) * _PAIR_MULTIPLIERS[1] & 0xFFFFFFFF
         self._contexts[0], self._contexts[1] = symbols, len(self._counts) + (pair >> 32 - _PAIR_CONTEXT_BITS)
 
         highest_right_order = np.maximum(hits[0], 2 * hits[1].view(np.int8)).astype(np.int64)
@@ -105,7 +106,7 @@ class _Mixture:
         self._predict()
 
     def _predict(self) -> None:
-        entries = self._entries[self._contexts]
+        entries = self._entries.take(self._contexts)
         self._guesses, self._records = entries & (1 << ID_BITS) - 1, entries >> ID_BITS & (1 << _RECORD_BITS) - 1
         agree = self._guesses[0] == self._guesses[1]
         self._selection = (self._records[0] << _RECORD_BITS | self._records[1]) << 1 | agree

@@ -27,7 +27,15 @@ from tokenizers import Tokenizer
 from aerostrata.llm.batches import cut_bytes, flatten, slice_bounds
 from aerostrata.llm.corpus import or_empty
 from aerostrata.llm.range_coder import decode_block, encode_block
-from aerostrata.llm.words import ID_LISTS, SLICE_BYTES, WordEncoder, read_tokenizer, splits_at_words
+from aerostrata.llm.words import (
+    ID_LISTS,
+    SLICE_BYTES,
+    WordEncoder,
+    byte_names,
+    is_one_piece,
+    read_tokenizer,
+    splits_at_words,
+)
 from aerostrata.operators.joins import enrich
 
 # Rows are megabytes each, so the writer must weigh a row group after every row.
@@ -38,11 +46,10 @@ _CONTAINER_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_TEXTS_PER_CALL = 4096
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 0, block_ids: int = 4 << 20
+    docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 0, block_ids: int = 3 << 20
 ) -> None:
     """Tokenize each whole ``text``, append ``end_id`` and write the ids to the new folder ``path``.
 
@@ -93,14 +100,23 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if not splits_at_words(json.loads(definition)):
+        return lambda texts: pa.array([_library_ids(tokenizer, text) for text in texts.to_pylist()], ID_LISTS)
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        return [each.ids for some in calls for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    merge, names = tokenizer.model.tokenize, byte_names()
+    hides_in_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
 
-    if splits_at_words(json.loads(definition)):
-        return WordEncoder(encode)
-    return lambda texts: pa.array(encode(texts.to_pylist()), ID_LISTS)
+    def encode_word(word: str) -> list[int]:
+        if hides_in_words or not is_one_piece(word):
+            return _library_ids(tokenizer, word)
+        # Splitting is most of the library's cost, so a single piece goes straight to its model.
+        return [token.id for token in merge(word.encode().decode("latin-1").translate(names))]
+
+    return WordEncoder(partial(map, encode_word))
+
+
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _tokenize(
@@ -114,13 +130,17 @@ def _tokenize(
 
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
-    waiting = []
+    held, held_ids = [], 0
     for batch in batches:
-        documents = pa.concat_batches([*waiting, batch])
-        *full, rest = slice_bounds(documents["ids"], block_ids)
-        yield from (documents[bounds] for bounds in full)
-        waiting = [documents[rest]]
-    yield from waiting
+        held.append(batch)
+        held_ids += len(batch["ids"].values)
+        if held_ids > block_ids:
+            held = [pa.concat_batches(held)]
+            *full, rest = (held[0][bounds] for bounds in slice_bounds(held[0]["ids"], block_ids))
+            yield from full
+            held, held_ids = [rest], len(rest["ids"].flatten())
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,15 +1,16 @@
 """Tokenize each distinct word of a task once.
 
 Byte-level tokenizers split a text into pieces before they merge anything, and some places always end a piece: where
-white space follows another character, and where a comma or full stop follows a letter. The *words* between such
-places can be encoded on their own, and most of them repeat.
+white space follows another character, where punctuation follows a letter, and after a single line break. The *words*
+between such places can be encoded on their own, and most of them repeat.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from aerostrata.llm.batches import cut_bytes, flatten
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 ID_LISTS = pa.list_(pa.int32())
 
 # The characters with Unicode's White_Space property.
@@ -27,8 +28,9 @@ WHITE_SPACE = string.whitespace + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-_STOPS = ",."
-_REMEMBERED_BYTES = 32 << 20
+# ASCII punctuation, except for the marks with which added tokens are usually written.
+_STOPS = "".join(mark for mark in string.punctuation if mark not in "<>[]|_/")
+_REMEMBERED_BYTES = 16 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,10 +49,21 @@ def splits_at_words(tokenizer: dict) -> bool:
     return plain and not reaching and not tokenizer["normalizer"] and not tokenizer["model"].get("dropout")
 
 
+def is_one_piece(word: str) -> bool:
+    """Whether a word is just letters after an optional space, which needs no splitting."""
+    return word.removeprefix(" ").isalpha()
+
+
+def byte_names() -> list[str]:
+    """How tokenizer files write each byte: a visible Latin-1 character as itself, the rest from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    return [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256))]
+
+
 class WordEncoder:
     """Encodes texts through ``encode_words``, which gets only the words not seen before, sorted."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
         self._encode_words = encode_words
         self._forget()
         # Both tables are indexed by two consecutive bytes.
@@ -77,20 +90,28 @@ class WordEncoder:
         after_wide = np.flatnonzero(is_cut[2:] & (data[1:] > 127))
         is_cut[after_wide + 2] = ~self._ends_space.ravel()[pairs[after_wide]]
         is_cut[offsets] = True
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (data[1:] > ord(" ")) & (data[1:] < 128)
         return np.flatnonzero(is_cut)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        known = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
         unseen = np.flatnonzero(places < 0)
         unseen = unseen[pc.sort_indices(words.take(unseen)).to_numpy()]
         places[unseen] = len(self._words) + np.arange(len(unseen))
-        new = words.take(unseen)
-        ids = self._encode_words(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, ID_LISTS)])
+        self._learn(words.take(unseen))
         return self._ids.take(places)
 
+    def _learn(self, words: pa.Array) -> None:
+        ids, offsets = array("i"), array("i", [0])
+        for each in self._encode_words(words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()):
+            ids.fromlist(each)
+            offsets.append(len(ids))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))])
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
