@@ -21,7 +21,15 @@ from tokenizers import Regex, pre_tokenizers
 
 from aerostrata.llm.batches import cut_bytes, flatten, slices
 from aerostrata.llm.corpus import or_empty
-from aerostrata.llm.words import SLICE_BYTES, WHITE_SPACE, WordEncoder, read_tokenizer, splits_at_words
+from aerostrata.llm.words import (
+    SLICE_BYTES,
+    WHITE_SPACE,
+    WordEncoder,
+    byte_names,
+    is_one_piece,
+    read_tokenizer,
+    splits_at_words,
+)
 
 # The pieces into which byte-level tokenizers split a text.
 _PIECE = (
@@ -29,7 +37,7 @@ _PIECE = (
     rf"| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
 )
 _BYTES = 256
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 15
 _SLICE_IDS = 1 << 20
 
 
@@ -39,10 +47,9 @@ class Vocabulary:
     Inside, a token is known by its *rank*: the 256 bytes come first, then the merges in the order they apply.
 
     Attributes:
-        spellings: The bytes of each rank.
         ids: The file's id of each rank.
         added: The id of each added token, by its text.
-        texts: The bytes that each id decodes to.
+        spellings: The bytes of each id, and then none for all unknown ids.
     """
 
     def __init__(self, path: str | None = None):
@@ -52,18 +59,25 @@ class Vocabulary:
         if model["type"] != "BPE" or extras or not splits_at_words(tokenizer):
             raise ValueError("the file does not describe a plain byte-level BPE tokenizer")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        names = _byte_names() + ["".join(merge) for merge in merges]
+        names = byte_names() + ["".join(merge) for merge in merges]
         ranks = {name: rank for rank, name in enumerate(names)}
         self._parts = {rank: (ranks[left], ranks[right]) for rank, (left, right) in enumerate(merges, _BYTES)}
         if len(ranks) < len(names) or any(max(parts) >= rank for rank, parts in self._parts.items()):
             raise ValueError("every token must come from a single merge of earlier tokens")
         self._merged = {parts: rank for rank, parts in self._parts.items()}
         to_byte = {ord(name): byte for byte, name in enumerate(names[:_BYTES])}
-        self.texts = {number: name.translate(to_byte).encode("latin-1") for name, number in model["vocab"].items()}
+        texts = {number: name.translate(to_byte).encode("latin-1") for name, number in model["vocab"].items()}
         self.ids = [model["vocab"][name] for name in names]
-        self.spellings = [self.texts[number] for number in self.ids]
         self.added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        self.texts.update((number, text.encode()) for text, number in self.added.items())
+        texts.update((number, text.encode()) for text, number in self.added.items())
+        self.spellings = pa.array([texts.get(number, b"") for number in range(max(texts) + 2)], pa.large_binary())
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        unknown, offsets = len(self.spellings) - 1, lists.offsets.to_numpy()
+        numbers = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
+        data, starts = flatten(self.spellings.take(np.minimum(numbers, unknown)))
+        return cut_bytes(data, starts[offsets - offsets[0]]).cast(pa.binary())
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens, side by side, encode to those two tokens."""
@@ -100,7 +114,8 @@ class SuffixAutomaton:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        tokens = {vocabulary.spellings[rank]: rank for rank in vocabulary.reachable()}
+        spellings = vocabulary.spellings.take(vocabulary.ids).to_pylist()
+        tokens = {spellings[rank]: rank for rank in vocabulary.reachable()}
         prefixes = sorted({token[:length] for token in tokens for length in range(len(token) + 1)}, key=len)
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self.moves, self.fallbacks, self.matches = {}, [0], [()]
@@ -129,10 +144,10 @@ class PrefixTable:
         self._added = regex.compile(f"({added or '(?!)'})")
         self._piece, self._states, self._last = b"", [0], [None]
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
         holds_added = self._added.search(" ".join(texts))
-        return list(map(self._encode_with_added if holds_added else self._encode_plain, texts))
+        return map(self._encode_with_added if holds_added else self._encode_plain, texts)
 
     def _encode_with_added(self, text: str) -> list[int]:
         ids = []
@@ -153,7 +168,7 @@ class PrefixTable:
         return ids
 
     def _pieces(self, text: str) -> list[str]:
-        if text.removeprefix(" ").isalpha():
+        if is_one_piece(text):
             return [text]
         if text.strip().isprintable():
             return self._split(text)
@@ -191,7 +206,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(WordEncoder(PrefixTable(vocabulary, automaton).encode_all), slices(batches, SLICE_BYTES))
+        return _encode_batches(batches, vocabulary, automaton)
 
     return bpe_encode(F.make_valid_utf8(or_empty(text)))
 
@@ -201,21 +216,27 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not UTF-8 become U+FFFD.
     """
-    unknown = max(vocabulary.texts) + 1
-    spellings = pa.array([vocabulary.texts.get(number, b"") for number in range(unknown + 1)], pa.large_binary())
 
     @F.arrow_udf("binary")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filled = (pa.ListArray.from_arrays(lists.offsets, lists.values.fill_null(unknown)) for lists in batches)
-        for lists in slices(filled, _SLICE_IDS):
-            numbers, offsets = flatten(lists)
-            data, starts = flatten(spellings.take(np.minimum(numbers.view(np.uint32), unknown)))
-            yield cut_bytes(data, starts[offsets]).cast(pa.binary())
+        return map(vocabulary.spell, slices(batches, _SLICE_IDS))
 
     return F.make_valid_utf8(bpe_decode(F.coalesce(ids, F.array()).cast("array<int>")).cast("string"))
 
 
-def _byte_names() -> list[str]:
-    """How tokenizer files write each byte: a visible Latin-1 character as itself, the rest from U+0100 on."""
-    stand_ins = map(chr, range(_BYTES, 2 * _BYTES))
-    return [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(_BYTES))]
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` of :func:`encode` and the text ``decoded`` from them, in one Python worker, not two."""
+    automaton = SuffixAutomaton(vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, vocabulary, automaton):
+            yield pa.StructArray.from_arrays([ids, vocabulary.spell(ids).cast(pa.string())], ["ids", "decoded"])
+
+    return bpe_round_trip(F.make_valid_utf8(or_empty(text)))
+
+
+def _encode_batches(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, automaton: SuffixAutomaton
+) -> Iterator[pa.ListArray]:
+    return map(WordEncoder(PrefixTable(vocabulary, automaton).encode_all), slices(batches, SLICE_BYTES))

@@ -18,11 +18,16 @@ _DIGEST_BYTES = 16
 _SIEVE_WORDS = 1 << 21
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the corpus folder ``location``, in a session set up for long texts."""
+def configure_for_texts(spark: SparkSession) -> None:
+    """Give a session the library's required settings and, unless it has chosen their size, small Arrow batches."""
     configure(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of the corpus folder ``location``."""
+    configure_for_texts(spark)
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm import bpe, decontamination, embeddings, language, sharding, simhash, surrogates, token_files, urls
-from aerostrata.llm.corpus import or_empty, read_table
+from aerostrata.llm.corpus import or_empty, read_table, with_fields
 from aerostrata.operators.frames import literal_rows
 from aerostrata.session import scratch_folder
 
@@ -98,13 +98,12 @@ def simhash_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary()
-    encoded = read_table(spark, location, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return with_fields(docs, bpe.round_trip("text", bpe.Vocabulary())).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         _list_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

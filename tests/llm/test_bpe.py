@@ -57,7 +57,7 @@ def test_a_token_that_its_own_bytes_do_not_encode_to_is_never_used(tmp_path):
     small, library = bpe.Vocabulary(str(path)), Tokenizer.from_file(str(path))
     texts = ["".join(letters) for length in range(8) for letters in product("abc", repeat=length)]
     ids = bpe.PrefixTable(small, bpe.SuffixAutomaton(small)).encode_all(texts)
-    assert ids == [library.encode(text).ids for text in texts]
+    assert list(ids) == [library.encode(text).ids for text in texts]
 
 
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):

@@ -42,7 +42,7 @@ def test_each_order_of_context_is_put_to_use():
     assert bits_per_id(np.arange(count) % 4093) < 0.5
     # Each id follows from the two before it, but one alone says nothing.
     ids = [0, 1]
-    while len(ids) < 2 * count:
+    while len(ids) < count:
         ids.append((ids[-1] - 5 * ids[-2]) % 97)
     assert len(set(zip(ids, ids[1:]))) > 20 * 97 and bits_per_id(np.array(ids)) < 1.5
 
