@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm import bpe, decontamination, language, simhash, surrogates
-from aerostrata.llm.corpus import or_empty, read_table, spare_name
+from aerostrata.llm.corpus import configure_for_texts, or_empty, read_table, spare_name, with_fields
 from aerostrata.llm.queries import surrogate_key, train_language_model
-from aerostrata.session import configure, scratch_folder
+from aerostrata.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,12 +20,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and those without a letter go. A missing label is no reason to go, but without any label all go.
     """
+    configure_for_texts(spark)
     return language.keep_identified(docs, train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of SimHash near duplicates, repeated rows included: that with the least id."""
-    configure(spark)
+    configure_for_texts(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -36,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed. Every row stays."""
-    configure(spark)
+    configure_for_texts(spark)
     listed = spare_name(docs, "_entities")
     rewritten = surrogates.replace_entities(docs, surrogate_key(spark), into=listed)
     if "n_chars" in docs.columns:
@@ -50,10 +51,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens.
     """
-    vocabulary = bpe.Vocabulary()
-    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("token_ids"))
-    round_trips = (bpe.decode("token_ids", vocabulary) == or_empty("text")).alias("round_trips")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), round_trips)
+    configure_for_texts(spark)
+    return with_fields(docs.select("doc_id", "text"), bpe.round_trip("text", bpe.Vocabulary())).select(
+        "doc_id",
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == or_empty("text")).alias("round_trips"),
+    )
 
 
 STAGES = [
