@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet
-from aerostrata.operators.materialize import pin_and_measure, size_in_bytes
+from aerostrata.operators.materialize import pin, pin_and_measure, size_in_bytes
 from aerostrata.sources.tables import Table
 
+_MAX_KEY_RANGES = 32
+
 
 def replace_keys(table: Table, keys: KeySet, rows: DataFrame, partitions: Collection[str]) -> None:
     """Swap all stored rows of ``keys`` for ``rows``; a key without new rows is deleted.
@@ -31,20 +33,22 @@ def insert_missing(table: Table, rows: DataFrame) -> set[str]:
     table.open_for(rows)
     missing, partitions = table.pin_with_partitions(rows.distinct())
     if partitions & table.partitions():
-        stored = table.read(partitions)
-        missing = missing.join(stored, [missing[name].eqNullSafe(stored[name]) for name in rows.columns], "left_anti")
+        missing = _not_among(missing, table.read(partitions), rows.columns)
     table.append(missing)
     return partitions
 
 
-def insert_new_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append and return the ``rows``, unique by ``keys``, whose key the table lacks. Stored rows never change."""
+def insert_new_keys(
+    table: Table, rows: DataFrame, keys: Sequence[str], within: Collection[str] | None = None
+) -> DataFrame:
+    """Append and return the ``rows``, unique by ``keys``, whose key the table lacks. Stored rows never change.
+
+    ``within`` names the only partitions that can hold these keys, if they are known.
+    """
     table.open_for(rows)
-    fresh, key_bytes = pin_and_measure(rows, size_in_bytes(rows.select(*keys)))
+    fresh = pin(rows)
     if table.partitions():
-        # Filtering the table by the incoming keys, not the reverse, spares it a shuffle.
-        already_stored = KeySet(KeySet(fresh, keys, key_bytes).keep(table.read()), keys)
-        fresh = already_stored.exclude(fresh)
+        fresh = _not_among(fresh, table.read(within), keys)
     table.append(fresh)
     return fresh
 
@@ -68,16 +72,27 @@ class Upsert:
         partitions: The partitions that gain or lose a row.
     """
 
-    def __init__(self, table: Table, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+    def __init__(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        within: Collection[str] | None = None,
+    ):
+        """``within`` names the only partitions that can hold the incoming keys; without it they are searched for."""
         self._table = table
         table.open_for(incoming)
         offers = greatest_per_key(incoming, keys, list(dict.fromkeys([*order_by, *incoming.columns])))
         if table.partitions():
             offers, key_bytes = pin_and_measure(offers, size_in_bytes(offers.select(*keys)))
-            changes = _contest(offers, _holders(table, KeySet(offers, keys, key_bytes)), keys, order_by)
+            offered = KeySet(offers, keys, key_bytes)
+            if within is None:
+                within = table.partitions_of(offered.keep(table.read().where(_key_ranges(table, offers, keys[0]))))
+            changes = _contest(offers, offered.keep(table.read(within)), keys, order_by)
         else:
             changes, key_bytes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)}), None
-        partition = table.spec.partitioning.name()
+        partition = table.partitioning.name()
         changes, touched = pin_and_measure(changes, F.collect_set(F.struct(partition, "_stored")))
         self.partitions = {name for name, _ in touched}
         self._losing_partitions = {name for name, loses_a_row in touched if loses_a_row}
@@ -108,9 +123,23 @@ def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving
     return leaving.exclude(table.read(partitions)).unionByName(arriving)
 
 
-def _holders(table: Table, keys: KeySet) -> DataFrame:
-    """The stored rows of ``keys``. A narrow scan finds their partitions first, so whole rows are read from no other."""
-    return keys.keep(table.read(table.partitions_of(keys.keep(table.read()))))
+def _not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filtering the stored rows by the incoming keys, not the reverse, spares them a shuffle."""
+    return KeySet(KeySet(rows, keys).keep(stored), keys).exclude(rows)
+
+
+def _key_ranges(table: Table, rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every ``key`` of ``rows``, for Parquet to test against the statistics of its pages.
+
+    They are taken per partition, as the keys of one day tend to lie close together.
+    """
+    bounds = rows.dropna(subset=key).groupBy(table.partitioning.name()).agg(F.array(F.min(key), F.max(key)))
+    ranges = sorted(least_and_greatest for _, least_and_greatest in bounds.collect())
+    step, condition = len(ranges) // _MAX_KEY_RANGES + 1, F.isnull(key)
+    for start in range(0, len(ranges), step):
+        lows, highs = zip(*ranges[start : start + step])
+        condition |= F.col(key).between(min(lows), max(highs))
+    return condition
 
 
 def _contest(offers: DataFrame, holders: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

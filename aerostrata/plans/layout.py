@@ -10,13 +10,21 @@ from aerostrata.sources.tables import TableSpec
 BY_DEPARTURE_DAY = by_day("scheduled_departure_utc")
 BY_OBSERVATION_DAY = by_day("observation_time_utc")
 BY_EVENT_DAY = by_day("event_time_utc")
-BY_AIRCRAFT = by_hash("aircraft_id", buckets=16)
+BY_AIRCRAFT = by_hash("aircraft_id")
 
-FLIGHT_EVENTS_CLEAN = TableSpec("silver", "flight_events_clean", "One valid row per flight report", BY_DEPARTURE_DAY)
-WEATHER_EVENTS_CLEAN = TableSpec("silver", "weather_events_clean", "One valid row per observation", BY_OBSERVATION_DAY)
-BAGGAGE_EVENTS_CLEAN = TableSpec("silver", "baggage_events_clean", "One valid row per bag scan", BY_EVENT_DAY)
+FLIGHT_EVENTS_CLEAN = TableSpec(
+    "silver", "flight_events_clean", "One valid row per flight report", BY_DEPARTURE_DAY, sorted_by="event_id"
+)
+WEATHER_EVENTS_CLEAN = TableSpec(
+    "silver", "weather_events_clean", "One valid row per observation", BY_OBSERVATION_DAY, sorted_by="weather_event_id"
+)
+BAGGAGE_EVENTS_CLEAN = TableSpec(
+    "silver", "baggage_events_clean", "One valid row per bag scan", BY_EVENT_DAY, sorted_by="baggage_event_id"
+)
+AIRCRAFT_CHANGES = TableSpec(
+    "silver", "aircraft_changes_clean", "The changes behind the history", BY_AIRCRAFT, sorted_by="cdc_event_id"
+)
 AIRCRAFT_HISTORY = TableSpec("silver", "aircraft_history", "One row per version of an aircraft", BY_AIRCRAFT)
-AIRCRAFT_CHANGES = TableSpec("silver", "aircraft_changes_clean", "The changes merged into the history", BY_AIRCRAFT)
 AIRCRAFT_MASTER = TableSpec("silver", "aircraft_master", "The fleet snapshot with all changes applied", BY_AIRCRAFT)
 
 FLIGHT_EVENTS_QUARANTINE = TableSpec("monitoring", "flight_events_quarantine", "Invalid flight reports", BY_LOAD)
@@ -31,9 +39,14 @@ FLIGHT_DELAY_FEATURES = TableSpec(
 )
 LATEST_WEATHER = TableSpec("gold", "latest_weather", "Each airport's newest clean observation", IN_ONE_PIECE)
 FLIGHT_FEATURES_AS_OF = TableSpec(
-    "gold", "flight_features_as_of", "Flights with route, the weather known at departure and delay label"
+    "gold", "flight_features_as_of", "Flights with route, the weather known at departure and delay label", IN_ONE_PIECE
 )
 
+AIRPORT_DIMENSION = TableSpec("gold", "dim_airport", "One row per airport", IN_ONE_PIECE)
+AIRLINE_DIMENSION = TableSpec("gold", "dim_airline", "One row per airline", IN_ONE_PIECE)
+ROUTE_DIMENSION = TableSpec("gold", "dim_route", "One row per route", IN_ONE_PIECE)
+FLIGHT_FACTS = TableSpec("gold", "fact_flight", "One row per flight, with seats and bags", Partitioning("flight_date"))
+
 SILVER_TABLES = (
     FLIGHT_EVENTS_CLEAN,
     FLIGHT_EVENTS_QUARANTINE,

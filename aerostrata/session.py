@@ -6,18 +6,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from aerostrata.sources import files
+
 T = TypeVar("T")
 
-# Every table and report cuts days in UTC, and joins too large to broadcast count on Spark to split their hot keys.
+# Every table and report cuts days in UTC, joins too large to broadcast count on Spark to split their hot keys, and
+# of a JSON field that is repeated the last value counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -62,8 +67,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused folder on shared storage."""
-    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:12]}"
+    """Name a new, unused folder on shared storage. It is removed when the application ends."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    root = f"{shared}/scratch_{uuid.uuid4().hex}"
+    file_system, path = files.locate(spark, root)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return root
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,12 +1,18 @@
 """Merge the small files that frequent appends leave behind."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import functions as F
 
+from aerostrata.sources.partitioning import LOAD_ID
 from aerostrata.sources.tables import Table
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 TOLERATED_SMALL_FILES = 16
 
+SMALL_LOAD_FILE_BYTES = 16 * 1024 * 1024
+COMBINED_LOAD_BYTES = 64 * 1024**3
+
 
 def compact(table: Table, tolerated: int = TOLERATED_SMALL_FILES) -> set[str]:
     """Rewrite the partitions that have more than ``tolerated`` small files, and return them. No row changes.
@@ -15,8 +21,42 @@ def compact(table: Table, tolerated: int = TOLERATED_SMALL_FILES) -> set[str]:
     """
     table.finish_rewrite()
     in_small_files = table.read().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-    small_files = in_small_files.select(table.spec.partitioning.name().alias("name"), "_metadata.file_path").distinct()
+    small_files = in_small_files.select(table.partitioning.name().alias("name"), "_metadata.file_path").distinct()
     crowded = small_files.groupBy("name").count().where(F.col("count") > tolerated)
     partitions = {row.name for row in crowded.collect()}
     table.rewrite_partitions(table.read(partitions), partitions)
     return partitions
+
+
+def compact_loads(table: Table, boundary: int = -1) -> set[str]:
+    """Combine the loads of a table split by load whose files are small on average, and return those loads.
+
+    Combined loads take the number of the newest among them, and nothing else in a row changes. Each still counts as
+    stored, so a retry adds nothing. Loads up to ``boundary`` are never combined with later ones, so that a reader
+    that has got that far can go on from there.
+
+    Raises:
+        ValueError: If a stream reads the table.
+    """
+    if table.is_streamed():
+        raise ValueError(f"{table.name} is read as a stream, which would take compacted files for new rows")
+    table.finish_rewrite()
+    sizes = {load: table.file_sizes(load) for load in sorted(table.partitions(), key=int)}
+    small = {load: sum(each) for load, each in sizes.items() if sum(each) < SMALL_LOAD_FILE_BYTES * len(each)}
+    compacted = set()
+    for loads in _runs(small, boundary):
+        if sum(len(sizes[load]) for load in loads) > 1:
+            table.rewrite_partitions(table.read(loads).withColumn(LOAD_ID, F.lit(loads[-1]).cast("bigint")), loads)
+            compacted.update(loads)
+    return compacted
+
+
+def _runs(load_bytes: dict[str, int], boundary: int) -> Iterator[list[str]]:
+    run, run_bytes = [], 0
+    for load, size in load_bytes.items():
+        if run and (run_bytes >= COMBINED_LOAD_BYTES or int(run[-1]) <= boundary < int(load)):
+            yield run
+            run, run_bytes = [], 0
+        run.append(load)
+        run_bytes += size
+    yield run

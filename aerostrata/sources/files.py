@@ -47,3 +47,25 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         stream.write(content.encode())
     finally:
         stream.close()
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file that Spark has written straight into ``folder``, by its name."""
+    file_system, hadoop_path = locate(spark, folder)
+    listed = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    sizes = {status.getPath().getName(): status.getLen() for status in listed}
+    return {name: size for name, size in sizes.items() if name.startswith("part-")}
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, hadoop_path = locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the unused path ``target``."""
+    file_system, target_path = locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")

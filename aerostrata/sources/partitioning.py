@@ -21,6 +21,11 @@ class Partitioning:
 
     column: str
     expression: str | None = None
+    is_hashed: bool = False
+
+    def into(self, buckets: int) -> Partitioning:
+        """A hashed partitioning, with its number of buckets settled."""
+        return Partitioning(self.column, f"pmod({self.expression}, {buckets})")
 
     def value(self) -> Column:
         """The partition value of a row."""
@@ -46,9 +51,9 @@ def by_day(time_column: str) -> Partitioning:
     return Partitioning("_day", f"to_date({time_column})")
 
 
-def by_hash(key_column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, each holding all rows of its keys."""
-    return Partitioning("_bucket", f"pmod(hash({key_column}), {buckets})")
+def by_hash(key_column: str) -> Partitioning:
+    """Buckets that each hold all rows of their keys. A table stores how many it has, and adds more as it grows."""
+    return Partitioning("_bucket", f"hash({key_column})", is_hashed=True)
 
 
 def days_around(days: Iterable[str], before: int = 0, after: int = 0) -> set[str]:

@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,20 +19,28 @@ from pyspark.sql.types import StructType
 
 from aerostrata.operators.frames import literal_rows, union_all
 from aerostrata.operators.materialize import pin_and_measure
-from aerostrata.session import configure, scratch_folder
+from aerostrata.session import concurrently, configure, scratch_folder
 from aerostrata.sources import files
 from aerostrata.sources.partitioning import BY_LOAD, LOAD_ID, NULL_PARTITION, Partitioning
 
+BUCKET_BYTES_SETTING = "spark.aerostrata.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
+FIRST_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The place, purpose and layout of a table. Its columns are those of the rows written to it."""
+    """The place, purpose and layout of a table. Its columns are those of the rows written to it.
+
+    Files are sorted by the column ``sorted_by``, so that a search for some of its values can skip most of them.
+    """
 
     layer: str
     name: str
     comment: str
     partitioning: Partitioning | None = None
     properties: Mapping[str, str] = field(default_factory=dict, compare=False)
+    sorted_by: str | None = None
 
 
 class Lakehouse:
@@ -88,19 +97,26 @@ class Table:
         self.name = f"{lake.schema(spec.layer)}.{spec.name}"
         self.path = f"{lake.root}/{spec.layer}/{spec.name}"
         self.checkpoint = f"{lake.root}/checkpoints/{spec.layer}/{spec.name}"
-        self._split = spec.partitioning
         self._schema_file = f"{self.path}/_schema.json"
-        self._staged_rows = f"{self.path}/_staging/rows"
-        self._staged_partitions = f"{self.path}/_staging/partitions.json"
+        self._buckets_file = f"{self.path}/_buckets"
+        self._streamed_file = f"{self.path}/_streamed"
+        self._staged_rows = f"{lake.root}/staging/{spec.layer}/{spec.name}/rows"
+        self._swap_file = f"{lake.root}/staging/{spec.layer}/{spec.name}/swap.json"
         self._is_registered = False
 
+    @property
+    def partitioning(self) -> Partitioning | None:
+        """How the table is split at present."""
+        split = self.spec.partitioning
+        return split.into(self._buckets()) if split and split.is_hashed else split
+
     def exists(self) -> bool:
         """Whether the table was ever written. A catalog that has forgotten it learns it again from storage."""
         if not self._is_registered and self.lake.has_schema(self.spec.layer):
             self._is_registered = self.spark.catalog.tableExists(self.name)
         if not self._is_registered and (stored_schema := files.read_text(self.spark, self._schema_file)):
             self._register(StructType.fromJson(json.loads(stored_schema)))
-            if self._split:
+            if self.partitioning:
                 self.spark.catalog.recoverPartitions(self.name)
         return self._is_registered
 
@@ -110,14 +126,24 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(self._split.stored_name().isin(sorted(partitions)))
+            rows = rows.where(self.partitioning.stored_name().isin(sorted(partitions)))
         return self._as_presented(rows)
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         self._require()
+        if self.spec.partitioning == BY_LOAD and not self.is_streamed():
+            files.write_text(self.spark, self._streamed_file, "")
         return self._as_presented(self.spark.readStream.options(**files.STREAM_OPTIONS).table(self.name))
 
+    def is_streamed(self) -> bool:
+        """Whether this table, split by load, was ever read as a stream, which takes rewritten files for new rows."""
+        return files.exists(self.spark, self._streamed_file)
+
+    def file_sizes(self, partition: str) -> list[int]:
+        """The bytes of each data file of a partition."""
+        return list(files.data_files(self.spark, self._folder(self.path, partition)).values())
+
     def properties(self) -> dict[str, str]:
         """The properties that the catalog holds for the table."""
         self._require()
@@ -130,17 +156,17 @@ class Table:
 
     def partitions_of(self, *frames: DataFrame) -> set[str]:
         """The partitions to which the rows of ``frames`` belong."""
-        names = union_all(rows.select(self._split.name().alias("name")) for rows in frames)
+        names = union_all(rows.select(self.partitioning.name().alias("name")) for rows in frames)
         return {row.name for row in names.distinct().collect()}
 
     def pin_with_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Pin ``rows`` and learn in the same pass to which partitions they belong."""
-        pinned, names = pin_and_measure(rows, F.collect_set(self._split.name()))
+        pinned, names = pin_and_measure(rows, F.collect_set(self.partitioning.name()))
         return pinned, set(names)
 
     def belongs_to(self, partitions: Collection[str]) -> Column:
         """Whether a row with the table's columns belongs to one of ``partitions``."""
-        return self._split.name().isin(sorted(partitions))
+        return self.partitioning.name().isin(sorted(partitions))
 
     def mount(self, parquet_path: str) -> None:
         """Let Parquet data from elsewhere answer to the table's name, as a read-only view."""
@@ -153,30 +179,31 @@ class Table:
         if self.exists():
             self.finish_rewrite()
             return
-        if self._split == BY_LOAD:
+        if self.partitioning == BY_LOAD:
             rows = rows.withColumn(LOAD_ID, F.lit(0).cast("bigint"))
         self._create(self._as_stored(rows).schema)
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the table's rows and columns.
 
-        If a partitioned table keeps its columns, the old rows stay readable until all new ones are written, and
-        a failed job leaves them as they were.
+        The old rows and columns stay readable until all new rows are written, so a failed job leaves them as they were.
 
         Rows are shuffled so that each partition gets few files. Pass ``regroup=False`` to spare that shuffle if
         they come straight from a table that is split the same way.
         """
         stored = self._regrouped(rows) if regroup else self._as_stored(rows)
-        if self._split and self.exists() and self._is_laid_out_for(stored):
-            self.finish_rewrite()
-            self._overwrite(stored, self.partitions())
-            return
-        self.lake.ensure_schema(self.spec.layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._is_registered = False
-        written = self._write(stored, "static")
-        self._create(stored.schema)
-        self._add_partitions(written)
+        self.finish_rewrite()
+        if not self.exists():
+            self._redefine(stored.schema, self._write(stored, "static"))
+        elif self.partitioning and self._stored_split() == [self.partitioning.column]:
+            keeps_columns = self.read().dtypes == self._as_presented(stored).dtypes
+            written = self._overwrite(stored, self.partitions())
+            if not keeps_columns:
+                self._redefine(stored.schema, written)
+        else:
+            # Spark clears the folder before such a write, so the rows must be safe elsewhere first.
+            stored.write.mode("overwrite").parquet(self._staged_rows)
+            self._swap(whole=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -202,60 +229,121 @@ class Table:
         """Like :meth:`overwrite_partitions`, for ``rows`` that are computed from the table itself.
 
         Swapping Parquet folders is not atomic, and such rows could not be computed again from a half-swapped table.
-        So they are staged first; should the swap be interrupted, the next writer repeats it.
+        So they are written once, to a staging folder, and their files are then moved in. Should that be interrupted,
+        the next writer completes it.
         """
         self.open_for(rows)
         if self.partitions().isdisjoint(partitions):
             self.overwrite_partitions(rows, partitions)
             return
-        self._regrouped(rows).write.mode("overwrite").parquet(self._staged_rows)
-        files.write_text(self.spark, self._staged_partitions, json.dumps(sorted(partitions)))
-        self.finish_rewrite()
+        written = self._write(self._regrouped(rows), "static", self._staged_rows)
+        self._swap(leaving=sorted(self.partitions() & {*partitions, *written}), arriving=sorted(written))
+
+    def fit_buckets(self) -> None:
+        """Give a hashed table more buckets once they outgrow their size, so that a merge rewrites little of it.
+
+        Their number at least doubles, so these rewrites add up to a constant share of what was ever written.
+        """
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        needed = files.total_bytes(self.spark, self.path) // limit + 1
+        if needed > self._buckets():
+            spread = self._regrouped(self.read(), self.spec.partitioning.into(2 * needed))
+            written = self._write(spread, "static", self._staged_rows)
+            self._swap(leaving=sorted(self.partitions()), arriving=sorted(written), buckets=2 * needed)
 
     def finish_rewrite(self) -> None:
-        """Swap in the staged partitions, if a rewrite has staged some and not finished."""
-        pending = files.read_text(self.spark, self._staged_partitions)
-        if pending and self.exists():
-            staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(self._staged_rows)
-            self._overwrite(staged, json.loads(pending))
-            files.write_text(self.spark, self._staged_partitions, "")
-
-    def _overwrite(self, stored: DataFrame, partitions: Collection[str]) -> None:
-        """A dynamic overwrite replaces just the partitions that get rows, so the others are emptied one by one."""
+        """Swap in the staged rows, if a writer has staged some and not finished. Every step is safe to repeat."""
+        swap = json.loads(files.read_text(self.spark, self._swap_file) or "{}")
+        if swap.get("whole"):
+            staged = self.spark.read.parquet(self._staged_rows)
+            self._redefine(staged.schema, self._write(staged, "static"))
+        elif swap and self.exists():
+            # The next staging write clears this mark along with the folder.
+            emptied = f"{self._staged_rows}/_emptied"
+            if not files.exists(self.spark, emptied):
+                self._empty(swap["leaving"])
+                files.write_text(self.spark, emptied, "")
+            if "buckets" in swap:
+                files.write_text(self.spark, self._buckets_file, str(swap["buckets"]))
+            concurrently(self.spark, (partial(self._move_in, partition) for partition in swap["arriving"]))
+            self._add_partitions(set(swap["arriving"]))
+            self._forget_partitions(set(swap["leaving"]) - set(swap["arriving"]))
+        if swap:
+            files.write_text(self.spark, self._swap_file, "")
+
+    def _swap(self, **swap) -> None:
+        files.write_text(self.spark, self._swap_file, json.dumps(swap))
+        self.finish_rewrite()
+
+    def _move_in(self, partition: str) -> None:
+        staged, final = (self._folder(root, partition) for root in (self._staged_rows, self.path))
+        for name in files.data_files(self.spark, staged):
+            files.move(self.spark, f"{staged}/{name}", f"{final}/{name}")
+
+    def _overwrite(self, stored: DataFrame, partitions: Collection[str]) -> set[str]:
+        """A dynamic overwrite replaces just the partitions that get rows, which are returned. The rest are emptied."""
         written = self._write(stored, "dynamic")
         self._add_partitions(written)
-        for partition in (self.partitions() & set(partitions)) - written:
-            no_rows = literal_rows(self.spark, [], stored.drop(self._split.column).schema.toNullable().toDDL())
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} TABLE {{rows}}", rows=no_rows)
+        stale = (self.partitions() & set(partitions)) - written
+        self._empty(stale)
+        self._forget_partitions(stale)
+        return written
+
+    def _empty(self, partitions: Collection[str]) -> None:
+        """Overwrite each partition with no rows. A partitioned write of none leaves no data file."""
+
+        def empty(partition: str) -> None:
+            writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("part").parquet(self._folder(self.path, partition))
+
+        if partitions:
+            no_rows = literal_rows(self.spark, [], "part int, value int")
+            concurrently(self.spark, (partial(empty, partition) for partition in partitions))
+
+    def _folder(self, root: str, partition: str) -> str:
+        return f"{root}/{self.spec.partitioning.column}={partition}"
 
-    def _is_laid_out_for(self, stored: DataFrame) -> bool:
-        split_by = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        return split_by == [self._split.column] and self.read().dtypes == self._as_presented(stored).dtypes
+    def _buckets(self) -> int:
+        return int(files.read_text(self.spark, self._buckets_file) or FIRST_BUCKETS)
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
+    def _stored_split(self) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+
+    def _regrouped(self, rows: DataFrame, split: Partitioning | None = None) -> DataFrame:
         """Group rows for writing: few files per partition, while an oversized partition is spread over tasks."""
-        return self._as_stored(rows).hint("rebalance", self._split.column) if self._split else rows
+        split = split or self.partitioning
+        if not split:
+            return rows
+        grouped = rows.withColumn(split.column, split.value()).hint("rebalance", split.column)
+        return grouped.sortWithinPartitions(split.column, self.spec.sorted_by) if self.spec.sorted_by else grouped
 
-    def _write(self, stored: DataFrame, overwrite_mode: str) -> set[str]:
+    def _write(self, stored: DataFrame, overwrite_mode: str, path: str | None = None) -> set[str]:
         """Write the table's files. Returns the partitions that got rows, so that no folder needs to be listed."""
-        options = {"path": self.path, "mode": "overwrite", "partitionOverwriteMode": overwrite_mode}
-        if not self._split:
+        options = {"path": path or self.path, "mode": "overwrite", "partitionOverwriteMode": overwrite_mode}
+        split = self.spec.partitioning
+        if not split:
             stored.write.format("parquet").save(**options)
             return set()
         observation = Observation()
-        watched = stored.observe(observation, F.collect_set(self._split.stored_name()).alias("written"))
-        watched.write.format("parquet").partitionBy(self._split.column).save(**options)
+        watched = stored.observe(observation, F.collect_set(split.stored_name()).alias("written"))
+        watched.write.format("parquet").partitionBy(split.column).save(**options)
         return set(observation.get["written"])
 
+    def _redefine(self, schema: StructType, partitions: set[str]) -> None:
+        self.lake.ensure_schema(self.spec.layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._create(schema)
+        self._add_partitions(partitions)
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._split.column, self._split.value()) if self._split else rows
+        return rows.withColumn(self.partitioning.column, self.partitioning.value()) if self.partitioning else rows
 
     def _as_presented(self, stored: DataFrame) -> DataFrame:
         """Hide a derived partition column. One of the table's own, which Spark stores last, leads again."""
-        if self._split in (None, BY_LOAD):
+        if self.partitioning in (None, BY_LOAD):
             return stored
-        others = stored.drop(self._split.column)
-        return others if self._split.expression else stored.select(self._split.column, *others.columns)
+        others = stored.drop(self.partitioning.column)
+        return others if self.partitioning.expression else stored.select(self.partitioning.column, *others.columns)
 
     def _require(self) -> None:
         if not self.exists():
@@ -267,7 +355,7 @@ class Table:
 
     def _register(self, schema: StructType) -> None:
         self.lake.ensure_schema(self.spec.layer)
-        layout = f"PARTITIONED BY ({self._split.column})" if self._split else ""
+        layout = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
         properties = {"quality": self.spec.layer, **self.spec.properties}
         assignments = ", ".join(f"{_quote(key)} = {_quote(value)}" for key, value in properties.items())
         self.spark.sql(
@@ -288,8 +376,14 @@ class Table:
             clauses = " ".join(map(self._clause, sorted(partitions)))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
+    def _forget_partitions(self, partitions: set[str]) -> None:
+        if partitions:
+            clauses = ", ".join(map(self._clause, sorted(partitions)))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
     def _clause(self, partition: str) -> str:
-        return f"PARTITION ({self._split.column} = {'NULL' if partition == NULL_PARTITION else _quote(partition)})"
+        value = "NULL" if partition == NULL_PARTITION else _quote(partition)
+        return f"PARTITION ({self.spec.partitioning.column} = {value})"
 
 
 def _quote(value: str) -> str:

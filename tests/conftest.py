@@ -53,16 +53,19 @@ def landing(tmp_path):
 @pytest.fixture
 def override(spark):
     """A function that changes session settings until the end of the test."""
-    changed = set()
+    originals = {}
 
     def apply(settings):
-        changed.update(settings)
         for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys
-from aerostrata.sources.compaction import compact
+from aerostrata.sources import files
+from aerostrata.sources.compaction import compact, compact_loads
 from aerostrata.sources.partitioning import BY_LOAD, NULL_PARTITION, by_day
 from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from tests.comparison import tuples
@@ -15,6 +16,7 @@ from tests.made_up import at, frame
 
 DAILY = TableSpec("silver", "daily", "It's split by day", by_day("time"))
 LOADS = TableSpec("bronze", "loads", "Split by load", BY_LOAD)
+WHOLE = TableSpec("gold", "whole", "Not split")
 
 DAY_1, DAY_2, DAY_3 = at(0), at(24), at(48)
 
@@ -133,7 +135,7 @@ def test_the_next_writer_finishes_an_interrupted_rewrite(lake, rows, monkeypatch
         raise OSError("made-up outage before the new files were moved in")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_overwrite", remove_old_files_and_stop)
+        patch.setattr(Table, "_empty", remove_old_files_and_stop)
         upsert(lake.table(DAILY), rows(("changed", DAY_1, 2)))
     assert lake.table(DAILY).read().isEmpty()
 
@@ -164,3 +166,45 @@ def test_inserting_new_keys_never_revises_a_row(lake, rows):
     insert_new_keys(table, rows(("a", DAY_1, 1)), ["key"])
     assert tuples(insert_new_keys(table, rows(("a", DAY_2, 2), ("b", DAY_2, 2)), ["key"]), "key") == [("b",)]
     assert tuples(table.read(), "key", "version") == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("spec", [DAILY, WHOLE], ids=["split", "whole"])
+def test_a_failed_replacement_with_new_columns_leaves_the_old_table(spark, lake, rows, spec):
+    table = lake.table(spec)
+    table.replace(rows(("old", DAY_1, 1)))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(rows(("new", DAY_2, 1)).withColumn("more", F.raise_error("made-up failure").cast("int")), False)
+    assert tuples(table.read()) == [("old", DAY_1, 1)] and spark.table(table.name).count() == 1
+    table.replace(rows(("new", DAY_2, 1)).withColumn("more", F.lit(7)))
+    spark.sql(f"DROP TABLE {table.name}")
+    assert tuples(lake.table(spec).read()) == [("new", DAY_2, 1, 7)]
+
+
+def test_a_rewrite_that_stops_between_two_files_loses_none(lake, rows, monkeypatch):
+    table, move = lake.table(DAILY), files.move
+    upsert(table, rows(("a", DAY_1, 1), ("b", DAY_1, 1), ("c", DAY_2, 1), ("d", DAY_2, 1)))
+
+    def move_one_day(spark, source, target):
+        if "2024-03-03" in target:
+            raise OSError("made-up outage")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", move_one_day)
+        upsert(table, rows(("a", DAY_1, 2), ("c", DAY_2, 2)))
+    table.finish_rewrite()
+    assert tuples(table.read(), "key", "version") == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
+
+
+def test_loads_are_combined_on_each_side_of_a_boundary_and_not_stored_again(lake, rows):
+    table = lake.table(LOADS)
+    for load_id in range(4):
+        table.append_load(rows(("a", DAY_1, load_id)), load_id)
+    assert compact_loads(table, boundary=1) == {"0", "1", "2", "3"}
+    for retried in (2, 3):
+        table.append_load(rows(("a", DAY_1, retried)), retried)
+    assert tuples(table.read(), "version", "_load_id") == [(0, 1), (1, 1), (2, 3), (3, 3)]
+    assert len(table.read().inputFiles()) == 2 and compact_loads(table, boundary=1) == set()
+    table.read_stream()
+    with pytest.raises(ValueError, match="stream"):
+        compact_loads(table)
