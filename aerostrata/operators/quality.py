@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.operators.dedup import greatest_per_key
+from aerostrata.sources.json_lines import readable_records
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Refiner:
 
     def standardize(self, raw: DataFrame, *also: str) -> DataFrame:
         """Type and normalize every row; ``also`` names further columns to pass through."""
-        return raw.select(*self._standardized_columns, *self._carried_by(raw), *also)
+        return readable_records(raw, self.columns).select(*self._standardized_columns, *self._carried_by(raw), *also)
 
     def violation(self) -> Column:
         """The label of the first rule that a standardized row breaks; null for a valid row."""

@@ -56,7 +56,6 @@ WEATHER_EVENTS = Feed(
         "weather_severity": "bigint",
         **_DELIVERY_FIELDS,
     },
-    hints={"visibility_miles": "double", "precipitation_inches": "double"},
     allow_nan=True,
 )
 
@@ -91,7 +90,7 @@ BAGGAGE_EVENTS = Feed(
         "event_time_utc": "string",
         **_DELIVERY_FIELDS,
     },
-    hints={"bag_tag_id": "string", "weight_kg": "double", "oversize": "boolean"},
+    hints={"weight_kg": "double", "oversize": "boolean"},
 )
 
 AIRPORTS = Feed(
@@ -107,7 +106,6 @@ AIRPORTS = Feed(
         "latitude": "double",
         "longitude": "double",
     },
-    hints={"latitude": "double", "longitude": "double"},
     allow_nan=True,
 )
 

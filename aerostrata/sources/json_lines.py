@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from aerostrata.operators.frames import literal_rows
 
@@ -31,21 +32,32 @@ _KINDS = {
 # Patterns for the usual spellings of each kind of simple JSON value.
 _SPELLINGS = {str: r'"[^"\\]*+"', int: r"-?\d{1,18}+", float: r"-?[\d.]++", bool: "true|false"}
 
+_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++'
+
+# A field name that no sender can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def is_record(line: Column) -> Column:
     """Whether ``line`` is exactly one JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows it. Inside an array they cannot.
+    Spark's parsers stop after the first value and ignore what follows it. Inside an array they cannot, and its marked
+    last element proves that the line did not close the array itself.
     """
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), "array<struct<>>", _STANDARD_JSON)
-    return F.array_size(elements).eqNullSafe(2) & F.rtrim(line, F.lit(" \t")).endswith("}")
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":true}}]'))
+    marks = F.from_json(wrapped, f"array<struct<{_END_MARK}: boolean>>", _STANDARD_JSON)[_END_MARK]
+    return marks.eqNullSafe(F.lit([None, True])) & F.rtrim(line, F.lit(" \t")).endswith("}")
 
 
-def parse_lines(lines: DataFrame, schema: StructType, allow_nan: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, allow_nan: bool = False, homeless: Collection[str] = ()
+) -> DataFrame:
     """Replace the line column with the fields of ``schema``, keeping every row.
 
-    A value of the wrong kind becomes null, and a line that is no record gives nothing but nulls. In both cases
-    the corrupt-record column keeps the whole line. With ``allow_nan``, the words NaN and Infinity count as numbers.
+    In a text column, any other value keeps its JSON text. Elsewhere a value of the wrong kind becomes null, and a
+    line that is no record gives nothing but nulls. In both cases the corrupt-record column keeps the whole line, as
+    it does if the line has one of the ``homeless`` fields. With ``allow_nan``, NaN and Infinity count as numbers.
     """
     line = F.col(LINE)
     options = {
@@ -58,11 +70,46 @@ def parse_lines(lines: DataFrame, schema: StructType, allow_nan: bool = False) -
     fits = F.col("_fields")[CORRUPT_RECORD].isNull()
     parsed = lines.withColumn("_fields", F.from_json(line, with_fallback, options))
     parsed = parsed.withColumn("_whole", (fits & _ends_at_first_brace(line)) | is_record(line))
+    if homeless:
+        fits &= ~F.arrays_overlap(F.json_object_keys(line), F.lit(list(homeless))).eqNullSafe(True)
+    texts = [field.name for field in schema if field.dataType == StringType()]
     fields = parsed.withColumns(
-        {"_fields": F.when(F.col("_whole"), F.col("_fields")), LINE: F.when(~(F.col("_whole") & fits), line)}
+        {
+            "_fields": F.when(F.col("_whole"), F.col("_fields")),
+            "_written": F.when(F.col("_whole") & _may_be_respelled(texts), _as_written(line, texts)),
+            LINE: F.when(~(F.col("_whole") & fits), line),
+        }
     )
-    flat = fields.select("_fields.*", *lines.drop(LINE).columns, LINE)
-    return flat.drop(CORRUPT_RECORD).withColumnRenamed(LINE, CORRUPT_RECORD)
+
+    def value(name: str) -> Column:
+        decoded = F.col("_fields")[name]
+        return F.coalesce(F.col("_written")[name], decoded) if name in texts else decoded
+
+    values = (value(name).alias(name) for name in schema.names)
+    return fields.select(*values, *lines.drop(LINE).columns, line.alias(CORRUPT_RECORD))
+
+
+def readable_records(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """The rows of :func:`parse_lines` that were records, with every number of the columns ``names`` filled in.
+
+    Numbers that were quoted or had a fraction come from the lines that were kept, and integers are cut toward zero.
+    So what a later stage reads does not depend on the type of a column. Rows from any other source pass unchanged.
+    """
+    if CORRUPT_RECORD not in rows.columns:
+        return rows
+    numeric = [field for field in rows.schema if field.name in names and field.dataType in (LongType(), DoubleType())]
+    line = F.col(CORRUPT_RECORD)
+    written = F.from_json(line, _all_text([field.name for field in numeric]))
+
+    def recovered(field: StructField) -> Column:
+        text = F.nullif(F.regexp_extract(written[field.name], _NUMBER, 0), F.lit(""))
+        if field.dataType == DoubleType():
+            number = F.coalesce(text.try_cast("double"), F.when(F.abs(field.name) >= float("inf"), F.col(field.name)))
+        else:
+            number = text.try_cast("decimal(38,18)").try_cast("bigint")
+        return F.when(line.isNull(), F.col(field.name)).otherwise(number)
+
+    return rows.where(was_record()).withColumns({field.name: recovered(field) for field in numeric})
 
 
 def was_record() -> Column:
@@ -101,7 +148,7 @@ def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     apart and little is shuffled.
     """
     line = F.col(LINE)
-    # A line that repeats a field name has no variant form, and stands for itself.
+    # A line that has no variant form stands for itself.
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json(line)), line)
     shapes = (
         lines.where(_ends_at_first_brace(line) | is_record(line))
@@ -131,6 +178,38 @@ def field_census(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _may_be_respelled(names: Sequence[str]) -> Column:
+    """Whether a text field may have held a number, object or array, which Spark's parser writes in its own way."""
+    suspect = F.lit(False)
+    for value in (F.col("_fields")[name] for name in names):
+        suspect |= value.contains(".") | value.startswith("{") | value.startswith("[") | (value == "0")
+    return suspect & F.col(LINE).rlike(rf'(?:"(?:{"|".join(map(re.escape, names))})|\\u[^"]*+)"\s*:\s*[-\d\[{{]')
+
+
+def _as_written(record: Column, names: Sequence[str]) -> Column:
+    """The fields ``names`` of a record as text. Quoting its top-level values first keeps them letter for letter."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        item = F.trim(state["item"], F.lit(" \t"))
+        is_text = item.startswith('"') | item.isin("", "null")
+        quoted = F.when(is_text, item).otherwise(F.trim(F.to_json(F.array(item)), F.lit("[]")))
+        ends_item = (F.least(state["depth"], depth) == 0) | ((depth == 1) & token.isin(":", ","))
+        return F.struct(
+            depth.alias("depth"),
+            F.when(ends_item, F.concat(state["done"], quoted, token)).otherwise(state["done"]).alias("done"),
+            F.when(ends_item, "").otherwise(F.concat(state["item"], token)).alias("item"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("done"), F.lit("").alias("item"))
+    rewritten = F.aggregate(F.regexp_extract_all(record, F.lit(_TOKEN), 0), start, read)["done"]
+    return F.from_json(rewritten, _all_text(names))
+
+
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _ends_at_first_brace(line: Column) -> Column:
     """Nothing can trail an object whose only closing brace ends the line, which spares most lines a second parse."""
     return F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)

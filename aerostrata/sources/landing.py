@@ -30,6 +30,9 @@ LINEAGE = (SOURCE_FILE, INGESTED_AT)
 # All columns of a bronze table that are not the sender's.
 BOOKKEEPING = (*LINEAGE, CORRUPT_RECORD, LOAD_ID)
 
+# More fields than this mean that a sender uses data as field names.
+MAX_FIELDS = 2000
+
 # The column type for each kind of JSON value. Nested values are variants, so their insides can change freely.
 _COLUMN_TYPES: dict[str, DataType] = {
     "string": StringType(),
@@ -50,8 +53,8 @@ class Feed:
         folder: Where its files arrive, relative to the landing root.
         source_system: Who sends them; stored as a table property.
         comment: Stored as the table's comment.
-        expected: Fields that get a column even if no file has a value for them, with the type to use then.
-        hints: Types that overrule inference, for fields whose first values are likely to mislead it.
+        expected: The fields that always get a column, with its type.
+        hints: The spelling and type of fields that get a column once a file brings them.
         infer: Whether to look for fields and types in the files. If not, ``expected`` is the whole schema.
         allow_nan: Whether the sender writes NaN and Infinity, which JSON lacks, as words in place of numbers.
     """
@@ -100,6 +103,7 @@ def load_lines(table: Table, folder: str, convert: Callable[[DataFrame], DataFra
     def load(lines: DataFrame, load_id: int) -> None:
         table.append_load(convert(lines), load_id)
 
+    table.finish_rewrite()
     if files.exists(spark, folder):
         drain(each_batch(read_lines(spark, folder), table.checkpoint, load))
     if not table.exists():
@@ -114,23 +118,41 @@ def load_feed(lake: Lakehouse, landing_root: str, feed: Feed) -> None:
     and old files are never read again.
     """
     table = lake.table(feed.table)
-    folder = f"{landing_root}/{feed.folder}"
-    load_lines(table, folder, lambda lines: parse_lines(lines, _schema_for(lines, feed, table), feed.allow_nan))
 
+    def parse(lines: DataFrame) -> DataFrame:
+        schema, homeless = _schema_for(lines, feed, table)
+        return parse_lines(lines, schema, feed.allow_nan, homeless)
+
+    load_lines(table, f"{landing_root}/{feed.folder}", parse)
 
-def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> StructType:
-    """The table's fields, which keep their types, followed by those that ``lines`` bring for the first time."""
-    schema = table.read().drop(*BOOKKEEPING).schema if table.exists() else StructType()
-    kinds = dict(feed.expected)
-    if feed.infer:
-        news = with_other_fields(lines, schema.names) if schema.names else without_lookalikes(lines)
-        for name, kind, _ in sorted(field_census(news).collect()):
-            kinds[name] = feed.hints.get(name) or kind or kinds.get(name, "string")
 
-    # Column names ignore case, so the first spelling of a name takes the column.
+def _schema_for(lines: DataFrame, feed: Feed, table: Table) -> tuple[StructType, set[str]]:
+    """The table's fields, then those that ``lines`` bring for the first time; and the fields that get no column.
+
+    Column names ignore case, so of several spellings the declared one gets the column, or else the most frequent.
+    """
+    schema = table.read().drop(*BOOKKEEPING).schema if table.exists() else StructType()
+    found = _new_fields(lines, feed, {*schema.names, *feed.expected}) if feed.infer else {}
+    spelled = {name.lower() for name in found}
+    hinted = {name: kind for name, kind in feed.hints.items() if name.lower() in spelled}
     taken = {name.lower() for name in (*schema.names, *BOOKKEEPING, "")}
-    for name, kind in kinds.items():
+    for name, kind in (*feed.expected.items(), *hinted.items(), *found.items()):
         if name.lower() not in taken:
             taken.add(name.lower())
             schema.add(name, _COLUMN_TYPES[kind])
-    return schema
+    return schema, set(found) - set(schema.names)
+
+
+def _new_fields(lines: DataFrame, feed: Feed, known: set[str]) -> dict[str, str]:
+    """The kind of each field of ``lines`` that is not ``known``, the more frequent spelling of a name first."""
+
+    def census(some_lines: DataFrame) -> dict[str, str]:
+        fields = field_census(with_other_fields(some_lines, sorted(known))).where(~F.col("field_name").isin(known))
+        rows = fields.orderBy(F.desc("value_count"), "field_name").take(MAX_FIELDS + 1)
+        if len(known) + len(rows) > MAX_FIELDS:
+            raise ValueError(f"the files of {feed.name} have more than {MAX_FIELDS} different fields")
+        return {name: kind or "string" for name, kind, _ in rows}
+
+    found = census(without_lookalikes(lines))
+    # Only a choice between spellings needs true counts.
+    return found if len({name.lower() for name in found}) == len(found) else census(lines)

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql.types import StructType
 
-from aerostrata.plans import bronze, feeds
+from aerostrata.plans import bronze, cleaning, feeds
 from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines, without_lookalikes
-from aerostrata.sources.landing import BOOKKEEPING, LINEAGE
+from aerostrata.sources.landing import BOOKKEEPING, LINEAGE, MAX_FIELDS
 from tests.comparison import assert_same_rows, tuples
 from tests.made_up import bag_scan, deliver, flight, frame, raw
 
@@ -19,6 +20,7 @@ NOT_RECORDS = [
     '{"id": "first"}{"id": "second"}',
     '{"id": "first"}, {"id": "second"}',
     '{"id": "trailed"} junk',
+    '{"id": "closes an array"},{}]}',
     "{'id': 'single quotes'}",
     "5",
     "null",
@@ -151,3 +153,46 @@ def test_the_file_audit_counts_records_and_malformed_lines(lake, landing):
         ("flights", "a b.json", 3, 1, 4, 6),
     ]
     assert ("flights", "batch_id", "string", 3) in tuples(bronze.json_schema_inference(lake.spark, lake.root))
+
+
+def test_a_value_in_a_text_column_keeps_its_json_text(spark):
+    values = ["1.50", "1e3", "12345678901234567890.123", "-0", "true", '[1.0, "]"]', '{"id": 2.50 , "a,": {"b": "\\""}}']
+    texts = [f' {{"n": 1, "id": "first", "id" :\t{value} , "note": "a.b: {{"}}' for value in values]
+    parsed = parse_lines(lines(spark, texts), StructType.fromDDL("id string, n bigint, note string"))
+    assert tuples(parsed) == [(value, 1, "a.b: {", None) for value in sorted(values)]
+
+
+def test_a_field_repeated_in_a_nested_object_hides_nothing(spark):
+    census = field_census(lines(spark, ['{"crew": {"x": 1, "x": 2}, "b": 1}']))
+    assert tuples(census) == [("b", "bigint", 1), ("crew", "struct", 1)]
+
+
+@pytest.mark.parametrize("loads", [[[0, 1, 2, 3]], [[0], [1, 2, 3]], [[2], [0, 1, 3]]])
+def test_clean_rows_do_not_depend_on_how_files_are_split_into_loads(lake, landing, loads):
+    values = [(5, 7), (20.5, "1e1"), ("30", 7.9), ("soon", 7)]
+    reports = [flight(event_id=n, delay_minutes=delay, batch_id=batch) for n, (delay, batch) in enumerate(values)]
+    for load in loads:
+        deliver(landing, FLIGHTS, [reports[number] for number in load])
+        stored = ingest(lake, landing, FLIGHTS)
+    clean = cleaning.FLIGHTS.clean(stored)
+    assert tuples(clean, "event_id", "delay_minutes", "batch_id") == [("0", 5, 7), ("1", 20, 10), ("2", 30, 7)]
+
+
+def test_the_declared_or_most_frequent_spelling_gets_the_column_and_other_lines_are_kept(lake, landing):
+    extras = [{"Weight_KG": 9}, {"weight_kg": 20.5}, {"Seal": 1}, {"seal": 2}, {"seal": 3}]
+    for load in ([0], [1, 2, 3, 4]):
+        deliver(landing, BAGS, [bag_scan(baggage_event_id=str(number), **extras[number]) for number in load])
+        stored = ingest(lake, landing, BAGS)
+    assert tuples(stored.selectExpr("baggage_event_id", "weight_kg", "seal", f"{CORRUPT_RECORD} IS NOT NULL")) == [
+        ("0", None, None, True),
+        ("1", 20.5, None, False),
+        ("2", None, None, True),
+        ("3", None, 2, False),
+        ("4", None, 3, False),
+    ]
+
+
+def test_a_sender_that_uses_ids_as_field_names_is_refused(lake, landing):
+    deliver(landing, BAGS, [{f"bag{number}": 1} for number in range(MAX_FIELDS)])
+    with pytest.raises(Exception, match="different fields"):
+        ingest(lake, landing, BAGS)
