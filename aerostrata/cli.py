@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from aerostrata.jobs import BATCH_JOBS, COMPACTED_TABLES, STATUS_REPORTS, STREAM_JOBS
 from aerostrata.plans import bronze, workflow
+from aerostrata.plans.feeds import ALL_FEEDS
 from aerostrata.session import build_session
 from aerostrata.sources.compaction import compact
 from aerostrata.sources.tables import Lakehouse
@@ -60,7 +61,12 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    for table in map(_open(options).table, COMPACTED_TABLES):
+    lake = _open(options)
+    for feed in ALL_FEEDS:
+        table = lake.table(feed.table)
+        if table.exists() and not table.is_streamed():
+            print(f"{table.name}: combined {len(bronze.compact(lake, feed))} loads")
+    for table in map(lake.table, COMPACTED_TABLES):
         if table.exists():
             print(f"{table.name}: rewrote {len(compact(table))} partitions")
 

@@ -14,7 +14,9 @@ from aerostrata.functions.parsing import path_part, text
 from aerostrata.operators.frames import stack_named
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.feeds import ALL_FEEDS, LOOKUP_FEEDS
+from aerostrata.plans.incremental import merged_loads
 from aerostrata.session import concurrently
+from aerostrata.sources.compaction import compact_loads
 from aerostrata.sources.json_lines import LINE, field_census, parse_lines, was_record
 from aerostrata.sources.landing import INGESTED_AT, SOURCE_FILE, Feed, load_feed, load_lines
 from aerostrata.sources.partitioning import BY_LOAD
@@ -45,6 +47,11 @@ def ingest_with_receipt(lake: Lakehouse, landing_root: str, feed: Feed) -> Recei
     return Receipt(rows - rows_before, rows, keys)
 
 
+def compact(lake: Lakehouse, feed: Feed) -> set[str]:
+    """Combine a feed's small loads into few large files, and return them. Ingestion and merges go on as before."""
+    return compact_loads(lake.table(feed.table), merged_loads(lake).get(feed.name, -1))
+
+
 def archive_lines(lake: Lakehouse, landing_root: str) -> None:
     """Keep the lines of all new files unparsed, so that deliveries can be audited after the files are gone."""
     load_lines(lake.table(LANDED_LINES), landing_root, lambda lines: lines)

@@ -48,6 +48,14 @@ class Datasets:
         table.replace(rows)
         return _without_lineage(table.read())
 
+    def is_stored(self, spec: TableSpec) -> bool:
+        """Whether the location is a lakehouse that holds the table."""
+        return self.is_lakehouse and self.lake.table(spec).exists()
+
+    def stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table, or else the rows that ``derive`` gives."""
+        return _without_lineage(self.lake.table(spec).read() if self.is_stored(spec) else derive())
+
     def extract(self, name: str) -> DataFrame:
         """A Parquet extract of the location. Its files are listed once, however often it is used."""
         if name not in self._extracts:
@@ -64,7 +72,7 @@ class Datasets:
 
     def quarantine(self) -> DataFrame:
         """Invalid flight reports, with their reason."""
-        return self._stored_or(
+        return self.stored_or(
             layout.FLIGHT_EVENTS_QUARANTINE, lambda: cleaning.rejected_flights(self.bronze(feeds.FLIGHT_EVENTS))
         )
 
@@ -80,6 +88,10 @@ class Datasets:
         """Clean weather observations."""
         return self._clean(layout.WEATHER_EVENTS_CLEAN, cleaning.WEATHER, feeds.WEATHER_EVENTS)
 
+    def latest_weather(self) -> DataFrame:
+        """Each airport's newest clean observation."""
+        return marts.latest_observations(self.weather())
+
     def bag_scans(self) -> DataFrame:
         """Clean bag scans."""
         return self._clean(layout.BAGGAGE_EVENTS_CLEAN, cleaning.BAGGAGE, feeds.BAGGAGE_EVENTS)
@@ -90,22 +102,22 @@ class Datasets:
 
     def aircraft_history(self) -> DataFrame:
         """Every version of every aircraft."""
-        return self._stored_or(layout.AIRCRAFT_HISTORY, lambda: cleaning.aircraft_versions(self.aircraft_changes()))
+        return self.stored_or(layout.AIRCRAFT_HISTORY, lambda: cleaning.aircraft_versions(self.aircraft_changes()))
 
     def operations_summary(self) -> DataFrame:
         """The gold summary."""
-        return self._stored_or(layout.FLIGHT_OPERATIONS_SUMMARY, lambda: marts.operations_summary(self.flight_events()))
+        return self.stored_or(layout.FLIGHT_OPERATIONS_SUMMARY, lambda: marts.operations_summary(self.flight_events()))
 
     def delay_features(self) -> DataFrame:
         """The gold features of each report, with current weather."""
-        return self._stored_or(
+        return self.stored_or(
             layout.FLIGHT_DELAY_FEATURES,
-            lambda: marts.delay_features(self.flight_events(), self.bronze(feeds.ROUTES), self.weather()),
+            lambda: marts.delay_features(self.flight_events(), self.bronze(feeds.ROUTES), self.latest_weather()),
         )
 
     def feature_delays(self) -> DataFrame:
         """The airports and the delay of each gold feature row. Weather adds no rows, so it is not looked up."""
-        rows = self._stored_or(
+        rows = self.stored_or(
             layout.FLIGHT_DELAY_FEATURES, lambda: marts.with_route(self.flight_events(), self.bronze(feeds.ROUTES))
         )
         return rows.select(*marts.ROUTE, "delay_minutes")
@@ -118,11 +130,7 @@ class Datasets:
         return f"{self.location}/{name}.parquet"
 
     def _clean(self, spec: TableSpec, refiner: Refiner, feed: Feed) -> DataFrame:
-        return self._stored_or(spec, lambda: refiner.clean(self.bronze(feed)))
-
-    def _stored_or(self, spec: TableSpec, derive: Callable[[], DataFrame]) -> DataFrame:
-        is_stored = self.is_lakehouse and self.lake.table(spec).exists()
-        return _without_lineage(self.lake.table(spec).read() if is_stored else derive())
+        return self.stored_or(spec, lambda: refiner.clean(self.bronze(feed)))
 
 
 def _without_lineage(rows: DataFrame) -> DataFrame:

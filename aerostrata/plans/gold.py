@@ -74,7 +74,7 @@ def flight_operations_summary(spark: SparkSession, location: str) -> DataFrame:
 def flight_delay_features(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the feature table of flight reports, with the origin's newest weather."""
     data = Datasets(spark, location)
-    features = marts.delay_features(data.flight_events(), data.bronze(feeds.ROUTES), data.weather())
+    features = marts.delay_features(data.flight_events(), data.bronze(feeds.ROUTES), data.latest_weather())
     return data.store(layout.FLIGHT_DELAY_FEATURES, features)
 
 

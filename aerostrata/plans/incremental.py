@@ -6,6 +6,7 @@ merging a delivery twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,27 +62,50 @@ def merge_aircraft_changes(lake: Lakehouse, delivery: DataFrame) -> None:
     """Merge raw aircraft changes into the stored history, rebuilding only the aircraft that they concern.
 
     The history holds no deletes, yet a delete must close a version that arrives after it. So the merged changes
-    are kept in a table of their own.
+    are kept in a table of their own, which a rebuild stores too.
+
+    Raises:
+        LookupError: If there is a history without that table, since a merge would then lose versions.
     """
-    upsert = offer(lake.table(layout.AIRCRAFT_CHANGES), cleaning.AIRCRAFT_CHANGES, delivery)
+    changes, history = lake.table(layout.AIRCRAFT_CHANGES), lake.table(layout.AIRCRAFT_HISTORY)
+    if history.exists() and not changes.exists():
+        raise LookupError(f"{history.name} was stored without its changes; rebuild it before merging")
+    history.finish_rewrite()
+    upsert = offer(changes, cleaning.AIRCRAFT_CHANGES, delivery)
     # A correction can move a change to another aircraft, which affects the one it leaves too.
-    affected = KeySet(upsert.added.union(upsert.removed), ["aircraft_id"])
+    touched = upsert.added.union(upsert.removed)
+    affected = KeySet(touched, ["aircraft_id"])
     versions = cleaning.aircraft_versions(affected.keep(upsert.merged_partitions()))
-    replace_keys(lake.table(layout.AIRCRAFT_HISTORY), affected, versions, upsert.partitions)
+    replace_keys(history, affected, versions, history.partitions_of(touched))
     upsert.commit()
+    for table in (history, changes):
+        table.fit_buckets()
+
+
+def merged_loads(lake: Lakehouse) -> dict[str, int]:
+    """The bronze load up to which silver holds each feed."""
+    progress = lake.table(layout.MERGED_LOADS)
+    return dict(progress.read().groupBy("feed").max("load_id").collect()) if progress.exists() else {}
+
+
+def record_merged(lake: Lakehouse, loads: Mapping[str, Collection[str]]) -> None:
+    """Note that silver now holds these ``loads`` of each feed, and all before them."""
+    reached = [(feed, max(map(int, new))) for feed, new in loads.items() if new]
+    if reached:
+        lake.table(layout.MERGED_LOADS).append(literal_rows(lake.spark, reached, "feed string, load_id bigint"))
 
 
 def merge_new_loads(lake: Lakehouse) -> None:
-    """Bring the whole silver layer up to date from the bronze loads that no earlier call has merged.
+    """Bring the whole silver layer up to date from the bronze loads that no merge or rebuild has covered.
 
     Progress is recorded last, so an interrupted call is completed by the next.
     """
-    progress = lake.table(layout.MERGED_LOADS)
-    merged = dict(progress.read().groupBy("feed").max("load_id").collect()) if progress.exists() else {}
-    loads = {
-        feed.name: [load for load in lake.table(feed.table).partitions() if int(load) > merged.get(feed.name, -1)]
-        for feed in feeds.EVENT_FEEDS
-    }
+    merged = merged_loads(lake)
+
+    def unmerged(feed: Feed, table: Table) -> set[str]:
+        return {load for load in table.partitions() if int(load) > merged.get(feed.name, -1)}
+
+    loads = {feed.name: unmerged(feed, lake.table(feed.table)) for feed in feeds.EVENT_FEEDS}
 
     def new_rows(feed: Feed) -> DataFrame:
         return lake.table(feed.table).read(loads[feed.name])
@@ -90,8 +114,10 @@ def merge_new_loads(lake: Lakehouse) -> None:
         offer(lake.table(clean), refiner, new_rows(feed)).commit()
 
     def quarantine_invalid() -> None:
-        rejected = cleaning.rejected_flights(new_rows(feeds.FLIGHT_EVENTS))
-        lake.table(layout.FLIGHT_EVENTS_QUARANTINE).overwrite_partitions(rejected, loads[feeds.FLIGHT_EVENTS.name])
+        feed, quarantine = feeds.FLIGHT_EVENTS, lake.table(layout.FLIGHT_EVENTS_QUARANTINE)
+        # An interrupted call may have stored loads that compaction has renumbered since.
+        leftovers = unmerged(feed, quarantine) if quarantine.exists() else set()
+        quarantine.overwrite_partitions(cleaning.rejected_flights(new_rows(feed)), loads[feed.name] | leftovers)
 
     merges = [
         partial(merge_events, feeds.FLIGHT_EVENTS, cleaning.FLIGHTS, layout.FLIGHT_EVENTS_CLEAN),
@@ -101,5 +127,4 @@ def merge_new_loads(lake: Lakehouse) -> None:
         quarantine_invalid,
     ]
     concurrently(lake.spark, merges)
-    reached = [(feed, max(map(int, new))) for feed, new in loads.items() if new]
-    progress.append(literal_rows(lake.spark, reached, "feed string, load_id bigint"))
+    record_merged(lake, loads)

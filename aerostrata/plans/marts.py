@@ -8,6 +8,7 @@ from aerostrata.functions.parsing import int32, text
 from aerostrata.functions.timing import plus_minutes
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.joins import as_of_join, enrich
+from aerostrata.sources.json_lines import readable_records
 
 # A flight is delayed if it is more than this many minutes late.
 DELAY_THRESHOLD_MINUTES = 15
@@ -97,15 +98,15 @@ def with_single_route(flights: DataFrame, routes: DataFrame) -> DataFrame:
     return enrich(flights, _route_features(routes).groupBy("route_id").agg(*greatest), ["route_id"])
 
 
-def with_origin_weather(flight_events: DataFrame, weather: DataFrame) -> DataFrame:
+def with_origin_weather(flight_events: DataFrame, latest_weather: DataFrame) -> DataFrame:
     """Add the origin airport's latest observation, even if it was made after the departure."""
-    at_origin = latest_observations(weather).select(F.col("airport_code").alias("origin_airport"), *WEATHER_FEATURES)
+    at_origin = latest_weather.select(F.col("airport_code").alias("origin_airport"), *WEATHER_FEATURES)
     return enrich(flight_events, at_origin, ["origin_airport"])
 
 
-def delay_features(flight_events: DataFrame, routes: DataFrame, weather: DataFrame) -> DataFrame:
+def delay_features(flight_events: DataFrame, routes: DataFrame, latest_weather: DataFrame) -> DataFrame:
     """One row per report and matching route, with calendar, route and current weather features and the label."""
-    enriched = with_origin_weather(with_route(flight_events, routes), weather)
+    enriched = with_origin_weather(with_route(flight_events, routes), latest_weather)
     identity = ("event_id", "flight_id", "airline_code", *ROUTE, "aircraft_id", "status")
     return enriched.select(*identity, *_departure(), *ROUTE_FEATURES, *WEATHER_FEATURES, "delay_minutes", delay_label())
 
@@ -131,7 +132,7 @@ def departure_features(flights: DataFrame, routes: DataFrame, weather: DataFrame
 
 def _route_features(routes: DataFrame) -> DataFrame:
     measures = (int32(F.col(name)).alias(name) for name in ROUTE_FEATURES)
-    return routes.select(text(F.col("route_id")).alias("route_id"), *measures)
+    return readable_records(routes, ROUTE_FEATURES).select(text(F.col("route_id")).alias("route_id"), *measures)
 
 
 def _departure() -> list[Column]:

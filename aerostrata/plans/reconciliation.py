@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.frames import side_by_side
-from aerostrata.plans import feeds, layout
+from aerostrata.operators.materialize import pin
+from aerostrata.plans import feeds, layout, marts
 from aerostrata.plans.cleaning import FLIGHTS
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.gold import summary_figures
 from aerostrata.sources.tables import Lakehouse
 
+# The columns of a clean report that decide which gold rows it makes.
+_GOLD_INPUTS = ("scheduled_departure_utc", "airline_code", "route_id", *marts.ROUTE, "status", "delay_minutes")
+
 
 def reconcile(
     bronze: DataFrame, clean: DataFrame, quarantine: DataFrame, summary: DataFrame, features: DataFrame
@@ -46,10 +50,17 @@ def reconcile_stored(lake: Lakehouse) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Compare the flight counts of bronze, silver, quarantine and gold. An imbalance is reported, not raised."""
     data = Datasets(spark, location)
+    clean = data.flight_events().select(*_GOLD_INPUTS)
+    if not data.is_stored(layout.FLIGHT_EVENTS_CLEAN):
+        clean = pin(clean)
+
+    def features() -> DataFrame:
+        return marts.with_origin_weather(marts.with_route(clean, data.bronze(feeds.ROUTES)), data.latest_weather())
+
     return reconcile(
         data.bronze(feeds.FLIGHT_EVENTS),
-        data.flight_events(),
+        clean,
         data.quarantine(),
-        data.operations_summary(),
-        data.delay_features(),
+        data.stored_or(layout.FLIGHT_OPERATIONS_SUMMARY, lambda: marts.operations_summary(clean)),
+        data.stored_or(layout.FLIGHT_DELAY_FEATURES, features),
     )

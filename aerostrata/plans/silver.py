@@ -6,13 +6,14 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from aerostrata.operators.materialize import pin
 from aerostrata.operators.profiling import row_counts
-from aerostrata.plans import cleaning, feeds, layout
+from aerostrata.plans import cleaning, feeds, incremental, layout
 from aerostrata.plans.datasets import Datasets
 from aerostrata.session import concurrently
 from aerostrata.sources.landing import Feed
+from aerostrata.sources.partitioning import LOAD_ID
 from aerostrata.sources.tables import Lakehouse, TableSpec
 
 # The bronze feed of each table, and the function that turns its rows into the table's.
@@ -21,21 +22,26 @@ _RECIPES: dict[TableSpec, tuple[Feed, Callable[[DataFrame], DataFrame]]] = {
     layout.FLIGHT_EVENTS_QUARANTINE: (feeds.FLIGHT_EVENTS, cleaning.rejected_flights),
     layout.WEATHER_EVENTS_CLEAN: (feeds.WEATHER_EVENTS, cleaning.WEATHER.clean),
     layout.BAGGAGE_EVENTS_CLEAN: (feeds.BAGGAGE_EVENTS, cleaning.BAGGAGE.clean),
-    layout.AIRCRAFT_HISTORY: (
-        feeds.AIRCRAFT_CDC_EVENTS,
-        lambda raw: cleaning.aircraft_versions(cleaning.AIRCRAFT_CHANGES.clean(raw)),
-    ),
 }
 
 
 def rebuild(lake: Lakehouse, tables: tuple[TableSpec, ...] = layout.SILVER_TABLES) -> None:
-    """Replace ``tables`` with what all of bronze gives now, so late and corrected records take their place."""
+    """Replace ``tables`` with what all of bronze gives now, so late and corrected records take their place.
 
-    def build(spec: TableSpec) -> None:
-        feed, refine = _RECIPES[spec]
-        lake.table(spec).replace(refine(lake.table(feed.table).read()))
+    Merges can follow: a rebuild of the whole layer records the loads that it covered.
+    """
 
+    def build(spec: TableSpec) -> None:
+        if spec == layout.AIRCRAFT_HISTORY:
+            _store_history(lake, lake.table(feeds.AIRCRAFT_CDC_EVENTS.table).read())
+        else:
+            feed, refine = _RECIPES[spec]
+            lake.table(spec).replace(refine(lake.table(feed.table).read()))
+
+    sources = [lake.table(feed.table) for feed in feeds.EVENT_FEEDS if set(tables) == set(layout.SILVER_TABLES)]
+    loads = {source.spec.name: source.partitions() for source in sources if LOAD_ID in source.read().columns}
     concurrently(lake.spark, (partial(build, spec) for spec in tables))
+    incremental.record_merged(lake, loads)
 
 
 def counts(lake: Lakehouse) -> DataFrame:
@@ -74,7 +80,11 @@ def baggage_events_clean(spark: SparkSession, location: str) -> DataFrame:
 
 def aircraft_history(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the type-2 aircraft history: one row per version, with the interval in which it was in force."""
-    return _rebuilt(Datasets(spark, location), layout.AIRCRAFT_HISTORY)
+    data = Datasets(spark, location)
+    if not data.is_lakehouse:
+        return data.store(layout.AIRCRAFT_HISTORY, data.aircraft_history())
+    rebuild(data.lake, (layout.AIRCRAFT_HISTORY,))
+    return data.aircraft_history()
 
 
 def aircraft_changes_clean(spark: SparkSession, location: str) -> DataFrame:
@@ -83,14 +93,26 @@ def aircraft_changes_clean(spark: SparkSession, location: str) -> DataFrame:
 
 
 def current_aircraft(spark: SparkSession, location: str) -> DataFrame:
-    """The present state of every aircraft in the fleet. Only each last change matters, so no history is built."""
-    last = cleaning.last_changes(Datasets(spark, location).aircraft_changes())
-    return last.where(~cleaning.removes_aircraft()).select(
-        *cleaning.AIRCRAFT_SNAPSHOT.columns,
-        "sequence_number",
-        F.col("effective_time_utc").alias("effective_from"),
-        "cdc_event_id",
-    )
+    """The present state of every aircraft in the fleet: the current versions of the stored history.
+
+    Where none is stored, none is built, since only each aircraft's last change matters.
+    """
+    data = Datasets(spark, location)
+    if data.is_stored(layout.AIRCRAFT_HISTORY):
+        current = data.aircraft_history().where("is_current")
+    else:
+        last = cleaning.last_changes(data.aircraft_changes())
+        current = last.where(~cleaning.removes_aircraft()).withColumnRenamed("effective_time_utc", "effective_from")
+    return current.select(*cleaning.AIRCRAFT_SNAPSHOT.columns, *cleaning.VERSION_ORDER)
+
+
+def _store_history(lake: Lakehouse, raw: DataFrame) -> None:
+    """Store the history, then its changes. If only the first succeeds, the next merge applies the new changes again."""
+    changes = pin(cleaning.AIRCRAFT_CHANGES.clean(raw))
+    contents = {layout.AIRCRAFT_HISTORY: cleaning.aircraft_versions(changes), layout.AIRCRAFT_CHANGES: changes}
+    for spec, rows in contents.items():
+        lake.table(spec).replace(rows)
+        lake.table(spec).fit_buckets()
 
 
 def _rebuilt(data: Datasets, spec: TableSpec) -> DataFrame:

@@ -93,7 +93,7 @@ def enrich_route(spark: SparkSession, location: str) -> DataFrame:
 def enrich_origin_weather(spark: SparkSession, location: str) -> DataFrame:
     """What the origin's newest observation adds to each clean flight report."""
     data = Datasets(spark, location)
-    enriched = marts.with_origin_weather(data.flight_events(), data.weather())
+    enriched = marts.with_origin_weather(data.flight_events(), data.latest_weather())
     return enriched.select("event_id", "origin_airport", *marts.WEATHER_FEATURES)
 
 

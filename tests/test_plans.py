@@ -5,7 +5,7 @@ import re
 import pytest
 
 from aerostrata.operators.joins import KeySet, enrich
-from aerostrata.plans import feeds, layout, marts
+from aerostrata.plans import feeds, layout, marts, reconciliation
 from aerostrata.plans.datasets import Datasets
 from aerostrata.reports import delays, quality
 
@@ -77,3 +77,9 @@ def test_reports_read_only_the_columns_they_need(spark, sample_lake, plan):
 def test_reading_some_partitions_skips_the_others(sample_lake, plan):
     text = plan(sample_lake.table(layout.FLIGHT_EVENTS_CLEAN).read(["2024-03-01"]), "formatted")
     assert re.search(r"Location: InMemoryFileIndex \[[^,]*_day=2024-03-01]", text)
+
+
+def test_reconciliation_counts_from_flights_that_were_deduplicated_once(spark, sample, plan):
+    text = plan(reconciliation.layer_reconciliation(spark, sample), "formatted")
+    assert "hashpartitioning(event_id" not in text
+    assert text.count("/flight_events.parquet") == 2

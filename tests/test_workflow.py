@@ -1,11 +1,15 @@
 """Whole refreshes, merges of late deliveries and recovery from failure."""
 
+from functools import partial
+from itertools import product
+
 import pytest
 
 from aerostrata.plans import cleaning, feeds, incremental, layout, maintenance, silver, workflow
+from aerostrata.session import concurrently
 from aerostrata.sources.landing import LINEAGE
-from aerostrata.sources.tables import Table
-from tests.comparison import assert_as_defined, tuples
+from aerostrata.sources.tables import BUCKET_BYTES_SETTING, Lakehouse, Table
+from tests.comparison import assert_as_defined, assert_same_rows, tuples
 from tests.made_up import aircraft_change, at, awkward_tables, deliver, flight, raw, route, stamp, write_extracts
 
 REFINED_TABLES = (*layout.SILVER_TABLES, *layout.GOLD_TABLES)
@@ -24,13 +28,13 @@ def test_a_refresh_builds_every_table(sample, sample_lake):
         assert stored.dropna(subset=LINEAGE).count() == stored.count()
 
 
-@pytest.mark.parametrize("merge", [False, True], ids=["rebuilt", "merged"])
+@pytest.mark.parametrize("merge", [(False, False), (True, True), (False, True)], ids=["rebuilt", "merged", "mixed"])
 def test_two_deliveries_give_the_same_tables_as_one(lake, landing, awkward, merge):
     tables = awkward_tables()
     for half in (0, 1):
         for feed in (*feeds.EVENT_FEEDS, feeds.ROUTES):
             deliver(landing, feed, tables[feed.name][half::2])
-        balance = workflow.refresh(lake, str(landing), merge)
+        balance = workflow.refresh(lake, str(landing), merge[half])
     assert_tables_as_defined(lake, awkward)
     assert (balance.silver_balanced, balance.summary_balanced, balance.features_balanced) == (True, True, False)
 
@@ -106,3 +110,51 @@ def test_repaired_reports_move_from_quarantine_to_the_clean_table_once(lake, tmp
         ("ambiguous", None, "MISSING_AIRPORT"),
         ("still_invalid", None, "MISSING_AIRPORT"),
     ]
+
+
+def test_rebuilds_and_merges_of_aircraft_history_can_follow_each_other_in_any_order(spark):
+    def change(change_id, aircraft_id, number, **more):
+        moment = {"sequence_number": number, "effective_time_utc": stamp(number)}
+        return aircraft_change(cdc_event_id=change_id, aircraft_id=aircraft_id, **moment, **more)
+
+    deliveries = [
+        [change("moves", "X", 1), change("delete", "Z", 5, operation="DELETE"), change(None, "W", 1)],
+        [change("moves", "Y", 2), change("late", "Z", 3), change("plain", "X", 4)],
+        [change(None, "X", 6)],
+    ]
+
+    def history_after(merges):
+        lake, feed = Lakehouse.scratch(spark), feeds.AIRCRAFT_CDC_EVENTS
+        for load_id, (changes, merge) in enumerate(zip(deliveries, merges)):
+            lake.table(feed.table).append_load(delivered := raw(spark, feed, changes), load_id)
+            if merge:
+                incremental.merge_aircraft_changes(lake, delivered)
+            else:
+                silver.rebuild(lake, (layout.AIRCRAFT_HISTORY,))
+        return tuples(lake.table(layout.AIRCRAFT_HISTORY).read(), "aircraft_id", "cdc_event_id", "effective_to")
+
+    expected = [("X", None, None), ("X", "plain", at(6)), ("Y", "moves", None), ("Z", "late", at(5))]
+    orders = product((False, True), repeat=3)
+    assert concurrently(spark, (partial(history_after, merges) for merges in orders)) == [expected] * 8
+
+
+def test_current_aircraft_are_those_of_the_stored_history_even_if_bronze_is_ahead(spark, lake):
+    feed = feeds.AIRCRAFT_CDC_EVENTS
+    lake.table(feed.table).append_load(raw(spark, feed, [aircraft_change()]), 0)
+    silver.rebuild(lake, (layout.AIRCRAFT_HISTORY,))
+    lake.table(feed.table).append_load(raw(spark, feed, [aircraft_change(cdc_event_id="c2", sequence_number=2)]), 1)
+    assert tuples(silver.current_aircraft(spark, lake.root), "cdc_event_id") == [("c1",)]
+
+
+def test_a_small_delivery_leaves_most_files_of_a_large_history_untouched(spark, lake, override):
+    override({BUCKET_BYTES_SETTING: "3000"})
+    changes = [aircraft_change(cdc_event_id=f"c{n}", aircraft_id=f"a{n % 4000}", sequence_number=n) for n in range(4036)]
+    first, second, both = (raw(spark, feeds.AIRCRAFT_CDC_EVENTS, part) for part in (changes[:-36], changes[-36:], changes))
+    history = lake.table(layout.AIRCRAFT_HISTORY)
+    incremental.merge_aircraft_changes(lake, first)
+    before = set(history.read().inputFiles())
+    # Files this small are mostly footer, so at the first size they would never stop being split.
+    override({BUCKET_BYTES_SETTING: "100000"})
+    incremental.merge_aircraft_changes(lake, second)
+    assert len(before & set(history.read().inputFiles())) > 0.6 * len(before)
+    assert_same_rows(history.read(), cleaning.aircraft_versions(cleaning.AIRCRAFT_CHANGES.clean(both)))
