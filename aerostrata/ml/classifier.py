@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +42,10 @@ class Settings:
     interactions: tuple[str, ...] = ()
 
     def fit(self, prepared: training.Examples) -> PipelineModel:
-        """Train a model. Logistic regression is solved by reweighted least squares, in about ten passes."""
+        """Train a model. Both families take any number of tokens."""
         strength = prepared.penalty(PRIOR_ROWS) if self.regularization is None else self.regularization
         if self.family == "logistic_regression":
-            return prepared.fit(GeneralizedLinearRegression(family="binomial", regParam=strength, tol=1e-3))
+            return prepared.fit(LogisticRegression(regParam=strength, **training.SOLVER_OPTIONS))
         if self.family == "naive_bayes":
             return prepared.fit(NaiveBayes(smoothing=strength))
         raise ValueError(f"unknown model family {self.family}")
@@ -59,10 +58,8 @@ def examples(rows: DataFrame, interactions: tuple[str, ...] = ()) -> training.Ex
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``delay_probability`` to feature rows, of a batch or a stream."""
-    scored = model.transform(features)
-    # Naive Bayes gives a probability for each label, while the regression predicts that of a delay itself.
-    probability = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*features.columns, probability.alias("delay_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(features).select(*features.columns, probability.alias("delay_probability"))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

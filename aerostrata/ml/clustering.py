@@ -16,6 +16,7 @@ SEVERE_DELAY_MINUTES = 60
 
 # K-means can end in a poor local optimum, so it starts from several seeds.
 _SEEDS = (1, 2, 3, 4)
+_MAX_PASSES = 1000
 
 
 def route_delay_clusters(spark: SparkSession, location: str, clusters: int = 4) -> DataFrame:
@@ -36,7 +37,11 @@ def _cluster(rows: DataFrame, clusters: int) -> DataFrame:
         return rows.join(listed.select(F.posexplode("profiles").alias("cluster_id", "profile")), "profile")
 
     points = rows.withColumn("features", array_to_vector(F.col("profile")))
-    starts = (KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster_id") for seed in _SEEDS)
+    options = {"k": clusters, "tol": 0.0, "maxIter": _MAX_PASSES, "predictionCol": "cluster_id"}
+    starts = (KMeans(seed=seed, **options) for seed in _SEEDS)
     models = concurrently(rows.sparkSession, (partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    settled = [model for model in models if model.summary.numIter < _MAX_PASSES]
+    if not settled:
+        raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes from any seed")
+    best = min(settled, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
     return best.transform(points)

@@ -35,7 +35,7 @@ def delay_minutes_regressor(spark: SparkSession, location: str) -> DataFrame:
     flights = training.hold_out_last_week(data.departure_features(), flight_date())
     examples = training.Examples(flights.where("NOT held_out"), FEATURES, "delay_minutes", anchors=(0.0,))
     penalty = examples.penalty(PRIOR_STRENGTH)
-    model = examples.fit(LinearRegression(regParam=penalty, standardization=False, solver="normal"))
+    model = examples.fit(LinearRegression(regParam=penalty, solver="l-bfgs", **training.SOLVER_OPTIONS))
     predicted = pin(predict(model, flights).select("flight_id", "held_out", "delay_minutes", "predicted_minutes"))
     registry.save(data.lake, MODEL_NAME, model, squared_errors(predicted, "delay_minutes", "predicted_minutes"))
     return predicted

@@ -35,13 +35,14 @@ BAND_WIDTHS = {
 
 HELD_OUT_DAYS = 7
 
-# The most frequent tokens get a weight. With this few, each pass over the examples can solve for all at once.
-MODEL_WEIGHTS = 1024
+# For L-BFGS, whose memory grows only linearly with the tokens. It usually converges within a few dozen passes.
+SOLVER_OPTIONS = {"standardization": False, "tol": 1e-5, "maxIter": 10_000}
 
 # The tokens of each feature add up to the intercept, so without any penalty the weights would be undetermined.
 _LEAST_PENALTY = 1e-5
 
-_ANCHOR_TOKEN = "anchor"
+# No row has this token; it keeps the vocabulary from being empty.
+_SPARE_TOKEN = "spare"
 _ANCHOR_WEIGHT = 1e-6
 
 
@@ -93,7 +94,7 @@ class Examples:
         merged, self._row_count = pin_and_measure(weighted, total("weight"))
         anchor_rows = literal_rows(
             rows.sparkSession,
-            [([_ANCHOR_TOKEN], label, _ANCHOR_WEIGHT) for label in anchors],
+            [([], label, _ANCHOR_WEIGHT) for label in anchors],
             "tokens array<string>, label double, weight double",
         )
         self._tokenizer = tokenizer(features)
@@ -112,9 +113,9 @@ class Examples:
 
 
 def _vocabulary(examples: DataFrame) -> list[str]:
-    """The tokens that get a weight, most frequent first."""
-    counts = examples.select(F.explode("tokens").alias("token"), "weight").groupBy("token").sum("weight")
-    return [row.token for row in counts.orderBy(F.desc("sum(weight)"), "token").take(MODEL_WEIGHTS)]
+    """Every token, however rare. There are as many as the model has weights."""
+    tokens = examples.select(F.explode("tokens")).distinct().collect()
+    return [_SPARE_TOKEN, *sorted(token for (token,) in tokens)]
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:

@@ -18,7 +18,6 @@ from aerostrata.operators.joins import enrich
 from aerostrata.operators.materialize import as_lookup, pin, pin_and_measure
 
 _RANK_STEPS_PER_CHECKPOINT = 12
-_LINKS_PER_PARTITION = 100_000
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     without outgoing links passes its score evenly to all; as that only scales the solution, it is left to the
     final normalization.
     """
-    links, link_count = pin_and_measure(links, F.count("*"))
+    links = pin(links)
     ends = union_all([links.selectExpr("source AS node", "weight"), links.selectExpr("target AS node", "0 AS weight")])
     nodes = pin(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
     weighted = enrich(links.withColumnRenamed("source", "node"), nodes, ["node"], "inner")
@@ -120,8 +119,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     contraction = damping**_RANK_STEPS_PER_CHECKPOINT
     ranked = nodes.withColumn("score", F.lit(1.0))
     for block in count():
-        # The steps of a graph that fills no more than one partition need no shuffles.
-        scores = ranked.coalesce(1) if link_count <= _LINKS_PER_PARTITION else ranked
+        scores = ranked
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             scores = scores.join(shares, "node").groupBy(target).agg(score)
         ranked, (change, mass) = pin_and_measure(

@@ -145,3 +145,14 @@ def test_only_the_feature_that_shifts_has_drifted(spark, tmp_path):
     assert tuples(features.where("has_drifted"), "feature", "stability_index") == [
         ("airline_code", pytest.approx(expected))
     ]
+
+
+@pytest.mark.parametrize("settings", [tuning.CANDIDATES[0], *tuning.CANDIDATES[2:]], ids=["plain", "pairs", "bayes"])
+def test_among_thousands_of_airports_a_rare_late_one_moves_the_prediction(spark, settings):
+    common = spark.range(100_000).selectExpr("string(id % 5000) AS origin_airport", "int(id < 20000) AS is_delayed")
+    rows = common.union(spark.range(10).selectExpr("'RARE'", "1"))
+    others = {name: F.lit(1) for name in classifier.FEATURES if name != "origin_airport"}
+    model = settings.fit(classifier.examples(rows.withColumns(others), settings.interactions))
+    asked = spark.range(1).select(F.explode(F.lit(["RARE", "7"])).alias("origin_airport")).withColumns(others)
+    scores = dict(tuples(classifier.score(model, asked), "origin_airport", "delay_probability"))
+    assert scores["7"] == pytest.approx(0.2, abs=0.05) and scores["RARE"] > scores["7"] + 0.005
