@@ -13,7 +13,7 @@ Cut points come from a sample, but only the balance of the work depends on them,
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -77,6 +77,11 @@ def last_known(value: Column) -> Scan:
     )
 
 
+def known_before(value: Column) -> Scan:
+    """The last non-null ``value`` of the rows before this one."""
+    return replace(last_known(value), within=lambda rows: F.last(value, ignorenulls=True).over(_before(rows)))
+
+
 def earlier_max(value: Column) -> Scan:
     """The greatest ``value`` of the rows before this one."""
     return Scan(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerostrata.functions.timing import minutes_between, time_bucket
 from aerostrata.operators import ordered
 from aerostrata.operators.dedup import reduce_to_greatest
-from aerostrata.operators.history import attribute_changes
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import REPORT_ORDER, expected
 
@@ -63,17 +62,24 @@ def flight_status_transitions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def flight_plan_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Every gate change, aircraft swap and retiming, with how many minutes before departure it was reported."""
+    """Every gate change, aircraft swap and retiming, with how many minutes before departure it was reported.
+
+    A missing value is no change: each known value is compared with the last known one before it.
+    """
     reports = Datasets(spark, location).flight_events().dropna(subset="event_time_utc")
-    changes = attribute_changes(reports.select("flight_id", *REPORT_ORDER, *PLAN), ["flight_id"], REPORT_ORDER, PLAN)
-    return changes.select(
+    former = {f"former_{name}": ordered.known_before(F.col(name)) for name in PLAN}
+    plans = ordered.scan(reports.select("flight_id", *REPORT_ORDER, *PLAN), ["flight_id"], REPORT_ORDER, **former)
+    pairs = ", ".join(f"'{name}', string(former_{name}), string({name})" for name in PLAN)
+    compared = plans.selectExpr("*", f"stack({len(PLAN)}, {pairs}) AS (attribute, old_value, new_value)")
+    departure = F.coalesce("scheduled_departure_utc", "former_scheduled_departure_utc")
+    return compared.where("old_value != new_value").select(
         "flight_id",
         "event_id",
         F.col("event_time_utc").alias("changed_at"),
         "attribute",
         "old_value",
         "new_value",
-        minutes_between("event_time_utc", "scheduled_departure_utc").alias("notice_minutes"),
+        minutes_between("event_time_utc", departure).alias("notice_minutes"),
     )
 
 

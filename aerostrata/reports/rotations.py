@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.timing import minutes_between, time_bucket
+from aerostrata.functions.timing import minutes_between
 from aerostrata.operators import ordered
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import ROUTE, expected, is_delayed
@@ -15,6 +15,9 @@ LEG_ORDER = ("scheduled_departure_utc", "flight_id")
 # A longer scheduled stop is taken to absorb any delay of the inbound leg.
 KNOCK_ON_GROUND_MINUTES = 180
 
+# Several times the longest flight ever scheduled.
+LONGEST_LEG_MINUTES = 72 * 60
+
 
 def timed_legs(flights: DataFrame, *also: str) -> DataFrame:
     """The flights that have both scheduled times, with the columns that :func:`link_legs` needs and ``also``."""
@@ -84,23 +87,25 @@ def delay_propagation_chains(spark: SparkSession, location: str) -> DataFrame:
 def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
     """Per aircraft and UTC day: its departures and its minutes under way, delays included.
 
-    A leg's minutes after the first midnight count on the day it lands. More than 1,440 minutes reveal overlapping
-    legs or a wrong clock.
+    A leg is split at every midnight that it spans. One that lands no later than it leaves, or lasts longer than any
+    flight can, has a wrong clock: it adds no minutes and shows in ``impossible_count`` on the day it leaves. More
+    than 1,440 minutes reveal overlapping legs.
     """
-    flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
+    flights = timed_legs(Datasets(spark, location).operated_flights().dropna(subset="aircraft_id"), "aircraft_id")
     start, end = expected("scheduled_departure_utc"), expected("scheduled_arrival_utc")
-    midnight = F.least(time_bucket(start, timedelta(days=1)) + timedelta(days=1), end)
-
-    def part(day: Column, departs: bool, minutes: Column) -> Column:
-        return F.struct(F.to_date(day).alias("flight_date"), F.lit(departs).alias("departs"), minutes.alias("minutes"))
-
-    parts = [part(start, True, minutes_between(start, midnight)), part(end, False, minutes_between(midnight, end))]
+    is_possible = (end > start) & (minutes_between(start, end) <= LONGEST_LEG_MINUTES)
+    days = F.sequence(F.to_date(start), F.to_date(F.when(is_possible, end).otherwise(start)))
+    midnight, departs = F.col("flight_date").cast("timestamp"), F.col("flight_date") == F.to_date(start)
+    under_way = minutes_between(F.greatest(start, midnight), F.least(end, midnight + timedelta(days=1)))
     return (
-        flights.where("scheduled_arrival_utc > scheduled_departure_utc")
-        .select("aircraft_id", F.inline(F.array(*parts)))
-        .where("minutes > 0")
+        flights.withColumn("flight_date", F.explode(days))
+        .where(departs | (under_way > 0))
         .groupBy("aircraft_id", "flight_date")
-        .agg(F.count_if("departs").alias("departure_count"), F.sum("minutes").alias("block_minutes"))
+        .agg(
+            F.count_if(departs).alias("departure_count"),
+            F.sum(F.when(is_possible, under_way).otherwise(0)).alias("block_minutes"),
+            F.count_if(~is_possible).alias("impossible_count"),
+        )
     )
 
 
