@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current as events arrive.
 
-The feeds deliver rows days late and no job may drop one, so none uses a watermark. State that is bounded by the
-number of airports or aircraft lives in Spark's state store. State that grows with the events lives in tables split
-by day, of which a micro-batch rewrites only the days it touches. Every micro-batch is safe to replay.
+The feeds deliver rows days late and no job may drop one, so none uses a watermark. What is known per key lives
+in Spark's RocksDB state store, and rows live in tables split by day. A micro-batch reads only the days that its keys
+lie in, and shuffles only the rows of those keys. Every micro-batch is safe to replay.
 
 Each job takes raw streaming DataFrames and returns a configured writer, to be run by :mod:`.runner`.
 """

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet, as_of_join, band_join
+from aerostrata.operators.materialize import pin, pin_and_measure
 from aerostrata.operators.merge import insert_missing, replace_keys
 from aerostrata.operators.sessions import sessionize
 from aerostrata.plans.cleaning import BAGGAGE, FLIGHTS
@@ -34,24 +35,24 @@ def sessions(scans: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     """Group each bag's scans at an airport into sessions. A late scan can join two stored sessions into one."""
     seen, stored = lake.table(SESSION_SCANS), lake.table(SESSIONS)
     visit = ["bag_tag_id", "airport_code"]
+    edges = (F.col("first_scan_at") - SESSION_GAP, F.col("last_scan_at") + SESSION_GAP)
+    reach = F.array_union(*(F.collect_set(F.to_date(edge).cast("string")) for edge in edges))
 
     def sessions_of(rows: DataFrame) -> DataFrame:
         runs = sessionize(rows, visit, "event_time_utc", SESSION_GAP)
         return runs.toDF(*visit, "first_scan_at", "last_scan_at", "scan_count")
 
     def apply(batch: DataFrame, _: int) -> None:
-        stored.open_for(sessions_of(batch))
-        days = insert_missing(seen, batch)
-        if not days:
-            return
-        # Only sessions that end on these days can reach a new scan; they are rebuilt from wherever they begin.
-        open_days = _since(seen.partitions(), min(days_around(days, before=1)))
-        visits = KeySet(batch, visit)
-        reopened, old_days = stored.pin_with_partitions(visits.keep(stored.read(open_days)))
-        first_day = min(days | seen.partitions_of(reopened.selectExpr("first_scan_at AS event_time_utc")))
-        rebuilt = sessions_of(visits.keep(seen.read(_since(seen.partitions(), first_day))))
-        rebuilt, new_days = stored.pin_with_partitions(rebuilt.where(stored.belongs_to(open_days)))
-        replace_keys(stored, visits, rebuilt, old_days | new_days)
+        batch = pin(batch)
+        days, visits = insert_missing(seen, batch), KeySet(batch, visit)
+        # A session can run on over any number of days, so days are added until none reaches into an unread one.
+        while True:
+            rebuilt, reached = pin_and_measure(sessions_of(visits.keep(seen.read(days))), reach)
+            unread = (set(reached) - days) & seen.partitions()
+            if not unread:
+                break
+            days |= unread
+        replace_keys(stored, visits, rebuilt, days)
 
     return each_batch(_dated(scans).select("baggage_event_id", *visit, "event_time_utc"), seen.checkpoint, apply)
 
@@ -67,14 +68,19 @@ def overdue_bags(scans: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     watched = _dated(scans).select("bag_tag_id", "flight_id", "airport_code", "event_time_utc", is_loading)
 
     def apply(batch: DataFrame, _: int) -> None:
-        new_days = insert_missing(seen, batch)
-        all_days = sorted(seen.partitions())
+        batch = pin(batch)
+        days, new_scans = insert_missing(seen, batch), KeySet(batch, batch.columns)
+        clock = _latest_scan(seen.read(sorted(seen.partitions())[-1:]))[1]
         # Before this batch the clock stood on one of its days, or else on the last of the others.
-        former_clock_day = [day for day in all_days if day not in new_days][-1:]
-        days = days_around([*new_days, *former_clock_day], before=1)
-        clock = seen.read(all_days[-1:]).agg(F.max("event_time_utc")).scalar()
-        missed = _missed_deadlines(seen.read(days), seen.read(days_around(days, after=1)))
-        alerts.overwrite_partitions(missed.where(F.col("due_at") <= clock), days)
+        former_day, former_clock = _latest_scan(new_scans.exclude(seen.read(days)))
+        if (last_other_day := max(seen.partitions() - days, default="")) > former_day:
+            former_clock = _latest_scan(seen.read([last_other_day]))[1]
+            days.add(last_other_day)
+        days = days_around(days, before=1)
+        just_due = F.col("is_loading") & (F.col("event_time_utc") + SCAN_DEADLINE).between(former_clock, clock)
+        bags = KeySet(batch.unionByName(seen.read(days).where(just_due)), ["bag_tag_id"])
+        missed = _missed_deadlines(bags.keep(seen.read(days)), bags.keep(seen.read(days_around(days, after=1))))
+        replace_keys(alerts, bags, missed.where(F.col("due_at") <= clock), days)
 
     return each_batch(watched, seen.checkpoint, apply)
 
@@ -91,7 +97,9 @@ def cancelled_flight_bags(scans: DataFrame, reports: DataFrame, lake: Lakehouse)
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        nearby = seen.read(days_around(insert_missing(seen, batch), before=1, after=1))
+        batch = pin(batch)
+        days = days_around(insert_missing(seen, batch), before=1, after=1)
+        nearby = KeySet(batch, ["flight_id"]).keep(seen.read(days))
         check_ins = nearby.where("bag_tag_id IS NOT NULL").selectExpr(*bag, "event_time_utc AS checked_in_at")
         cancellations = nearby.where("bag_tag_id IS NULL").selectExpr("flight_id", "event_time_utc AS cancelled_at")
         close = band_join(check_ins, cancellations, ["flight_id"], "checked_in_at", "cancelled_at", CANCELLATION_REACH)
@@ -104,8 +112,11 @@ def _dated(scans: DataFrame) -> DataFrame:
     return BAGGAGE.valid(scans).dropna(subset="event_time_utc")
 
 
-def _since(days: set[str], first: str) -> set[str]:
-    return {day for day in days if day >= first}
+def _latest_scan(scans: DataFrame) -> tuple[str, Column]:
+    """The day and the time of the latest scan; empty and null if there is none."""
+    latest = F.max("event_time_utc")
+    day, micros = scans.agg(F.to_date(latest).cast("string"), F.unix_micros(latest)).first()
+    return day or "", F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
 def _missed_deadlines(candidates: DataFrame, scans: DataFrame) -> DataFrame:

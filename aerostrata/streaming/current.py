@@ -32,8 +32,10 @@ def aircraft(changes: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     deciding = reduce_to_greatest(AIRCRAFT_CHANGES.valid(changes), ["aircraft_id"], precedence)
 
     def apply(batch: DataFrame, _: int) -> None:
+        table.finish_rewrite()
         touched, buckets = table.pin_with_partitions(batch)
         remaining = touched.where(~removes_aircraft()).select(*AIRCRAFT_SNAPSHOT.columns, *CHANGE_ORDER)
         replace_keys(table, KeySet(touched, ["aircraft_id"]), remaining, buckets)
+        table.fit_buckets()
 
     return each_batch(deciding, table.checkpoint, apply, output_mode="update")

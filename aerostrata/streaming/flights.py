@@ -1,20 +1,25 @@
 """Jobs on the stream of raw flight reports."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.timing import time_bucket
+from aerostrata.operators.dedup import reduce_to_greatest
+from aerostrata.operators.frames import union_all
+from aerostrata.operators.joins import KeySet
+from aerostrata.operators.materialize import pin, pin_and_measure
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys, replace_keys
 from aerostrata.plans import feeds, incremental, layout, marts
 from aerostrata.plans.cleaning import FLIGHTS, QUARANTINE_REASON
 from aerostrata.plans.layout import BY_DEPARTURE_DAY, BY_EVENT_DAY
 from aerostrata.session import concurrently
 from aerostrata.sources.partitioning import BY_LOAD, by_day, days_around
-from aerostrata.sources.tables import Lakehouse, TableSpec
+from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import each_batch
 
 CLEAN_EVENTS = TableSpec("live", "flight_events_clean", "The first valid copy of each report", BY_DEPARTURE_DAY)
@@ -51,11 +56,14 @@ def refine(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     clean, quarantine = lake.table(CLEAN_EVENTS), lake.table(QUARANTINE)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        store_valid = partial(insert_new_keys, clean, FLIGHTS.clean(batch), [FLIGHTS.key])
-        store_invalid = partial(quarantine.append_load, FLIGHTS.rejected(batch, QUARANTINE_REASON), batch_number)
-        concurrently(lake.spark, [store_valid, store_invalid])
+        batch, days = _with_days(batch)
+        is_valid = F.isnull(QUARANTINE_REASON)
+        valid = batch.where(is_valid).drop(QUARANTINE_REASON)
+        store_valid = partial(insert_new_keys, clean, valid, [FLIGHTS.key], days)
+        concurrently(lake.spark, [store_valid, partial(quarantine.append_load, batch.where(~is_valid), batch_number)])
 
-    return each_batch(reports, clean.checkpoint, apply)
+    both = union_all([_winning_reports(reports), FLIGHTS.rejected(reports, QUARANTINE_REASON)])
+    return each_batch(both, clean.checkpoint, apply, output_mode="update")
 
 
 def operations_summary(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -67,11 +75,11 @@ def operations_summary(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     events, summary = lake.table(SUMMARIZED_EVENTS), lake.table(layout.FLIGHT_OPERATIONS_SUMMARY)
 
     def apply(batch: DataFrame, _: int) -> None:
-        upsert = incremental.offer(events, FLIGHTS, batch)
+        upsert = _offer(events, batch, FLIGHTS.key, FLIGHTS.precedence())
         incremental.resummarize(summary, upsert)
         upsert.commit()
 
-    return each_batch(reports, events.checkpoint, apply)
+    return each_batch(_winning_reports(reports), events.checkpoint, apply, output_mode="update")
 
 
 def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -80,12 +88,12 @@ def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     routes, weather = lake.table(feeds.ROUTES.table), lake.table(layout.LATEST_WEATHER)
 
     def apply(batch: DataFrame, _: int) -> None:
-        upsert = incremental.offer(events, FLIGHTS, batch)
+        upsert = _offer(events, batch, FLIGHTS.key, FLIGHTS.precedence())
         enriched = marts.delay_features(upsert.added, routes.read(), weather.read())
         replace_keys(features, upsert.added_keys, enriched, upsert.partitions)
         upsert.commit()
 
-    return each_batch(reports, events.checkpoint, apply)
+    return each_batch(_winning_reports(reports), events.checkpoint, apply, output_mode="update")
 
 
 def status_board(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -93,9 +101,10 @@ def status_board(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     board = lake.table(STATUS_BOARD)
 
     def apply(batch: DataFrame, _: int) -> None:
-        Upsert(board, batch, ["flight_id"], BOARD_COLUMNS).commit()
+        _offer(board, batch, "flight_id", BOARD_COLUMNS).commit()
 
-    return each_batch(FLIGHTS.valid(reports).select("flight_id", *BOARD_COLUMNS), board.checkpoint, apply)
+    latest = _winners(FLIGHTS.valid(reports).select("flight_id", *BOARD_COLUMNS), "flight_id", BOARD_COLUMNS)
+    return each_batch(latest, board.checkpoint, apply, output_mode="update")
 
 
 def airport_delay_windows(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -108,18 +117,51 @@ def airport_delay_windows(reports: DataFrame, lake: Lakehouse) -> DataStreamWrit
     )
 
     def apply(batch: DataFrame, _: int) -> None:
+        batch, span = pin(batch), WINDOW_MINUTES // SLIDE_MINUTES
         days = days_around(insert_missing(seen, batch), before=1)
-        figures = _sliding_figures(seen.read(days_around(days, after=1)))
-        windows.overwrite_partitions(figures.where(windows.belongs_to(days)), days)
+        touched = _slides_near(batch, "window_start", range(1 - span, 1))
+        nearby = seen.read(days_around(days, after=1)).withColumn("slide", _slide())
+        figures = _sliding_figures(_slides_near(batch, "slide", range(1 - span, span)).keep(nearby))
+        replace_keys(windows, touched, touched.keep(figures), days)
 
     return each_batch(departures, seen.checkpoint, apply)
 
 
+def _winners(reports: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """For each key of a micro-batch, its greatest row so far and the ``days`` of all its rows, from the state store."""
+    return reduce_to_greatest(reports, [key], order_by, F.collect_set(BY_DEPARTURE_DAY.name()).alias("days"))
+
+
+def _winning_reports(reports: DataFrame) -> DataFrame:
+    return _winners(FLIGHTS.valid(reports), FLIGHTS.key, FLIGHTS.precedence())
+
+
+def _with_days(winners: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Pin a micro-batch of :func:`_winners`, and list the only days on which a table can hold its keys."""
+    pinned, days = pin_and_measure(winners, F.array_distinct(F.flatten(F.collect_set(F.sort_array("days")))))
+    return pinned.drop("days"), days
+
+
+def _offer(table: Table, winners: DataFrame, key: str, order_by: Sequence[str]) -> Upsert:
+    rows, days = _with_days(winners)
+    return Upsert(table, rows, [key], order_by, within=days)
+
+
+def _slide() -> Column:
+    return time_bucket("event_time_utc", timedelta(minutes=SLIDE_MINUTES))
+
+
+def _slides_near(departures: DataFrame, name: str, steps: range) -> KeySet:
+    """Each airport of ``departures`` with the slides, as ``name``, that lie ``steps`` away from one of its own."""
+    near = F.array(*(F.col(name) + timedelta(minutes=step * SLIDE_MINUTES) for step in steps))
+    own = departures.select("origin_airport", _slide().alias(name)).distinct()
+    return KeySet(own.withColumn(name, F.explode(near)), own.columns)
+
+
 def _sliding_figures(departures: DataFrame) -> DataFrame:
     """Sum up each slide first, so that only those sums are copied into the overlapping windows."""
-    slide = time_bucket("event_time_utc", timedelta(minutes=SLIDE_MINUTES)).alias("slide")
     figures = (
-        departures.groupBy("origin_airport", slide)
+        departures.groupBy("origin_airport", "slide")
         .agg(*marts.additive_figures())
         .groupBy("origin_airport", F.window("slide", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"))
         .agg(

@@ -5,11 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# State grows with the keys ever seen, so it is kept on disk, and a micro-batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def each_batch(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to ``apply``; after a failure, the last one again."""
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 

@@ -17,7 +17,7 @@ from aerostrata.sql import definition
 from aerostrata.streaming import baggage, current, flights, scoring
 from aerostrata.streaming.runner import drain
 from tests.comparison import assert_as_defined, assert_same_rows, records, run_sql, tuples
-from tests.made_up import at, awkward_tables, bag_scan, deliver, stamp
+from tests.made_up import at, awkward_tables, bag_scan, deliver, flight, stamp
 
 DEFINITIONS = {
     "flight_events_quarantine": flights.QUARANTINE,
@@ -118,3 +118,24 @@ def test_an_alert_is_raised_when_the_clock_passes_and_withdrawn_by_a_late_scan(l
     assert alerts() == [("1", at(20)), ("2", at(31))]
     scan_bags("overdue_bags", ("1", 32))
     assert alerts() == [("1", at(32)), ("2", at(31))]
+
+
+def test_a_trigger_reads_no_day_that_its_rows_have_nothing_to_do_with(spark, lake, landing, awkward):
+    lake.table(feeds.ROUTES.table).mount(f"{awkward}/routes.parquet")
+    gold.store_latest_weather(lake, Datasets(spark, awkward).weather())
+
+    def run(*hours):
+        names = ("event_id", "flight_id", "scheduled_departure_utc", "event_time_utc")
+        deliver(landing, feeds.FLIGHT_EVENTS, [flight(**dict.fromkeys(names, stamp(hour))) for hour in hours])
+        deliver(landing, feeds.BAGGAGE_EVENTS, [bag_scan(event_time_utc=stamp(hour)) for hour in hours])
+        bronze.ingest(lake, str(landing), [feeds.FLIGHT_EVENTS, feeds.BAGGAGE_EVENTS])
+        catch_up(lake, set(STREAM_JOBS) - {"delay_scoring", "latest_weather", "current_aircraft"})
+
+    run(10, 250, 490)
+    # The files of the middle day are corrupted on purpose, so that any read of them fails.
+    unrelated = list(Path(urlparse(lake.root).path).glob(f"*/*/*={at(250).date()}/*.parquet"))
+    for path in unrelated:
+        path.write_bytes(b"not Parquet")
+    run(11, 491)
+    assert len(unrelated) >= 10
+    assert lake.table(flights.STATUS_BOARD).read([str(at(10).date()), str(at(490).date())]).count() == 4
