@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.ml import classifier, clustering, drift, explanation, forecast, regression, tuning
-from aerostrata.plans import bronze, feeds, gold, layout, maintenance, marts, reconciliation, silver, workflow
+from aerostrata.plans import bronze, feeds, gold, layout, maintenance, marts, reconciliation, silver, star, workflow
 from aerostrata.reports import baggage, delays, fleet, flights, network, passengers, quality, rotations, steps, weather
 from aerostrata.sources.landing import Feed
 from aerostrata.sources.tables import Lakehouse
@@ -18,7 +18,7 @@ from aerostrata.streaming import current, scoring
 from aerostrata.streaming import flights as flight_streams
 
 _BATCH_MODULES = (
-    *(bronze, silver, gold, reconciliation, maintenance),
+    *(bronze, silver, gold, star, reconciliation, maintenance),
     *(delays, flights, rotations, fleet, weather, baggage, passengers, network, quality, steps),
     *(classifier, regression, forecast, clustering, tuning, explanation, drift),
 )

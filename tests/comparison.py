@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from aerostrata.sources.landing import BOOKKEEPING
@@ -16,6 +17,8 @@ from aerostrata.sql import definition
 
 def data_folder(scale: str) -> str:
     """A folder of raw extracts, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
