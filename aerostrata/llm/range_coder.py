@@ -57,10 +57,11 @@ class _Mixture:
         self.total_bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.ones(symbol_count, np.int64)
         self._credit = np.tile([[4], [1], [1]], 2 << 2 * _RECORD_BITS)
-        # An entry packs the time of its last update, the record and the expected symbol.
-        self._entries = np.zeros(symbol_count + (1 << _PAIR_CONTEXT_BITS), np.int64)
+        # An entry packs the record and the expected symbol, below a rank that decides between lanes.
+        self._entries = np.zeros(symbol_count + (1 << _PAIR_CONTEXT_BITS), np.uint32)
+        self._ranks = np.arange(lanes, dtype=np.uint32) << ID_BITS + _RECORD_BITS
         self._contexts = np.repeat([[0], [symbol_count]], lanes, axis=1)
-        self._clock = np.arange(1, lanes + 1) << ID_BITS + _RECORD_BITS
+        self._previous = np.zeros(lanes, np.uint32)
         self._step, self._lessons = 0, []
         self._refresh()
         self._predict()
@@ -68,37 +69,37 @@ class _Mixture:
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each lane's symbol, out of 2 ** ``total_bits``."""
         below, at = self._stakes * (self._guesses < symbols), self._stakes * (self._guesses == symbols)
-        start = self._base * self._starts.take(symbols) + below[0] + below[1]
-        size = self._base * self._frequencies.take(symbols) + at[0] + at[1]
-        return start.view(np.uint64), size.view(np.uint64)
+        start, size = _gather(self._order_0, symbols) * self._base
+        return start + below[0] + below[1], size + at[0] + at[1]
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``targets``. Without the two stakes, what is left is order 0 alone."""
         second_is_lower = self._guesses[1] < self._guesses[0]
-        begins = self._base * self._starts.take(self._guesses)
+        begins = self._base * _gather(self._order_0[0], self._guesses)
         begins[0] += self._stakes[1] * second_is_lower
         begins[1] += self._stakes[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(targets - begins, 0), self._stakes)
-        return self._symbol_at.take((targets - passed[0] - passed[1]) // self._base).astype(np.int64)
+        passed = np.minimum(np.maximum(targets, begins) - begins, self._stakes)
+        return _gather(self._symbol_at, (targets - passed[0] - passed[1]) // self._base)
 
     def learn(self, symbols: np.ndarray) -> None:
         """Take in the symbols just coded, and predict the next."""
         hits = self._guesses == symbols
         records = (self._records << 1 | hits) & (1 << _RECORD_BITS) - 1
-        guesses = symbols + (self._guesses - symbols) * (records > 0)
-        updated = self._clock | records << ID_BITS | guesses
-        # Where lanes share a context, the clock lets the last of them win on every machine.
-        np.maximum.at(self._entries, self._contexts.ravel(), updated.ravel())
-        self._clock += len(symbols) << ID_BITS + _RECORD_BITS
+        guesses = symbols ^ (self._guesses ^ symbols) * np.minimum(records, 1)
+        # Where lanes share a context, the greatest entry wins: plain assignment promises no order.
+        self._entries[self._contexts.ravel()] = 0
+        np.maximum.at(self._entries, self._contexts.ravel(), (self._ranks | records << ID_BITS | guesses).ravel())
 
-        pair = (self._contexts[0] * _PAIR_MULTIPLIERS[0] ^ symbols) * _PAIR_MULTIPLIERS[1] & 0xFFFFFFFF
+        pair = (self._previous * _PAIR_MULTIPLIERS[0] ^ symbols) * _PAIR_MULTIPLIERS[1]
         self._contexts[0], self._contexts[1] = symbols, len(self._counts) + (pair >> 32 - _PAIR_CONTEXT_BITS)
+        self._previous = symbols
 
-        highest_right_order = np.maximum(hits[0], 2 * hits[1].view(np.int8)).astype(np.int64)
-        self._lessons.append((symbols, highest_right_order * self._credit.shape[1] + self._selection))
+        self._lessons.append((symbols, self._selection, *hits))
         self._step += 1
         if self._step % _REFRESH_STEPS == 0 or self._step.bit_count() == 1:
-            seen, outcomes = map(np.concatenate, zip(*self._lessons))
+            seen, selections, first_hits, second_hits = map(np.concatenate, zip(*self._lessons))
+            highest_right_order = np.maximum(first_hits, 2 * second_hits.astype(np.uint32))
+            outcomes = highest_right_order * self._credit.shape[1] + selections
             self._counts += np.bincount(seen, minlength=len(self._counts))
             self._credit += np.bincount(outcomes, minlength=self._credit.size).reshape(self._credit.shape)
             self._lessons = []
@@ -106,18 +107,18 @@ class _Mixture:
         self._predict()
 
     def _predict(self) -> None:
-        entries = self._entries.take(self._contexts)
+        entries = _gather(self._entries, self._contexts)
         self._guesses, self._records = entries & (1 << ID_BITS) - 1, entries >> ID_BITS & (1 << _RECORD_BITS) - 1
         agree = self._guesses[0] == self._guesses[1]
         self._selection = (self._records[0] << _RECORD_BITS | self._records[1]) << 1 | agree
-        weights = self._weights.take(self._selection, axis=1)
+        weights = _gather(self._weights, self._selection)
         self._base, self._stakes = weights[0], weights[1:]
 
     def _refresh(self) -> None:
-        self._frequencies = _scale(self._counts, self._frequency_bits)
-        self._starts = np.cumsum(self._frequencies) - self._frequencies
-        self._symbol_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        self._weights = _scale(self._credit, _WEIGHT_BITS)
+        frequencies = _scale(self._counts, self._frequency_bits)
+        self._order_0 = np.array([np.cumsum(frequencies) - frequencies, frequencies], np.uint32)
+        self._symbol_at = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies)
+        self._weights = _scale(self._credit, _WEIGHT_BITS).astype(np.uint32)
         self._weights[1:] <<= self._frequency_bits
 
 
@@ -127,8 +128,8 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"a block holds at least one id, and ids have at most {ID_BITS} bits")
     occurs = np.zeros(int(ids.max()) + 1, bool)
     occurs[ids] = True
-    symbols = np.zeros(_shape(len(ids)), np.int32)
-    symbols.ravel()[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
+    symbols = np.zeros(_shape(len(ids)), np.uint32)
+    symbols.ravel()[: len(ids)] = (np.cumsum(occurs, dtype=np.uint32) - 1)[ids]
     words, word_counts = _encode_lanes(symbols, int(occurs.sum()))
     alphabet = zlib.compress(np.packbits(occurs))
     header = struct.pack(_HEADER, _MAGIC, len(ids), zlib.crc32(ids.astype("<u4")), len(alphabet))
@@ -161,7 +162,6 @@ def _encode_lanes(symbols: np.ndarray, symbol_count: int) -> tuple[np.ndarray, n
     words, first = np.zeros(lanes * capacity, np.uint32), np.arange(lanes) * capacity
     low, width, written = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64), first.copy()
     for column in np.ascontiguousarray(symbols.T):
-        column = column.astype(np.int64)
         start, size = model.interval(column)
         unit = width >> model.total_bits
         advance = unit * start
@@ -187,10 +187,10 @@ def _decode_lanes(words: np.ndarray, word_counts: np.ndarray, steps: int, symbol
     model = _Mixture(symbol_count, lanes)
     read = np.cumsum(word_counts) - word_counts + 2
     above_low, width = words[read - 2] << _WORD_BITS | words[read - 1], np.full(lanes, _FULL_RANGE, np.uint64)
-    symbols = np.empty((steps, lanes), np.int32)
+    symbols = np.empty((steps, lanes), np.uint32)
     for step in range(steps):
         unit = width >> model.total_bits
-        symbols[step] = column = model.find((above_low // unit).view(np.int64))
+        symbols[step] = column = model.find((above_low // unit).astype(np.uint32))
         start, size = model.interval(column)
         above_low -= unit * start
         width = unit * size
@@ -212,6 +212,11 @@ def _shape(id_count: int) -> tuple[int, int]:
     return lanes, -(-id_count // lanes)
 
 
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[..., places]`` for places that are known to be in range, which is faster without the check."""
+    return table.take(places, axis=-1, mode="clip")
+
+
 def _scale(counts: np.ndarray, bits: int) -> np.ndarray:
     """Positive integers in proportion to ``counts``, which add up to at most 2 ** ``bits`` along the first axis."""
     return 1 + counts * ((1 << bits) - len(counts)) // counts.sum(axis=0)
