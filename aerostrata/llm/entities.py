@@ -132,7 +132,7 @@ def dissect(mentions: DataFrame) -> DataFrame:
 
     def part(group: int) -> Column:
         layouts = {name: f"^({each.head}|)(.+?)({each.tail}|)$" for name, each in KINDS.items()}
-        cases = (F.when(F.col("kind") == name, F.regexp_extract(mention, each, group)) for name, each in layouts.items())
+        cases = (F.when(F.col("kind") == name, F.regexp_extract(mention, layouts[name], group)) for name in KINDS)
         return F.coalesce(*cases)
 
     value = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.corpus import attach, digest, lower_ascii, or_empty
 from aerostrata.operators.joins import enrich
-from aerostrata.operators.materialize import as_lookup, pin, pin_and_measure
+from aerostrata.operators.materialize import as_lookup, pin_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,8 +75,8 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     sites = pages.select(digest("url").alias("digest"), host.alias("host"), lead.alias("path"))
     parents = sites.select("digest", "path", F.explode(F.array_distinct(domains)).alias("domain"))
     fitting = enrich(parents, rules.distinct(), ["domain"], "inner").where(F.startswith("path", "prefix"))
-    rule = F.concat("domain", "prefix")
-    longest = fitting.groupBy("digest").agg(F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("best"))
+    rule = F.concat("domain", "prefix").alias("rule")
+    longest = fitting.groupBy("digest").agg(F.max(F.struct(F.length(rule), "verdict", rule)).alias("best"))
     return attach(
         pages,
         digest("url"),

@@ -18,7 +18,8 @@ def formatted(spark, chosen, rejected, **options):
 
 
 def said(rows, conv_id):
-    turns = {(-1 if turn is None else turn, role or "unknown", text or "") for n, turn, role, text in rows if n == conv_id}
+    own = [row[1:] for row in rows if row[0] == conv_id]
+    turns = {(-1 if turn is None else turn, role or "unknown", text or "") for turn, role, text in own}
     return [turn[1:] for turn in sorted(turns)]
 
 
