@@ -156,7 +156,8 @@ def test_the_file_audit_counts_records_and_malformed_lines(lake, landing):
 
 
 def test_a_value_in_a_text_column_keeps_its_json_text(spark):
-    values = ["1.50", "1e3", "12345678901234567890.123", "-0", "true", '[1.0, "]"]', '{"id": 2.50 , "a,": {"b": "\\""}}']
+    values = ["1.50", "1e3", "12345678901234567890.123", "-0", "true"]
+    values += ['[1.0, "]"]', '{"id": 2.50 , "a,": {"b": "\\""}}']
     texts = [f' {{"n": 1, "id": "first", "id" :\t{value} , "note": "a.b: {{"}}' for value in values]
     parsed = parse_lines(lines(spark, texts), StructType.fromDDL("id string, n bigint, note string"))
     assert tuples(parsed) == [(value, 1, "a.b: {", None) for value in sorted(values)]

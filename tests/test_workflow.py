@@ -148,8 +148,9 @@ def test_current_aircraft_are_those_of_the_stored_history_even_if_bronze_is_ahea
 
 def test_a_small_delivery_leaves_most_files_of_a_large_history_untouched(spark, lake, override):
     override({BUCKET_BYTES_SETTING: "3000"})
-    changes = [aircraft_change(cdc_event_id=f"c{n}", aircraft_id=f"a{n % 4000}", sequence_number=n) for n in range(4036)]
-    first, second, both = (raw(spark, feeds.AIRCRAFT_CDC_EVENTS, part) for part in (changes[:-36], changes[-36:], changes))
+    changes = [aircraft_change(cdc_event_id=str(n), aircraft_id=str(n % 4000), sequence_number=n) for n in range(4036)]
+    parts = (changes[:-36], changes[-36:], changes)
+    first, second, both = (raw(spark, feeds.AIRCRAFT_CDC_EVENTS, part) for part in parts)
     history = lake.table(layout.AIRCRAFT_HISTORY)
     incremental.merge_aircraft_changes(lake, first)
     before = set(history.read().inputFiles())
