@@ -22,7 +22,7 @@ def rebuild(lake: Lakehouse) -> None:
 
     def build_features() -> None:
         weather = store_latest_weather(lake, lake.table(layout.WEATHER_EVENTS_CLEAN).read())
-        features.replace(marts.delay_features(flight_events, routes, weather), regroup=False)
+        features.replace(marts.delay_features(flight_events, routes, weather, is_latest=True), regroup=False)
 
     concurrently(lake.spark, [build_features, lambda: summary.replace(marts.operations_summary(flight_events))])
 
@@ -74,7 +74,7 @@ def flight_operations_summary(spark: SparkSession, location: str) -> DataFrame:
 def flight_delay_features(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the feature table of flight reports, with the origin's newest weather."""
     data = Datasets(spark, location)
-    features = marts.delay_features(data.flight_events(), data.bronze(feeds.ROUTES), data.latest_weather())
+    features = marts.delay_features(data.flight_events(), data.bronze(feeds.ROUTES), data.weather())
     return data.store(layout.FLIGHT_DELAY_FEATURES, features)
 
 

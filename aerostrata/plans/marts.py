@@ -98,15 +98,21 @@ def with_single_route(flights: DataFrame, routes: DataFrame) -> DataFrame:
     return enrich(flights, _route_features(routes).groupBy("route_id").agg(*greatest), ["route_id"])
 
 
-def with_origin_weather(flight_events: DataFrame, latest_weather: DataFrame) -> DataFrame:
-    """Add the origin airport's latest observation, even if it was made after the departure."""
-    at_origin = latest_weather.select(F.col("airport_code").alias("origin_airport"), *WEATHER_FEATURES)
+def with_origin_weather(flight_events: DataFrame, weather: DataFrame, is_latest: bool = False) -> DataFrame:
+    """Add the origin airport's latest observation, even if it was made after the departure.
+
+    ``is_latest`` says that ``weather`` holds only those observations, which spares ranking them again.
+    """
+    latest = weather if is_latest else latest_observations(weather)
+    at_origin = latest.select(F.col("airport_code").alias("origin_airport"), *WEATHER_FEATURES)
     return enrich(flight_events, at_origin, ["origin_airport"])
 
 
-def delay_features(flight_events: DataFrame, routes: DataFrame, latest_weather: DataFrame) -> DataFrame:
+def delay_features(
+    flight_events: DataFrame, routes: DataFrame, weather: DataFrame, is_latest: bool = False
+) -> DataFrame:
     """One row per report and matching route, with calendar, route and current weather features and the label."""
-    enriched = with_origin_weather(with_route(flight_events, routes), latest_weather)
+    enriched = with_origin_weather(with_route(flight_events, routes), weather, is_latest)
     identity = ("event_id", "flight_id", "airline_code", *ROUTE, "aircraft_id", "status")
     return enriched.select(*identity, *_departure(), *ROUTE_FEATURES, *WEATHER_FEATURES, "delay_minutes", delay_label())
 

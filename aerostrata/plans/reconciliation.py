@@ -55,7 +55,7 @@ def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         clean = pin(clean)
 
     def features() -> DataFrame:
-        return marts.with_origin_weather(marts.with_route(clean, data.bronze(feeds.ROUTES)), data.latest_weather())
+        return marts.with_origin_weather(marts.with_route(clean, data.bronze(feeds.ROUTES)), data.weather())
 
     return reconcile(
         data.bronze(feeds.FLIGHT_EVENTS),

@@ -89,7 +89,7 @@ def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
 
     def apply(batch: DataFrame, _: int) -> None:
         upsert = _offer(events, batch, FLIGHTS.key, FLIGHTS.precedence())
-        enriched = marts.delay_features(upsert.added, routes.read(), weather.read())
+        enriched = marts.delay_features(upsert.added, routes.read(), weather.read(), is_latest=True)
         replace_keys(features, upsert.added_keys, enriched, upsert.partitions)
         upsert.commit()
 
