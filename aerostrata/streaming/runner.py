@@ -1,8 +1,9 @@
 """Configure and run streaming writers."""
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State grows with the keys ever seen, so it is kept on disk, and a micro-batch saves only its changes.
@@ -12,6 +13,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 def each_batch(
@@ -26,7 +29,7 @@ def each_batch(
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
@@ -35,4 +38,17 @@ def drain(writer: DataStreamWriter) -> None:
 
 def follow(writer: DataStreamWriter, interval: str) -> StreamingQuery:
     """Keep processing new arrivals every ``interval``, such as "1 minute", until the query is stopped."""
-    return writer.trigger(processingTime=interval).start()
+    return _start(writer.trigger(processingTime=interval))
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query. On one machine it opens a state store per core, not 200, unless the session says otherwise."""
+    spark = SparkSession.active()
+    with _STARTING:
+        if spark.sparkContext.master.partition("[")[0] != "local" or spark.conf.get(_PARTITIONS_SETTING, None):
+            return writer.start()
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_PARTITIONS_SETTING)
