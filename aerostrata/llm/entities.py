@@ -7,16 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL, IP_ADDRESS, CARD, SECRET, GIVEN_NAME, SURNAME = "email", "ip_address", "card", "secret", "given_name", "surname"
+EMAIL, IP_ADDRESS, CARD, BANK_ACCOUNT, SECRET = "email", "ip_address", "card", "bank_account", "secret"
+STREET_ADDRESS, GIVEN_NAME, SURNAME = "street_address", "given_name", "surname"
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Barbara Camille Carmen Claire Claudia Elizabeth Emily Emma Hannah Isabel Jane Jennifer
-        Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary Monika Olivia Patricia Sarah Sophie Susan
-        Ursula""".split(),
-    ("Latin", "male"): """Andrew Antonio Carlos Daniel David François Hans Jacques James Javier John José Joseph Juan
-        Klaus Lukas Manuel Matthew Michael Miguel Pablo Paul Peter Philippe Pierre Richard Robert Thomas William
-        Wolfgang""".split(),
+    ("Latin", "female"): """Aisha Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Fatima
+        Giulia Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary
+        Monika Olga Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula Yoko""".split(),
+    ("Latin", "male"): """Ahmed Alexander Andrew Antonio Carlos Charles Daniel David François George Hans Hiroshi Ivan
+        Jacques James Javier John José Joseph Juan Klaus Luis Lukas Manuel Marco Matthew Michael Miguel Mohammed Pablo
+        Paul Peter Philippe Pierre Rahul Richard Robert Thomas William Wolfgang""".split(),
     ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
@@ -26,12 +27,18 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address that introduce a name.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
-# Endings that show the gender of a surname.
+# Small words that stand inside a full name.
+_PARTICLES = "al bin da de del den der di du la le van von".split()
+# Words that end the name of a street.
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+# Endings that show the gender of a surname. None ends in another, so a name has only one reading.
 _SURNAME_ENDINGS = "ski ska ová ova dóttir ский ская ов ова ев ева ин ина ος ου ης η ας α".split()
 
-_START, _END = r"(?<!\p{Alnum})", r"(?!\p{Alnum})"
+_START, _END, _WORD_END = r"(?<!\p{Alnum})", r"(?!\p{Alnum})", r"(?![\p{L}\d])"
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?"
+_HEX = r"\p{XDigit}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_STREET_TYPE = f" (?:{'|'.join(_STREET_TYPES)})"
 _KEY_PREFIX = r"AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"
 
 
@@ -65,6 +72,19 @@ _NUMBERS = {
     ),
 }
 
+_NETWORK = rf"(?:[23]{_HEX}{{3}}|[fF][c-eC-E]{_HEX}\d)"
+_DEVICES = {
+    "ipv6_address": Kind(
+        rf"{_NETWORK}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+        head=_NETWORK,
+        is_number=True,
+        ignores_case=True,
+    ),
+    "mac_address": Kind(
+        rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})", is_number=True, ignores_case=True
+    ),
+}
+
 # A mention is of the first kind that it fits.
 KINDS = {
     EMAIL: Kind(
@@ -73,9 +93,11 @@ KINDS = {
         ignores_case=True,
     ),
     **_NUMBERS,
-    "bank_account": Kind(
+    **_DEVICES,
+    BANK_ACCOUNT: Kind(
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)", head="[A-Z]{2}", is_number=True
     ),
+    STREET_ADDRESS: Kind(rf"\d{{1,5}}+[A-Z]?(?: {_NAME}){{1,3}}?{_STREET_TYPE}", tail=_STREET_TYPE, ignores_case=True),
     GIVEN_NAME: Kind("|".join(ALL_GIVEN_NAMES)),
     SURNAME: Kind(_NAME, tail="|".join(_SURNAME_ENDINGS), ignores_case=True),
     SECRET: Kind(".+", head=_KEY_PREFIX),
@@ -86,15 +108,20 @@ _IDENTIFIER = "|".join(
     [
         KINDS[EMAIL].pattern,
         rf"(?=[\d(+])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in _NUMBERS.values())}){_END}(?!\.\d)",
-        KINDS["bank_account"].pattern + _END,
+        rf"(?={_HEX}{{2,4}}+[:-])(?:{'|'.join(kind.pattern for kind in _DEVICES.values())}){_END}",
+        KINDS[BANK_ACCOUNT].pattern + _END,
+        KINDS[STREET_ADDRESS].pattern + _WORD_END,
         rf"(?=[\w/+-]{{8}})(?:(?:{_KEY_PREFIX})(?=[a-z_-]{{0,64}}+[A-Z\d])[\w-]{{16,}}+"
         r"""|(?=[A-Za-z_/+-]{0,64}+\d)(?<=(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?)[\w/+-]++)""",
     ]
 )
 _GIVEN = f"(?:{KINDS[GIVEN_NAME].pattern})"
+_TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
+# A word of a name, after any initials and particles. A title begins the next name instead.
+_NAME_PART = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}(?!{_TITLE}){_NAME}{_WORD_END}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<!\p{{L}})(?:(?:{'|'.join(_TITLES)})\.? |(?={_GIVEN} ))"
-    rf"((?:{_GIVEN} ){{0,3}}{_NAME})(?![\p{{L}}\d])"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? (?:\p{{Ll}}{{2,3}}+ ){{0,2}}+\p{{Lu}})(?<!\p{{L}})"
+    rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_PART}))((?:{_GIVEN} ){{0,3}}{_NAME_PART}(?: {_NAME_PART})?)"
 )
 
 
@@ -104,16 +131,16 @@ def has_mentions(text: Column) -> Column:
 
 
 def names_in(text: Column) -> Column:
-    """The distinct words of the full names in a text."""
-    full_names = F.regexp_extract_all(text, F.lit(_START + _FULL_NAME), 1)
-    return F.array_distinct(F.flatten(F.transform(full_names, lambda name: F.split(name, " "))))
+    """The distinct words of the full names in a text, without titles, initials and particles."""
+    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_START + _FULL_NAME), 1), " ")
+    return F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0))
 
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these ``names``, which then also count where they stand alone."""
     # In descending order a double name comes before its first half.
     listed = F.array_join(F.sort_array(names, asc=False), "|")
-    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?:"), listed, F.lit(r")(?![\p{L}\d])")))
+    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?:"), listed, F.lit(f"){_WORD_END}")))
     return F.concat_ws("", F.lit(f"{_START}(?:{_IDENTIFIER}"), any_name, F.lit(")"))
 
 
@@ -135,10 +162,7 @@ def dissect(mentions: DataFrame) -> DataFrame:
         cases = (F.when(F.col("kind") == name, F.regexp_extract(mention, layouts[name], group)) for name in KINDS)
         return F.coalesce(*cases)
 
-    value = (
-        F.when(kind_is("is_number"), F.regexp_replace("body", r"\P{Alnum}", ""))
-        .when(kind_is("ignores_case"), F.lower("body"))
-        .otherwise(F.col("body"))
-    )
+    bare = F.when(kind_is("is_number"), F.regexp_replace("body", r"\P{Alnum}", "")).otherwise(F.col("body"))
+    value = F.when(kind_is("ignores_case"), F.lower(bare)).otherwise(bare)
     parts = {"head": part(1), "body": part(2), "tail": part(3)}
     return mentions.withColumn("kind", kind).withColumns(parts).withColumn("value", value)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm import entities
 from aerostrata.llm.corpus import attach, digest, matching, or_empty
-from aerostrata.llm.entities import CARD, GIVEN_NAME, IP_ADDRESS, SURNAME, kind_is
+from aerostrata.llm.entities import BANK_ACCOUNT, CARD, GIVEN_NAME, IP_ADDRESS, SURNAME, kind_is
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import enrich
 from aerostrata.operators.materialize import pin, pin_and_measure
@@ -27,10 +27,11 @@ from aerostrata.operators.materialize import pin, pin_and_measure
 FORMAT_DRAWS = 6
 
 # The letters, by script, that alternate in a made-up word: consonants and vowels where the script has them.
+# They cannot spell a gendered ending, so a drawn name never gains one, nor equals another that keeps its own.
 _SYLLABLES = {
-    "Latin": ("bcdfghklmnprstvz", "aeiou"),
-    "Cyrillic": ("бвгдзклмнпрстш", "аеиоу"),
-    "Greek": ("βγδζθκλμνπρτφχ", "αειου"),
+    "Latin": ("bcdfghjklmnprstz", "aeiou"),
+    "Cyrillic": ("бгджзклмпрстфш", "аеиоу"),
+    "Greek": ("βγδζθκλμνπρτφχ", "ειουω"),
     "Arabic": ("بتجحدرزسعفقكلمن", "اوي"),
     "Hebrew": ("בגדזחטלסקרשת", "אוי"),
     "Devanagari": ("कगचजतदनपब", "मयरलवस"),
@@ -44,15 +45,18 @@ _HMAC_BLOCK_BYTES = 64
 _OCTET_RANGES = ([0, 10, 100], [9, 99, 255])
 # What each digit adds to a Luhn sum where it is doubled.
 _DOUBLED_DIGITS = "0246813579"
+# An IBAN is checked modulo 97, with six digits for the country and the check after those of the account.
+_IBAN_MODULUS, _IBAN_SHIFT, _LEAST_IBAN_CHECK = 97, 10**6, 2
 
 
 def replace_entities(docs: DataFrame, key: str, into: str = "entities") -> DataFrame:
     """Rewrite each whole ``text``, and list the ``kind`` and ``surrogate`` of its mentions, in order, as ``into``.
 
     The kinds are those of :data:`aerostrata.llm.entities.KINDS`. A surrogate keeps the mention's separators, case,
-    country code, top-level domain, key prefix and gendered ending. A card number passes the Luhn test exactly if the
-    real one does. Texts without mentions, null and empty ones included, stay as they are and list nothing. Only the
-    text matters, so every row is kept, and copies get the same result.
+    country code, top-level domain, key prefix, street type and gendered ending. A card number or an IBAN passes its
+    checksum exactly if the real one does. Titles, initials and particles stay. Texts without mentions, null and empty
+    ones included, stay as they are and list nothing. Only the text matters, so every row is kept, and copies get the
+    same result.
 
     Args:
         key: The secret behind all draws. Whoever has it can test guesses at the real values.
@@ -65,11 +69,8 @@ def replace_entities(docs: DataFrame, key: str, into: str = "entities") -> DataF
     texts = texts.select(digest(text).alias("digest"), text, entities.names_in(text).alias("names"))
     mentions = pin(entities.dissect(texts.select("digest", F.posexplode(found).alias("place", "mention"))))
 
-    body = (
-        F.when(kind_is("is_number"), _with_separators(F.col("drawn"), F.col("body")))
-        .when(kind_is("ignores_case"), _with_case(F.col("drawn"), F.col("body")))
-        .otherwise(F.col("drawn"))
-    )
+    spaced = F.when(kind_is("is_number"), _with_separators(F.col("drawn"), F.col("body"))).otherwise(F.col("drawn"))
+    body = F.when(kind_is("ignores_case"), _with_case(spaced, F.col("body"))).otherwise(spaced)
     entity = F.struct("kind", F.concat("head", body, "tail").alias("surrogate")).alias("entity")
     replacements = (
         enrich(mentions, assign_surrogates(mentions, key), ["kind", "value"], "inner")
@@ -128,9 +129,10 @@ def _draw(seeded: DataFrame, attempt: int) -> DataFrame:
             for script, (even, odd) in _SYLLABLES.items()
         )
         alphabet = (
-            F.when(character.rlike(r"\d"), string.digits)
+            F.when((place == 0) & character.rlike("[1-9]"), string.digits[1:])
+            .when(character.rlike(r"\d"), string.digits)
             .when(~character.rlike(r"\p{L}"), character)
-            .when(kind_is("ignores_case"), F.coalesce(*spoken, "letters"))
+            .when(kind_is("ignores_case") & ~kind_is("is_number"), F.coalesce(*spoken, "letters"))
             .when(character.rlike("[A-Z]"), F.upper("letters"))
             .otherwise(F.col("letters"))
         )
@@ -146,6 +148,7 @@ def _draw(seeded: DataFrame, attempt: int) -> DataFrame:
     check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(account, F.lit("0"))), F.lit(10))
     drawn = (
         F.when(F.col("kind") == CARD, F.concat(account, check_digit.cast("string")))
+        .when(F.col("kind") == BANK_ACCOUNT, _with_iban_check(F.col("plain"), value))
         .when((F.col("kind") == IP_ADDRESS) & F.lit(attempt < 2 * FORMAT_DRAWS), address)
         .otherwise(F.col("plain"))
     )
@@ -180,6 +183,18 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(F.transform(_characters(F.reverse(number)), worth), F.lit(0), lambda total, each: total + each)
 
 
+def _with_iban_check(drawn: Column, real: Column) -> Column:
+    """``drawn`` with the two leading check digits that leave the remainder of ``real``, whatever their country."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % _IBAN_MODULUS
+
+    old, new = (F.aggregate(_characters(F.substr(each, F.lit(3))), F.lit(0), append) for each in (real, drawn))
+    needed = F.left(real, F.lit(2)).cast("int") + (old - new) * _IBAN_SHIFT
+    check = F.pmod(needed - _LEAST_IBAN_CHECK, F.lit(_IBAN_MODULUS)) + _LEAST_IBAN_CHECK
+    return F.concat(F.lpad(check.cast("string"), 2, "0"), F.substr(drawn, F.lit(3)))
+
+
 def _with_separators(number: Column, layout: Column) -> Column:
     slots = F.regexp_replace(layout, r"\p{Alnum}", "#")
 
