@@ -25,15 +25,16 @@ def timed_legs(flights: DataFrame, *also: str) -> DataFrame:
     return timed.select(*LEG_ORDER, "scheduled_arrival_utc", *ROUTE, "delay_minutes", *also)
 
 
-def link_legs(legs: DataFrame, traveller: str, *also: str) -> DataFrame:
+def link_legs(legs: DataFrame, traveller: str, *also: str, **scans: ordered.Scan) -> DataFrame:
     """Relate each leg of a ``traveller``, such as an aircraft or a bag, to the leg before it.
 
     Adds ``inbound``, a struct of that leg's id, delay and ``also`` columns; ``connected``, whether it landed where
-    this one leaves; and the ``scheduled_ground_minutes`` and ``expected_ground_minutes`` between the two.
+    this one leaves; and the ``scheduled_ground_minutes`` and ``expected_ground_minutes`` between the two. Further
+    ``scans`` over the traveller's legs share the same sort.
     """
     inbound = ordered.previous("flight_id", "destination_airport", "scheduled_arrival_utc", "delay_minutes", *also)
     on_ground = minutes_between("inbound.scheduled_arrival_utc", "scheduled_departure_utc")
-    return ordered.scan(legs, [traveller], LEG_ORDER, inbound=inbound).withColumns(
+    return ordered.scan(legs, [traveller], LEG_ORDER, inbound=inbound, **scans).withColumns(
         {
             "connected": F.col("inbound.destination_airport") == F.col("origin_airport"),
             "scheduled_ground_minutes": on_ground,
@@ -60,28 +61,29 @@ def aircraft_turnarounds(spark: SparkSession, location: str) -> DataFrame:
 def delay_propagation_chains(spark: SparkSession, location: str) -> DataFrame:
     """Trace each delayed leg back to the leg on which its aircraft's unbroken run of delays began.
 
-    A run is consecutive in the aircraft's order of legs, so two ordered passes follow chains of any length.
+    A run is consecutive in the aircraft's order of legs, so its figures are differences of running totals. Two
+    ordered passes thus follow chains of any length.
     """
     knock_on = (
         is_delayed("inbound.delay_minutes")
         & F.col("connected")
         & (F.col("scheduled_ground_minutes") <= KNOCK_ON_GROUND_MINUTES)
     )
+    totals = {"legs_so_far": ordered.row_number(), "delay_so_far": ordered.running_sum(F.col("delay_minutes"))}
     delayed = (
-        _aircraft_legs(spark, location)
+        _aircraft_legs(spark, location, **totals)
         .where(is_delayed())
-        .select("aircraft_id", *LEG_ORDER, "delay_minutes", (~knock_on.eqNullSafe(True)).alias("is_root"))
+        .select("aircraft_id", *LEG_ORDER, "delay_minutes", *totals, (~knock_on.eqNullSafe(True)).alias("is_root"))
     )
-    root = ordered.last_known(F.when(F.col("is_root"), F.col("flight_id")))
-    chains = ordered.scan(
-        ordered.scan(delayed, ["aircraft_id"], LEG_ORDER, root_flight_id=root),
-        ["root_flight_id"],
-        LEG_ORDER,
-        legs_so_far=ordered.row_number(),
-        chain_delay_minutes=ordered.running_sum(F.col("delay_minutes")),
+    root = ordered.last_known(F.when(F.col("is_root"), F.struct("flight_id", "delay_minutes", *totals)))
+    return ordered.scan(delayed, ["aircraft_id"], LEG_ORDER, root=root).selectExpr(
+        "flight_id",
+        "aircraft_id",
+        "delay_minutes",
+        "root.flight_id AS root_flight_id",
+        "int(legs_so_far - root.legs_so_far) AS chain_position",
+        "delay_so_far - root.delay_so_far + root.delay_minutes AS chain_delay_minutes",
     )
-    position = (F.col("legs_so_far") - 1).cast("int").alias("chain_position")
-    return chains.select("flight_id", "aircraft_id", "delay_minutes", "root_flight_id", position, "chain_delay_minutes")
 
 
 def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
@@ -109,6 +111,6 @@ def aircraft_utilization(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _aircraft_legs(spark: SparkSession, location: str) -> DataFrame:
+def _aircraft_legs(spark: SparkSession, location: str, **scans: ordered.Scan) -> DataFrame:
     flights = Datasets(spark, location).operated_flights().dropna(subset="aircraft_id")
-    return link_legs(timed_legs(flights, "aircraft_id"), "aircraft_id")
+    return link_legs(timed_legs(flights, "aircraft_id"), "aircraft_id", **scans)
