@@ -16,13 +16,20 @@ _GOLD_INPUTS = ("scheduled_departure_utc", "airline_code", "route_id", *marts.RO
 
 
 def reconcile(
-    bronze: DataFrame, clean: DataFrame, quarantine: DataFrame, summary: DataFrame, features: DataFrame
+    bronze: DataFrame,
+    clean: DataFrame,
+    quarantine: DataFrame,
+    summary: DataFrame,
+    features: DataFrame,
+    valid_rows: int | None = None,
 ) -> DataFrame:
-    """One row with each layer's own count of flight reports, and whether the counts agree."""
+    """One row with each layer's own count of flight reports, and whether the counts agree.
+
+    If the number of ``valid_rows`` in bronze is given, bronze is only counted and not validated again.
+    """
+    valid = F.count_if(FLIGHTS.is_valid()) if valid_rows is None else F.lit(valid_rows).cast("bigint")
     counts = side_by_side(
-        FLIGHTS.standardize(bronze).agg(
-            F.count("*").alias("bronze_rows"), F.count_if(FLIGHTS.is_valid()).alias("valid_rows")
-        ),
+        FLIGHTS.standardize(bronze).agg(F.count("*").alias("bronze_rows"), valid.alias("valid_rows")),
         clean.agg(F.count("*").alias("clean_rows")),
         quarantine.agg(F.count("*").alias("quarantined_rows")),
         summary_figures(summary),
@@ -41,10 +48,10 @@ def reconcile(
     )
 
 
-def reconcile_stored(lake: Lakehouse) -> DataFrame:
+def reconcile_stored(lake: Lakehouse, valid_rows: int | None = None) -> DataFrame:
     """Reconcile the stored tables of ``lake``."""
     upstream = (feeds.FLIGHT_EVENTS.table, layout.FLIGHT_EVENTS_CLEAN, layout.FLIGHT_EVENTS_QUARANTINE)
-    return reconcile(*(lake.table(spec).read() for spec in (*upstream, *layout.GOLD_TABLES)))
+    return reconcile(*(lake.table(spec).read() for spec in (*upstream, *layout.GOLD_TABLES)), valid_rows)
 
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aerostrata.operators.materialize import pin
 from aerostrata.operators.profiling import row_counts
@@ -25,23 +26,30 @@ _RECIPES: dict[TableSpec, tuple[Feed, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
-def rebuild(lake: Lakehouse, tables: tuple[TableSpec, ...] = layout.SILVER_TABLES) -> None:
+def rebuild(lake: Lakehouse, tables: tuple[TableSpec, ...] = layout.SILVER_TABLES) -> int | None:
     """Replace ``tables`` with what all of bronze gives now, so late and corrected records take their place.
 
     Merges can follow: a rebuild of the whole layer records the loads that it covered.
+
+    Returns:
+        The number of valid flight reports, copies included, if their table is among ``tables``.
     """
 
-    def build(spec: TableSpec) -> None:
+    def build(spec: TableSpec) -> int | None:
+        if spec == layout.FLIGHT_EVENTS_CLEAN:
+            return _store_flights(lake, lake.table(feeds.FLIGHT_EVENTS.table).read())
         if spec == layout.AIRCRAFT_HISTORY:
             _store_history(lake, lake.table(feeds.AIRCRAFT_CDC_EVENTS.table).read())
         else:
             feed, refine = _RECIPES[spec]
             lake.table(spec).replace(refine(lake.table(feed.table).read()))
+        return None
 
     sources = [lake.table(feed.table) for feed in feeds.EVENT_FEEDS if set(tables) == set(layout.SILVER_TABLES)]
     loads = {source.spec.name: source.partitions() for source in sources if LOAD_ID in source.read().columns}
-    concurrently(lake.spark, (partial(build, spec) for spec in tables))
+    counted = dict(zip(tables, concurrently(lake.spark, (partial(build, spec) for spec in tables))))
     incremental.record_merged(lake, loads)
+    return counted.get(layout.FLIGHT_EVENTS_CLEAN)
 
 
 def counts(lake: Lakehouse) -> DataFrame:
@@ -106,6 +114,15 @@ def current_aircraft(spark: SparkSession, location: str) -> DataFrame:
     return current.select(*cleaning.AIRCRAFT_SNAPSHOT.columns, *cleaning.VERSION_ORDER)
 
 
+def _store_flights(lake: Lakehouse, raw: DataFrame) -> int:
+    """Store the clean reports, and count the valid ones on their way into deduplication."""
+    table, observation = lake.table(layout.FLIGHT_EVENTS_CLEAN), Observation()
+    valid = cleaning.FLIGHTS.valid(raw).observe(observation, F.count("*").alias("rows"))
+    table.replace(cleaning.FLIGHTS.deduplicate(valid))
+    # Spark drops a stage without rows from its plan, and the count with it.
+    return observation.get["rows"] if table.partitions() else 0
+
+
 def _store_history(lake: Lakehouse, raw: DataFrame) -> None:
     """Store the history, then its changes. If only the first succeeds, the next merge applies the new changes again."""
     changes = pin(cleaning.AIRCRAFT_CHANGES.clean(raw))

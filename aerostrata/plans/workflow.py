@@ -50,7 +50,7 @@ def refresh(lake: Lakehouse, landing_root: str, merge: bool = False) -> Row:
     Raises:
         StageFailed: After the outcome of every stage has been recorded in the monitoring layer.
     """
-    _run_stages(
+    results = _run_stages(
         lake,
         {
             "bronze": lambda: bronze.ingest(lake, landing_root),
@@ -58,7 +58,7 @@ def refresh(lake: Lakehouse, landing_root: str, merge: bool = False) -> Row:
             "gold": lambda: gold.rebuild(lake),
         },
     )
-    balance = reconcile_stored(lake).first()
+    balance = _balance(lake, valid_rows=results["silver"])
     if not is_balanced(balance):
         logger.warning("Flight counts differ between the layers of %s: %s", lake.root, balance.asDict())
     return balance
@@ -85,15 +85,24 @@ def stored_tables(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _run_stages(lake: Lakehouse, stages: Mapping[str, Callable[[], None]]) -> None:
-    """Run the stages in order, each only if the one before succeeded, and record every outcome."""
+def _balance(lake: Lakehouse, valid_rows: int | None) -> Row:
+    """Reconcile with the count that a rebuild took on its way, and validate bronze again only if that does not fit.
+
+    Tasks that are repeated after the loss of an executor can count their rows twice.
+    """
+    balance = reconcile_stored(lake, valid_rows).first()
+    return balance if balance.silver_balanced or valid_rows is None else reconcile_stored(lake).first()
+
+
+def _run_stages(lake: Lakehouse, stages: Mapping[str, Callable[[], int | None]]) -> dict[str, int | None]:
+    """Run the stages in order, each only if the one before succeeded. Records every outcome and returns the results."""
     runs = lake.table(layout.WORKFLOW_RUNS)
     last_run = runs.read().agg(F.max("run_number")).first()[0] if runs.exists() else None
     run_number = (last_run or 0) + 1
-    outcomes = dict.fromkeys(stages, ("SKIPPED", None, None, None))
+    outcomes, results = dict.fromkeys(stages, ("SKIPPED", None, None, None)), {}
     try:
         for stage, run in stages.items():
-            run()
+            results[stage] = run()
             flight_rows = lake.table(_FLIGHT_TABLES[stage]).read().count()
             outcomes[stage] = ("SUCCEEDED", flight_rows, None, datetime.now(timezone.utc))
             logger.info("Run %d: %s holds %d flight rows", run_number, stage, flight_rows)
@@ -103,3 +112,4 @@ def _run_stages(lake: Lakehouse, stages: Mapping[str, Callable[[], None]]) -> No
     finally:
         rows = [(run_number, name, *outcome) for name, outcome in outcomes.items()]
         runs.append(literal_rows(lake.spark, rows, _RUN_COLUMNS))
+    return results

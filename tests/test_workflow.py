@@ -64,6 +64,24 @@ def test_a_failed_stage_stops_the_later_ones_and_a_rerun_recovers(lake, landing,
     ]
 
 
+def test_a_refresh_validates_bronze_again_only_if_the_rebuild_miscounted(lake, landing, monkeypatch):
+    given, reconcile, rebuild = [], workflow.reconcile_stored, silver.rebuild
+
+    def watched(lakehouse, valid_rows=None):
+        given.append(valid_rows)
+        return reconcile(lakehouse, valid_rows)
+
+    monkeypatch.setattr(workflow, "reconcile_stored", watched)
+    deliver(landing, feeds.FLIGHT_EVENTS, [flight(status=None)])
+    assert workflow.is_balanced(workflow.refresh(lake, str(landing))) and given == [0]
+
+    # The count doubles, as it would if every task ran twice.
+    monkeypatch.setattr(silver, "rebuild", lambda lakehouse: 2 * rebuild(lakehouse))
+    deliver(landing, feeds.FLIGHT_EVENTS, [flight(), flight()])
+    assert tuple(workflow.refresh(lake, str(landing))) == (3, 1, 1, 1, 1, 1, True, True, True)
+    assert given == [0, 4, None]
+
+
 def test_a_correction_refreshes_the_day_it_leaves_and_the_day_it_joins(spark, lake):
     def merge(load_id, *reports):
         delivery = raw(spark, feeds.FLIGHT_EVENTS, reports)
