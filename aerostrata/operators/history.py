@@ -96,10 +96,16 @@ def ruling_periods(versions: DataFrame, keys: Sequence[str], order_by: Sequence[
 
 
 def point_in_time_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], order_by: Sequence[str], fact_time: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    fact_time: str,
+    facts_are_stored: bool = False,
 ) -> DataFrame:
     """Add to each fact the columns of the version that rules at ``fact_time``; nulls if none does."""
-    joined = as_of_join(facts, ruling_periods(versions, keys, order_by), keys, fact_time, "period_start")
+    periods = ruling_periods(versions, keys, order_by)
+    joined = as_of_join(facts, periods, keys, fact_time, "period_start", facts_are_stored=facts_are_stored)
     still_rules = F.col("period_end").isNull() | (F.col("period_end") > F.col(fact_time))
     attributes = (F.when(still_rules, F.col(name)).alias(name) for name in versions.columns if name not in keys)
     return joined.select(*facts.columns, *attributes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.timing import micros, micros_between, time_bucket
 from aerostrata.operators import ordered
-from aerostrata.operators.materialize import as_lookup, fits_broadcast
+from aerostrata.operators.materialize import as_lookup, fits_broadcast, pin
 
 
 def enrich(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -55,11 +55,13 @@ def as_of_join(
     fact_time: str,
     state_time: str,
     tie_break: Sequence[str] = (),
+    facts_are_stored: bool = False,
 ) -> DataFrame:
     """Add to each fact the columns of its key's latest state at or before ``fact_time``, however old.
 
     Among states of the same time the greatest by ``tie_break`` wins. Null keys and times match nothing, and every
-    fact appears exactly once. Both sides are sorted into one timeline, so the cost is that of a sort.
+    fact appears exactly once. Both sides are sorted into one timeline, so the cost is that of a sort. If the
+    ``facts_are_stored``, only the states are checkpointed, unless a key is too large for one task.
     """
     state_columns = [name for name in states.columns if name not in keys]
     state_rows = states.dropna(subset=[*keys, state_time]).select(
@@ -68,12 +70,15 @@ def as_of_join(
         F.struct(state_time, *tie_break).alias("_tie_break"),
         F.struct(*state_columns).alias("_state"),
     )
+    if facts_are_stored:
+        state_rows = pin(state_rows)
     # The id sorts facts after the states of their instant, and lets a crowd of simultaneous facts be cut apart.
     fact_rows = facts.withColumns({"_time": F.col(fact_time), "_fact_id": F.monotonically_increasing_id()})
     timeline = ordered.scan(
         fact_rows.unionByName(state_rows, allowMissingColumns=True),
         keys,
         ["_time", "_fact_id", "_tie_break"],
+        is_stored=facts_are_stored,
         _match=ordered.last_known(F.col("_state")),
     )
     return timeline.where(F.col("_fact_id").isNotNull()).select(*facts.columns, "_match.*")

@@ -117,18 +117,24 @@ def group_sum(value: Column) -> Scan:
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **scans: Scan) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], is_stored: bool = False, **scans: Scan
+) -> DataFrame:
     """Add one column per entry of ``scans``, computed over each group of ``keys`` in ascending order.
 
     ``order_by`` must tell a group's rows apart. Nulls sort first, and null keys form a group. The input is
     pinned, because it is read more than once. If no group is large, the plan is one plain window.
+
+    If the input ``is_stored``, reading it twice costs less than copying it. Its keys alone are then read first, and
+    it is pinned only if a group may be large.
     """
+    if is_stored and not _may_have_large_group(rows, keys):
+        return _in_one_window(rows, keys, order_by, scans)
     rows, row_count = pin_and_measure(rows, F.count("*"))
     group, position = F.struct(*keys), F.struct(*order_by)
     cuts, most_cuts = _cut_points(rows, row_count, group, position)
     if not most_cuts:
-        window = Window.partitionBy(*keys).orderBy(*order_by)
-        return rows.withColumns({name: each.within(window) for name, each in scans.items()})
+        return _in_one_window(rows, keys, order_by, scans)
 
     sliced = _assign_slices(rows.withColumn("_group", group), cuts, most_cuts, position)
     slices = Window.partitionBy("_group").orderBy("_slice")
@@ -150,6 +156,18 @@ def scan(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **scans:
     return joined.select(*rows.columns, *final)
 
 
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    return rows.withColumns({name: each.within(window) for name, each in scans.items()})
+
+
+def _may_have_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """No group outgrows its hash bucket, and counting buckets shuffles little however many groups there are."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_MAX_SLICES))).count()
+    largest, row_count = buckets.agg(F.max("count"), F.sum("count")).first()
+    return row_count is not None and largest >= 2 * _rows_per_slice(rows.sparkSession, row_count)
+
+
 def _cut_points(rows: DataFrame, row_count: int, group: Column, position: Column) -> tuple[DataFrame | None, int]:
     """The sorted positions at which to cut each large group, and the length of the longest such list."""
     slice_rows = _rows_per_slice(rows.sparkSession, row_count)

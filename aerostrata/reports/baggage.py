@@ -8,6 +8,7 @@ from aerostrata.operators import ordered
 from aerostrata.operators.joins import enrich
 from aerostrata.operators.statistics import distribution
 from aerostrata.plans.datasets import Datasets
+from aerostrata.plans.layout import BAGGAGE_EVENTS_CLEAN
 from aerostrata.plans.marts import delay_label
 from aerostrata.reports.rotations import link_legs, timed_legs
 
@@ -22,11 +23,12 @@ def bag_journeys(spark: SparkSession, location: str) -> DataFrame:
     A path is joined in pieces of bounded size first, so a tag with a vast number of scans never needs more memory
     than the text of its path.
     """
-    scans = Datasets(spark, location).bag_scans()
+    data = Datasets(spark, location)
     numbered = ordered.scan(
-        scans.select("bag_tag_id", *SCAN_ORDER, "flight_id", "airport_code", "baggage_status"),
+        data.bag_scans().select("bag_tag_id", *SCAN_ORDER, "flight_id", "airport_code", "baggage_status"),
         ["bag_tag_id"],
         SCAN_ORDER,
+        is_stored=data.is_stored(BAGGAGE_EVENTS_CLEAN),
         number=ordered.row_number(),
         after=ordered.following("airport_code"),
     )
@@ -55,11 +57,13 @@ def bag_journeys(spark: SparkSession, location: str) -> DataFrame:
 
 def baggage_handling_times(spark: SparkSession, location: str) -> DataFrame:
     """The minutes that bags take from one scan to the next inside an airport, per pair of statuses."""
-    scans = Datasets(spark, location).bag_scans().dropna(subset="event_time_utc")
+    data = Datasets(spark, location)
+    scans = data.bag_scans().dropna(subset="event_time_utc")
     linked = ordered.scan(
         scans.select("bag_tag_id", *SCAN_ORDER, "airport_code", "baggage_status"),
         ["bag_tag_id"],
         SCAN_ORDER,
+        is_stored=data.is_stored(BAGGAGE_EVENTS_CLEAN),
         before=ordered.previous("event_time_utc", "airport_code", "baggage_status"),
     )
     steps = linked.where("before.airport_code = airport_code").select(

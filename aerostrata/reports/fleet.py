@@ -7,7 +7,7 @@ from aerostrata.functions.measures import total
 from aerostrata.functions.timing import next_midnight_date
 from aerostrata.operators.history import attribute_changes, flag_overlaps, point_in_time_join, ruling_periods
 from aerostrata.operators.materialize import pin
-from aerostrata.plans import feeds
+from aerostrata.plans import feeds, layout
 from aerostrata.plans.cleaning import AIRCRAFT_ATTRIBUTES, VERSION_ORDER
 from aerostrata.plans.datasets import Datasets
 from aerostrata.plans.marts import flight_date, is_delayed, with_single_route
@@ -43,7 +43,9 @@ def flight_aircraft_as_of(spark: SparkSession, location: str) -> DataFrame:
     data = Datasets(spark, location)
     reports = data.flight_events().select("event_id", "flight_id", "aircraft_id", "scheduled_departure_utc")
     attributes = ("tail_number", "manufacturer", "model", "seat_capacity", "operational_status")
-    return _with_aircraft(reports, data.aircraft_history(), *attributes).drop("cdc_event_id", "effective_to")
+    is_stored = data.is_stored(layout.FLIGHT_EVENTS_CLEAN)
+    joined = _with_aircraft(reports, data.aircraft_history(), *attributes, is_stored=is_stored)
+    return joined.drop("cdc_event_id", "effective_to")
 
 
 def departures_by_aircraft_status(spark: SparkSession, location: str) -> DataFrame:
@@ -116,10 +118,12 @@ def fleet_capacity_by_day(spark: SparkSession, location: str) -> DataFrame:
     return _on_dates(levels, dates).select("snapshot_date", "airline_code", *figures)
 
 
-def _with_aircraft(departures: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
+def _with_aircraft(departures: DataFrame, history: DataFrame, *attributes: str, is_stored: bool = False) -> DataFrame:
     """Add the ``attributes`` and the validity of the aircraft version in force at the scheduled departure."""
     versions = history.select("aircraft_id", *attributes, *VERSION_ORDER, "effective_to")
-    return point_in_time_join(departures, versions, ["aircraft_id"], VERSION_ORDER, "scheduled_departure_utc")
+    return point_in_time_join(
+        departures, versions, ["aircraft_id"], VERSION_ORDER, "scheduled_departure_utc", facts_are_stored=is_stored
+    )
 
 
 def _on_dates(levels: DataFrame, dates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from aerostrata.functions.timing import minutes_between, time_bucket
 from aerostrata.operators import ordered
 from aerostrata.operators.dedup import reduce_to_greatest
 from aerostrata.plans.datasets import Datasets
+from aerostrata.plans.layout import FLIGHT_EVENTS_CLEAN
 from aerostrata.plans.marts import REPORT_ORDER, expected
 
 # The statuses in the order in which a flight passes them.
@@ -43,11 +44,13 @@ def flight_milestones(spark: SparkSession, location: str) -> DataFrame:
 
 def flight_status_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often flights go from one status to another, how long that takes and how much delay it adds."""
-    events = Datasets(spark, location).flight_events().dropna(subset="event_time_utc")
+    data = Datasets(spark, location)
+    events = data.flight_events().dropna(subset="event_time_utc")
     steps = ordered.scan(
         events.select("flight_id", *REPORT_ORDER, "status", "delay_minutes"),
         ["flight_id"],
         REPORT_ORDER,
+        is_stored=data.is_stored(FLIGHT_EVENTS_CLEAN),
         before=ordered.previous("event_time_utc", "status", "delay_minutes"),
     )
     return (
@@ -66,9 +69,10 @@ def flight_plan_changes(spark: SparkSession, location: str) -> DataFrame:
 
     A missing value is no change: each known value is compared with the last known one before it.
     """
-    reports = Datasets(spark, location).flight_events().dropna(subset="event_time_utc")
+    data = Datasets(spark, location)
+    reports = data.flight_events().dropna(subset="event_time_utc").select("flight_id", *REPORT_ORDER, *PLAN)
     former = {f"former_{name}": ordered.known_before(F.col(name)) for name in PLAN}
-    plans = ordered.scan(reports.select("flight_id", *REPORT_ORDER, *PLAN), ["flight_id"], REPORT_ORDER, **former)
+    plans = ordered.scan(reports, ["flight_id"], REPORT_ORDER, is_stored=data.is_stored(FLIGHT_EVENTS_CLEAN), **former)
     pairs = ", ".join(f"'{name}', string(former_{name}), string({name})" for name in PLAN)
     compared = plans.selectExpr("*", f"stack({len(PLAN)}, {pairs}) AS (attribute, old_value, new_value)")
     departure = F.coalesce("scheduled_departure_utc", "former_scheduled_departure_utc")

@@ -77,10 +77,11 @@ def test_scans_equal_a_walk_through_each_group(spark, dice, either_size):
     assert records(scanned.orderBy("position")) == sorted(expected, key=lambda row: row["position"])
 
 
-def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large, override):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large, override, is_stored):
     override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
-    scanned = ordered.scan(rows, ["key"], ["id"], number=ordered.row_number())
+    scanned = ordered.scan(rows, ["key"], ["id"], is_stored, number=ordered.row_number())
     per_task = scanned.where("number = id + 1").groupBy(F.spark_partition_id()).count()
     sizes = [count for count, in tuples(per_task, "count")]
     assert sum(sizes) == 20_000

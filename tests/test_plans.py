@@ -7,7 +7,7 @@ import pytest
 from aerostrata.operators.joins import KeySet, enrich
 from aerostrata.plans import feeds, layout, marts, reconciliation
 from aerostrata.plans.datasets import Datasets
-from aerostrata.reports import delays, quality
+from aerostrata.reports import baggage, delays, fleet, flights, quality
 
 
 @pytest.fixture
@@ -83,3 +83,15 @@ def test_reconciliation_counts_from_flights_that_were_deduplicated_once(spark, s
     text = plan(reconciliation.layer_reconciliation(spark, sample), "formatted")
     assert "hashpartitioning(event_id" not in text
     assert text.count("/flight_events.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    "report, table",
+    [
+        (fleet.flight_aircraft_as_of, layout.FLIGHT_EVENTS_CLEAN),
+        (flights.flight_plan_changes, layout.FLIGHT_EVENTS_CLEAN),
+        (baggage.bag_journeys, layout.BAGGAGE_EVENTS_CLEAN),
+    ],
+)
+def test_a_stored_table_without_large_groups_is_ordered_without_a_checkpoint(spark, sample_lake, plan, report, table):
+    assert sample_lake.table(table).name in plan(report(spark, sample_lake.root))
