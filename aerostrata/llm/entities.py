@@ -22,15 +22,31 @@ GIVEN_NAMES = {
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
+    ("Arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم".split(),
+    ("Arabic", "male"): "أحمد إبراهيم خالد عمر محمد يوسف".split(),
+    ("Hebrew", "female"): "אסתר מרים נועה רבקה רחל שרה".split(),
+    ("Hebrew", "male"): "אברהם דוד יוסף יעקב יצחק משה".split(),
+    ("Devanagari", "female"): "अनीता गीता नेहा पूजा प्रिया सुनीता".split(),
+    ("Devanagari", "male"): "अमित राजेश राहुल विजय संजय सुरेश".split(),
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address that introduce a name.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
+# Those of Arabic, Hebrew and Hindi, which have no capitals to show a name.
+_CASELESS_TITLES = "السيد السيدة الدكتور الدكتورة מר גברת श्री श्रीमती डॉ".split()
+# Forms of address that follow a name in Chinese, Japanese and Korean.
+_CHINESE_TITLE, _JAPANESE_TITLE, _KOREAN_TITLE = "先生|女士|小姐", "さん|様", " ?[씨님]"
+# The most common Chinese and Korean family names, each of one character.
+_CHINESE_FAMILIES, _KOREAN_FAMILIES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑", "김이박최정강조윤장임한오서신권"
 # Small words that stand inside a full name.
 _PARTICLES = "al bin da de del den der di du la le van von".split()
 # Words that end the name of a street.
 _STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+# The same in German, and the words that begin the name of a street in French and Spanish.
+_GERMAN_STREET_TYPES = "allee gasse platz strasse straße weg".split()
+_FRENCH_STREET_TYPES = "allée avenue boulevard chemin impasse quai rue".split()
+_SPANISH_STREET_TYPES = "avenida calle paseo plaza".split()
 # Endings that show the gender of a surname. None ends in another, so a name has only one reading.
 _SURNAME_ENDINGS = "ski ska ová ova dóttir ский ская ов ова ев ева ин ина ος ου ης η ας α".split()
 
@@ -40,6 +56,24 @@ _HEX = r"\p{XDigit}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _STREET_TYPE = f" (?:{'|'.join(_STREET_TYPES)})"
 _KEY_PREFIX = r"AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"
+_CASELESS_NAME = r"\p{Lo}[\p{Lo}\p{M}]{0,40}+"
+_NAME_WORD = f"{_NAME}|{_CASELESS_NAME}"
+
+_GERMAN_STREET, _FRENCH_STREET, _SPANISH_STREET = (
+    f"(?i:{'|'.join(types)})" for types in (_GERMAN_STREET_TYPES, _FRENCH_STREET_TYPES, _SPANISH_STREET_TYPES)
+)
+_OF_THE = "(?:de l'|d'|(?:de l[ao]s?|de[ls]?|du) )?"
+_HOUSE_NUMBER = r"\d{1,3}+[a-zA-Z]?"
+_STREET = "|".join(
+    [
+        rf"\d{{1,5}}+[A-Z]?(?: {_NAME}){{1,3}}?{_STREET_TYPE}",
+        rf"{_HOUSE_NUMBER},? {_FRENCH_STREET} {_OF_THE}{_NAME}(?: (?!{_SPANISH_STREET} ){_NAME})?",
+        rf"(?=[ACPacp]){_SPANISH_STREET} {_OF_THE}{_NAME}(?: {_NAME})?,? {_HOUSE_NUMBER}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})\p{{Lu}}\p{{Ll}}{{2,40}}?(?:er )?{_GERMAN_STREET} {_HOUSE_NUMBER}",
+    ]
+)
+# The words in the body of a street address that say nothing about the place.
+STREET_WORDS = rf"(?<!\p{{L}})(?:{_FRENCH_STREET}|{_SPANISH_STREET}) {_OF_THE}|{_GERMAN_STREET}(?= \d)"
 
 
 @dataclass(frozen=True)
@@ -97,9 +131,9 @@ KINDS = {
     BANK_ACCOUNT: Kind(
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){2,6}(?: \d{1,3})?)", head="[A-Z]{2}", is_number=True
     ),
-    STREET_ADDRESS: Kind(rf"\d{{1,5}}+[A-Z]?(?: {_NAME}){{1,3}}?{_STREET_TYPE}", tail=_STREET_TYPE, ignores_case=True),
+    STREET_ADDRESS: Kind(_STREET, tail=_STREET_TYPE, ignores_case=True),
     GIVEN_NAME: Kind("|".join(ALL_GIVEN_NAMES)),
-    SURNAME: Kind(_NAME, tail="|".join(_SURNAME_ENDINGS), ignores_case=True),
+    SURNAME: Kind(_NAME_WORD, tail="|".join(_SURNAME_ENDINGS), ignores_case=True),
     SECRET: Kind(".+", head=_KEY_PREFIX),
 }
 
@@ -110,7 +144,7 @@ _IDENTIFIER = "|".join(
         rf"(?=[\d(+])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in _NUMBERS.values())}){_END}(?!\.\d)",
         rf"(?={_HEX}{{2,4}}+[:-])(?:{'|'.join(kind.pattern for kind in _DEVICES.values())}){_END}",
         KINDS[BANK_ACCOUNT].pattern + _END,
-        KINDS[STREET_ADDRESS].pattern + _WORD_END,
+        f"(?:{_STREET}){_WORD_END}",
         rf"(?=[\w/+-]{{8}})(?:(?:{_KEY_PREFIX})(?=[a-z_-]{{0,64}}+[A-Z\d])[\w-]{{16,}}+"
         r"""|(?=[A-Za-z_/+-]{0,64}+\d)(?<=(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?)[\w/+-]++)""",
     ]
@@ -123,24 +157,47 @@ _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? (?:\p{{Ll}}{{2,3}}+ ){{0,2}}+\p{{Lu}})(?<!\p{{L}})"
     rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_PART}))((?:{_GIVEN} ){{0,3}}{_NAME_PART}(?: {_NAME_PART})?)"
 )
+# Without capitals only a form of address shows a name. The word after a title and any given names is its last.
+_CASELESS_FULL_NAME = r"(?=\p{Lo})(?:%s)" % "|".join(
+    [
+        rf"(?<= )(?<=(?<![\p{{L}}\p{{M}}])(?:{'|'.join(_CASELESS_TITLES)})\.? )"
+        rf"(?!(?:{'|'.join(_CASELESS_TITLES)})\.? )(?:{_GIVEN} ){{0,3}}{_CASELESS_NAME}",
+        rf"[{_CHINESE_FAMILIES}]\p{{IsHan}}{{0,2}}?(?={_CHINESE_TITLE})",
+        rf"(?<!\p{{IsHan}})[\p{{IsHan}}&&\p{{Lo}}]{{2,5}}?(?={_JAPANESE_TITLE})",
+        rf"(?<!\p{{L}})[{_KOREAN_FAMILIES}]\p{{IsHangul}}{{2}}(?={_KOREAN_TITLE})",
+    ]
+)
 
 
 def has_mentions(text: Column) -> Column:
-    """Whether a text holds an identifier, or a surname after a title or a known given name."""
-    return text.rlike(f"{_START}(?:{_IDENTIFIER}|{_FULL_NAME})")
+    """Whether a text holds an identifier, or a name with a form of address or a known given name."""
+    return text.rlike(f"{_START}(?:{_IDENTIFIER}|{_FULL_NAME}|{_CASELESS_FULL_NAME})")
 
 
 def names_in(text: Column) -> Column:
     """The distinct words of the full names in a text, without titles, initials and particles."""
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_START + _FULL_NAME), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0))
+    cased = F.regexp_extract_all(text, F.lit(_START + _FULL_NAME), 1)
+    caseless = F.regexp_extract_all(text, F.lit(_START + _CASELESS_FULL_NAME), 0)
+    return F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", cased, caseless), F.lit(_NAME_WORD), 0))
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these ``names``, which then also count where they stand alone."""
+    """The pattern of all mentions in a text with these ``names``, which then also count where they stand alone.
+
+    Chinese, Japanese and Korean names touch the words around them, so one of a single character needs its title.
+    """
+
+    def in_context(name: Column) -> Column:
+        return (
+            F.when(name.rlike(r"^\p{Lu}"), F.concat(F.lit(r"(?<!\p{L})"), name, F.lit(_WORD_END)))
+            .when(name.rlike(r"^\p{IsHan}$"), F.concat(name, F.lit(f"(?={_CHINESE_TITLE})")))
+            .when(name.rlike(r"^[\p{IsHan}\p{IsHangul}]"), name)
+            .otherwise(F.concat(F.lit(r"(?<![\p{L}\p{M}])"), name, F.lit(r"(?![\p{L}\p{M}])")))
+        )
+
     # In descending order a double name comes before its first half.
-    listed = F.array_join(F.sort_array(names, asc=False), "|")
-    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=\p{Lu})(?<!\p{L})(?:"), listed, F.lit(f"){_WORD_END}")))
+    listed = F.array_join(F.transform(F.sort_array(names, asc=False), in_context), "|")
+    any_name = F.when(F.size(names) > 0, F.concat(F.lit(r"|(?=[\p{Lu}\p{Lo}])(?:"), listed, F.lit(")")))
     return F.concat_ws("", F.lit(f"{_START}(?:{_IDENTIFIER}"), any_name, F.lit(")"))
 
 

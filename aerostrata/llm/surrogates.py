@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm import entities
 from aerostrata.llm.corpus import attach, digest, matching, or_empty
-from aerostrata.llm.entities import BANK_ACCOUNT, CARD, GIVEN_NAME, IP_ADDRESS, SURNAME, kind_is
+from aerostrata.llm.entities import BANK_ACCOUNT, CARD, GIVEN_NAME, IP_ADDRESS, STREET_ADDRESS, SURNAME, kind_is
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import enrich
 from aerostrata.operators.materialize import pin, pin_and_measure
@@ -59,7 +59,8 @@ def replace_entities(docs: DataFrame, key: str, into: str = "entities") -> DataF
     same result.
 
     Args:
-        key: The secret behind all draws. Whoever has it can test guesses at the real values.
+        key: The secret behind all draws. Whoever has it can test guesses at the real values, and so can whoever
+            reads the job's query plans, as in Spark's event log.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -149,6 +150,7 @@ def _draw(seeded: DataFrame, attempt: int) -> DataFrame:
     drawn = (
         F.when(F.col("kind") == CARD, F.concat(account, check_digit.cast("string")))
         .when(F.col("kind") == BANK_ACCOUNT, _with_iban_check(F.col("plain"), value))
+        .when(F.col("kind") == STREET_ADDRESS, _with_street_words(F.col("plain"), template))
         .when((F.col("kind") == IP_ADDRESS) & F.lit(attempt < 2 * FORMAT_DRAWS), address)
         .otherwise(F.col("plain"))
     )
@@ -195,6 +197,12 @@ def _with_iban_check(drawn: Column, real: Column) -> Column:
     return F.concat(F.lpad(check.cast("string"), 2, "0"), F.substr(drawn, F.lit(3)))
 
 
+def _with_street_words(drawn: Column, real: Column) -> Column:
+    """``drawn`` with the word for the type of street, and any article after it, where ``real`` has them."""
+    start = F.regexp_instr(real, F.lit(entities.STREET_WORDS))
+    return F.when(start > 0, F.overlay(drawn, F.regexp_extract(real, entities.STREET_WORDS, 0), start)).otherwise(drawn)
+
+
 def _with_separators(number: Column, layout: Column) -> Column:
     slots = F.regexp_replace(layout, r"\p{Alnum}", "#")
 
