@@ -23,6 +23,7 @@ from aerostrata.llm.corpus import or_empty, spare_name, with_fields
 from aerostrata.operators.materialize import pin_and_measure
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_LANGUAGES = 512
 
 _MAX_ORDER = 6
@@ -90,7 +91,7 @@ class LanguageModel:
         names = np.full(len(texts), UNDETERMINED, object)
         scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
         if self.trees:
-            judged = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+            judged = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
             bits = self.code_lengths(texts)[:, judged]
             names[judged] = np.array(list(self.trees), object)[bits.argmin(axis=0)]
             scores[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
