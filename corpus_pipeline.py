@@ -2,26 +2,34 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given.
+
+As a program, it takes the corpus folder and an output folder, and goes on where an earlier run stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.llm import bpe, decontamination, language, simhash, surrogates
 from aerostrata.llm.corpus import configure_for_texts, or_empty, read_table, spare_name, with_fields
 from aerostrata.llm.queries import surrogate_key, train_language_model
-from aerostrata.session import scratch_folder
+from aerostrata.llm.stages import run_stages
+from aerostrata.session import build_session, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the texts that are in none of them.
 
-    Null texts and those without a letter go. A missing label is no reason to go, but without any label all go.
+    Null texts and those without a letter go. A missing label is no reason to go, so if there is no label to learn
+    from, all other texts stay.
     """
     configure_for_texts(spark)
-    return language.keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return language.keep_identified(docs, model) if model.trees else docs.where(F.col("text").rlike(language.LETTER))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +79,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage and read back for the next."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *_, last = run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus")).values()
+    return spark.read.parquet(last)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep the result of every stage under an output folder, and print its rows and place."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of an interrupted run over the same corpus")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    for name, folder in run_stages(spark, STAGES, options.corpus, options.output).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
