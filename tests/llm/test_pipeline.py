@@ -47,5 +47,17 @@ def test_each_stage_does_its_part(spark, corpus, tokenizer, monkeypatch):
     assert not any(value in rewritten for value in (ADDRESS, "Elizabeth", "Kalomi"))
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    rows = [(1, prose(1, 20), None), (2, "12 34", None), (3, None, None)]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == rows[:1]
+
+
+def test_the_program_reports_each_stage(corpus, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    corpus_pipeline.main([corpus([*CLEAN[:6], (30, None)]), f"{tmp_path}/output"])
+    assert capsys.readouterr().out == f"language_id: 6 rows in file:{tmp_path}/output/language_id/attempt_1\n"
+
+
 def test_an_empty_corpus(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []
