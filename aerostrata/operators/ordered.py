@@ -148,8 +148,8 @@ def scan(
             F.struct(*(each.across(F.col(name), slices).alias(name) for name, each in scans.items())).alias("_carry"),
         )
     )
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    local = sliced.select(*rows.columns, "_slice", *(each.within(window).alias(name) for name, each in scans.items()))
+    dealt, window = _deal_slices(sliced), Window.partitionBy("_task", *keys, "_slice").orderBy(*order_by)
+    local = dealt.select(*rows.columns, "_slice", *(each.within(window).alias(name) for name, each in scans.items()))
     # There is one carry per slice, and _MAX_SLICES bounds the slices whatever the size of the input.
     joined = local.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
     final = (each.combine(F.col(name), F.col("_carry")[name]).alias(name) for name, each in scans.items())
@@ -175,7 +175,7 @@ def _cut_points(rows: DataFrame, row_count: int, group: Column, position: Column
         return None, 0
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
-        rows.sample(step / slice_rows, seed=0)
+        rows.sample(fraction=step / slice_rows, seed=0)
         .groupBy(group.alias("_group"))
         .agg(F.sort_array(F.collect_list(position)).alias("_sample"))
         .where(F.size("_sample") >= 2 * step)
@@ -184,9 +184,12 @@ def _cut_points(rows: DataFrame, row_count: int, group: Column, position: Column
     return pin_and_measure(cuts, F.coalesce(F.max(F.size("_cuts")), F.lit(0)))
 
 
+def _task_count(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _rows_per_slice(spark: SparkSession, row_count: int) -> int:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slice_count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    slice_count = min(_SLICES_PER_PARTITION * _task_count(spark), _MAX_SLICES)
     return max(row_count // slice_count, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
 
 
@@ -201,6 +204,13 @@ def _assign_slices(rows: DataFrame, cuts: DataFrame, most_cuts: int, position: C
     return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
+def _deal_slices(sliced: DataFrame) -> DataFrame:
+    """Send the slices of a group to one ``_task`` after another. Hashing them would pile several up in some tasks."""
+    tasks = _task_count(sliced.sparkSession)
+    task = F.pmod(F.hash("_group").cast("bigint") + F.col("_slice"), F.lit(tasks)).cast("int")
+    return sliced.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

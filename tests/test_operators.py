@@ -85,7 +85,7 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_large, override, is_s
     per_task = scanned.where("number = id + 1").groupBy(F.spark_partition_id()).count()
     sizes = [count for count, in tuples(per_task, "count")]
     assert sum(sizes) == 20_000
-    assert max(sizes) < 20_000 / 3
+    assert max(sizes) < 20_000 / 6
 
 
 def test_as_of_join_finds_the_latest_earlier_state(spark, dice, either_size):
