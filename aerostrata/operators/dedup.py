@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.operators.materialize import broadcast_limit, pin
+
+_BYTES_PER_WORD = 32
+_LEAST_WORDS = 1024
+_BITS_OF_HASH = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {place}) & 63))" for place in (46, 52, 58))
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order_by``; nulls lose and null keys form one group.
@@ -22,3 +28,31 @@ def reduce_to_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[
     reduced = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_winner"), *measures)
     winner = [name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns]
     return reduced.select(*winner, *reduced.columns[len(keys) + 1 :])
+
+
+class RepeatedKeys:
+    """Tells, without shuffling them, the rows whose key may occur more than once in ``rows`` from all others.
+
+    Only a hash of each key is shuffled. The repeated hashes make a Bloom filter that always fits a broadcast. It
+    misses no repeated key, and lets more single keys pass as it fills up, so an exact step must follow. Null is a key
+    like any other.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {kind})' for key, kind in rows.select(*keys).dtypes)})"
+        self._word = f"pmod(_hash, {max(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, _LEAST_WORDS)})"
+        repeated = rows.groupBy(F.expr(self._hash).alias("_hash")).count().where("count > 1")
+        words = repeated.groupBy(F.expr(self._word).alias("_word")).agg(F.expr(f"bit_or({_BITS_OF_HASH}) AS _bits"))
+        self._words = F.broadcast(pin(words))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """All ``rows`` of the repeated keys, and all those of a few other keys."""
+        return self._filter(rows, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that :meth:`keep` leaves out."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        is_marked = f"_word = {self._word} AND (({_BITS_OF_HASH}) & ~_bits) = 0"
+        return rows.join(self._words, F.expr(is_marked.replace("_hash", self._hash)), how)

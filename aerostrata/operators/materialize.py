@@ -41,9 +41,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(pinned) if fits_broadcast(rows.sparkSession, size) else pinned.hint("merge")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a join side may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a join side of ``size`` bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(spark)
 
 
 def size_in_bytes(rows: DataFrame) -> Column:

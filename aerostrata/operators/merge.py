@@ -7,10 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.operators.dedup import greatest_per_key
+from aerostrata.operators.dedup import RepeatedKeys, greatest_per_key
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet
-from aerostrata.operators.materialize import pin, pin_and_measure, size_in_bytes
+from aerostrata.operators.materialize import fits_broadcast, pin, pin_and_measure, size_in_bytes
 from aerostrata.sources.tables import Table
 
 _MAX_KEY_RANGES = 32
@@ -64,6 +64,9 @@ class Upsert:
     Nothing is written before :meth:`commit`. Tables derived from this one should be updated first: if the job is
     then interrupted, a rerun finds the same effect and completes it.
 
+    Of a delivery whose keys are too many to broadcast, only the rows that may have a rival are compared. All other
+    rows, incoming or stored, are written from where they lie.
+
     Attributes:
         added: The incoming rows that win.
         added_keys: Their keys, for updating derived tables.
@@ -79,42 +82,76 @@ class Upsert:
         keys: Sequence[str],
         order_by: Sequence[str],
         within: Collection[str] | None = None,
+        key_bytes: int | None = None,
     ):
-        """``within`` names the only partitions that can hold the incoming keys; without it they are searched for."""
-        self._table = table
+        """``within`` names the only partitions that can hold the incoming keys; without it they are searched for.
+
+        A caller that has pinned ``incoming`` already passes the ``key_bytes`` that it measured on the way.
+        """
+        self._table, self._keys = table, keys
         table.open_for(incoming)
-        offers = greatest_per_key(incoming, keys, list(dict.fromkeys([*order_by, *incoming.columns])))
-        if table.partitions():
-            offers, key_bytes = pin_and_measure(offers, size_in_bytes(offers.select(*keys)))
-            offered = KeySet(offers, keys, key_bytes)
-            if within is None:
-                within = table.partitions_of(offered.keep(table.read().where(_key_ranges(table, offers, keys[0]))))
-            changes = _contest(offers, offered.keep(table.read(within)), keys, order_by)
+        if key_bytes is None:
+            incoming, key_bytes = pin_and_measure(incoming, size_in_bytes(incoming.select(*keys)))
+        holders = table.read(within) if table.partitions() else None
+        if holders is not None and within is None:
+            holders = holders.where(_key_ranges(table, incoming, keys[0]))
+
+        self._unrivalled = None
+        if fits_broadcast(table.spark, key_bytes):
+            self._disputed, offers = KeySet(incoming, keys, key_bytes), incoming
+            if holders is not None and within is None:
+                holders = table.read(table.partitions_of(self._disputed.keep(holders)))
         else:
-            changes, key_bytes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)}), None
+            sides = (side.select(*keys) for side in (incoming, holders) if side is not None)
+            self._disputed = RepeatedKeys(union_all(sides), keys)
+            offers, self._unrivalled = self._disputed.keep(incoming), table.place(self._disputed.exclude(incoming))
+
+        offers = greatest_per_key(offers, keys, list(dict.fromkeys([*order_by, *incoming.columns])))
+        if holders is None:
+            changes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)})
+        else:
+            changes = _contest(offers, self._disputed.keep(holders), keys, order_by)
         partition = table.partitioning.name()
         changes, touched = pin_and_measure(changes, F.collect_set(F.struct(partition, "_stored")))
         self.partitions = {name for name, _ in touched}
         self._losing_partitions = {name for name, loses_a_row in touched if loses_a_row}
 
-        winners = changes.where("NOT _stored")
+        winners = changes.where("NOT _stored").select(*incoming.columns, "_contested")
         self.added = winners.select(*incoming.columns)
+        if self._unrivalled:
+            self.partitions |= self._unrivalled.partitions
+            self.added = table.gather(self.added).unionByName(self._unrivalled.rows)
+            winners = winners.unionByName(self._disputed.exclude(incoming).withColumn("_contested", F.lit(False)))
         self.removed = changes.where("_stored").select(*incoming.columns)
         self.actions = winners.select(*keys, F.expr("IF(_contested, 'UPDATED', 'INSERTED') AS merge_action"))
-        self.added_keys = KeySet(self.added, keys, key_bytes)
+        self.added_keys = KeySet(winners, keys, key_bytes)
+        self._winners = winners.drop("_contested")
         self._displaced = KeySet(self.removed, keys, key_bytes)
 
     def merged_partitions(self) -> DataFrame:
         """All rows that :attr:`partitions` will hold once the upsert is committed."""
-        return _merged(self._table, self.partitions, self._displaced, self.added)
+        if not self._losing_partitions:
+            return self._table.read(self.partitions).unionByName(self._winners)
+        if self._unrivalled:
+            return union_all([*self._staying(self.partitions), self._winners])
+        return _merged(self._table, self.partitions, self._displaced, self._winners)
 
     def commit(self) -> None:
         """Write the changes to the table. Partitions that lose a row are rewritten; the others are appended to."""
         table, losing = self._table, self._losing_partitions
-        if losing:
-            replace_keys(table, self._displaced, self.added.where(table.belongs_to(losing)), losing)
+        arriving = self.added.where(table.belongs_to(losing))
+        if losing and self._unrivalled:
+            undisputed, unbeaten = self._staying(losing)
+            table.rewrite_partitions(union_all([undisputed, arriving, table.gather(unbeaten)]), losing, regroup=False)
+        elif losing:
+            replace_keys(table, self._displaced, arriving, losing)
         if self.partitions - losing:
-            table.append(self.added.where(~table.belongs_to(losing)))
+            table.append(self.added.where(~table.belongs_to(losing)), not self._unrivalled)
+
+    def _staying(self, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that had no rival, and the others that were not displaced. Only those need an exact join."""
+        stored = self._table.read(partitions)
+        return self._disputed.exclude(stored), self._displaced.exclude(self._disputed.keep(stored))
 
 
 def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ BUCKET_BYTES_SETTING = "spark.aerostrata.bucketBytes"
 DEFAULT_BUCKET_BYTES = 32 * 1024 * 1024
 FIRST_BUCKETS = 16
 
+MIN_FILE_ROWS_SETTING = "spark.aerostrata.minFileRows"
+DEFAULT_MIN_FILE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -43,6 +46,15 @@ class TableSpec:
     sorted_by: str | None = None
 
 
+@dataclass(frozen=True)
+class Placement:
+    """Some ``rows`` that can be written without regrouping, their number and the ``partitions`` they belong to."""
+
+    rows: DataFrame
+    row_count: int
+    partitions: set[str]
+
+
 class Lakehouse:
     """The tables under ``root``. The names of their schemas begin with the name of that folder."""
 
@@ -168,6 +180,24 @@ class Table:
         """Whether a row with the table's columns belongs to one of ``partitions``."""
         return self.partitioning.name().isin(sorted(partitions))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that those of a partition lie together, and can be written without regrouping."""
+        return rows.withColumn("_target", self.partitioning.value()).hint("rebalance", "_target").drop("_target")
+
+    def place(self, rows: DataFrame) -> Placement:
+        """Count the files that ``rows`` would make where they lie, and gather them only if those would be small.
+
+        Rows in order of arrival tend to lie by day already. Counting reads few columns and shuffles no row.
+        """
+        split = self.partitioning
+        pieces = rows.select(F.spark_partition_id().alias("_task"), split.value().alias(split.column))
+        per_partition = pieces.groupBy(*pieces.columns).count().groupBy(split.stored_name().alias("name"))
+        counted = per_partition.agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
+        row_count, extra_files = sum(each.rows for each in counted), sum(each.files - 1 for each in counted)
+        least = int(self.spark.conf.get(MIN_FILE_ROWS_SETTING, str(DEFAULT_MIN_FILE_ROWS)))
+        placed = rows if extra_files * least <= row_count else self.gather(rows)
+        return Placement(placed, row_count, {each.name for each in counted})
+
     def mount(self, parquet_path: str) -> None:
         """Let Parquet data from elsewhere answer to the table's name, as a read-only view."""
         self.lake.ensure_schema(self.spec.layer)
@@ -189,9 +219,9 @@ class Table:
         The old rows and columns stay readable until all new rows are written, so a failed job leaves them as they were.
 
         Rows are shuffled so that each partition gets few files. Pass ``regroup=False`` to spare that shuffle if
-        they come straight from a table that is split the same way.
+        they come straight from a table that is split the same way, or from :meth:`place`.
         """
-        stored = self._regrouped(rows) if regroup else self._as_stored(rows)
+        stored = self._arranged(rows, regroup)
         self.finish_rewrite()
         if not self.exists():
             self._redefine(stored.schema, self._write(stored, "static"))
@@ -205,10 +235,10 @@ class Table:
             stored.write.mode("overwrite").parquet(self._staged_rows)
             self._swap(whole=True)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows to the table."""
         self.open_for(rows)
-        self._regrouped(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        self._arranged(rows, regroup).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
     def append_load(self, rows: DataFrame, load_id: int) -> None:
         """Add rows to a table split by load, once however often the load is retried. New columns widen the table."""
@@ -219,13 +249,13 @@ class Table:
             rows.write.mode("overwrite").parquet(folder)
         self._add_partitions({str(load_id)})
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str], regroup: bool = True) -> None:
         """Make ``rows``, computed from other tables, the whole content of ``partitions``; all others stay untouched."""
         self.open_for(rows)
         if partitions:
-            self._overwrite(self._regrouped(rows), partitions)
+            self._overwrite(self._arranged(rows, regroup), partitions)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str], regroup: bool = True) -> None:
         """Like :meth:`overwrite_partitions`, for ``rows`` that are computed from the table itself.
 
         Swapping Parquet folders is not atomic, and such rows could not be computed again from a half-swapped table.
@@ -234,9 +264,9 @@ class Table:
         """
         self.open_for(rows)
         if self.partitions().isdisjoint(partitions):
-            self.overwrite_partitions(rows, partitions)
+            self.overwrite_partitions(rows, partitions, regroup)
             return
-        written = self._write(self._regrouped(rows), "static", self._staged_rows)
+        written = self._write(self._arranged(rows, regroup), "static", self._staged_rows)
         self._swap(leaving=sorted(self.partitions() & {*partitions, *written}), arriving=sorted(written))
 
     def fit_buckets(self) -> None:
@@ -247,7 +277,7 @@ class Table:
         limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
         needed = files.total_bytes(self.spark, self.path) // limit + 1
         if needed > self._buckets():
-            spread = self._regrouped(self.read(), self.spec.partitioning.into(2 * needed))
+            spread = self._arranged(self.read(), split=self.spec.partitioning.into(2 * needed))
             written = self._write(spread, "static", self._staged_rows)
             self._swap(leaving=sorted(self.partitions()), arriving=sorted(written), buckets=2 * needed)
 
@@ -309,12 +339,13 @@ class Table:
     def _stored_split(self) -> list[str]:
         return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
 
-    def _regrouped(self, rows: DataFrame, split: Partitioning | None = None) -> DataFrame:
-        """Group rows for writing: few files per partition, while an oversized partition is spread over tasks."""
+    def _arranged(self, rows: DataFrame, regroup: bool = True, split: Partitioning | None = None) -> DataFrame:
+        """Sort rows for writing. Regrouping gives few files per partition, and spreads an oversized one over tasks."""
         split = split or self.partitioning
         if not split:
             return rows
-        grouped = rows.withColumn(split.column, split.value()).hint("rebalance", split.column)
+        stored = rows.withColumn(split.column, split.value())
+        grouped = stored.hint("rebalance", split.column) if regroup else stored
         return grouped.sortWithinPartitions(split.column, self.spec.sorted_by) if self.spec.sorted_by else grouped
 
     def _write(self, stored: DataFrame, overwrite_mode: str, path: str | None = None) -> set[str]:

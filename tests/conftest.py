@@ -5,6 +5,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from aerostrata.operators import dedup, merge, quality
 from aerostrata.operators.materialize import BROADCAST_BYTES_SETTING
 from aerostrata.operators.ordered import MIN_SLICE_ROWS_SETTING
 from aerostrata.plans import feeds, workflow
@@ -80,6 +81,20 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of rows that go into each shuffle by which a merge or a rebuild picks a key's survivor."""
+    counts = []
+
+    def counting(rows, keys, order_by):
+        counts.append(rows.count())
+        return dedup.greatest_per_key(rows, keys, order_by)
+
+    for module in (merge, quality):
+        monkeypatch.setattr(module, "greatest_per_key", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample():
     return data_folder("sf0.001")

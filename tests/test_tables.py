@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from aerostrata.operators.dedup import RepeatedKeys
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys
 from aerostrata.sources import files
 from aerostrata.sources.compaction import compact, compact_loads
@@ -208,3 +209,21 @@ def test_loads_are_combined_on_each_side_of_a_boundary_and_not_stored_again(lake
     table.read_stream()
     with pytest.raises(ValueError, match="stream"):
         compact_loads(table)
+
+
+def test_a_large_delivery_compares_only_the_rows_that_have_a_rival(lake, rows, as_if_large, compared):
+    table = lake.table(DAILY)
+    old, new = ([(f"{name}{n}", DAY_1, 1) for n in range(200)] for name in ("old", "new"))
+    upsert(table, rows(*old, (None, DAY_1, 1), ("stays", DAY_1, 5)))
+    actions = upsert(table, rows(*new, (None, DAY_2, 2), ("stays", DAY_2, 4), ("twice", None, 1), ("twice", None, 2)))
+    assert compared == [0, 4]
+    assert set(actions) == {(None, "UPDATED"), ("twice", "INSERTED"), *((key, "INSERTED") for key, *_ in new)}
+    assert tuples(table.read()) == tuples(rows(*old, *new, (None, DAY_2, 2), ("stays", DAY_1, 5), ("twice", None, 2)))
+
+
+def test_a_crowded_filter_misses_no_repeated_key_and_parts_no_key(spark, as_if_large):
+    keys = spark.range(60_000).union(spark.range(30_000))
+    repeated = RepeatedKeys(keys, ["id"])
+    kept, others = ([key for (key,) in side(keys).collect()] for side in (repeated.keep, repeated.exclude))
+    assert min(others) >= 30_000 and len(kept) > 60_000
+    assert len(kept) + len(others) == 90_000 and set(kept).isdisjoint(others)
