@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.operators.materialize import pin
+from aerostrata.operators.dedup import RepeatedKeys
+from aerostrata.operators.materialize import pin, pin_and_measure
 from aerostrata.operators.profiling import row_counts
+from aerostrata.operators.quality import Refiner
 from aerostrata.plans import cleaning, feeds, incremental, layout
 from aerostrata.plans.datasets import Datasets
 from aerostrata.session import concurrently
@@ -17,12 +18,11 @@ from aerostrata.sources.landing import Feed
 from aerostrata.sources.partitioning import LOAD_ID
 from aerostrata.sources.tables import Lakehouse, TableSpec
 
-# The bronze feed of each table, and the function that turns its rows into the table's.
-_RECIPES: dict[TableSpec, tuple[Feed, Callable[[DataFrame], DataFrame]]] = {
-    layout.FLIGHT_EVENTS_CLEAN: (feeds.FLIGHT_EVENTS, cleaning.FLIGHTS.clean),
-    layout.FLIGHT_EVENTS_QUARANTINE: (feeds.FLIGHT_EVENTS, cleaning.rejected_flights),
-    layout.WEATHER_EVENTS_CLEAN: (feeds.WEATHER_EVENTS, cleaning.WEATHER.clean),
-    layout.BAGGAGE_EVENTS_CLEAN: (feeds.BAGGAGE_EVENTS, cleaning.BAGGAGE.clean),
+# The bronze feed of each clean event table, and what clean means for it.
+_RECIPES: dict[TableSpec, tuple[Feed, Refiner]] = {
+    layout.FLIGHT_EVENTS_CLEAN: (feeds.FLIGHT_EVENTS, cleaning.FLIGHTS),
+    layout.WEATHER_EVENTS_CLEAN: (feeds.WEATHER_EVENTS, cleaning.WEATHER),
+    layout.BAGGAGE_EVENTS_CLEAN: (feeds.BAGGAGE_EVENTS, cleaning.BAGGAGE),
 }
 
 
@@ -36,13 +36,12 @@ def rebuild(lake: Lakehouse, tables: tuple[TableSpec, ...] = layout.SILVER_TABLE
     """
 
     def build(spec: TableSpec) -> int | None:
-        if spec == layout.FLIGHT_EVENTS_CLEAN:
-            return _store_flights(lake, lake.table(feeds.FLIGHT_EVENTS.table).read())
+        if spec in _RECIPES:
+            return _store_events(lake, spec)
         if spec == layout.AIRCRAFT_HISTORY:
             _store_history(lake, lake.table(feeds.AIRCRAFT_CDC_EVENTS.table).read())
         else:
-            feed, refine = _RECIPES[spec]
-            lake.table(spec).replace(refine(lake.table(feed.table).read()))
+            lake.table(spec).replace(cleaning.rejected_flights(lake.table(feeds.FLIGHT_EVENTS.table).read()))
         return None
 
     sources = [lake.table(feed.table) for feed in feeds.EVENT_FEEDS if set(tables) == set(layout.SILVER_TABLES)]
@@ -73,7 +72,8 @@ def flight_events_clean(spark: SparkSession, location: str) -> DataFrame:
 
 def flight_events_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the quarantine: every invalid flight report, repeats included, with the first rule it breaks."""
-    return _rebuilt(Datasets(spark, location), layout.FLIGHT_EVENTS_QUARANTINE)
+    data = Datasets(spark, location)
+    return data.store(layout.FLIGHT_EVENTS_QUARANTINE, cleaning.rejected_flights(data.bronze(feeds.FLIGHT_EVENTS)))
 
 
 def weather_events_clean(spark: SparkSession, location: str) -> DataFrame:
@@ -114,13 +114,19 @@ def current_aircraft(spark: SparkSession, location: str) -> DataFrame:
     return current.select(*cleaning.AIRCRAFT_SNAPSHOT.columns, *cleaning.VERSION_ORDER)
 
 
-def _store_flights(lake: Lakehouse, raw: DataFrame) -> int:
-    """Store the clean reports, and count the valid ones on their way into deduplication."""
-    table, observation = lake.table(layout.FLIGHT_EVENTS_CLEAN), Observation()
-    valid = cleaning.FLIGHTS.valid(raw).observe(observation, F.count("*").alias("rows"))
-    table.replace(cleaning.FLIGHTS.deduplicate(valid))
-    # Spark drops a stage without rows from its plan, and the count with it.
-    return observation.get["rows"] if table.partitions() else 0
+def _store_events(lake: Lakehouse, spec: TableSpec) -> int:
+    """Store a clean event table and return the number of valid rows. Only those that may have a copy are compared."""
+    feed, refiner = _RECIPES[spec]
+    source, table = lake.table(feed.table), lake.table(spec)
+    raw = source.read()
+    if LOAD_ID in raw.columns:
+        # Bronze is read more than once, so a load that lands meanwhile has to stay out.
+        raw = source.read(source.partitions())
+    valid, repeated = refiner.valid(raw), RepeatedKeys(refiner.standardize(raw), [refiner.key])
+    single = table.place(repeated.exclude(valid))
+    copies, copy_count = pin_and_measure(repeated.keep(valid), F.count("*"))
+    table.replace(single.rows.unionByName(table.gather(refiner.deduplicate(copies))), regroup=False)
+    return single.row_count + copy_count
 
 
 def _store_history(lake: Lakehouse, raw: DataFrame) -> None:
@@ -133,5 +139,5 @@ def _store_history(lake: Lakehouse, raw: DataFrame) -> None:
 
 
 def _rebuilt(data: Datasets, spec: TableSpec) -> DataFrame:
-    feed, refine = _RECIPES[spec]
-    return data.store(spec, refine(data.bronze(feed)))
+    feed, refiner = _RECIPES[spec]
+    return data.store(spec, refiner.clean(data.bronze(feed)))

@@ -177,3 +177,14 @@ def test_a_small_delivery_leaves_most_files_of_a_large_history_untouched(spark,
     incremental.merge_aircraft_changes(lake, second)
     assert len(before & set(history.read().inputFiles())) > 0.6 * len(before)
     assert_same_rows(history.read(), cleaning.aircraft_versions(cleaning.AIRCRAFT_CHANGES.clean(both)))
+
+
+def test_a_rebuild_compares_only_the_reports_that_have_copies(spark, lake, compared):
+    first = [flight(event_id=str(n)) for n in range(200)]
+    late = [flight(event_id=" 7", scheduled_departure_utc=stamp(30), event_time_utc=stamp(11)), flight(status=None)]
+    for load_id, reports in enumerate((first, late)):
+        lake.table(feeds.FLIGHT_EVENTS.table).append_load(raw(spark, feeds.FLIGHT_EVENTS, reports), load_id)
+    assert silver.rebuild(lake, (layout.FLIGHT_EVENTS_CLEAN,)) == 201
+    assert compared == [2]
+    expected = cleaning.FLIGHTS.clean(raw(spark, feeds.FLIGHT_EVENTS, first + late))
+    assert_same_rows(lake.table(layout.FLIGHT_EVENTS_CLEAN).read(), expected)
