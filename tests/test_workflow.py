@@ -188,3 +188,19 @@ def test_a_rebuild_compares_only_the_reports_that_have_copies(spark, lake, compa
     assert compared == [2]
     expected = cleaning.FLIGHTS.clean(raw(spark, feeds.FLIGHT_EVENTS, first + late))
     assert_same_rows(lake.table(layout.FLIGHT_EVENTS_CLEAN).read(), expected)
+
+
+def test_a_load_that_lands_during_a_rebuild_waits_for_the_rerun(spark, lake, compared, monkeypatch):
+    source, clean = lake.table(feeds.FLIGHT_EVENTS.table), lake.table(layout.FLIGHT_EVENTS_CLEAN)
+    source.append_load(raw(spark, feeds.FLIGHT_EVENTS, [flight(), flight(event_id="e2")]), 0)
+    replace = Table.replace
+
+    def land_first(table, *arguments, **options):
+        source.append_load(raw(spark, feeds.FLIGHT_EVENTS, [flight(gate="G2")]), 1)
+        replace(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", land_first)
+    for gate in ("G1", "G2"):
+        silver.rebuild(lake, (clean.spec,))
+        assert tuples(clean.read(), "event_id", "gate") == [("e1", gate), ("e2", "G1")]
+    assert compared == [0, 2]
