@@ -4,6 +4,8 @@ Event tables are split by day. Deliveries concern the last few days, so a merge
 summary of a day depends on the flight reports of that day alone.
 """
 
+from functools import partial
+
 from aerostrata.sources.partitioning import BY_LOAD, IN_ONE_PIECE, Partitioning, by_day, by_hash
 from aerostrata.sources.tables import TableSpec
 
@@ -12,13 +14,16 @@ BY_OBSERVATION_DAY = by_day("observation_time_utc")
 BY_EVENT_DAY = by_day("event_time_utc")
 BY_AIRCRAFT = by_hash("aircraft_id")
 
-FLIGHT_EVENTS_CLEAN = TableSpec(
+# Tables with a row per event hold most of the bytes, so they get the tighter codec.
+_event_table = partial(TableSpec, compression="zstd")
+
+FLIGHT_EVENTS_CLEAN = _event_table(
     "silver", "flight_events_clean", "One valid row per flight report", BY_DEPARTURE_DAY, sorted_by="event_id"
 )
-WEATHER_EVENTS_CLEAN = TableSpec(
+WEATHER_EVENTS_CLEAN = _event_table(
     "silver", "weather_events_clean", "One valid row per observation", BY_OBSERVATION_DAY, sorted_by="weather_event_id"
 )
-BAGGAGE_EVENTS_CLEAN = TableSpec(
+BAGGAGE_EVENTS_CLEAN = _event_table(
     "silver", "baggage_events_clean", "One valid row per bag scan", BY_EVENT_DAY, sorted_by="baggage_event_id"
 )
 AIRCRAFT_CHANGES = TableSpec(
@@ -34,7 +39,7 @@ MERGED_LOADS = TableSpec("monitoring", "merged_loads", "The bronze load up to wh
 FLIGHT_OPERATIONS_SUMMARY = TableSpec(
     "gold", "flight_operations_summary", "Delays per day, airline, route and status", Partitioning("flight_date")
 )
-FLIGHT_DELAY_FEATURES = TableSpec(
+FLIGHT_DELAY_FEATURES = _event_table(
     "gold", "flight_delay_features", "Flight reports with route, newest weather and delay label", BY_DEPARTURE_DAY
 )
 LATEST_WEATHER = TableSpec("gold", "latest_weather", "Each airport's newest clean observation", IN_ONE_PIECE)

@@ -76,7 +76,8 @@ class Feed:
     @property
     def table(self) -> TableSpec:
         """The bronze table, with one partition per load."""
-        return TableSpec("bronze", self.name, self.comment, BY_LOAD, {"source_system": self.source_system})
+        properties = {"source_system": self.source_system}
+        return TableSpec("bronze", self.name, self.comment, BY_LOAD, properties, compression="zstd")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,7 @@ class TableSpec:
     """The place, purpose and layout of a table. Its columns are those of the rows written to it.
 
     Files are sorted by the column ``sorted_by``, so that a search for some of its values can skip most of them.
+    ``compression`` is their Parquet codec; files of different codecs can lie side by side.
     """
 
     layer: str
@@ -44,6 +45,7 @@ class TableSpec:
     partitioning: Partitioning | None = None
     properties: Mapping[str, str] = field(default_factory=dict, compare=False)
     sorted_by: str | None = None
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,7 @@ class Table:
         self._streamed_file = f"{self.path}/_streamed"
         self._staged_rows = f"{lake.root}/staging/{spec.layer}/{spec.name}/rows"
         self._swap_file = f"{lake.root}/staging/{spec.layer}/{spec.name}/swap.json"
+        self._codec = {"compression": spec.compression} if spec.compression else {}
         self._is_registered = False
 
     @property
@@ -246,7 +249,7 @@ class Table:
         self._add_columns(rows.schema)
         folder = f"{self.path}/{LOAD_ID}={load_id}"
         if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").parquet(folder, **self._codec)
         self._add_partitions({str(load_id)})
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str], regroup: bool = True) -> None:
@@ -353,11 +356,11 @@ class Table:
         options = {"path": path or self.path, "mode": "overwrite", "partitionOverwriteMode": overwrite_mode}
         split = self.spec.partitioning
         if not split:
-            stored.write.format("parquet").save(**options)
+            stored.write.format("parquet").save(**options, **self._codec)
             return set()
         observation = Observation()
         watched = stored.observe(observation, F.collect_set(split.stored_name()).alias("written"))
-        watched.write.format("parquet").partitionBy(split.column).save(**options)
+        watched.write.format("parquet").partitionBy(split.column).save(**options, **self._codec)
         return set(observation.get["written"])
 
     def _redefine(self, schema: StructType, partitions: set[str]) -> None:
@@ -387,10 +390,11 @@ class Table:
     def _register(self, schema: StructType) -> None:
         self.lake.ensure_schema(self.spec.layer)
         layout = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
+        codec = f"OPTIONS (compression {_quote(self.spec.compression)})" if self._codec else ""
         properties = {"quality": self.spec.layer, **self.spec.properties}
         assignments = ", ".join(f"{_quote(key)} = {_quote(value)}" for key, value in properties.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet {codec} {layout} "
             f"LOCATION {_quote(self.path)} COMMENT {_quote(self.spec.comment)} TBLPROPERTIES ({assignments})"
         )
         self._is_registered = True

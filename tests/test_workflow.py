@@ -204,3 +204,10 @@ def test_a_load_that_lands_during_a_rebuild_waits_for_the_rerun(spark, lake, com
         silver.rebuild(lake, (clean.spec,))
         assert tuples(clean.read(), "event_id", "gate") == [("e1", gate), ("e2", "G1")]
     assert compared == [0, 2]
+
+
+def test_tables_with_a_row_per_event_are_stored_with_the_tighter_codec(spark, sample_lake, lake):
+    incremental.merge_flights(lake, raw(spark, feeds.FLIGHT_EVENTS, [flight()]), load_id=0)
+    specs = (feeds.FLIGHT_EVENTS.table, layout.BAGGAGE_EVENTS_CLEAN, layout.FLIGHT_DELAY_FEATURES)
+    for table in (*map(sample_lake.table, specs), lake.table(layout.FLIGHT_EVENTS_CLEAN)):
+        assert {path.split(".")[-2] for path in table.read().inputFiles()} == {"zstd"}
