@@ -136,6 +136,26 @@ class Upsert:
             return union_all([*self._staying(self.partitions), self._winners])
         return _merged(self._table, self.partitions, self._displaced, self._winners)
 
+    def update_derived(self, derived: Table, rows: DataFrame) -> None:
+        """Give the added keys their new ``rows``, computed from :attr:`added`, in a table that is split the same way.
+
+        Only the partitions that hold one of those keys are rewritten; the others are appended to.
+        """
+        derived.open_for(rows)
+        losing = set()
+        if self.partitions & derived.partitions():
+            held = derived.read(self.partitions).select(*self._keys, derived.partitioning.name().alias("_partition"))
+            measures = F.struct(F.collect_set("_partition"), size_in_bytes(held.select(*self._keys)))
+            stale, (losing, key_bytes) = pin_and_measure(self.added_keys.keep(held), measures)
+        if self._unrivalled:
+            rows = derived.place(rows).rows
+        if losing:
+            staying = KeySet(stale, self._keys, key_bytes).exclude(derived.read(losing))
+            regroup = not (self._unrivalled and fits_broadcast(derived.spark, key_bytes))
+            derived.rewrite_partitions(staying.unionByName(rows.where(derived.belongs_to(losing))), losing, regroup)
+        if self.partitions.difference(losing):
+            derived.append(rows.where(~derived.belongs_to(losing)), not self._unrivalled)
+
     def commit(self) -> None:
         """Write the changes to the table. Partitions that lose a row are rewritten; the others are appended to."""
         table, losing = self._table, self._losing_partitions

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aerostrata.functions.timing import time_bucket
-from aerostrata.operators.dedup import reduce_to_greatest
 from aerostrata.operators.frames import union_all
 from aerostrata.operators.joins import KeySet
-from aerostrata.operators.materialize import pin, pin_and_measure
+from aerostrata.operators.materialize import pin, pin_and_measure, size_in_bytes
 from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys, replace_keys
 from aerostrata.plans import feeds, incremental, layout, marts
 from aerostrata.plans.cleaning import FLIGHTS, QUARANTINE_REASON
 from aerostrata.plans.layout import BY_DEPARTURE_DAY, BY_EVENT_DAY
 from aerostrata.session import concurrently
-from aerostrata.sources.partitioning import BY_LOAD, by_day, days_around
+from aerostrata.sources.partitioning import BY_LOAD, NULL_PARTITION, by_day, days_around
 from aerostrata.sources.tables import Lakehouse, Table, TableSpec
 from aerostrata.streaming.runner import each_batch
 
@@ -56,13 +55,13 @@ def refine(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     clean, quarantine = lake.table(CLEAN_EVENTS), lake.table(QUARANTINE)
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        batch, days = _with_days(batch)
+        batch, days, _ = _with_days(clean, batch, FLIGHTS.key)
         is_valid = F.isnull(QUARANTINE_REASON)
-        valid = batch.where(is_valid).drop(QUARANTINE_REASON)
+        valid = FLIGHTS.deduplicate(batch.where(is_valid).drop(QUARANTINE_REASON))
         store_valid = partial(insert_new_keys, clean, valid, [FLIGHTS.key], days)
         concurrently(lake.spark, [store_valid, partial(quarantine.append_load, batch.where(~is_valid), batch_number)])
 
-    both = union_all([_winning_reports(reports), FLIGHTS.rejected(reports, QUARANTINE_REASON)])
+    both = union_all([_tracked_reports(reports), FLIGHTS.rejected(reports, QUARANTINE_REASON)])
     return each_batch(both, clean.checkpoint, apply, output_mode="update")
 
 
@@ -79,7 +78,7 @@ def operations_summary(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
         incremental.resummarize(summary, upsert)
         upsert.commit()
 
-    return each_batch(_winning_reports(reports), events.checkpoint, apply, output_mode="update")
+    return each_batch(_tracked_reports(reports), events.checkpoint, apply, output_mode="update")
 
 
 def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -90,10 +89,10 @@ def delay_features(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         upsert = _offer(events, batch, FLIGHTS.key, FLIGHTS.precedence())
         enriched = marts.delay_features(upsert.added, routes.read(), weather.read(), is_latest=True)
-        replace_keys(features, upsert.added_keys, enriched, upsert.partitions)
+        upsert.update_derived(features, enriched)
         upsert.commit()
 
-    return each_batch(_winning_reports(reports), events.checkpoint, apply, output_mode="update")
+    return each_batch(_tracked_reports(reports), events.checkpoint, apply, output_mode="update")
 
 
 def status_board(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -103,8 +102,8 @@ def status_board(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         _offer(board, batch, "flight_id", BOARD_COLUMNS).commit()
 
-    latest = _winners(FLIGHTS.valid(reports).select("flight_id", *BOARD_COLUMNS), "flight_id", BOARD_COLUMNS)
-    return each_batch(latest, board.checkpoint, apply, output_mode="update")
+    tracked = _tracked(FLIGHTS.valid(reports).select("flight_id", *BOARD_COLUMNS), "flight_id")
+    return each_batch(tracked, board.checkpoint, apply, output_mode="update")
 
 
 def airport_delay_windows(reports: DataFrame, lake: Lakehouse) -> DataStreamWriter:
@@ -127,24 +126,56 @@ def airport_delay_windows(reports: DataFrame, lake: Lakehouse) -> DataStreamWrit
     return each_batch(departures, seen.checkpoint, apply)
 
 
-def _winners(reports: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """For each key of a micro-batch, its greatest row so far and the ``days`` of all its rows, from the state store."""
-    return reduce_to_greatest(reports, [key], order_by, F.collect_set(BY_DEPARTURE_DAY.name()).alias("days"))
+def _tracked(reports: DataFrame, key: str) -> DataFrame:
+    """The ``reports``, and a row with just a ``_span`` for each of their keys that has ever been on several days.
 
+    The state store holds four numbers per hashed key, and no report passes through it. Keys with the same hash share
+    a span, which only widens it.
+    """
+    day = BY_DEPARTURE_DAY.value()
+    seen = reports.select(F.xxhash64(key).alias("key_hash"), day.alias("day")).groupBy("key_hash")
+    spans = seen.agg(
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+        F.count("day").alias("dated_rows"),
+        F.max(F.isnull("day")).alias("undated"),
+    )
+    moved = spans.where("first < last OR (undated AND dated_rows > 0)")
+    span = F.struct("first", "last", (F.col("dated_rows") > 2).alias("has_more"), "undated")
+    return union_all([reports, moved.select(span.alias("_span"))])
 
-def _winning_reports(reports: DataFrame) -> DataFrame:
-    return _winners(FLIGHTS.valid(reports), FLIGHTS.key, FLIGHTS.precedence())
 
+def _tracked_reports(reports: DataFrame) -> DataFrame:
+    return _tracked(FLIGHTS.valid(reports), FLIGHTS.key)
 
-def _with_days(winners: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Pin a micro-batch of :func:`_winners`, and list the only days on which a table can hold its keys."""
-    pinned, days = pin_and_measure(winners, F.array_distinct(F.flatten(F.collect_set(F.sort_array("days")))))
-    return pinned.drop("days"), days
 
+def _with_days(table: Table, batch: DataFrame, key: str) -> tuple[DataFrame, set[str], int]:
+    """Pin a micro-batch of :func:`_tracked`.
 
-def _offer(table: Table, winners: DataFrame, key: str, order_by: Sequence[str]) -> Upsert:
-    rows, days = _with_days(winners)
-    return Upsert(table, rows, [key], order_by, within=days)
+    Returns:
+        Its reports, the only days on which ``table`` can hold their keys, and the bytes that those keys take.
+    """
+    span = F.col("_span")
+    table.finish_rewrite()
+
+    def lies_in_span(name: Column) -> Column:
+        day = name.try_cast("date")
+        is_end = (day == span["first"]) | (day == span["last"])
+        is_between = span["has_more"] & day.between(span["first"], span["last"])
+        return F.when(name == NULL_PARTITION, span["undated"]).otherwise(is_end | is_between)
+
+    own_days = F.collect_set(F.when(span.isNull(), BY_DEPARTURE_DAY.name()))
+    stored_days = F.lit(sorted(table.partitions()) if table.exists() else []).cast("array<string>")
+    former_days = F.array_distinct(F.flatten(F.collect_set("_span")))
+    located = batch.withColumn("_span", F.when(span.isNotNull(), F.filter(stored_days, lies_in_span)))
+    measures = F.struct(own_days, former_days, size_in_bytes(batch.select(key)))
+    pinned, (own, former, key_bytes) = pin_and_measure(located, measures)
+    return pinned.where(span.isNull()).drop("_span"), {*own, *former}, key_bytes
+
+
+def _offer(table: Table, batch: DataFrame, key: str, order_by: Sequence[str]) -> Upsert:
+    rows, days, key_bytes = _with_days(table, batch, key)
+    return Upsert(table, rows, [key], order_by, days, key_bytes)
 
 
 def _slide() -> Column:

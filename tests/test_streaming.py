@@ -139,3 +139,28 @@ def test_a_trigger_reads_no_day_that_its_rows_have_nothing_to_do_with(spark, lak
     run(11, 491)
     assert len(unrelated) >= 10
     assert lake.table(flights.STATUS_BOARD).read([str(at(10).date()), str(at(490).date())]).count() == 4
+
+
+@pytest.fixture
+def report_flights(lake, landing):
+    """Deliver flight reports and run one job on them."""
+
+    def run(job, *reports):
+        deliver(landing, feeds.FLIGHT_EVENTS, reports)
+        bronze.ingest(lake, str(landing), [feeds.FLIGHT_EVENTS])
+        drain(STREAM_JOBS[job](lake))
+
+    return run
+
+
+def test_a_day_that_only_gains_features_keeps_its_files(spark, lake, awkward, report_flights, either_size):
+    lake.table(feeds.ROUTES.table).mount(f"{awkward}/routes.parquet")
+    gold.store_latest_weather(lake, Datasets(spark, awkward).weather())
+    features, report = lake.table(layout.FLIGHT_DELAY_FEATURES), partial(flight, route_id="unlisted")
+    report_flights("delay_features", report(), report(event_id="moves", scheduled_departure_utc=stamp(50)))
+    before = set(tuples(features.read().where("event_id = 'e1'").selectExpr("input_file_name() AS path")))
+
+    report_flights("delay_features", report(event_id="e2"), report(event_id="moves", event_time_utc=stamp(60)))
+    assert before < set(tuples(features.read().selectExpr("input_file_name() AS path")))
+    days = features.read().selectExpr("event_id", "to_date(scheduled_departure_utc) AS day")
+    assert tuples(days) == [(event_id, at(0).date()) for event_id in ("e1", "e2", "moves")]
