@@ -227,3 +227,14 @@ def test_a_crowded_filter_misses_no_repeated_key_and_parts_no_key(spark, as_if_l
     kept, others = ([key for (key,) in side(keys).collect()] for side in (repeated.keep, repeated.exclude))
     assert min(others) >= 30_000 and len(kept) > 60_000
     assert len(kept) + len(others) == 90_000 and set(kept).isdisjoint(others)
+
+
+@pytest.mark.parametrize("day, is_shuffled", [("id DIV 100", False), ("id % 4", True)], ids=["in_order", "scattered"])
+def test_a_replacement_shuffles_only_scattered_rows_and_sorts_its_files(spark, lake, day, is_shuffled):
+    table = lake.table(TableSpec("silver", "sorted", "Sorted by key", by_day("time"), sorted_by="key"))
+    events = spark.range(400, numPartitions=4).selectExpr("-id AS key", f"timestamp_seconds(86400 * ({day})) AS time")
+    placed = table.place(events)
+    assert (placed.rows is not events, placed.row_count) == (is_shuffled, 400)
+    table.replace(placed.rows, regroup=False)
+    stored = [[key for key, _ in spark.read.parquet(path).collect()] for path in table.read().inputFiles()]
+    assert [len(keys) for keys in stored] == [100] * 4 and all(keys == sorted(keys) for keys in stored)
