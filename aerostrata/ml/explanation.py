@@ -6,26 +6,30 @@ from pyspark.sql import functions as F
 
 from aerostrata.ml import classifier, registry, training
 from aerostrata.operators.frames import union_all
-from aerostrata.operators.joins import enrich
-from aerostrata.operators.materialize import pin
+from aerostrata.operators.joins import KeySet
+from aerostrata.operators.materialize import as_lookup, pin
 from aerostrata.plans.datasets import Datasets
 
+# A flight with more feature rows than this is summed up where its rows lie, instead of in one task.
+CROWDED_FLIGHT_ROWS = 10_000
+
 
 def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     """How far each feature moves the log-odds of a delay from their average, per flight and overall (null flight).
 
     The log-odds are a sum with one term per feature, so a feature's contribution is its term less that term's
     average: its exact Shapley value. ``contribution`` is the mean over the rows and ``importance`` the mean size.
-    Each distinct token is scored once.
+    Each distinct token is scored once, and a flight becomes one row per feature only after the last shuffle.
     """
     tokenizer, *scoring = model.stages
-    tokens = tokenizer.transform(features).select("flight_id", F.explode("tokens").alias("token"))
+    tokens = tokenizer.transform(features).select(F.posexplode("tokens").alias("place", "token"))
 
-    single_tokens = tokens.groupBy("token").count().withColumn("tokens", F.array("token"))
+    counted = tokens.groupBy("token").agg(F.count("*").alias("count"), F.min("place").alias("place"))
+    single_tokens = counted.withColumn("tokens", F.array("token"))
     log_odds = F.log(F.col("delay_probability") / (1 - F.col("delay_probability")))
     terms = pin(
         classifier.score(PipelineModel(scoring), single_tokens).select(
-            "token", "count", training.feature_of("token").alias("feature"), log_odds.alias("term")
+            "place", "token", "count", training.feature_of("token").alias("feature"), log_odds.alias("term")
         )
     )
 
@@ -37,13 +41,43 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     overall = effects.groupBy("feature").agg(
         weighted_mean(F.col("effect")).alias("contribution"), weighted_mean(F.abs("effect")).alias("importance")
     )
-    per_flight = (
-        enrich(tokens, effects.select("token", "feature", "effect"), ["token"], "inner")
-        .groupBy("flight_id", "feature")
-        .agg(F.avg("effect").alias("contribution"), F.avg(F.abs("effect")).alias("importance"))
+    strongest_first = Window.orderBy(F.desc("importance"), "feature")
+    overall = overall.select(
+        F.lit(None).cast(features.schema["flight_id"].dataType).alias("flight_id"),
+        "*",
+        F.row_number().over(strongest_first).alias("importance_rank"),
+    )
+    places = dict(terms.select("feature", "place").distinct().collect())
+    if not places:
+        return overall
+
+    lookup = as_lookup(effects.select("token", "effect"))
+    crowded = KeySet(features.groupBy("flight_id").count().where(F.col("count") > CROWDED_FLIGHT_ROWS), ["flight_id"])
+    # A row's feature values take far fewer bytes than its effects, so rows meet before those are looked up.
+    parts = (crowded.exclude(features).repartition("flight_id"), crowded.keep(features))
+    return union_all([*(_per_flight(tokenizer.transform(part), places, lookup) for part in parts), overall])
+
+
+def _per_flight(tokenized: DataFrame, places: dict[str, int], effects: DataFrame) -> DataFrame:
+    """Average and rank the ``effects`` of each flight's tokens. ``places`` tells which token is which feature's."""
+    rows = tokenized.select("flight_id", *(F.col("tokens")[place].alias(f"token_{place}") for place in places.values()))
+    figures = []
+    for tie_break, (feature, place) in enumerate(sorted(places.items(), reverse=True)):
+        effect = f"effect_{place}"
+        rows = rows.join(effects.toDF(f"token_{place}", effect), f"token_{place}")
+        figures.append(
+            F.struct(
+                F.avg(F.abs(effect)).alias("importance"),
+                F.lit(tie_break).alias("tie_break"),
+                F.lit(feature).alias("feature"),
+                F.avg(effect).alias("contribution"),
+            )
+        )
+    flights = rows.groupBy("flight_id").agg(F.sort_array(F.array(*figures), asc=False).alias("strongest_first"))
+    ranked = flights.select("flight_id", F.posexplode_outer("strongest_first"))
+    return ranked.selectExpr(
+        "flight_id", "col.feature", "col.contribution", "col.importance", "pos + 1 AS importance_rank"
     )
-    strongest_first = Window.partitionBy("flight_id").orderBy(F.desc("importance"), "feature")
-    return union_all([per_flight, overall]).withColumn("importance_rank", F.row_number().over(strongest_first))
 
 
 def delay_feature_importance(spark: SparkSession, location: str) -> DataFrame:

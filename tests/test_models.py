@@ -1,5 +1,7 @@
 """The models beat their baselines on days that they never saw, and cope with little or odd data."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -156,3 +158,17 @@ def test_among_thousands_of_airports_a_rare_late_one_moves_the_prediction(spark,
     asked = spark.range(1).select(F.explode(F.lit(["RARE", "7"])).alias("origin_airport")).withColumns(others)
     scores = dict(tuples(classifier.score(model, asked), "origin_airport", "delay_probability"))
     assert scores["7"] == pytest.approx(0.2, abs=0.05) and scores["RARE"] > scores["7"] + 0.005
+
+
+def test_no_shuffle_carries_a_row_per_flight_and_feature(spark, trained, capsys, monkeypatch):
+    lake, _ = trained
+    model, features = registry.load(lake, classifier.MODEL_NAME), Datasets(spark, lake.root).delay_features()
+    explained = explanation.explain(model, features)
+    explained.explain()
+    assert not re.search(r"hashpartitioning\(flight_id#\d+, feature", capsys.readouterr().out)
+
+    rows = table(explained).fillna("all").sort_values(["importance", "feature"], ascending=[False, True])
+    assert (rows.groupby("flight_id").cumcount() + 1 == rows.importance_rank).all()
+    monkeypatch.setattr(explanation, "CROWDED_FLIGHT_ROWS", 3)
+    both = rows.merge(table(explanation.explain(model, features)).fillna("all"), "outer", ["flight_id", "feature"])
+    assert len(both) == len(rows) and np.allclose(both.contribution_x, both.contribution_y)
