@@ -63,9 +63,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
-    """The squared errors of scored rows beside the baseline's, and the area under the held-out ROC curve."""
-    figures = squared_errors(scored, "is_delayed", "delay_probability")
+    """The squared errors of scored rows, merged or not, beside the baseline's, and the held-out ROC curve's area."""
+    weight = training.WEIGHT if training.WEIGHT in scored.columns else None
+    figures = squared_errors(scored, "is_delayed", "delay_probability", weight)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="is_delayed")
+    if weight:
+        evaluator.setWeightCol(weight)
     has_both_labels = 0 < (figures["held_out_mean"] or 0) < 1
     return {**figures, "held_out_auc": evaluator.evaluate(scored.where("held_out")) if has_both_labels else None}
 

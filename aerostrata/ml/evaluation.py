@@ -6,18 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def squared_errors(scored: DataFrame, target: str, prediction: str) -> dict[str, float | None]:
-    """For the ``training`` and the ``held_out`` rows: their count, mean target, and both mean squared errors."""
+def squared_errors(
+    scored: DataFrame, target: str, prediction: str, weight: str | None = None
+) -> dict[str, float | None]:
+    """For the ``training`` and the ``held_out`` rows: their count, mean target, and both mean squared errors.
+
+    The column ``weight``, if given, tells how many rows each row stands for.
+    """
     actual, held_out = F.col(target).cast("double"), F.col("held_out")
-    training_mean = F.avg(F.when(~held_out, actual))
+    rows = F.col(weight) if weight else F.lit(1)
+
+    def mean(value: Column, belongs: Column) -> Column:
+        return F.sum(F.when(belongs, value * rows)) / F.sum(F.when(belongs & value.isNotNull(), rows))
+
+    training_mean = mean(actual, ~held_out)
 
     def figures(part: str, belongs: Column) -> list[Column]:
-        mean = F.avg(F.when(belongs, actual))
+        own_mean = mean(actual, belongs)
+        variance = mean(actual**2, belongs) - own_mean**2 if weight else F.var_pop(F.when(belongs, actual))
         return [
-            F.count_if(belongs).alias(f"{part}_rows"),
-            mean.alias(f"{part}_mean"),
-            F.avg(F.when(belongs, (actual - F.col(prediction)) ** 2)).alias(f"{part}_mse"),
-            (F.var_pop(F.when(belongs, actual)) + (mean - training_mean) ** 2).alias(f"{part}_baseline_mse"),
+            F.coalesce(F.sum(F.when(belongs, rows)), F.lit(0)).alias(f"{part}_rows"),
+            own_mean.alias(f"{part}_mean"),
+            mean((actual - F.col(prediction)) ** 2, belongs).alias(f"{part}_mse"),
+            (variance + (own_mean - training_mean) ** 2).alias(f"{part}_baseline_mse"),
         ]
 
     return scored.agg(*figures("training", ~held_out), *figures("held_out", held_out)).first().asDict()

@@ -35,6 +35,9 @@ BAND_WIDTHS = {
 
 HELD_OUT_DAYS = 7
 
+# The column that tells how many rows a merged row stands for.
+WEIGHT = "_row_count"
+
 # For L-BFGS, whose memory grows only linearly with the tokens. It usually converges within a few dozen passes.
 SOLVER_OPTIONS = {"standardization": False, "tol": 1e-5, "maxIter": 10_000}
 
@@ -75,13 +78,19 @@ def feature_of(token: str) -> Column:
     return F.substring_index(token, "=", 1)
 
 
+def merge_alike(rows: DataFrame, features: Sequence[str], *more: str) -> DataFrame:
+    """One row with its ``WEIGHT`` for all ``rows``, merged before or not, that agree in ``features`` and ``more``."""
+    columns = dict.fromkeys(name for feature in (*features, *more) for name in feature.split("*"))
+    return rows.groupBy(*columns).agg((F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")).alias(WEIGHT))
+
+
 class Examples:
     """Training rows as weighted vectors, on which any number of estimators can be fitted.
 
     Rows with the same features and target are merged, so an optimizer's passes cost far less than one over ``rows``.
 
     Args:
-        rows: The training rows.
+        rows: The training rows, or the pinned result of :func:`merge_alike` on them.
         features: See :func:`tokenizer`.
         target: The column to predict.
         anchors: Each is added as the target of a featureless row of negligible weight, which keeps a model defined
@@ -89,9 +98,11 @@ class Examples:
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], target: str, anchors: Sequence[float]):
-        columns = dict.fromkeys(name for feature in features for name in feature.split("*"))
-        weighted = rows.groupBy(*columns, F.col(target).alias("label")).agg(F.count("*").alias("weight"))
-        merged, self._row_count = pin_and_measure(weighted, total("weight"))
+        if WEIGHT in rows.columns:
+            self._row_count = rows.agg(total(WEIGHT)).first()[0]
+        else:
+            rows, self._row_count = pin_and_measure(merge_alike(rows, features, target), total(WEIGHT))
+        merged = rows.withColumns({"label": F.col(target), "weight": F.col(WEIGHT)})
         anchor_rows = literal_rows(
             rows.sparkSession,
             [([], label, _ANCHOR_WEIGHT) for label in anchors],

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.ml import classifier, registry, training
@@ -49,16 +49,25 @@ class Trial:
 
 
 def try_on_week(rows: DataFrame, candidates: Sequence[Settings], weeks_back: int) -> list[Trial]:
-    """Train each candidate on the ``rows`` before one week. Those with the same features share their examples."""
-    known = rows.withColumn("held_out", F.col("weeks_back") == weeks_back)
-    earlier, week = known.where(F.col("weeks_back") > weeks_back), known.where("held_out")
+    """Train each candidate on the ``rows`` before one week. Those with the same features share their examples.
+
+    Rows that no candidate can tell apart are merged first, so that no trial reads ``rows`` again.
+    """
+    features = (*classifier.FEATURES, *(pair for settings in candidates for pair in settings.interactions))
+
+    def merged(belongs: Column, held_out: bool) -> DataFrame:
+        alike = training.merge_alike(rows.where(belongs), features, "is_delayed")
+        return pin(alike).withColumn("held_out", F.lit(held_out))
+
+    earlier, week = merged(F.col("weeks_back") > weeks_back, False), merged(F.col("weeks_back") == weeks_back, True)
     examples = {each: classifier.examples(earlier, each) for each in {settings.interactions for settings in candidates}}
+    # The earlier rows only set the baseline, for which the number of each label is enough.
+    labels = pin(training.merge_alike(earlier, (), "is_delayed", "held_out"))
 
     def attempt(settings: Settings) -> Trial:
         model = settings.fit(examples[settings.interactions])
-        scored = pin(classifier.score(model, week).select("held_out", "is_delayed", "delay_probability"))
-        # The earlier rows only set the baseline, so they need no scores.
-        return Trial(settings, weeks_back, model, classifier.quality(union_all([scored, earlier])))
+        scored = pin(classifier.score(model, week).select(*labels.columns, "delay_probability"))
+        return Trial(settings, weeks_back, model, classifier.quality(union_all([scored, labels])))
 
     return concurrently(rows.sparkSession, (partial(attempt, settings) for settings in candidates))
 

@@ -172,3 +172,25 @@ def test_no_shuffle_carries_a_row_per_flight_and_feature(spark, trained, capsys,
     monkeypatch.setattr(explanation, "CROWDED_FLIGHT_ROWS", 3)
     both = rows.merge(table(explanation.explain(model, features)).fillna("all"), "outer", ["flight_id", "feature"])
     assert len(both) == len(rows) and np.allclose(both.contribution_x, both.contribution_y)
+
+
+@pytest.fixture
+def alike_features(spark):
+    """Two weeks of feature rows that differ only in their status and label."""
+    rows = spark.range(1400).selectExpr(
+        "string(id) AS event_id",
+        "timestamp_seconds(86400 * (id DIV 100)) AS scheduled_departure_utc",
+        "int(id < 700) AS weeks_back",
+        "string(id % 2) AS status",
+        "int(id % 6 = 0 OR id % 11 = 0) AS is_delayed",
+    )
+    return rows.withColumns({name: F.lit(1) for name in classifier.FEATURES if name != "status"})
+
+
+def test_a_trial_is_judged_on_merged_rows_as_on_single_ones(alike_features, monkeypatch):
+    judged, quality = [], classifier.quality
+    monkeypatch.setattr(classifier, "quality", lambda scored: judged.append(scored.count()) or quality(scored))
+    (trial,) = tuning.try_on_week(alike_features, [classifier.Settings()], weeks_back=0)
+    assert judged == [6]
+    single = classifier.score(trial.model, alike_features.withColumn("held_out", F.col("weeks_back") == 0))
+    assert trial.quality == pytest.approx({**quality(single), "training_mse": None})
