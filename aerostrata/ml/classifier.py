@@ -74,12 +74,21 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
 
 
 def train_and_save(lake: Lakehouse, features: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Train on all but the last week of ``features``, save the model and return the scores of all dated rows."""
+    """Train on all but the last week of ``features``, save the model and return the scores of all dated rows.
+
+    The model is fitted and judged on merged rows, since equal features get equal scores.
+    """
     rows = training.hold_out_last_week(features, flight_date())
-    model = settings.fit(examples(rows.where("NOT held_out"), settings.interactions))
-    scored = pin(score(model, rows).select("event_id", "held_out", "is_delayed", "delay_probability"))
-    registry.save(lake, MODEL_NAME, model, quality(scored))
-    return scored
+    earlier, week = (
+        training.merge_alike(rows.where(part), (*FEATURES, *settings.interactions), "is_delayed")
+        for part in ("NOT held_out", "held_out")
+    )
+    earlier = pin(earlier)
+    model = settings.fit(examples(earlier, settings.interactions))
+    merged = earlier.withColumn("held_out", F.lit(False)).union(week.withColumn("held_out", F.lit(True)))
+    outcome = ("held_out", "is_delayed", "delay_probability")
+    registry.save(lake, MODEL_NAME, model, quality(pin(score(model, merged).select(*outcome, training.WEIGHT))))
+    return score(model, rows).select("event_id", *outcome)
 
 
 def delay_classifier(spark: SparkSession, location: str) -> DataFrame:

@@ -194,3 +194,11 @@ def test_a_trial_is_judged_on_merged_rows_as_on_single_ones(alike_features, monk
     assert judged == [6]
     single = classifier.score(trial.model, alike_features.withColumn("held_out", F.col("weeks_back") == 0))
     assert trial.quality == pytest.approx({**quality(single), "training_mse": None})
+
+
+def test_saving_a_model_scores_alike_rows_once_and_still_returns_every_row(lake, alike_features, monkeypatch):
+    judged, quality = [], classifier.quality
+    monkeypatch.setattr(classifier, "quality", lambda scored: judged.append(scored.count()) or quality(scored))
+    scores = classifier.train_and_save(lake, alike_features)
+    assert judged == [8] and scores.count() == 1400
+    assert dict(tuples(lake.table(registry.MODEL_QUALITY).read(), "metric", "value")) == pytest.approx(quality(scores))
