@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from aerostrata.plans import cleaning, feeds, incremental, layout, maintenance, silver, workflow
+from aerostrata.plans import bronze, cleaning, feeds, incremental, layout, maintenance, silver, workflow
 from aerostrata.session import concurrently
 from aerostrata.sources.landing import LINEAGE
 from aerostrata.sources.tables import BUCKET_BYTES_SETTING, Lakehouse, Table
@@ -211,3 +211,12 @@ def test_tables_with_a_row_per_event_are_stored_with_the_tighter_codec(spark, sa
     specs = (feeds.FLIGHT_EVENTS.table, layout.BAGGAGE_EVENTS_CLEAN, layout.FLIGHT_DELAY_FEATURES)
     for table in (*map(sample_lake.table, specs), lake.table(layout.FLIGHT_EVENTS_CLEAN)):
         assert {path.split(".")[-2] for path in table.read().inputFiles()} == {"zstd"}
+
+
+def test_compacted_bronze_files_keep_the_tighter_codec(spark, lake):
+    feed = feeds.FLIGHT_EVENTS
+    for load_id in range(2):
+        lake.table(feed.table).append_load(raw(spark, feed, [flight(event_id=str(load_id))]), load_id)
+    bronze.compact(lake, feed)
+    (path,) = lake.table(feed.table).read().inputFiles()
+    assert path.endswith(".zstd.parquet") and tuples(lake.table(feed.table).read(), "event_id") == [("0",), ("1",)]
