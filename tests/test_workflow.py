@@ -220,3 +220,17 @@ def test_compacted_bronze_files_keep_the_tighter_codec(spark, lake):
     bronze.compact(lake, feed)
     (path,) = lake.table(feed.table).read().inputFiles()
     assert path.endswith(".zstd.parquet") and tuples(lake.table(feed.table).read(), "event_id") == [("0",), ("1",)]
+
+
+def test_a_large_delivery_of_reports_is_merged_and_summarized_once(spark, lake, as_if_large, compared):
+    def merge(load_id, reports):
+        delivery = raw(spark, feeds.FLIGHT_EVENTS, reports)
+        upsert = incremental.merge_flights(lake, delivery, load_id, update_summary=True)
+        return tuples(upsert.actions.groupBy("merge_action").count())
+
+    merge(0, [flight(event_id=str(n)) for n in range(100)])
+    second = [flight(event_id=str(n), scheduled_departure_utc=stamp(30)) for n in range(99, 200)]
+    assert merge(1, second) == [("INSERTED", 100), ("UPDATED", 1)] and compared == [0, 1]
+    assert merge(1, second) == []
+    summary = lake.table(layout.FLIGHT_OPERATIONS_SUMMARY).read()
+    assert tuples(summary, "flight_date", "flight_count") == [(at(0).date(), 99), (at(30).date(), 101)]
