@@ -164,3 +164,15 @@ def test_a_day_that_only_gains_features_keeps_its_files(spark, lake, awkward, re
     assert before < set(tuples(features.read().selectExpr("input_file_name() AS path")))
     days = features.read().selectExpr("event_id", "to_date(scheduled_departure_utc) AS day")
     assert tuples(days) == [(event_id, at(0).date()) for event_id in ("e1", "e2", "moves")]
+
+
+def test_a_report_is_found_on_a_middle_day_although_the_state_holds_no_report(spark, lake, report_flights):
+    def copy(time, hour):
+        return flight(event_time_utc=stamp(time), scheduled_departure_utc=stamp(hour))
+
+    report_flights("operations_summary", copy(1, 10), copy(3, 34), copy(2, 58))
+    report_flights("operations_summary", copy(4, 82))
+    summary = lake.table(layout.FLIGHT_OPERATIONS_SUMMARY).read()
+    assert tuples(summary, "flight_date", "flight_count") == [(at(82).date(), 1)]
+    state = spark.read.format("statestore").load(lake.table(flights.SUMMARIZED_EVENTS).checkpoint)
+    assert "string" not in state.schema.simpleString()
