@@ -176,3 +176,10 @@ def test_a_report_is_found_on_a_middle_day_although_the_state_holds_no_report(sp
     assert tuples(summary, "flight_date", "flight_count") == [(at(82).date(), 1)]
     state = spark.read.format("statestore").load(lake.table(flights.SUMMARIZED_EVENTS).checkpoint)
     assert "string" not in state.schema.simpleString()
+
+
+def test_a_large_batch_takes_a_flight_off_its_undated_place_on_the_board(lake, report_flights, as_if_large, compared):
+    report_flights("flight_status_board", flight(scheduled_departure_utc=None))
+    report_flights("flight_status_board", flight(event_id="e2"), flight(event_id="e3", flight_id="f2"))
+    assert tuples(lake.table(flights.STATUS_BOARD).read(), "flight_id", "event_id") == [("f1", "e2"), ("f2", "e3")]
+    assert compared == [0, 1]
