@@ -30,6 +30,11 @@ FIRST_BUCKETS = 16
 MIN_FILE_ROWS_SETTING = "spark.aerostrata.minFileRows"
 DEFAULT_MIN_FILE_ROWS = 5_000
 
+# A task sorts the rows that it writes to a split table. Events take over ten times their stored size in memory, so
+# with Spark's 128 MiB of files per task, every large write would go through local disk first.
+TASK_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+DEFAULT_TASK_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -62,6 +67,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         configure(spark)
+        spark.conf.set(TASK_BYTES_SETTING, spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.name = re.sub(r"[^a-z0-9]+", "_", self.root.rsplit("/", 1)[-1].lower())

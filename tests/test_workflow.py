@@ -8,7 +8,7 @@ import pytest
 from aerostrata.plans import bronze, cleaning, feeds, incremental, layout, maintenance, silver, workflow
 from aerostrata.session import concurrently
 from aerostrata.sources.landing import LINEAGE
-from aerostrata.sources.tables import BUCKET_BYTES_SETTING, Lakehouse, Table
+from aerostrata.sources.tables import BUCKET_BYTES_SETTING, MIN_FILE_ROWS_SETTING, Lakehouse, Table
 from tests.comparison import assert_as_defined, assert_same_rows, tuples
 from tests.made_up import aircraft_change, at, awkward_tables, deliver, flight, raw, route, stamp, write_extracts
 
@@ -234,3 +234,18 @@ def test_a_large_delivery_of_reports_is_merged_and_summarized_once(spark, lake,
     assert merge(1, second) == []
     summary = lake.table(layout.FLIGHT_OPERATIONS_SUMMARY).read()
     assert tuples(summary, "flight_date", "flight_count") == [(at(0).date(), 99), (at(30).date(), 101)]
+
+
+@pytest.mark.parametrize("own_limit, tasks", [(None, 4), ("64m", 2)], ids=["default", "own_setting"])
+def test_a_task_of_a_rebuild_sorts_a_bounded_share_of_bronze(spark, override, own_limit, tasks):
+    limit = "spark.sql.files.maxPartitionBytes"
+    # As on a large table, each tiny file counts as 16 MiB, no core is idle and each task writes its own file.
+    override({"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"})
+    override({MIN_FILE_ROWS_SETTING: "1", limit: "64m"})
+    if not own_limit:
+        spark.conf.unset(limit)
+    lake, reports = Lakehouse.scratch(spark), [flight(event_id=str(n)) for n in range(200)]
+    lake.table(feeds.FLIGHT_EVENTS.table).append_load(raw(spark, feeds.FLIGHT_EVENTS, reports).repartition(8), 0)
+    assert silver.rebuild(lake, (layout.FLIGHT_EVENTS_CLEAN,)) == 200
+    clean = lake.table(layout.FLIGHT_EVENTS_CLEAN).read()
+    assert (clean.count(), len(clean.inputFiles())) == (200, tasks)
