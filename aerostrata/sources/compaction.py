@@ -33,7 +33,7 @@ def compact_loads(table: Table, boundary: int = -1) -> set[str]:
 
     Combined loads take the number of the newest among them, and nothing else in a row changes. Each still counts as
     stored, so a retry adds nothing. Loads up to ``boundary`` are never combined with later ones, so that a reader
-    that has got that far can go on from there.
+    that has got that far can go on from there. Each task copies some small files into one, so no row is shuffled.
 
     Raises:
         ValueError: If a stream reads the table.
@@ -46,7 +46,9 @@ def compact_loads(table: Table, boundary: int = -1) -> set[str]:
     compacted = set()
     for loads in _runs(small, boundary):
         if sum(len(sizes[load]) for load in loads) > 1:
-            table.rewrite_partitions(table.read(loads).withColumn(LOAD_ID, F.lit(loads[-1]).cast("bigint")), loads)
+            file_count = sum(small[load] for load in loads) // (2 * SMALL_LOAD_FILE_BYTES) + 1
+            combined = table.read(loads).withColumn(LOAD_ID, F.lit(loads[-1]).cast("bigint"))
+            table.rewrite_partitions(combined.coalesce(file_count), loads, regroup=False)
             compacted.update(loads)
     return compacted
 

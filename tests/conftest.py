@@ -1,6 +1,8 @@
 """The session, the data sets and the settings that tests share."""
 
 import uuid
+from contextlib import suppress
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,6 +97,27 @@ def compared(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that runs a job and returns the size of the shuffle files that it wrote."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def sizes():
+        found = {}
+        for folder in disk.localDirs():
+            for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    def measure(job):
+        before = sizes()
+        job()
+        return sum(size for path, size in sizes().items() if path not in before)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample():
     return data_folder("sf0.001")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from aerostrata.plans import bronze, cleaning, feeds
+from aerostrata.sources import compaction
 from aerostrata.sources.json_lines import CORRUPT_RECORD, LINE, field_census, parse_lines, without_lookalikes
 from aerostrata.sources.landing import BOOKKEEPING, LINEAGE, MAX_FIELDS
 from tests.comparison import assert_same_rows, tuples
@@ -197,3 +198,17 @@ def test_a_sender_that_uses_ids_as_field_names_is_refused(lake, landing):
     deliver(landing, BAGS, [{f"bag{number}": 1} for number in range(MAX_FIELDS)])
     with pytest.raises(Exception, match="different fields"):
         ingest(lake, landing, BAGS)
+
+
+def test_compaction_shuffles_no_row_and_bounds_the_size_of_its_files(lake, landing, shuffled_bytes, monkeypatch):
+    for load in range(2):
+        for part in range(3):
+            deliver(landing, BAGS, [bag_scan(baggage_event_id=f"{load}-{part}-{n}") for n in range(20)])
+        stored = ingest(lake, landing, BAGS)
+    table, before = lake.table(BAGS.table), tuples(stored.drop("_load_id"))
+    sizes = [size for load in table.partitions() for size in table.file_sizes(load)]
+    monkeypatch.setattr(compaction, "SMALL_LOAD_FILE_BYTES", sum(sizes) // 3)
+
+    assert shuffled_bytes(lambda: bronze.compact(lake, BAGS)) == 0
+    assert (len(sizes), len(table.read().inputFiles())) == (6, 2)
+    assert tuples(table.read().drop("_load_id")) == before
