@@ -15,6 +15,9 @@ from aerostrata.sources.tables import Table
 
 _MAX_KEY_RANGES = 32
 
+# A short stand-in for the file of a stored row. Files that share one merely count as a single file.
+_FILE_ID = "xxhash64(_metadata.file_name)"
+
 
 def replace_keys(table: Table, keys: KeySet, rows: DataFrame, partitions: Collection[str]) -> None:
     """Swap all stored rows of ``keys`` for ``rows``; a key without new rows is deleted.
@@ -54,8 +57,25 @@ def insert_new_keys(
 
 
 def with_merge_actions(table: Table, actions: DataFrame) -> DataFrame:
-    """The stored rows with the ``merge_action`` that ``actions`` gives their key; KEPT if it gives none."""
-    return table.read().join(actions, actions.drop("merge_action").columns, "left").fillna("KEPT", "merge_action")
+    """The stored rows with the one ``merge_action`` that ``actions`` gives their key; KEPT if it gives none.
+
+    A large merge writes new and kept rows to different files. So the keys alone are joined first, to find the files
+    whose rows all have the same action. Whole rows are joined only for the other files.
+    """
+    stored, keys = table.read(), actions.drop("merge_action").columns
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.join(actions, keys, "left").fillna("KEPT", "merge_action")
+
+    located = joined(stored.select(*keys, F.expr(_FILE_ID).alias("_file")))
+    per_file = located.groupBy("_file").agg(F.collect_set("merge_action").alias("_actions"))
+    uniform = per_file.where(F.size("_actions") == 1).groupBy(F.col("_actions")[0]).agg(F.collect_list("_file"))
+    mixed, labelled = stored, []
+    for action, file_ids in uniform.collect():
+        in_these_files = F.expr(f"{_FILE_ID} IN ({', '.join(f'{file_id}L' for file_id in file_ids)})")
+        labelled.append(stored.where(in_these_files).withColumn("merge_action", F.lit(action)))
+        mixed = mixed.where(~in_these_files)
+    return union_all([joined(mixed), *labelled])
 
 
 class Upsert:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.operators.dedup import RepeatedKeys
-from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys
+from aerostrata.operators.merge import Upsert, insert_missing, insert_new_keys, with_merge_actions
 from aerostrata.sources import files
 from aerostrata.sources.compaction import compact, compact_loads
 from aerostrata.sources.partitioning import BY_LOAD, NULL_PARTITION, by_day
@@ -238,3 +238,28 @@ def test_a_replacement_shuffles_only_scattered_rows_and_sorts_its_files(spark, l
     table.replace(placed.rows, regroup=False)
     stored = [[key for key, _ in spark.read.parquet(path).collect()] for path in table.read().inputFiles()]
     assert [len(keys) for keys in stored] == [100] * 4 and all(keys == sorted(keys) for keys in stored)
+
+
+def test_the_actions_of_a_large_merge_are_shown_without_shuffling_the_table(spark, lake, as_if_large, shuffled_bytes):
+    def delivery(first, last, version):
+        note = "concat_ws('', transform(sequence(1, 16), n -> sha2(concat(id, '-', n), 256))) AS note"
+        rows = spark.range(first, last, numPartitions=2).selectExpr("id AS key", f"{version} AS version", note)
+        return rows.withColumn("time", F.lit(DAY_1))
+
+    table, shown = lake.table(DAILY), []
+    for incoming in (delivery(0, 1000, "1"), delivery(990, 2000, "IF(id < 995, 0, 2)")):
+        change = Upsert(table, incoming, ["key"], ["version"])
+        change.commit()
+    shuffled = shuffled_bytes(lambda: shown.extend(with_merge_actions(table, change.actions).collect()))
+    assert shuffled < sum(len(row.note) for row in shown) / 10
+    assert [row.merge_action for row in sorted(shown)] == ["KEPT"] * 995 + ["UPDATED"] * 5 + ["INSERTED"] * 1000
+    assert sorted(row[:-1] for row in shown) == sorted(table.read().collect())
+
+
+def test_rows_of_one_file_can_have_different_actions(spark, lake, rows):
+    table = lake.table(DAILY)
+    table.replace(rows(("a", DAY_1, 1), ("b", DAY_1, 2), (None, DAY_1, 3), ("c", DAY_2, 4), ("d", None, 5)))
+    given = [("a", "UPDATED"), ("c", "INSERTED"), ("absent", "INSERTED")]
+    shown = with_merge_actions(table, frame(spark, "key string, merge_action string", given))
+    expected = ["UPDATED", "KEPT", "KEPT", "INSERTED", "KEPT"]
+    assert tuples(shown, "version", "merge_action") == list(enumerate(expected, start=1))
