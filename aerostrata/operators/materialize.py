@@ -51,12 +51,12 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= broadcast_limit(spark)
 
 
-def size_in_bytes(rows: DataFrame) -> Column:
-    """The aggregate that measures the memory taken by the columns of ``rows``."""
+def size_in_bytes(rows: DataFrame, only: Column | None = None) -> Column:
+    """The aggregate that measures the memory taken by the columns of ``rows``, or of those for which ``only`` holds."""
     size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, (StructType, ArrayType, MapType)):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return total(size)
+    return total(size if only is None else F.when(only, size))

@@ -131,8 +131,9 @@ class Upsert:
             changes = offers.withColumns({"_stored": F.lit(False), "_contested": F.lit(False)})
         else:
             changes = _contest(offers, self._disputed.keep(holders), keys, order_by)
-        partition = table.partitioning.name()
-        changes, touched = pin_and_measure(changes, F.collect_set(F.struct(partition, "_stored")))
+        places = F.collect_set(F.struct(table.partitioning.name(), "_stored"))
+        measures = F.struct(places, size_in_bytes(changes.select(*keys), only=F.col("_stored")))
+        changes, (touched, displaced_bytes) = pin_and_measure(changes, measures)
         self.partitions = {name for name, _ in touched}
         self._losing_partitions = {name for name, loses_a_row in touched if loses_a_row}
 
@@ -146,7 +147,8 @@ class Upsert:
         self.actions = winners.select(*keys, F.expr("IF(_contested, 'UPDATED', 'INSERTED') AS merge_action"))
         self.added_keys = KeySet(winners, keys, key_bytes)
         self._winners = winners.drop("_contested")
-        self._displaced = KeySet(self.removed, keys, key_bytes)
+        self._displaced = KeySet(self.removed, keys, displaced_bytes)
+        self._displaces_few = fits_broadcast(table.spark, displaced_bytes)
 
     def merged_partitions(self) -> DataFrame:
         """All rows that :attr:`partitions` will hold once the upsert is committed."""
@@ -181,17 +183,24 @@ class Upsert:
         table, losing = self._table, self._losing_partitions
         arriving = self.added.where(table.belongs_to(losing))
         if losing and self._unrivalled:
-            undisputed, unbeaten = self._staying(losing)
-            table.rewrite_partitions(union_all([undisputed, arriving, table.gather(unbeaten)]), losing, regroup=False)
+            unmoved, *shuffled = self._staying(losing)
+            content = union_all([unmoved, arriving, *map(table.gather, shuffled)])
+            table.rewrite_partitions(content, losing, regroup=False)
         elif losing:
             replace_keys(table, self._displaced, arriving, losing)
         if self.partitions - losing:
             table.append(self.added.where(~table.belongs_to(losing)), not self._unrivalled)
 
-    def _staying(self, partitions: Collection[str]) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that had no rival, and the others that were not displaced. Only those need an exact join."""
+    def _staying(self, partitions: Collection[str]) -> list[DataFrame]:
+        """The stored rows that are not displaced: first those that are found without a shuffle, then any others.
+
+        Even a large delivery seldom displaces many rows, and then one scan finds all that stay. Otherwise a second
+        scan takes the rows that may have had a rival to an exact join.
+        """
         stored = self._table.read(partitions)
-        return self._disputed.exclude(stored), self._displaced.exclude(self._disputed.keep(stored))
+        if self._displaces_few:
+            return [self._displaced.exclude(stored)]
+        return [self._disputed.exclude(stored), self._displaced.exclude(self._disputed.keep(stored))]
 
 
 def _merged(table: Table, partitions: Collection[str], leaving: KeySet, arriving: DataFrame) -> DataFrame:

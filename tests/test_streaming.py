@@ -8,6 +8,7 @@ import pytest
 
 from aerostrata.jobs import STREAM_JOBS
 from aerostrata.ml import classifier, registry
+from aerostrata.operators.materialize import BROADCAST_BYTES_SETTING
 from aerostrata.plans import bronze, feeds, gold, layout, marts
 from aerostrata.plans.datasets import Datasets
 from aerostrata.session import concurrently
@@ -183,3 +184,21 @@ def test_a_large_batch_takes_a_flight_off_its_undated_place_on_the_board(lake, r
     report_flights("flight_status_board", flight(event_id="e2"), flight(event_id="e3", flight_id="f2"))
     assert tuples(lake.table(flights.STATUS_BOARD).read(), "flight_id", "event_id") == [("f1", "e2"), ("f2", "e3")]
     assert compared == [0, 1]
+
+
+def test_a_large_batch_with_few_corrections_scans_its_days_once(lake, report_flights, override, monkeypatch):
+    override({BROADCAST_BYTES_SETTING: "200"})
+    scans, summarize = [], marts.operations_summary
+
+    def counting(reports):
+        scans.append(reports._jdf.queryExecution().sparkPlan().toString().count("FileScan"))
+        return summarize(reports)
+
+    report_flights("operations_summary", *(flight(event_id=str(n), delay_minutes=n) for n in range(50)))
+    monkeypatch.setattr(marts, "operations_summary", counting)
+    later = [flight(event_id=str(n), delay_minutes=1, event_time_utc=stamp(60)) for n in range(48, 100)]
+    report_flights("operations_summary", *later, *later)
+    assert scans == [1]
+    summary = lake.table(layout.FLIGHT_OPERATIONS_SUMMARY).read()
+    assert tuples(summary, "flight_count", "maximum_delay_minutes") == [(100, 47)]
+    assert lake.table(flights.SUMMARIZED_EVENTS).read().count() == 100
