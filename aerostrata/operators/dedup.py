@@ -11,6 +11,12 @@ _BYTES_PER_WORD = 32
 _LEAST_WORDS = 1024
 _BITS_OF_HASH = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {place}) & 63))" for place in (46, 52, 58))
 
+_LISTS_PER_PARTITION = 64
+
+# A key with some 8,000 copies or more shows this often in a sample of this share of the rows.
+_SAMPLED_SHARE = 0.001
+_SAMPLED_COPIES = 8
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order_by``; nulls lose and null keys form one group.
@@ -33,15 +39,18 @@ def reduce_to_greatest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[
 class RepeatedKeys:
     """Tells, without shuffling them, the rows whose key may occur more than once in ``rows`` from all others.
 
-    Only a hash of each key is shuffled. The repeated hashes make a Bloom filter that always fits a broadcast. It
-    misses no repeated key, and lets more single keys pass as it fills up, so an exact step must follow. Null is a key
-    like any other.
+    Only four bytes of each key's hash are shuffled. The repeated hashes make a Bloom filter that always fits a
+    broadcast. It misses no repeated key, and lets more single keys pass as it fills up, so an exact step must follow.
+    Null is a key like any other. ``rows`` is read twice, so it should be stored or pinned.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {kind})' for key, kind in rows.select(*keys).dtypes)})"
+        typed_keys = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in rows.select(*keys).dtypes)
+        lists = _LISTS_PER_PARTITION * max(rows.select(*keys).rdd.getNumPartitions(), 1)
+        digest = f"pmod(xxhash64({typed_keys}), {lists << 32})"
+        self._hash = f"xxhash64({digest})"
         self._word = f"pmod(_hash, {max(broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD, _LEAST_WORDS)})"
-        repeated = rows.groupBy(F.expr(self._hash).alias("_hash")).count().where("count > 1")
+        repeated = _repeated_digests(rows.selectExpr(f"{digest} AS digest")).selectExpr("xxhash64(digest) AS _hash")
         words = repeated.groupBy(F.expr(self._word).alias("_word")).agg(F.expr(f"bit_or({_BITS_OF_HASH}) AS _bits"))
         self._words = F.broadcast(pin(words))
 
@@ -56,3 +65,21 @@ class RepeatedKeys:
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         is_marked = f"_word = {self._word} AND (({_BITS_OF_HASH}) & ~_bits) = 0"
         return rows.join(self._words, F.expr(is_marked.replace("_hash", self._hash)), how)
+
+
+def _repeated_digests(digests: DataFrame) -> DataFrame:
+    """Exactly those values of the bigint ``digest`` that occur more than once.
+
+    Values with the same upper half are shuffled as one list of their lower halves, which takes under half the bytes of
+    a row for each. Very frequent values would make their list huge, so a sample finds them first and they stay out of
+    it. Whatever the sample misses is found in the lists.
+    """
+    sampled = digests.sample(_SAMPLED_SHARE, seed=0).groupBy("digest").count()
+    frequent = pin(sampled.where(F.col("count") >= _SAMPLED_COPIES).drop("count"))
+    halves = digests.join(F.broadcast(frequent), "digest", "left_anti").selectExpr(
+        "shiftright(digest, 32) AS upper", "int(shiftright(shiftleft(digest, 32), 32)) AS lower"
+    )
+    lists = halves.groupBy("upper").agg(F.sort_array(F.collect_list("lower")).alias("lowers"))
+    again = F.filter("lowers", lambda lower, place: lower == F.get("lowers", place - 1))
+    repeats = lists.select("upper", F.explode(F.array_distinct(again)).alias("lower"))
+    return repeats.selectExpr(f"shiftleft(upper, 32) | (lower & {2**32 - 1}) AS digest").unionByName(frequent)

@@ -19,10 +19,18 @@ _OPEN_END = 2**63 - 1
 
 
 def change_intervals(
-    changes: DataFrame, keys: Sequence[str], order_by: Sequence[str], time: str, is_delete: Column
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    time: str,
+    is_delete: Column,
+    is_stored: bool = False,
 ) -> DataFrame:
-    """Add ``effective_from``, ``effective_to`` and ``is_current`` to every change, deletes included."""
-    linked = ordered.scan(changes, keys, order_by, _next=ordered.following(time))
+    """Add ``effective_from``, ``effective_to`` and ``is_current`` to every change, deletes included.
+
+    If the log ``is_stored`` or pinned, it is not copied again, unless a key may be too large for one task.
+    """
+    linked = ordered.scan(changes, keys, order_by, is_stored, _next=ordered.following(time))
     return linked.select(
         *changes.columns,
         F.col(time).alias("effective_from"),
@@ -32,10 +40,15 @@ def change_intervals(
 
 
 def build_versions(
-    changes: DataFrame, keys: Sequence[str], order_by: Sequence[str], time: str, is_delete: Column
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    time: str,
+    is_delete: Column,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One version per change that is not a delete. Every change, deletes included, closes the version before it."""
-    return change_intervals(changes, keys, order_by, time, is_delete).where(~is_delete)
+    return change_intervals(changes, keys, order_by, time, is_delete, is_stored).where(~is_delete)
 
 
 def attribute_changes(

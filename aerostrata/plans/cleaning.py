@@ -156,8 +156,10 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes, ["aircraft_id"], CHANGE_ORDER)
 
 
-def aircraft_versions(changes: DataFrame) -> DataFrame:
-    """The type-2 history that clean aircraft ``changes`` describe."""
-    versions = build_versions(changes, ["aircraft_id"], CHANGE_ORDER, "effective_time_utc", removes_aircraft())
+def aircraft_versions(changes: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The type-2 history that clean aircraft ``changes`` describe. ``is_stored`` spares copying them first."""
+    versions = build_versions(
+        changes, ["aircraft_id"], CHANGE_ORDER, "effective_time_utc", removes_aircraft(), is_stored
+    )
     validity = ("sequence_number", "effective_from", "effective_to", "is_current")
     return versions.select(*AIRCRAFT_SNAPSHOT.columns, *validity, "cdc_event_id", *_DELIVERY_COLUMNS)

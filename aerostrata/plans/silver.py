@@ -39,7 +39,7 @@ def rebuild(lake: Lakehouse, tables: tuple[TableSpec, ...] = layout.SILVER_TABLE
         if spec in _RECIPES:
             return _store_events(lake, spec)
         if spec == layout.AIRCRAFT_HISTORY:
-            _store_history(lake, lake.table(feeds.AIRCRAFT_CDC_EVENTS.table).read())
+            _store_history(lake, _landed(lake, feeds.AIRCRAFT_CDC_EVENTS))
         else:
             lake.table(spec).replace(cleaning.rejected_flights(lake.table(feeds.FLIGHT_EVENTS.table).read()))
         return None
@@ -114,14 +114,17 @@ def current_aircraft(spark: SparkSession, location: str) -> DataFrame:
     return current.select(*cleaning.AIRCRAFT_SNAPSHOT.columns, *cleaning.VERSION_ORDER)
 
 
+def _landed(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """The bronze rows of a feed as of now. They are read more than once, so a load that lands meanwhile stays out."""
+    source = lake.table(feed.table)
+    raw = source.read()
+    return source.read(source.partitions()) if LOAD_ID in raw.columns else raw
+
+
 def _store_events(lake: Lakehouse, spec: TableSpec) -> int:
     """Store a clean event table and return the number of valid rows. Only those that may have a copy are compared."""
     feed, refiner = _RECIPES[spec]
-    source, table = lake.table(feed.table), lake.table(spec)
-    raw = source.read()
-    if LOAD_ID in raw.columns:
-        # Bronze is read more than once, so a load that lands meanwhile has to stay out.
-        raw = source.read(source.partitions())
+    raw, table = _landed(lake, feed), lake.table(spec)
     valid, repeated = refiner.valid(raw), RepeatedKeys(refiner.standardize(raw), [refiner.key])
     single = table.place(repeated.exclude(valid))
     copies, copy_count = pin_and_measure(repeated.keep(valid), F.count("*"))
@@ -131,11 +134,14 @@ def _store_events(lake: Lakehouse, spec: TableSpec) -> int:
 
 def _store_history(lake: Lakehouse, raw: DataFrame) -> None:
     """Store the history, then its changes. If only the first succeeds, the next merge applies the new changes again."""
-    changes = pin(cleaning.AIRCRAFT_CHANGES.clean(raw))
-    contents = {layout.AIRCRAFT_HISTORY: cleaning.aircraft_versions(changes), layout.AIRCRAFT_CHANGES: changes}
-    for spec, rows in contents.items():
-        lake.table(spec).replace(rows)
-        lake.table(spec).fit_buckets()
+    refiner = cleaning.AIRCRAFT_CHANGES
+    valid, repeated = refiner.valid(raw), RepeatedKeys(refiner.standardize(raw), [refiner.key])
+    changes = pin(repeated.exclude(valid).unionByName(refiner.deduplicate(repeated.keep(valid))))
+    history, log = lake.table(layout.AIRCRAFT_HISTORY), lake.table(layout.AIRCRAFT_CHANGES)
+    history.replace(cleaning.aircraft_versions(changes, is_stored=True))
+    history.fit_buckets()
+    log.replace(log.place(changes).rows, regroup=False)
+    log.fit_buckets()
 
 
 def _rebuilt(data: Datasets, spec: TableSpec) -> DataFrame:

@@ -229,6 +229,19 @@ def test_a_crowded_filter_misses_no_repeated_key_and_parts_no_key(spark, as_if_l
     assert len(kept) + len(others) == 90_000 and set(kept).isdisjoint(others)
 
 
+def test_finding_repeated_keys_shuffles_few_bytes_per_key(spark, shuffled_bytes):
+    keys, found = spark.range(200_000, numPartitions=4).selectExpr("id % 199990 AS id"), []
+    assert shuffled_bytes(lambda: found.append(RepeatedKeys(keys, ["id"]))) < 5 * 200_000
+    assert sorted(key for (key,) in found[0].keep(keys).collect()) == sorted([*range(10)] * 2)
+
+
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_a_very_frequent_key_is_found_without_shuffling_its_copies(spark, shuffled_bytes, hot):
+    keys, found = spark.range(4_000_000, numPartitions=2).selectExpr(f"IF(id < 30, id % 20, {hot}) AS id"), []
+    assert shuffled_bytes(lambda: found.append(RepeatedKeys(keys, ["id"]))) < 10_000
+    assert sorted(key for (key,) in found[0].exclude(keys).collect()) == [*range(10, 20)]
+
+
 @pytest.mark.parametrize("day, is_shuffled", [("id DIV 100", False), ("id % 4", True)], ids=["in_order", "scattered"])
 def test_a_replacement_shuffles_only_scattered_rows_and_sorts_its_files(spark, lake, day, is_shuffled):
     table = lake.table(TableSpec("silver", "sorted", "Sorted by key", by_day("time"), sorted_by="key"))

@@ -190,6 +190,22 @@ def test_a_rebuild_compares_only_the_reports_that_have_copies(spark, lake, compa
     assert_same_rows(lake.table(layout.FLIGHT_EVENTS_CLEAN).read(), expected)
 
 
+def test_a_rebuild_compares_only_the_aircraft_changes_that_have_copies(spark, lake, compared, override):
+    override({MIN_FILE_ROWS_SETTING: "1"})
+    feed, log = feeds.AIRCRAFT_CDC_EVENTS, lake.table(layout.AIRCRAFT_CHANGES)
+    changes = [aircraft_change(cdc_event_id=str(n), sequence_number=n) for n in range(100)]
+    changes += [aircraft_change(cdc_event_id=key, sequence_number=n) for n, key in enumerate(("7", None, None), 100)]
+    for load_id in range(2):
+        lake.table(feed.table).append_load(raw(spark, feed, changes[load_id::2]).coalesce(1), load_id)
+    silver.rebuild(lake, (layout.AIRCRAFT_HISTORY,))
+    assert compared == [4]
+    # The one aircraft's changes are written where they lie: those of each load, and the survivors among the copies.
+    assert len(log.read().inputFiles()) == 3
+    expected = cleaning.AIRCRAFT_CHANGES.clean(raw(spark, feed, changes))
+    assert_same_rows(log.read(), expected)
+    assert_same_rows(lake.table(layout.AIRCRAFT_HISTORY).read(), cleaning.aircraft_versions(expected))
+
+
 def test_a_load_that_lands_during_a_rebuild_waits_for_the_rerun(spark, lake, compared, monkeypatch):
     source, clean = lake.table(feeds.FLIGHT_EVENTS.table), lake.table(layout.FLIGHT_EVENTS_CLEAN)
     source.append_load(raw(spark, feeds.FLIGHT_EVENTS, [flight(), flight(event_id="e2")]), 0)
